@@ -1,0 +1,230 @@
+"""What one task does with its block of items: screen pairs quickly, then measure the few left.
+
+A single-precision matrix product gives a proven lower bound on every distance. Only pairs whose
+bound could still earn them a place are measured in double precision, so the results are exact.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+
+from aidmatch.functions.vectors import DECIMALS
+from aidmatch.operators.arrow import Batches, rounded, squared_norms, to_matrix
+from aidmatch.operators.search.cells import Route
+
+# From some queries and some items, without embeddings, to a matrix of the pairs that may match.
+Condition = Callable[[pa.RecordBatch, pa.RecordBatch], np.ndarray]
+
+# Distances this far apart may still be equal once they are rounded.
+TIE_MARGIN = 2 * 10.0**-DECIMALS
+
+_BATCH_ROWS = 8192
+_SPAN_ITEMS = 8192
+_MATRIX_ENTRIES = 1 << 21
+_PAIRS_AT_ONCE = 512
+# If more than this share of pairs pass, screening again in double precision is cheaper than
+# measuring them. That happens among near copies.
+_CROWDED = 0.25
+
+
+@dataclass(frozen=True)
+class Rule:
+    """Which items a query gets. Ties in distance go to the smaller id."""
+
+    # At most this many, nearest first; None for no limit.
+    k: int | None = None
+    # None farther than this squared distance.
+    radius: float = math.inf
+    # Only the nearest item of each value in the items' ``label`` column.
+    one_per_label: bool = False
+    # Only pairs that this allows.
+    condition: Condition | None = None
+
+    def __post_init__(self):
+        if self.k is not None and self.k < 1:
+            raise ValueError(f"k must be at least 1, not {self.k}")
+
+
+def _run_starts(*keys: np.ndarray) -> np.ndarray:
+    starts = np.ones(len(keys[0]), dtype=bool)
+    starts[1:] = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
+    return starts
+
+
+def places_in_runs(*keys: np.ndarray) -> np.ndarray:
+    """Each position's place, from 0, in its run of equal keys."""
+    positions = np.arange(len(keys[0]))
+    return positions - np.maximum.accumulate(np.where(_run_starts(*keys), positions, 0))
+
+
+def _error(width: int, precision: type) -> float:
+    return (width + 4) * float(np.finfo(precision).eps)
+
+
+class Queries:
+    """A batch of queries. ``reach`` shrinks as the search finds out how far it has to look."""
+
+    def __init__(self, batch: pa.RecordBatch, rule: Rule):
+        self.columns = batch.drop_columns("embedding")
+        self.vectors = to_matrix(batch["embedding"])
+        self.lengths = squared_norms(self.vectors)
+        self.reach = np.full(len(batch), rule.radius + TIE_MARGIN)
+        if "reach" in batch.column_names:
+            np.minimum(self.reach, batch["reach"].to_numpy(), out=self.reach)
+
+    @classmethod
+    def from_batches(cls, batches: Batches, rule: Rule) -> Iterator[Queries]:
+        """The queries in batches of bounded length."""
+        for batch in batches:
+            for start in range(0, len(batch), _BATCH_ROWS):
+                yield cls(batch.slice(start, _BATCH_ROWS), rule)
+
+    def upper_bounds(self, rows: np.ndarray, lower_bounds: np.ndarray) -> np.ndarray:
+        """The greatest distances, ties included, that these lower bounds can stand for."""
+        error = _error(self.vectors.shape[1], lower_bounds.dtype)
+        return (lower_bounds + 6 * error * self.lengths[rows]) / (1 - 4 * error) + TIE_MARGIN
+
+
+class Block:
+    """A task's items, ordered by cell, label, vector and id."""
+
+    def __init__(self, items: pa.Table, rule: Rule, routes: Sequence[Broadcast[Route]]):
+        (items,) = items.sort_by("item_id").combine_chunks().to_batches()
+        vectors = to_matrix(items["embedding"])
+        row_type = pa.binary(vectors[0].nbytes)
+        as_bytes = pa.Array.from_buffers(row_type, len(items), [None, pa.py_buffer(vectors)])
+        copies = as_bytes.dictionary_encode().indices.to_numpy()
+        labels = cells = np.zeros_like(copies)
+        if rule.one_per_label:
+            labels = items["label"].dictionary_encode("encode").indices.to_numpy()
+        if routes:
+            cells = items["cell"].to_numpy()
+        order = np.lexsort((copies, labels, cells))
+        self.rule, self.routes = rule, [route.value for route in routes]
+        self.columns = items.drop_columns("embedding").take(order)
+        self.vectors, self.id_places = vectors[order], order
+        self.copies, self.labels, self.cells = copies[order], labels[order], cells[order]
+        self.lengths = squared_norms(self.vectors)
+
+    def _visits(self, queries: Queries) -> Iterator[np.ndarray]:
+        """For each route in turn, the cells that it adds, given the reach known by then."""
+        if not self.routes:
+            yield np.ones((len(queries.vectors), 1), dtype=bool)
+        visited = False
+        for route in self.routes:
+            visits = route(queries.vectors.astype(np.float64), queries.reach)
+            yield visits & np.logical_not(visited)
+            visited = visited | visits
+
+    def _meetings(self, queries: Queries) -> Iterator[tuple[np.ndarray, slice]]:
+        cells, starts, sizes = np.unique(self.cells, return_index=True, return_counts=True)
+        for visits in self._visits(queries):
+            for cell, first, end in zip(cells, starts, starts + sizes):
+                rows = np.flatnonzero(visits[:, cell])
+                step = _MATRIX_ENTRIES // min(end - first, _SPAN_ITEMS)
+                for start in range(first, end, _SPAN_ITEMS):
+                    for row in range(0, len(rows), step):
+                        yield rows[row : row + step], slice(start, min(start + _SPAN_ITEMS, end))
+
+    def _lower_bounds(
+        self, queries: Queries, rows: np.ndarray, span: slice, precision: type
+    ) -> np.ndarray:
+        shrink = 1 - _error(self.vectors.shape[1], precision)
+        bounds = queries.vectors[rows] @ (self.vectors[span].T * precision(-2))
+        bounds += (shrink * self.lengths[span]).astype(precision)
+        bounds += (shrink * queries.lengths[rows, None]).astype(precision)
+        if self.rule.condition:
+            allowed = self.rule.condition(queries.columns.take(rows), self.columns[span])
+            np.putmask(bounds, ~allowed, np.inf)
+        return bounds
+
+    def _passing(
+        self, queries: Queries, rows: np.ndarray, span: slice, bounds: np.ndarray
+    ) -> np.ndarray:
+        """The flat positions in ``bounds`` of the pairs that may earn a place."""
+        k, rivals = self.rule.k, bounds
+        if self.rule.one_per_label:
+            starts = _run_starts(self.labels[span])
+            rivals = np.minimum.reduceat(bounds, np.flatnonzero(starts), axis=1)
+        if k and k <= rivals.shape[1]:
+            kth = np.partition(rivals, k - 1, axis=1)[:, k - 1]
+            queries.reach[rows] = np.minimum(queries.reach[rows], queries.upper_bounds(rows, kth))
+        limits = np.minimum(queries.reach[rows], np.finfo(bounds.dtype).max / 2)[:, None]
+        if self.rule.one_per_label:
+            limits = np.minimum(limits, queries.upper_bounds(rows[:, None], rivals))
+            return np.flatnonzero(bounds <= limits.astype(bounds.dtype)[:, np.cumsum(starts) - 1])
+        return np.flatnonzero(bounds <= limits.astype(bounds.dtype))
+
+    def candidates(self, queries: Queries) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Query positions, item positions and lower bounds of all pairs that may be results."""
+        overflows = max(queries.lengths.max(), self.lengths.max()) > 1e30
+        for rows, span in self._meetings(queries):
+            for precision in (np.float64,) if overflows else (np.float32, np.float64):
+                bounds = self._lower_bounds(queries, rows, span, precision)
+                passing = self._passing(queries, rows, span, bounds)
+                found, items = np.divmod(passing, bounds.shape[1])
+                items += span.start
+                if self.rule.k or self.rule.one_per_label:
+                    # Of equal vectors only the smallest ids can win, so the rest go unmeasured.
+                    places = places_in_runs(found, self.labels[items], self.copies[items])
+                    first = places < (self.rule.k or 1)
+                    passing, found, items = passing[first], found[first], items[first]
+                if len(passing) <= _CROWDED * bounds.size:
+                    break
+            yield rows[found], items, bounds.ravel()[passing]
+
+    def distances(self, queries: Queries, rows: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """The exact, rounded distances of some pairs."""
+        distances = np.empty(len(rows))
+        for start in range(0, len(rows), _PAIRS_AT_ONCE):
+            part = slice(start, start + _PAIRS_AT_ONCE)
+            differences = queries.vectors[rows[part]].astype(np.float64)
+            differences -= self.vectors[items[part]]
+            distances[part] = squared_norms(differences)
+        return rounded(distances)
+
+    def hits(self, queries: Queries, rows: np.ndarray, items: np.ndarray) -> pa.RecordBatch:
+        """The candidates that the rule keeps, ranked for each query."""
+        distances = self.distances(queries, rows, items)
+        kept = np.lexsort((self.id_places[items], distances, rows))
+        kept = kept[distances[kept] <= self.rule.radius]
+        if self.rule.one_per_label:
+            groups = rows[kept] * len(self.labels) + self.labels[items[kept]]
+            kept = kept[np.sort(np.unique(groups, return_index=True)[1])]
+        ranks = {}
+        if self.rule.k:
+            places = places_in_runs(rows[kept])
+            kept = kept[places < self.rule.k]
+            ranks["hit_rank"] = places[places < self.rule.k].astype(np.int32) + 1
+        shown = ["item_id", "label"] if self.rule.one_per_label else ["item_id"]
+        return pa.record_batch(
+            {
+                "query_id": queries.columns["query_id"].take(rows[kept]),
+                **ranks,
+                **{name: self.columns[name].take(items[kept]) for name in shown},
+                "distance": distances[kept],
+            }
+        )
+
+
+@dataclass(frozen=True)
+class NearestKernel:
+    """Apply a rule to a block of items. With routes, only the cells on them are searched."""
+
+    rule: Rule
+    routes: Sequence[Broadcast[Route]] = ()
+
+    def __call__(self, batches: Batches, items: pa.Table) -> Batches:
+        block = Block(items, self.rule, self.routes)
+        for queries in Queries.from_batches(batches, self.rule):
+            found = (pairs[:2] for pairs in block.candidates(queries))
+            if self.rule.k or self.rule.one_per_label:
+                found = [np.hstack([np.empty((2, 0), dtype=np.int64), *found])]
+            for rows, positions in found:
+                yield block.hits(queries, rows, positions)
