@@ -45,12 +45,14 @@ def resume_generation(
 ) -> DataFrame:
     """Keep each pair's latest logged answer, and ask the model only about the pairs without one."""
     data = Dataset(spark, data_dir)
+    profiles, schemes = data.profiles("profile"), data.table("schemes")
     results = UpsertTable(spark, Output.of(spark, output, "generation").path("results"), PAIR)
     if results.last_batch < 0:
         answers = data.table("completions").where(chat.has_answer())
         kept = latest(answers.withColumn("analysis", chat.completion_text()), PAIR, CALL_ORDER)
-        results.overwrite(kept.select(*PAIR, F.lit("kept").alias("status"), "analysis"))
-    answer_open_pairs(results, data.served_pairs(), data.profiles("profile"), data.table("schemes"), model)
+        known = lookup(lookup(kept, profiles, "profile_id"), schemes, "scheme_id")
+        results.overwrite(known.select(*PAIR, F.lit("kept").alias("status"), "analysis"))
+    answer_open_pairs(results, data.served_pairs(), profiles, schemes, model)
     return results.read()
 
 

@@ -12,7 +12,6 @@ from aidmatch.models.encoders import Encoder, HashingEncoder, onnx_sentence_enco
 from aidmatch.models.latent import LatentEncoder
 from aidmatch.operators.curation import curate, search_context
 from aidmatch.operators.indexing import build_index, build_index_in_slices
-from aidmatch.plans.catalog import search_contexts
 from aidmatch.plans.outputs import Output
 from aidmatch.sources.dataset import Dataset
 from aidmatch.sources.index_store import OUTSIDE_ENCODER, Manifest, StoredIndex
@@ -57,7 +56,8 @@ def build_vector_index(
 ) -> DataFrame:
     """Index the curated table beside a CSV copy of it; return the stored vectors with their names."""
     out = Output.of(spark, output, "index")
-    build_index(search_contexts(spark, data_dir, out.folder), out.path("index"), encoder)
+    curated = out.store_table(curate(Dataset(spark, data_dir).table("schemes")), "indexed_schemes")
+    build_index(curated, out.path("index"), encoder)
     index = StoredIndex.load(spark, out.path("index"))
     return nonzero_elements(index.vectors().join(index.catalog(), index.key), index.key, "scheme_name")
 

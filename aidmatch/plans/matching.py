@@ -59,10 +59,11 @@ def match_profiles_with_language_model(
     Set ``spark.aidmatch.language_model`` to a GGUF file and ``spark.aidmatch.sentence_model`` to
     an ONNX folder. Without them, a rule-based checker and a learned encoder take their places.
     """
-    out, model = Output.of(spark, output, "matching"), language_model(spark)
-    encoder = sentence_encoder(Dataset(spark, data_dir), out)
-    reports = match_profiles(spark, data_dir, out.folder, encoder, model)
-    return reports.withColumn("model", F.lit(model.name))
+    data, out = Dataset(spark, data_dir), Output.of(spark, output, "matching")
+    encoder, model = sentence_encoder(data, out), language_model(spark)
+    matcher = Matcher(index_schemes(data, out, encoder), encoder, model)
+    reports = matcher.reports(data.table("profiles")).withColumn("model", F.lit(model.name))
+    return out.store_table(reports, "verdict_reports")
 
 
 def match_from_stored_index(
