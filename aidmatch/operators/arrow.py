@@ -27,8 +27,10 @@ _HASH_RANGE = 1 << 62
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type = np.float32) -> np.ndarray:
-    """One or more non-null vectors of equal width as the rows of a matrix."""
+    """One or more vectors as the rows of a matrix."""
     elements = np.asarray(pc.list_flatten(vectors), dtype=dtype)
+    if len(pc.list_value_length(vectors).unique()) > 1 or not np.isfinite(elements).all():
+        raise ValueError("Vectors must have one width and only finite elements")
     return elements.reshape(len(vectors), -1)
 
 

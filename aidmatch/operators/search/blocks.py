@@ -14,7 +14,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, fields
-from functools import cached_property
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -82,6 +81,7 @@ class Side:
         measured = shards.collect()
         self.n_rows = sum(n_rows for _, n_rows, _ in measured)
         self.shard_bytes = {shard: n_bytes for shard, _, n_bytes in measured}
+        self._shared: Broadcast[pa.Table] | None = None
 
     @property
     def is_small(self) -> bool:
@@ -92,17 +92,18 @@ class Side:
         """How many blocks a shard fills."""
         return math.ceil(self.shard_bytes.get(shard, 1) / self.settings.block_bytes)
 
-    @cached_property
     def broadcast(self) -> Broadcast[pa.Table]:
-        """The rows as an Arrow table on every executor."""
+        """The rows as an Arrow table on every executor, sent only once."""
         if not self.is_small:
             raise ValueError("This side of the join is too large to broadcast")
-        return self.rows.sparkSession.sparkContext.broadcast(self.rows.toArrow())
+        if self._shared is None:
+            self._shared = self.rows.sparkSession.sparkContext.broadcast(self.rows.toArrow())
+        return self._shared
 
 
 def join_small_items(queries: DataFrame, items: Side, kernel: Kernel, schema: str) -> DataFrame:
     """Run the kernel where the queries are. It sees all items, so its results are final."""
-    shared = items.broadcast
+    shared = items.broadcast()
     return map_batches(
         queries, lambda batches: kernel(batches, shared.value) if len(shared.value) else (), schema
     )
@@ -123,7 +124,7 @@ def join_small_queries(queries: Side, items: Side, kernel: Kernel, schema: str)
     """Run the kernel where the items are, once for each block of them."""
     if queries.n_rows == 0:
         return items.rows.sparkSession.createDataFrame([], schema)
-    shared, block_bytes = queries.broadcast, items.settings.block_bytes
+    shared, block_bytes = queries.broadcast(), items.settings.block_bytes
 
     def joined(batches: Batches) -> Batches:
         for block in _gathered(batches, block_bytes):

@@ -1,8 +1,9 @@
 """Exact search by squared Euclidean distance.
 
-Both tables have a unique key and an ``embedding`` of one width with finite elements, which
-``aidmatch.functions.vectors.is_usable`` checks. Any other column travels with its row so that a
-condition can read it; select only those needed.
+Both tables have a unique key and an ``embedding``. Null vectors are skipped, and vectors of
+another width or with a flawed element fail the job; ``aidmatch.functions.vectors.is_usable``
+filters those out. Any other column travels with its row so that a condition can read it, so
+select only those needed.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ DEFAULT_K = 2
 # The planes between cells take 16 bytes for each pair of cells, so 16 MB at most.
 MAX_CELLS = 1024
 
+_HAS_VECTOR = "embedding IS NOT NULL"
+
 
 def hits_schema(queries: DataFrame, items: DataFrame, rule: Rule) -> str:
     """The columns that ``NearestKernel`` returns."""
@@ -85,11 +88,11 @@ class ExactSearch:
         kernel: Callable[[Rule, Sequence[Broadcast[Route]]], Kernel] = NearestKernel,
     ):
         self.key, self.rule, self._kernel = key, rule, kernel
-        self._items = Side(items.withColumnRenamed(key, "item_id"))
+        self._items = Side(items.withColumnRenamed(key, "item_id").where(_HAS_VECTOR))
 
     def search(self, queries: DataFrame, key: str = "profile_id") -> DataFrame:
         """One row per hit: query key, ``hit_rank`` if the rule has a k, item key, ``distance``."""
-        hits = self._hits(queries.withColumnRenamed(key, "query_id"))
+        hits = self._hits(queries.withColumnRenamed(key, "query_id").where(_HAS_VECTOR))
         names = {"query_id": key, "item_id": self.key}
         return hits.toDF(*(names.get(name, name) for name in hits.columns))
 

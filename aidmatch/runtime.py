@@ -6,6 +6,7 @@ import atexit
 import io
 import shutil
 import tempfile
+import threading
 import uuid
 import weakref
 import zipfile
@@ -19,6 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from aidmatch import files
 
 _contexts_with_package: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+_setup_lock = threading.RLock()
+
+
+def _temporary_folder(context: SparkContext) -> str:
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
+    folder = tempfile.mkdtemp(prefix="aidmatch-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return f"file:{folder}"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,18 +37,11 @@ def shared_folder(spark: SparkSession) -> str:
     A session on one machine that names none gets a temporary folder, which lasts as long as the
     process. On a cluster the setting is required.
     """
-    context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        temporary = tempfile.mkdtemp(prefix="aidmatch-")
-        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-        folder = f"file:{temporary}"
-    if not in_use:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    with _setup_lock:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(named or _temporary_folder(context))
+    return (named or context.getCheckpointDir()).rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -71,18 +74,21 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores, key)
 
 
+def _zipped(package: Path) -> bytes:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for source in sorted(package.rglob("*.py")):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    return buffer.getvalue()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers on which it is not installed."""
-    if spark.sparkContext in _contexts_with_package:
-        return
     package = Path(__file__).parent
-    # Without source files the package was loaded from an archive, which Spark ships itself.
-    if package.is_dir():
-        buffer = io.BytesIO()
-        with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
-            for source in sorted(package.rglob("*.py")):
-                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        path = f"{new_folder(spark, 'package')}.zip"
-        files.write_bytes(spark, path, buffer.getvalue())
-        spark.sparkContext.addPyFile(path)
-    _contexts_with_package.add(spark.sparkContext)
+    with _setup_lock:
+        # A package that is not a folder came from an archive, which Spark ships itself.
+        if spark.sparkContext not in _contexts_with_package and package.is_dir():
+            path = f"{new_folder(spark, 'package')}.zip"
+            files.write_bytes(spark, path, _zipped(package))
+            spark.sparkContext.addPyFile(path)
+            _contexts_with_package.add(spark.sparkContext)

@@ -47,6 +47,9 @@ class ReportAssemblyStream(StreamJob):
         hits = lookup(rows.select("profile_id", F.inline("answers")), self.names, "scheme_id", "left")
         self.reports.upsert(reports_of_hits(hits, "profile_id"), batch)
 
+    def has_written(self, batch: int) -> bool:
+        return batch <= self.reports.last_batch
+
 
 class UnansweredStream(StreamJob):
     """Lists each request until an answer made within the deadline is known.
@@ -90,6 +93,9 @@ class UnansweredStream(StreamJob):
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         self.unanswered.upsert(rows, batch)
 
+    def has_written(self, batch: int) -> bool:
+        return batch <= self.unanswered.last_batch
+
 
 def stream_report_assembly(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Gather answers as they arrive, and keep the report of every request that has both."""

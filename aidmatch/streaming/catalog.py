@@ -35,11 +35,14 @@ class CatalogIngestStream(StreamJob):
             self.rejects.append(ingestion.rejects(parsed), batch)
             self.curated.append(ingestion.curated_rows(parsed), batch)
 
+    def has_written(self, batch: int) -> bool:
+        return self.curated.has(batch)
+
 
 class IndexUpsertStream(StreamJob):
     """Applies revisions to a stored index and its catalog copy.
 
-    The index knows each entry's version, so the stream needs no state of its own.
+    The index knows each entry's version, so the stream has no state and a batch can be repeated.
     """
 
     def __init__(self, index: StoredIndex, encoder: Encoder, folder: str):
@@ -52,6 +55,9 @@ class IndexUpsertStream(StreamJob):
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         apply_revisions(self.index, rows, self.encoder)
 
+    def has_written(self, batch: int) -> bool:
+        return False
+
 
 def stream_catalog_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Ingest catalog files as they are delivered. A rejected file does not stop the stream."""
