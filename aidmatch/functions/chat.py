@@ -7,10 +7,11 @@ from string import Formatter
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from aidmatch.functions.text import as_column, or_empty, stripped
+from aidmatch.functions.columns import as_column
+from aidmatch.functions.text import or_empty, stripped
 
 # The ChatML markers that open and close a turn, and the three turns of a prompt.
-START_MARKER = "<|im_start|>"
+_MARKER_PATTERN = r"<\|im_(?:start|end)\|>"
 END_MARKER = "<|im_end|>"
 PROMPT_TEMPLATE = (
     "<|im_start|>system\n{instruction}<|im_end|>\n"
@@ -40,8 +41,7 @@ def fill_template(template: str, **values: Column | str) -> Column:
 
 def without_markers(text: Column | str) -> Column:
     """The text with a space for each chat marker, so that it cannot open or close a turn."""
-    space = F.lit(" ")
-    return F.replace(F.replace(or_empty(text), F.lit(START_MARKER), space), F.lit(END_MARKER), space)
+    return F.regexp_replace(or_empty(text), _MARKER_PATTERN, " ")
 
 
 def render_prompt(

@@ -5,17 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TOKEN_PATTERN = r"[\p{L}\p{M}\p{N}]+"
+# The first branch matches nothing more than the second would, but it is twice as fast.
+TOKEN_PATTERN = r"(?:[a-z]++|[\p{L}\p{M}\p{N}])++"
 
 # Unicode white space and the separators U+001C to U+001F. The last of them is U+3000.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 
-def as_column(value: Column | str) -> Column:
-    """A column, given itself or its name."""
-    return F.col(value) if isinstance(value, str) else value
-
-
 def or_empty(text: Column | str) -> Column:
     """The text, with null as the empty string."""
     return F.coalesce(text, F.lit(""))

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import json
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from aidmatch.functions.text import as_column
+from aidmatch.functions.columns import as_column
 
 DEFAULT_WIDTH = 384
 
@@ -17,23 +15,14 @@ DEFAULT_WIDTH = 384
 DECIMALS = 9
 
 
-def array_literal(values: Sequence[float], element_type: str) -> Column:
-    """A constant array, sent to the JVM in one call instead of one per element."""
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
-
-
-def _all_finite(vector: Column) -> Column:
-    # Unlike ``forall``, these functions are compiled. NaN is greater than infinity in Spark,
-    # and ``array_contains`` is null when it finds nothing in an array that holds a null.
-    finite = (F.array_max(vector) < math.inf) & ~F.array_contains(
-        vector, F.lit(-math.inf).cast("float")
-    )
-    return F.coalesce(finite, F.lit(False))
+def _all_finite(vector: Column | str) -> Column:
+    # In Spark, NaN is greater than infinity.
+    return F.forall(vector, lambda element: F.abs(element) < math.inf).eqNullSafe(True)
 
 
 def is_usable(vector: Column | str, width: int = DEFAULT_WIDTH) -> Column:
     """Whether the vector has exactly ``width`` elements, all finite. Never null."""
-    return F.array_size(vector).eqNullSafe(width) & _all_finite(as_column(vector))
+    return F.array_size(vector).eqNullSafe(width) & _all_finite(vector)
 
 
 def vector_flaw(vector: Column | str, width: int = DEFAULT_WIDTH) -> Column:
@@ -41,7 +30,7 @@ def vector_flaw(vector: Column | str, width: int = DEFAULT_WIDTH) -> Column:
     return (
         F.when(F.isnull(vector), "missing")
         .when(F.array_size(vector) != width, "wrong_width")
-        .when(~_all_finite(as_column(vector)), "bad_element")
+        .when(~_all_finite(vector), "bad_element")
     )
 
 

@@ -14,7 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aidmatch.functions.text import as_column, tokens
+from aidmatch.functions.columns import as_column
+from aidmatch.functions.text import tokens
 from aidmatch.functions.vectors import DEFAULT_WIDTH
 from aidmatch.models.loading import load_once
 from aidmatch.models.projections import unit_rows
@@ -123,7 +124,8 @@ class ModelEncoder:
             if vectors.shape != (len(rows), self.width) or not np.isfinite(vectors).all():
                 raise ValueError(f"{self.name} must return {self.width} finite numbers a text")
             matrix[rows] = vectors
-        return to_vectors(matrix[coded.indices.drop_null().to_numpy()], np.asarray(texts.is_valid()))
+        per_row = matrix[coded.indices.drop_null().to_numpy()]
+        return to_vectors(per_row, np.asarray(texts.is_valid()))
 
 
 class _OnnxSentenceModel:
@@ -154,12 +156,15 @@ class _OnnxSentenceModel:
         return unit_rows(np.array([sum(map(self._summed_states, text)) for text in windows]))
 
 
-def onnx_sentence_encoder(folder: str, width: int = DEFAULT_WIDTH, window: int = 256) -> ModelEncoder:
+def onnx_sentence_encoder(
+    folder: str, width: int = DEFAULT_WIDTH, window: int = 256
+) -> ModelEncoder:
     """A pretrained sentence encoder from ``model.onnx`` and ``tokenizer.json``.
 
     The folder must be readable on every executor, such as a mount or a ``--archives`` entry.
     """
-    return ModelEncoder(f"onnx:{folder}:{window}", partial(_OnnxSentenceModel, folder, window), width)
+    load = partial(_OnnxSentenceModel, folder, window)
+    return ModelEncoder(f"onnx:{folder}:{window}", load, width)
 
 
 def sentence_transformers_encoder(model: str, width: int = DEFAULT_WIDTH) -> ModelEncoder:

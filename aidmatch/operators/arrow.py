@@ -11,7 +11,7 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,11 +48,31 @@ def squared_norms(matrix: np.ndarray) -> np.ndarray:
 
 
 def rounded(values: np.ndarray) -> np.ndarray:
-    """Non-negative values rounded half up, as Spark rounds them."""
+    """Non-negative values rounded half up, as in Spark."""
     scale = 10.0**DECIMALS
     return np.floor(values * scale + 0.5) / scale
 
 
+def pair_distance(left: Column | str, right: Column | str) -> Column:
+    """The rounded squared distance between two columns of usable or null vectors.
+
+    Spark interprets array lambdas element by element, so on wide vectors this is about four times
+    as fast as ``aidmatch.functions.vectors.distance``.
+    """
+    ship_package(SparkSession.active())
+
+    @F.arrow_udf("double")
+    def distance(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        present = np.asarray(pc.and_(lefts.is_valid(), rights.is_valid()))
+        squares = np.zeros(len(present))
+        if present.any():
+            a, b = (to_matrix(side.filter(present), np.float64) for side in (lefts, rights))
+            squares[present] = squared_norms(a - b)
+        return pa.array(rounded(squares), mask=~present)
+
+    return distance(left, right)
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:

@@ -31,7 +31,9 @@ def label_means(examples: DataFrame) -> DataFrame:
             labels = batch["label"].dictionary_encode()
             vectors = to_matrix(batch["embedding"], np.float64)
             sizes, sums = cluster_sums(vectors, labels.indices.to_numpy(), len(labels.dictionary))
-            yield pa.record_batch({"label": labels.dictionary, "n": sizes, "sums": to_vectors(sums)})
+            yield pa.record_batch(
+                {"label": labels.dictionary, "n": sizes, "sums": to_vectors(sums)}
+            )
 
     schema = "label string, n bigint, sums array<double>"
     elements = F.sort_array(F.collect_list(F.struct("pos", "mean")))
@@ -55,8 +57,10 @@ def _fit_whitening(examples: DataFrame, means: DataFrame, width: int) -> LinearM
     floor = SHRINKAGE * np.trace(total.scatter) / width
     if floor == 0:
         return LinearMap(np.eye(width), total.mean)
-    scatters, directions = np.linalg.eigh(total.scatter - reduce_batches(means, between_labels, np.add))
-    return LinearMap((directions / np.sqrt((scatters.clip(0) + floor) / total.n_rows)).T, total.mean)
+    within = total.scatter - reduce_batches(means, between_labels, np.add)
+    scatters, directions = np.linalg.eigh(within)
+    spreads = np.sqrt((scatters.clip(0) + floor) / total.n_rows)
+    return LinearMap((directions / spreads).T, total.mean)
 
 
 def classify(examples: DataFrame, rows: DataFrame, key: str, width: int) -> DataFrame:

@@ -14,14 +14,15 @@ from aidmatch.operators.joins import lookup
 from aidmatch.runtime import materialize
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("stack(2, node, parent, parent, node) AS (node, other)")
-
-
 def _is_forest_of_stars(edges: DataFrame) -> bool:
     """Whether every node with a smaller neighbour has no other neighbour."""
-    nodes = _both_ways(edges).groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("n"))
-    return nodes.where("least < node AND n > 1").isEmpty()
+    return (
+        edges.selectExpr("stack(2, node, parent, parent, node) AS (node, other)")
+        .groupBy("node")
+        .agg(F.min("other").alias("least"), F.count("*").alias("n_neighbours"))
+        .where("least < node AND n_neighbours > 1")
+        .isEmpty()
+    )
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """Every linked ``node`` with the least node of its ``component``, which itself has no row."""
-    edges = links.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("parent"))
+    edges = links.select(F.greatest(left, right), F.least(left, right)).toDF("node", "parent")
     edges = materialize(edges.where("node != parent").distinct())
     while not _is_forest_of_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))

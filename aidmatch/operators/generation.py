@@ -16,14 +16,14 @@ from aidmatch.functions.chat import (
 )
 from aidmatch.models.language import CONTEXT_OVERFLOW, LanguageModel, Limits
 from aidmatch.operators.joins import lookup
-from aidmatch.runtime import materialize, ship_package
+from aidmatch.runtime import materialize, ship_package, task_count
 from aidmatch.sources.batches import UpsertTable
 from aidmatch.sources.dataset import PAIR
 
 # The order of several calls about the same thing.
 CALL_ORDER = ["created_at", "completion_id"]
 
-# Spark sizes tasks by bytes, which gives a slow model far too few. This setting overrides that.
+# How many tasks share the prompts. With a slow model, more tasks lose less work to a lost executor.
 TASKS_SETTING = "spark.aidmatch.generation.tasks"
 
 
@@ -38,7 +38,10 @@ def attach_payload(
 
 
 def pair_prompts(
-    pairs: DataFrame, profiles: DataFrame, catalog: DataFrame, instruction: str = DEFAULT_INSTRUCTION
+    pairs: DataFrame,
+    profiles: DataFrame,
+    catalog: DataFrame,
+    instruction: str = DEFAULT_INSTRUCTION,
 ) -> DataFrame:
     """The ``prompt`` of each pair whose profile and scheme are both known."""
     described = attach_payload(lookup(pairs, profiles, "profile_id"), catalog)
@@ -51,9 +54,8 @@ def generate(
     """Add the model's ``response`` or ``error``. Store the result before reading it twice."""
     spark = prompts.sparkSession
     ship_package(spark)
-    if tasks := spark.conf.get(TASKS_SETTING, None):
-        prompts = prompts.repartition(int(tasks))
-    return prompts.select("*", F.inline(F.array(model.reply(F.col(column), limits))))
+    shared = prompts.repartition(int(spark.conf.get(TASKS_SETTING, None) or task_count(spark)))
+    return shared.select("*", F.inline(F.array(model.reply(F.col(column), limits))))
 
 
 def answer_open_pairs(
@@ -77,5 +79,5 @@ def answer_open_pairs(
         .when(F.col("error") == CONTEXT_OVERFLOW, "overflow")
         .otherwise("failed")
     )
-    answers = generate(prompts, model)
-    results.upsert(answers.select(*PAIR, status.alias("status"), completion_text().alias("analysis")))
+    analysis = completion_text().alias("analysis")
+    results.upsert(generate(prompts, model).select(*PAIR, status.alias("status"), analysis))

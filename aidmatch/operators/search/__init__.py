@@ -1,6 +1,6 @@
 """Similarity joins between a table of queries and a table of items.
 
 ``blocks`` decides how the two tables meet in tasks, ``cells`` which parts need not meet at all,
-and ``screening`` what a task does with its share. The other modules are the searches themselves.
+and ``kernel`` what a task does with its share. The other modules are the searches themselves.
 Inside this package the keys are called ``query_id`` and ``item_id``.
 """

@@ -25,7 +25,7 @@ from aidmatch.operators.search.exact import (
     hits_schema,
     merge_hits,
 )
-from aidmatch.operators.search.screening import NearestKernel, Rule
+from aidmatch.operators.search.kernel import NearestKernel, Rule
 from aidmatch.runtime import materialize
 
 MAX_CELLS = 4096

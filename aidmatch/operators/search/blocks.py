@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, fields
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, FloatType, StringType, StructField
 
-from aidmatch.functions.vectors import array_literal
+from aidmatch.functions.columns import array_literal
 from aidmatch.operators.arrow import Batches, map_batches
 from aidmatch.runtime import materialize, ship_package
 
@@ -179,11 +180,12 @@ def _grid_shapes(queries: Side, items: Side) -> list[tuple[int, int]]:
 
 
 def cut_into_tiles(queries: Side, items: Side) -> Tiles:
-    """Give each shard a grid of tiles as large as its two sides need, however hot it is."""
+    """Give each shard a grid of tiles as large as its two sides need, however hot it is.
+
+    Tiles are numbered row by row. A query takes part in one row, and an item in one column.
+    """
     shapes = _grid_shapes(queries, items)
-    starts = [0]
-    for n_query_blocks, n_item_blocks in shapes:
-        starts.append(starts[-1] + n_query_blocks * n_item_blocks)
+    starts = [0, *accumulate(height * width for height, width in shapes)]
 
     def grid_of(side: Side) -> list[Column]:
         return [array_literal(values, "int")[side.shard] for values in (starts, *zip(*shapes))]
@@ -193,10 +195,12 @@ def cut_into_tiles(queries: Side, items: Side) -> Tiles:
         return side.rows.withColumn("tile", F.explode(F.when(times > 0, tiles))).drop("shard")
 
     start, height, width = grid_of(queries)
-    along_row = repeated(queries, start + F.pmod(F.hash("query_id"), height) * width, F.lit(1), width)
+    row = F.pmod(F.hash("query_id"), height)
+    along_rows = repeated(queries, start + row * width, F.lit(1), width)
     start, height, width = grid_of(items)
-    down_column = repeated(items, start + F.pmod(F.hash("item_id"), width), width, height)
-    return Tiles(along_row, down_column, starts[-1])
+    column = F.pmod(F.hash("item_id"), width)
+    down_columns = repeated(items, start + column, width, height)
+    return Tiles(along_rows, down_columns, starts[-1])
 
 
 def join_large_items(queries: Side, items: Side, kernel: Kernel, schema: str) -> DataFrame:

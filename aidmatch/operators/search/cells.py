@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aidmatch.functions.vectors import array_literal
+from aidmatch.functions.columns import array_literal
 from aidmatch.models.kmeans import centre_scores, nearest_centre, refine_on_sample
 from aidmatch.operators.arrow import reduce_batches, sample_matrix, squared_norms, to_matrix
 from aidmatch.operators.search.blocks import Kernel, Side, cut_into_tiles, join_small_queries
@@ -152,7 +152,9 @@ class ShardedCells:
         shard = array_literal(self._shards.tolist(), "int")[F.col("cell")]
         self._items = Side(items.rows.withColumn("shard", shard))
 
-    def join(self, queries: Side, route: Broadcast[Route], kernel: Kernel, schema: str) -> DataFrame:
+    def join(
+        self, queries: Side, route: Broadcast[Route], kernel: Kernel, schema: str
+    ) -> DataFrame:
         """Show each query at least the cells on its route. The queries carry their ``reach``."""
         if queries.is_small:
             return join_small_queries(queries, self._items, kernel, schema)
@@ -165,6 +167,7 @@ class ShardedCells:
             offsets = np.append(0, np.cumsum(visits.sum(axis=1))).astype(np.int32)
             return pa.ListArray.from_arrays(offsets, np.nonzero(visits)[1].astype(np.int32))
 
-        routed = materialize(queries.rows.withColumn("shard", shards_on_route("embedding", "reach")))
+        shards = shards_on_route("embedding", "reach")
+        routed = materialize(queries.rows.withColumn("shard", shards))
         visits = Side(routed.withColumn("shard", F.explode("shard")))
         return cut_into_tiles(visits, self._items).join(kernel, schema)

@@ -20,7 +20,7 @@ from aidmatch.models.projections import measure_moments, unit_rows
 from aidmatch.operators.arrow import Batches, to_matrix, to_vectors
 from aidmatch.operators.search.blocks import Side, block_join
 from aidmatch.operators.search.exact import hits_schema, merge_hits
-from aidmatch.operators.search.screening import NearestKernel, Rule, places_in_runs
+from aidmatch.operators.search.kernel import NearestKernel, Rule, places_in_runs
 from aidmatch.runtime import ship_package
 
 # The step of the best uniform quantiser of a standard normal variable, for 0 to 8 bits.

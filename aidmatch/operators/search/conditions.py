@@ -34,3 +34,22 @@ def not_seen(queries: pa.RecordBatch, items: pa.RecordBatch) -> np.ndarray:
     seen_by = items["seen_by"]
     allowed[_codes(seen_by.flatten(), viewers, -1), seen_by.value_parent_indices()] = False
     return allowed[_codes(queries["viewer"], viewers, -1)]
+
+
+def not_ruled_out(people: pa.RecordBatch, schemes: pa.RecordBatch) -> np.ndarray:
+    """A scheme is closed to people known to fail its criteria of age, income, state or gender."""
+
+    def numbers(rows: pa.RecordBatch, name: str) -> np.ndarray:
+        """Null becomes NaN, for which every comparison is false."""
+        return np.asarray(rows[name], dtype=np.float64)
+
+    age, income = numbers(people, "age")[:, None], numbers(people, "yearly_income")[:, None]
+    state, required = people["state"], schemes["required_state"]
+    is_male = pc.equal(people["gender"], "male").fill_null(False)
+    return ~(
+        (age < numbers(schemes, "min_age"))
+        | (age > numbers(schemes, "max_age"))
+        | (income > numbers(schemes, "income_limit"))
+        | (np.outer(state.is_valid(), required.is_valid()) & ~equal_values(state, required))
+        | np.outer(is_male, schemes["women_only"])
+    )

@@ -14,7 +14,7 @@ from aidmatch.operators.arrow import Batches, map_batches, rounded, squared_norm
 from aidmatch.operators.joins import lookup
 from aidmatch.operators.search.blocks import Side, join_small_items
 from aidmatch.operators.search.exact import hits_schema, knn_join
-from aidmatch.operators.search.screening import Rule
+from aidmatch.operators.search.kernel import Rule
 
 _QUERIES_AT_ONCE = 16
 

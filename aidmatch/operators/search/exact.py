@@ -17,7 +17,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aidmatch.functions.vectors import array_literal, checked_vector, distance
+from aidmatch.functions.columns import array_literal
+from aidmatch.functions.vectors import checked_vector, distance
 from aidmatch.operators.ranking import top_k
 from aidmatch.operators.search.blocks import Kernel, Side, join_large_items, join_small_items
 from aidmatch.operators.search.cells import (
@@ -30,7 +31,7 @@ from aidmatch.operators.search.cells import (
     sort_into_cells,
 )
 from aidmatch.operators.search.conditions import not_itself
-from aidmatch.operators.search.screening import TIE_MARGIN, NearestKernel, Rule
+from aidmatch.operators.search.kernel import TIE_MARGIN, NearestKernel, Rule
 from aidmatch.runtime import materialize
 
 DEFAULT_K = 2
@@ -43,9 +44,10 @@ _HAS_VECTOR = "embedding IS NOT NULL"
 
 def hits_schema(queries: DataFrame, items: DataFrame, rule: Rule) -> str:
     """The columns that ``NearestKernel`` returns."""
-    types = {**dict(queries.dtypes), **dict(items.dtypes), "hit_rank": "int", "distance": "double"}
-    names = ["query_id", rule.k and "hit_rank", "item_id", rule.one_per_label and "label", "distance"]
-    return ", ".join(f"{name} {types[name]}" for name in names if name)
+    types = dict(queries.dtypes + items.dtypes)
+    rank = "hit_rank int, " if rule.k else ""
+    label = f"label {types['label']}, " if rule.one_per_label else ""
+    return f"query_id {types['query_id']}, {rank}item_id {types['item_id']}, {label}distance double"
 
 
 def merge_hits(hits: DataFrame, rule: Rule) -> DataFrame:
@@ -98,20 +100,19 @@ class ExactSearch:
 
     def _hits(self, queries: DataFrame) -> DataFrame:
         items, rule = self._items, self.rule
-        schema = hits_schema(queries, items.rows, rule)
+        schema, everywhere = hits_schema(queries, items.rows, rule), self._kernel(rule, [])
         has_bound = rule.k is not None or rule.radius < math.inf
         prunes = has_bound and items.n_rows >= items.settings.pruning_rows
-        if items.is_small and not prunes:
-            return join_small_items(queries, items, self._kernel(rule, []), schema)
-        if items.is_small and self._cells.items.is_small:
-            return self._in_broadcast_cells(queries, schema)
-        queries = materialize(queries.withColumn("reach", F.lit(rule.radius + TIE_MARGIN)))
-        measured = Side(queries)
+        if items.is_small:
+            if prunes and self._cells.items.is_small:
+                return self._in_broadcast_cells(queries, schema)
+            return join_small_items(queries, items, everywhere, schema)
+        measured = Side(materialize(queries.withColumn("reach", F.lit(rule.radius + TIE_MARGIN))))
         # Sorting the items into cells costs as much as answering a few queries for each cell.
         if not prunes or measured.n_rows < 4 * min(MAX_CELLS, math.isqrt(items.n_rows)):
-            return merge_hits(join_large_items(measured, items, self._kernel(rule, []), schema), rule)
+            return merge_hits(join_large_items(measured, items, everywhere, schema), rule)
         if self._cells.items.is_small:
-            return self._in_broadcast_cells(queries, schema)
+            return self._in_broadcast_cells(measured.rows, schema)
         return self._in_sharded_cells(measured, schema)
 
     @cached_property
@@ -140,7 +141,8 @@ class ExactSearch:
         cells, rule = self._cells, self.rule
 
         def hits_on(route: Broadcast[Route], side: Side) -> DataFrame:
-            return merge_hits(cells.shards.join(side, route, self._kernel(rule, [route]), schema), rule)
+            kernel = self._kernel(rule, [route])
+            return merge_hits(cells.shards.join(side, route, kernel, schema), rule)
 
         if rule.k:
             kth = hits_on(cells.home, queries).where(F.col("hit_rank") == rule.k)

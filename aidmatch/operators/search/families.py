@@ -16,7 +16,7 @@ from aidmatch.operators.components import connected_components
 from aidmatch.operators.joins import lookup
 from aidmatch.operators.search.cells import Route
 from aidmatch.operators.search.exact import ExactSearch
-from aidmatch.operators.search.screening import Block, Queries, Rule
+from aidmatch.operators.search.kernel import Block, Queries, Rule
 from aidmatch.runtime import materialize
 
 
@@ -56,7 +56,8 @@ class _SpanningKernel:
                 is_first = anchors[rows] < 0
                 anchors[rows[is_first]] = places[is_first]
                 _unite(roots, anchors[rows], places)
-            attached.append((queries.columns["query_id"].filter(anchors >= 0), anchors[anchors >= 0]))
+            is_linked = anchors >= 0
+            attached.append((queries.columns["query_id"].filter(is_linked), anchors[is_linked]))
         for ids, places in attached:
             yield pa.record_batch(
                 {
@@ -76,7 +77,8 @@ def families(vectors: DataFrame, key: str, radius: float) -> DataFrame:
     vectors = vectors.select(key, "embedding")
     distinct = materialize(vectors.groupBy("embedding").agg(F.min(key).alias("node")))
     others = distinct.withColumnRenamed("node", "other")
-    links = ExactSearch(others, "other", Rule(radius=radius), _SpanningKernel).search(distinct, "node")
+    search = ExactSearch(others, "other", Rule(radius=radius), _SpanningKernel)
+    links = search.search(distinct, "node")
     nodes = lookup(vectors, distinct, "embedding").select(key, "node")
     placed = lookup(nodes, connected_components(links, "node", "other"), "node", "left")
     members = materialize(placed.select(key, F.coalesce("component", "node").alias("family_id")))

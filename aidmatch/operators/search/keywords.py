@@ -20,8 +20,8 @@ from aidmatch.operators.arrow import Batches, rounded
 from aidmatch.operators.joins import lookup
 from aidmatch.operators.ranking import top_k
 from aidmatch.operators.search.blocks import Side, block_join
-from aidmatch.operators.search.screening import TIE_MARGIN, places_in_runs
-from aidmatch.runtime import materialize
+from aidmatch.operators.search.kernel import TIE_MARGIN, places_in_runs
+from aidmatch.runtime import materialize, share_out, task_count
 
 # BM25's k1 and b.
 SATURATION = 1.2
@@ -33,14 +33,17 @@ _MAX_DENSE_TERMS = 96
 
 def term_weights(items: DataFrame) -> DataFrame:
     """For each item, its ``terms`` that can add to a score and their BM25 ``weights``."""
-    texts = materialize(items.select("item_id", tokens(or_empty("text")).alias("tokens")))
-    n_items, mean_length = texts.agg(F.count("*"), F.avg(F.size("tokens"))).first()
-    counts = (
-        texts.select("item_id", F.size("tokens").alias("length"), "tokens")
-        .select("item_id", "length", F.explode("tokens").alias("term"))
+    # Partitioned by item, the terms are counted where they are found, without a shuffle.
+    texts = items.repartition(task_count(items.sparkSession), "item_id")
+    counts = materialize(
+        texts.select("item_id", tokens("text").alias("tokens"))
+        .withColumn("length", F.size("tokens"))
+        .select("item_id", "length", F.explode_outer("tokens").alias("term"))
+        .where("term IS NOT NULL")
         .groupBy("item_id", "length", "term")
         .count()
     )
+    n_items, (n_tokens,) = items.count(), counts.agg(F.sum("count")).first()
     n_holding = F.count("*")
     rarities = (
         counts.groupBy("term")
@@ -48,7 +51,8 @@ def term_weights(items: DataFrame) -> DataFrame:
         .where("idf > 0")
     )
     frequency = F.col("count")
-    damping = 1 - LENGTH_PENALTY + LENGTH_PENALTY * F.col("length") / (mean_length or 1)
+    mean_length = n_tokens / n_items if n_tokens else 1
+    damping = 1 - LENGTH_PENALTY + LENGTH_PENALTY * F.col("length") / mean_length
     weight = F.col("idf") * (SATURATION + 1) * frequency / (frequency + SATURATION * damping)
     return (
         lookup(counts, rarities, "term")
@@ -132,8 +136,9 @@ def bm25_search(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
     ``queries`` has ``query_id`` and ``items`` has ``item_id``, each with a ``text``.
     """
     types = dict(queries.dtypes + items.dtypes)
+    terms = F.array_distinct(tokens(or_empty("text"))).alias("terms")
     return block_join(
-        queries.select("query_id", F.array_distinct(tokens(or_empty("text"))).alias("terms")),
+        share_out(queries, "query_id").select("query_id", terms),
         Side(materialize(term_weights(items))),
         _KeywordKernel(k),
         f"query_id {types['query_id']}, hit_rank int, item_id {types['item_id']}, score double",

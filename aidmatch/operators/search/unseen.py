@@ -11,7 +11,7 @@ from aidmatch.operators.joins import lookup
 from aidmatch.operators.search.blocks import Side, cut_into_tiles
 from aidmatch.operators.search.conditions import not_seen
 from aidmatch.operators.search.exact import hits_schema, knn_join, merge_hits
-from aidmatch.operators.search.screening import NearestKernel, Rule
+from aidmatch.operators.search.kernel import NearestKernel, Rule
 from aidmatch.runtime import materialize
 
 # Further neighbours fetched in the first search, which settles all but the busiest viewers.

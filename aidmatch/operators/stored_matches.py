@@ -26,7 +26,7 @@ def _one_row_per_hit(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 class ProfileMatches:
-    """Each profile's ``k`` nearest schemes. A hit's ``found_in`` numbers the write that found it."""
+    """Each profile's ``k`` nearest schemes. ``found_in`` numbers the write that found a hit."""
 
     def __init__(self, spark: SparkSession, folder: str, k: int = DEFAULT_K):
         self.table, self.k = UpsertTable(spark, folder, ["profile_id"]), k
@@ -47,11 +47,14 @@ class ProfileMatches:
         merged = rivals.withColumn("hits", best)
         self.table.upsert(merged.where("hits IS DISTINCT FROM stored").drop("stored"))
 
-    def withdraw_schemes(self, profiles: DataFrame, schemes: DataFrame, withdrawn: DataFrame) -> None:
+    def withdraw_schemes(
+        self, profiles: DataFrame, schemes: DataFrame, withdrawn: DataFrame
+    ) -> None:
         """Search the remaining schemes again, only for the profiles that held a withdrawn one."""
         losers = self.read().join(withdrawn, "scheme_id", "left_semi").select("profile_id")
         affected = materialize(profiles.join(losers, "profile_id", "left_semi"))
-        found = self._search(affected, materialize(schemes.join(withdrawn, "scheme_id", "left_anti")))
+        remaining = materialize(schemes.join(withdrawn, "scheme_id", "left_anti"))
+        found = self._search(affected, remaining)
         self.table.upsert(affected.select("profile_id").join(found, "profile_id", "left"))
 
     def read(self) -> DataFrame:

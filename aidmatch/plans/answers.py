@@ -42,7 +42,9 @@ def verdict_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     verdicts = latest(_verdicts(data, *CALL_ORDER), PAIR, CALL_ORDER)
     compared = verdicts.join(eligibility_labels(data.table("judgements")), PAIR)
-    categories = data.table("schemes").select("scheme_id", folded("schemecategory").alias("category"))
+    categories = data.table("schemes").select(
+        "scheme_id", folded("schemecategory").alias("category")
+    )
     return (
         compared.groupBy("scheme_id", "verdict", "eligible")
         .count()
@@ -60,7 +62,8 @@ def unsupported_figures(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def absent_from(rows: DataFrame, table: str, key: str, *texts: str) -> DataFrame:
         given = data.table(table).select(key, figures(F.concat_ws(" ", *texts)).alias("given"))
-        return lookup(rows, given.distinct(), key).where("NOT array_contains(given, figure)").drop("given")
+        compared = lookup(rows, given.distinct(), key)
+        return compared.where("NOT array_contains(given, figure)").drop("given")
 
     beyond_scheme = absent_from(quoted, "schemes", "scheme_id", *chat.PROMPT_COLUMNS)
     beyond_both = absent_from(beyond_scheme, "profiles", "profile_id", "profile")

@@ -10,7 +10,7 @@ from aidmatch.operators.search.approximate import ApproximateIndex
 from aidmatch.operators.search.compact import CompactIndex
 from aidmatch.operators.search.conditions import not_itself
 from aidmatch.operators.search.exact import DEFAULT_K
-from aidmatch.operators.search.screening import Rule
+from aidmatch.operators.search.kernel import Rule
 from aidmatch.plans.outputs import Output
 from aidmatch.plans.retrieval import from_search_keys, to_search_keys
 from aidmatch.sources.dataset import Dataset
@@ -33,7 +33,8 @@ def approx_related_schemes(
     vectors = Dataset(spark, data_dir).scheme_vectors()
     queries, items = vectors.withColumnRenamed("scheme_id", "query_id"), to_search_keys(vectors)
     rule, folder = Rule(k=k, condition=not_itself), Output.of(spark, output, "cells").path("index")
-    hits = ApproximateIndex.build(items, folder, rule, typical_queries=queries).search(queries, rule)
+    index = ApproximateIndex.build(items, folder, rule, typical_queries=queries)
+    hits = index.search(queries, rule)
     return hits.withColumnsRenamed({"query_id": "scheme_id", "item_id": "related_id"})
 
 
@@ -46,7 +47,8 @@ def compact_index_search(
 ) -> DataFrame:
     """Store each scheme vector in a sixteenth of its size, and search those codes alone."""
     data, folder = Dataset(spark, data_dir), Output.of(spark, output, "codes").path("index")
-    index = CompactIndex.build(to_search_keys(data.scheme_vectors()), folder, DEFAULT_WIDTH, code_bytes)
-    hits = from_search_keys(index.search(to_search_keys(data.profile_vectors()), k))
+    queries, items = to_search_keys(data.profile_vectors()), to_search_keys(data.scheme_vectors())
+    index = CompactIndex.build(items, folder, DEFAULT_WIDTH, code_bytes)
+    hits = from_search_keys(index.search(queries, k))
     estimated = hits.withColumnRenamed("distance", "estimated_distance")
     return estimated.withColumn("code_bytes", F.lit(index.code_bytes))

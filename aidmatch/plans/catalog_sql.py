@@ -1,8 +1,6 @@
 """What the catalog jobs return, in DuckDB SQL."""
 
-from aidmatch.plans.shared_sql import FILLED_TEXT, SEARCH_CONTEXT, filled, tokens
-
-_TEXT = ("scheme_name", "details", "benefits", "eligibility", "schemecategory", "tags", "level")
+from aidmatch.plans.shared_sql import FILLED_TEXT, SEARCH_CONTEXT, TEXT_FIELDS, filled, tokens
 
 CURATED_CATALOG_SQL = f"""
     SELECT scheme_id, {FILLED_TEXT}, application, state_name, {SEARCH_CONTEXT} AS search_context
@@ -15,7 +13,7 @@ EXPORTED_CATALOG_SQL = f"""
 
 CATALOG_PREVIEW_SQL = f"""
     WITH shown AS (SELECT * FROM schemes ORDER BY scheme_id LIMIT 10)
-    SELECT scheme_id, 'raw' AS stage, {", ".join(_TEXT)} FROM shown
+    SELECT scheme_id, 'raw' AS stage, {", ".join(TEXT_FIELDS)} FROM shown
     UNION ALL
     SELECT scheme_id, 'filled', {FILLED_TEXT} FROM shown
 """
@@ -27,7 +25,7 @@ FIELD_COMPLETENESS_SQL = " UNION ALL ".join(
         avg(length({name})) AS mean_chars, max(length({name}))::INTEGER AS max_chars
     FROM schemes
     """
-    for name in _TEXT
+    for name in TEXT_FIELDS
 )
 
 TRUNCATED_CONTEXTS_SQL = f"""

@@ -27,13 +27,13 @@ RECIPES = {
 
 
 def served_pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure every shown pair under today's vectors; null if either vector is absent or unusable."""
+    """Measure every shown pair under today's vectors; null if either is absent or unusable."""
     data = Dataset(spark, data_dir)
     return with_distance(data.served_pairs(), data.profile_vectors(), data.scheme_vectors(), "left")
 
 
 def served_match_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare what each person was shown with what today's index returns, before switching to it."""
+    """Compare what each person was shown with what today's index returns for them."""
     data = Dataset(spark, data_dir)
     served = served_pair_distances(spark, data_dir).selectExpr(
         *PAIR, "true AS served", "distance AS served_distance"
@@ -69,7 +69,7 @@ def scheme_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coverage_gaps(spark: SparkSession, data_dir: str, too_far: float = 0.7) -> DataFrame:
-    """Count, by state, the people whose nearest scheme is far away, and give the median distance."""
+    """Count, by state, the people whose nearest scheme is far away, with the median distance."""
     profiles = Dataset(spark, data_dir).table("profiles")
     states = profiles.select("profile_id", folded("state_name").alias("state_name")).distinct()
     best = nearest_schemes(spark, data_dir, k=1).join(states, "profile_id")

@@ -23,11 +23,16 @@ def render_prompts(
 ) -> DataFrame:
     """Build the chat prompt of every pair that the service has shown, for batch inference."""
     data = Dataset(spark, data_dir)
-    return pair_prompts(data.served_pairs(), data.profiles("profile"), data.table("schemes"), instruction)
+    return pair_prompts(
+        data.served_pairs(), data.profiles("profile"), data.table("schemes"), instruction
+    )
 
 
 def generate_analyses(
-    spark: SparkSession, data_dir: str, output: str | None = None, model: LanguageModel = DigestModel()
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    model: LanguageModel = DigestModel(),
 ) -> DataFrame:
     """Store the model's raw response to every prompt. An overlong prompt fails only its own row."""
     prompts = render_prompts(spark, data_dir).withColumn("prompt_words", word_count("prompt"))
@@ -41,7 +46,10 @@ def generate_analyses(
 
 
 def resume_generation(
-    spark: SparkSession, data_dir: str, output: str | None = None, model: LanguageModel = DigestModel()
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    model: LanguageModel = DigestModel(),
 ) -> DataFrame:
     """Keep each pair's latest logged answer, and ask the model only about the pairs without one."""
     data = Dataset(spark, data_dir)
@@ -75,7 +83,9 @@ def assemble_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach_reports(data.profiles(), hits, "profile_id")
 
 
-def prompt_budget_by_scheme(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
+def prompt_budget_by_scheme(
+    spark: SparkSession, data_dir: str, limits: Limits = Limits()
+) -> DataFrame:
     """Size each scheme's prompts, counting those that overflow or leave no room for a full answer.
 
     White space surrounds every slot of the prompt, so its words are those of the empty prompt,
@@ -89,7 +99,9 @@ def prompt_budget_by_scheme(spark: SparkSession, data_dir: str, limits: Limits =
     empty_prompt = chat.render_prompt(**dict.fromkeys([*chat.PROMPT_COLUMNS, "profile"], F.lit("")))
     scheme_words = word_count(empty_prompt) + words_in(*chat.PROMPT_COLUMNS)
     schemes = data.table("schemes").select("scheme_id", scheme_words.alias("scheme_words"))
-    profiles = data.table("profiles").select("profile_id", words_in("profile").alias("profile_words"))
+    profiles = data.table("profiles").select(
+        "profile_id", words_in("profile").alias("profile_words")
+    )
     lengths = lookup(data.served_pairs(), profiles.distinct(), "profile_id")
     counted = lookup(lengths.groupBy("scheme_id", "profile_words").count(), schemes, "scheme_id")
     words, n_prompts = F.col("scheme_words") + F.col("profile_words"), F.col("count")

@@ -52,18 +52,25 @@ def sentence_encoder(data: Dataset, out: Output) -> Encoder:
 
 
 def build_vector_index(
-    spark: SparkSession, data_dir: str, output: str | None = None, encoder: Encoder = HashingEncoder()
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    encoder: Encoder = HashingEncoder(),
 ) -> DataFrame:
-    """Index the curated table beside a CSV copy of it; return the stored vectors with their names."""
+    """Index the curated table beside a CSV copy of it, and return the stored vectors."""
     out = Output.of(spark, output, "index")
     curated = out.store_table(curate(Dataset(spark, data_dir).table("schemes")), "indexed_schemes")
     build_index(curated, out.path("index"), encoder)
     index = StoredIndex.load(spark, out.path("index"))
-    return nonzero_elements(index.vectors().join(index.catalog(), index.key), index.key, "scheme_name")
+    entries = index.vectors().join(index.catalog(), "scheme_id")
+    return nonzero_elements(entries, "scheme_id", "scheme_name")
 
 
 def build_index_with_snapshot(
-    spark: SparkSession, data_dir: str, output: str | None = None, encoder: Encoder = HashingEncoder()
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    encoder: Encoder = HashingEncoder(),
 ) -> DataFrame:
     """Index the catalog beside a typed copy, which unlike CSV tells null from empty text."""
     folder = Output.of(spark, output, "index").path("index")
@@ -90,7 +97,8 @@ def build_index_with_sentence_model(
         "scheme_id", F.size("embedding").alias("width"), norm("embedding").alias("norm")
     )
     encoder = F.lit(index.manifest.encoder).alias("encoder")
-    return index.catalog().select("scheme_id", "scheme_name", encoder).join(measured, "scheme_id", "left")
+    entries = index.catalog().select("scheme_id", "scheme_name", encoder)
+    return entries.join(measured, "scheme_id", "left")
 
 
 def resume_index_build(
@@ -110,13 +118,18 @@ def resume_index_build(
     folder = Output.of(spark, output, "index").path("index")
     curated = curate(Dataset(spark, data_dir).table("schemes"))
     while True:
-        index = build_index_in_slices(curated, folder, encoder, "scheme_id", n_slices, slices_per_run)
+        index = build_index_in_slices(
+            curated, folder, encoder, "scheme_id", n_slices, slices_per_run
+        )
         if index.manifest.ready:
             return nonzero_elements(index.vector_rows(), "scheme_id", "run_no")
 
 
 def embed_profiles(
-    spark: SparkSession, data_dir: str, output: str | None = None, encoder: Encoder = HashingEncoder()
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    encoder: Encoder = HashingEncoder(),
 ) -> DataFrame:
     """Embed every request's text and store the vectors for later searches."""
     profiles = Dataset(spark, data_dir).profiles("profile")
@@ -132,7 +145,9 @@ def store_vector_index(spark: SparkSession, data_dir: str, output: str | None =
     manifest = Manifest("scheme_id", OUTSIDE_ENCODER, DEFAULT_WIDTH)
     index = StoredIndex.save(data.scheme_vectors(), None, out.path("index"), manifest)
     flawed = data.table("scheme_vectors").where(~is_usable("embedding"))
-    quarantine = store(flawed.withColumn("status", vector_flaw("embedding")), out.path("quarantine"))
+    quarantine = store(
+        flawed.withColumn("status", vector_flaw("embedding")), out.path("quarantine")
+    )
     stored = index.vectors().withColumns({"status": F.lit("stored"), "norm": norm("embedding")})
     return stored.unionByName(quarantine, allowMissingColumns=True).select(
         "scheme_id", "status", F.array_size("embedding").alias("width"), "norm"

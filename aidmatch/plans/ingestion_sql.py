@@ -1,9 +1,9 @@
 """What the ingestion jobs return, in DuckDB SQL."""
 
 from aidmatch.functions.delimited import MISSING_MARKERS
-from aidmatch.plans.shared_sql import FILLED_TEXT, SEARCH_CONTEXT
+from aidmatch.plans.shared_sql import FILLED_TEXT, SEARCH_CONTEXT, TEXT_FIELDS
 
-_FILES = r"""(
+_FILES = rf"""(
     SELECT file_id,
         list_transform(
             regexp_extract_all(ltrim(content, chr(65279)), '("[^"]*"|[^"\r\n])+'),
@@ -15,7 +15,7 @@ _FILES = r"""(
         list_transform(records[1], lambda field: replace(lower(field), ' ', '_')) AS names,
         coalesce(list_filter(names, lambda n: n != '' AND n NOT LIKE '%unnamed%'), []) AS kept,
         list_filter(
-            ['benefits', 'details', 'eligibility', 'level', 'scheme_name', 'schemecategory', 'tags'],
+            {sorted(TEXT_FIELDS)},
             lambda n: NOT list_contains(kept, n)
         ) AS missing,
         CASE
@@ -27,10 +27,7 @@ _FILES = r"""(
     FROM catalog_files
 )"""
 
-_COLUMNS = (
-    "scheme_name", "details", "benefits", "eligibility", "schemecategory", "tags", "level",
-    "application",
-)
+_COLUMNS = (*TEXT_FIELDS, "application")
 
 _RECORDS = f"""(
     SELECT file_id, status,

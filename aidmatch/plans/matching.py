@@ -85,7 +85,7 @@ def match_from_stored_index(
 def match_other_catalog(
     spark: SparkSession, data_dir: str, encoder: Encoder = HashingEncoder()
 ) -> DataFrame:
-    """Match another kind of data: the two nearest documents to each conversation's first question."""
+    """Match other data: find the two documents nearest to each conversation's first question."""
     data = Dataset(spark, data_dir)
     asked = data.table("conversations").where("role = 'user'").dropna(subset=["turn", "text"])
     questions = top_k(asked, ["conv_id"], ["turn", "text"], 1, rank=None)

@@ -16,7 +16,8 @@ from aidmatch.sources.dataset import Dataset
 
 def _flag_last_update(matches: ProfileMatches, flag: str) -> DataFrame:
     is_recent = F.col("found_in") == matches.table.last_batch
-    return matches.read().select("profile_id", "hit_rank", "scheme_id", "distance", is_recent.alias(flag))
+    flagged = matches.read().withColumn(flag, is_recent)
+    return flagged.select("profile_id", "hit_rank", "scheme_id", "distance", flag)
 
 
 def rematch_after_withdrawals(

@@ -16,10 +16,10 @@ from aidmatch.operators.ranking import top_k
 from aidmatch.operators.search.conditions import within_scope
 from aidmatch.operators.search.diverse import Diversity, diverse_neighbours
 from aidmatch.operators.search.exact import DEFAULT_K, ExactSearch, knn_join, knn_self_join, nearest
+from aidmatch.operators.search.kernel import Rule
 from aidmatch.operators.search.keywords import bm25_search
-from aidmatch.operators.search.screening import Rule
 from aidmatch.operators.search.unseen import nearest_unseen
-from aidmatch.runtime import materialize, spread
+from aidmatch.runtime import materialize
 from aidmatch.sources.dataset import PAIR, Dataset
 
 # The constant of reciprocal rank fusion (Cormack et al., SIGIR 2009).
@@ -52,13 +52,15 @@ def nearest_schemes(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> D
 def search_one_profile(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Answer only the newest encoded request, in one scan of the index."""
     data = Dataset(spark, data_dir)
-    encoded = lookup(data.table("profiles"), data.profile_vectors().select("profile_id"), "profile_id")
-    newest = encoded.agg(F.max(F.struct("submitted_at", "profile_id"))["profile_id"].alias("profile_id"))
-    request = data.profile_vectors().join(F.broadcast(newest), "profile_id").first()
-    if request is None:
-        return spark.createDataFrame([], "profile_id long, hit_rank int, scheme_id long, distance double")
+    vectors = data.profile_vectors()
+    encoded = lookup(data.table("profiles"), vectors, "profile_id")
+    (newest,) = encoded.agg(F.max(F.struct("submitted_at", "profile_id"))["profile_id"]).first()
+    if newest is None:
+        schema = "profile_id bigint, hit_rank int, scheme_id bigint, distance double"
+        return spark.createDataFrame([], schema)
+    request = vectors.where(F.col("profile_id") == newest).first()
     hits = nearest(data.scheme_vectors(), request.embedding, k)
-    return hits.select(F.lit(request.profile_id).cast("long").alias("profile_id"), "*")
+    return hits.select(F.lit(newest).cast("long").alias("profile_id"), "*")
 
 
 def outreach_profiles(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -85,7 +87,8 @@ def neighbours_any_width(spark: SparkSession, data_dir: str, k: int = DEFAULT_K)
 def schemes_within_radius(spark: SparkSession, data_dir: str, radius: float = 0.3) -> DataFrame:
     """List every scheme within a distance of each request, however many or few there are."""
     data = Dataset(spark, data_dir)
-    return ExactSearch(data.scheme_vectors(), rule=Rule(radius=radius)).search(data.profile_vectors())
+    search = ExactSearch(data.scheme_vectors(), rule=Rule(radius=radius))
+    return search.search(data.profile_vectors())
 
 
 def nearest_in_home_state(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
@@ -123,9 +126,14 @@ def next_unseen_schemes(spark: SparkSession, data_dir: str, k: int = DEFAULT_K)
     data = Dataset(spark, data_dir)
     viewer = F.coalesce(F.concat(F.lit("s"), "session_id"), F.concat(F.lit("p"), "profile_id"))
     viewers = data.table("profiles").select("profile_id", viewer.alias("viewer")).distinct()
-    seen = lookup(data.table("completions"), viewers, "profile_id").select("viewer", "scheme_id")
-    tables = data.profile_vectors().join(viewers, "profile_id"), data.scheme_vectors(), seen.distinct()
-    return from_search_keys(nearest_unseen(*map(to_search_keys, tables), k))
+    shown = lookup(data.table("completions"), viewers, "profile_id")
+    hits = nearest_unseen(
+        queries=to_search_keys(data.profile_vectors().join(viewers, "profile_id")),
+        items=to_search_keys(data.scheme_vectors()),
+        seen=to_search_keys(shown.select("viewer", "scheme_id").distinct()),
+        k=k,
+    )
+    return from_search_keys(hits)
 
 
 def diverse_matches(
@@ -141,15 +149,18 @@ def keyword_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
     """Rank schemes for each request by BM25, which catches local terms and needs no encoder."""
     data = Dataset(spark, data_dir)
     requests = data.profiles("profile").withColumnRenamed("profile", "text")
-    schemes = spread(data.table("schemes").select("scheme_id", search_context().alias("text")), "scheme_id")
+    schemes = data.table("schemes").select("scheme_id", search_context().alias("text"))
     return from_search_keys(bm25_search(to_search_keys(requests), to_search_keys(schemes), k))
 
 
-def hybrid_search(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, depth: int = 10) -> DataFrame:
+def hybrid_search(
+    spark: SparkSession, data_dir: str, k: int = DEFAULT_K, depth: int = 10
+) -> DataFrame:
     """Fuse each request's keyword hits and vector hits by their ranks, and keep the best."""
     data = Dataset(spark, data_dir)
     requests = data.profile_vectors().join(data.profiles(), "profile_id", "left_semi")
-    by_vector = knn_join(requests, _listed_vectors(data, data.table("schemes").select("scheme_id")), depth)
+    listed = _listed_vectors(data, data.table("schemes").select("scheme_id"))
+    by_vector = knn_join(requests, listed, depth)
     by_keyword = keyword_search(spark, data_dir, depth)
     listed = by_keyword.selectExpr(*PAIR, "hit_rank AS keyword_rank").unionByName(
         by_vector.selectExpr(*PAIR, "hit_rank AS vector_rank"), allowMissingColumns=True
@@ -166,4 +177,6 @@ def hybrid_search(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, depth:
         )
     )
     best = top_k(fused, ["profile_id"], [F.desc("score"), "scheme_id"], k)
-    return best.select("profile_id", "hit_rank", "scheme_id", "score", "keyword_rank", "vector_rank")
+    return best.select(
+        "profile_id", "hit_rank", "scheme_id", "score", "keyword_rank", "vector_rank"
+    )

@@ -86,7 +86,8 @@ UNSEEN_HITS_SQL = f"""
     WITH seen AS (
         SELECT me.profile_id, list(DISTINCT c.scheme_id) AS scheme_ids
         FROM {PROFILES} me
-        JOIN {PROFILES} other ON me.session_id = other.session_id OR me.profile_id = other.profile_id
+        JOIN {PROFILES} other
+            ON me.session_id = other.session_id OR me.profile_id = other.profile_id
         JOIN completions c ON c.profile_id = other.profile_id
         GROUP BY ALL
     ),

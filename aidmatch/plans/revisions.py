@@ -41,7 +41,7 @@ def merge_catalog_revisions(
 
 
 def catalog_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the schemes that the revisions added, removed or changed, and which need a new vector."""
+    """List the schemes that revisions added, removed or changed, and which need a new vector."""
     data = Dataset(spark, data_dir)
     schemes = data.table("schemes")
     columns = sorted(schemes.drop("scheme_id").columns)
@@ -70,9 +70,12 @@ def catalog_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_vector_index(
-    spark: SparkSession, data_dir: str, output: str | None = None, encoder: Encoder = HashingEncoder()
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    encoder: Encoder = HashingEncoder(),
 ) -> DataFrame:
-    """Bring a stored index up to date, embedding only the search strings that are new or changed."""
+    """Bring a stored index up to date, embedding only new or changed search strings."""
     data = Dataset(spark, data_dir)
     index = index_schemes(data, Output.of(spark, output, "index"), encoder)
     apply_revisions(index, data.table("scheme_revisions"), encoder)
@@ -85,7 +88,9 @@ def audit_index_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every scheme and vector against the revised catalog, so that no hit points astray."""
     data = Dataset(spark, data_dir)
     listed = data.table("schemes").select("scheme_id", F.lit(True).alias("listed"))
-    revised = last_revisions(data.table("scheme_revisions")).select("scheme_id", "revised_at", "deleted")
+    revised = last_revisions(data.table("scheme_revisions")).select(
+        "scheme_id", "revised_at", "deleted"
+    )
     vectors = data.table("scheme_vectors").withColumn("usable", is_usable("embedding"))
     status = (
         F.when(F.coalesce("deleted", F.isnull("listed")), "orphan")
@@ -94,7 +99,9 @@ def audit_index_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("revised_at") > F.col("embedded_at"), "stale")
         .otherwise("ok")
     )
-    facts = listed.unionByName(revised, True).unionByName(vectors.drop("embedding"), True)
+    facts = listed.unionByName(revised, allowMissingColumns=True).unionByName(
+        vectors.drop("embedding"), allowMissingColumns=True
+    )
     return (
         facts.groupBy("scheme_id")
         .agg(*(F.max(name).alias(name) for name in facts.drop("scheme_id").columns))
@@ -104,10 +111,11 @@ def audit_index_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _material_revisions(schemes: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The revisions that withdraw a scheme or alter the criteria or benefits of its last version."""
+    """The revisions that withdraw a scheme or alter its criteria or benefits."""
     terms = F.concat(digest(or_empty("eligibility")), digest(or_empty("benefits"))).alias("terms")
     logged = revisions.select("scheme_id", *REVISION_ORDER, is_delete().alias("withdrawn"), terms)
-    versions = logged.distinct().unionByName(schemes.select("scheme_id", terms), allowMissingColumns=True)
+    originals = schemes.select("scheme_id", terms)
+    versions = logged.distinct().unionByName(originals, allowMissingColumns=True)
     compared = with_preceding(
         versions, ["scheme_id"], REVISION_ORDER, F.max, before=F.struct(*REVISION_ORDER, "terms")
     )

@@ -22,7 +22,9 @@ MERGED_CATALOG_SQL = f"""
 
 
 def _differing(*columns: str) -> str:
-    names = (f"if(coalesce(a.{c}, '') != coalesce(b.{c}, ''), '{c}', NULL)" for c in sorted(columns))
+    names = (
+        f"if(coalesce(a.{c}, '') != coalesce(b.{c}, ''), '{c}', NULL)" for c in sorted(columns)
+    )
     return f"concat_ws(',', {', '.join(names)})"
 
 

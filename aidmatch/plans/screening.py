@@ -2,9 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from aidmatch.functions.facts import criteria_met
 from aidmatch.operators.eligibility import FACT_COLUMNS, profile_facts, scheme_criteria
+from aidmatch.operators.joins import lookup
+from aidmatch.operators.search.conditions import not_ruled_out
+from aidmatch.operators.search.exact import DEFAULT_K, ExactSearch
+from aidmatch.operators.search.kernel import Rule
+from aidmatch.runtime import materialize
 from aidmatch.sources.dataset import Dataset
 
 
@@ -18,3 +28,38 @@ def extract_scheme_criteria(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each scheme's limits on age, income, residence, gender and occupation into columns."""
     schemes = Dataset(spark, data_dir).table("schemes").select("scheme_id", "eligibility")
     return scheme_criteria(schemes).drop("eligibility")
+
+
+def nearest_qualifying_schemes(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """Find each request's nearest schemes among those whose criteria do not rule the person out.
+
+    A plain search spends many model calls on schemes for another state, age or income. Here only
+    a stated fact excludes a scheme. Occupations are worded too freely to exclude anyone.
+    """
+    data = Dataset(spark, data_dir)
+    facts = extract_profile_facts(spark, data_dir).drop("occupation", "state_in_text")
+    criteria = extract_scheme_criteria(spark, data_dir).drop("target_group")
+    schemes = materialize(data.scheme_vectors().join(criteria, "scheme_id"))
+    search = ExactSearch(schemes, rule=Rule(k=k, condition=not_ruled_out))
+    return search.search(data.profile_vectors().join(facts, "profile_id"))
+
+
+def scheme_exclusion_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, for each scheme, the people shown it who meet its criteria or fail each of them.
+
+    This shows which rule turns away the people whose need the scheme was made for.
+    """
+    pairs = Dataset(spark, data_dir).served_pairs()
+    people = lookup(pairs, extract_profile_facts(spark, data_dir), "profile_id")
+    met = criteria_met()
+    meets_all = reduce(and_, met.values())
+    return (
+        lookup(people, extract_scheme_criteria(spark, data_dir), "scheme_id")
+        .groupBy("scheme_id")
+        .agg(
+            F.count("*").alias("n_shown"),
+            F.count_if(meets_all).alias("n_qualifying"),
+            F.count_if(meets_all.isNull()).alias("n_undecided"),
+            *(F.count_if(~holds).alias(f"n_failing_{name}") for name, holds in met.items()),
+        )
+    )

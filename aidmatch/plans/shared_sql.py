@@ -5,6 +5,9 @@ searches. They are for checking the jobs on small tables, not for production.
 """
 
 SEARCH_FIELDS = ("scheme_name", "schemecategory", "level", "tags", "details", "eligibility")
+TEXT_FIELDS = (
+    "scheme_name", "details", "benefits", "eligibility", "schemecategory", "tags", "level",
+)
 
 
 def joined(*fields: str) -> str:
@@ -44,9 +47,7 @@ def squared_l2(left: str, right: str) -> str:
 
 
 SEARCH_CONTEXT = joined(*SEARCH_FIELDS)
-FILLED_TEXT = filled(
-    "scheme_name", "details", "benefits", "eligibility", "schemecategory", "tags", "level"
-)
+FILLED_TEXT = filled(*TEXT_FIELDS)
 DISTANCE = f"round({squared_l2('q.embedding', 'i.embedding')}, 9)"
 
 PROFILES = "(SELECT DISTINCT * FROM profiles)"

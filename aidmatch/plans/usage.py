@@ -22,7 +22,7 @@ SKETCH_LOG_REGISTERS = 13
 
 
 def generation_usage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total each UTC day's calls, failures, cut-off answers, tokens and latency, to plan capacity."""
+    """Total each UTC day's calls, failures, cut-off answers, tokens and time, to plan capacity."""
     calls = Dataset(spark, data_dir).table("completions").select(
         "completion_id",
         "profile_id",
@@ -66,7 +66,7 @@ def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_scheme_reach(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Estimate the sessions shown each scheme, from stored daily sketches that any days can share."""
+    """Estimate the sessions shown each scheme, by merging stored sketches of each day."""
     data = Dataset(spark, data_dir)
     sessions = data.table("profiles").select("profile_id", "session_id").dropna().distinct()
     daily = (

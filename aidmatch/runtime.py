@@ -16,6 +16,7 @@ from pathlib import Path
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aidmatch import files
 
@@ -65,13 +66,25 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a file scan that precedes costly work on each row.
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a costly step gets: the session's shuffle partitions, or one for each core."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
+def share_out(rows: DataFrame, key: str) -> DataFrame:
+    """Partition rows by a unique key for work whose cost is far above their size.
 
-    A scan with more splits than there are cores is left alone, so only small inputs are shuffled.
+    Adaptive execution sizes partitions by bytes, and would leave such work to a few tasks. It
+    would also drop a shuffle by the key itself after an aggregate by that key, hence the hash.
     """
+    return rows.repartition(task_count(rows.sparkSession), F.xxhash64(key))
+
+
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """``share_out`` a file scan, unless it already has more splits than there are cores."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores, key)
+    return scan if scan.rdd.getNumPartitions() > cores else share_out(scan, key)
 
 
 def _zipped(package: Path) -> bytes:

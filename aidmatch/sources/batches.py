@@ -93,7 +93,7 @@ class UpsertTable:
         self._snapshots.append(rows, self.last_batch + 1)
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Merge rows into the table. A stream passes its ``batch`` id, so that replays are skipped."""
+        """Merge rows into the table. A stream passes its ``batch`` id to make replays harmless."""
         self._changes.append(rows, self.last_batch + 1 if batch is None else batch)
         if len(self._current_batches()[1]) >= self.compact_after:
             self.compact()

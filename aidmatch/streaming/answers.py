@@ -44,12 +44,10 @@ class ReportAssemblyStream(StreamJob):
         )
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        hits = lookup(rows.select("profile_id", F.inline("answers")), self.names, "scheme_id", "left")
+        answers = rows.select("profile_id", F.inline("answers"))
+        hits = lookup(answers, self.names, "scheme_id", "left")
         self.reports.upsert(reports_of_hits(hits, "profile_id"), batch)
 
-    def has_written(self, batch: int) -> bool:
-        return batch <= self.reports.last_batch
-
 
 class UnansweredStream(StreamJob):
     """Lists each request until an answer made within the deadline is known.
@@ -61,21 +59,21 @@ class UnansweredStream(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, deadline: timedelta = timedelta(minutes=10)):
+    def __init__(
+        self, spark: SparkSession, folder: str, deadline: timedelta = timedelta(minutes=10)
+    ):
         super().__init__(spark, folder)
         self.deadline_micros = deadline // timedelta(microseconds=1)
         self.unanswered = UpsertTable(spark, f"{folder}/unanswered", ["profile_id"])
 
     def transform(self, profiles: DataFrame, completions: DataFrame) -> DataFrame:
-        asked, made, deadline = F.unix_micros("submitted_at"), F.unix_micros("created_at"), self.deadline_micros
-        requests = profiles.select(
-            "profile_id", "submitted_at", "session_id", (asked - F.pmod(asked, deadline)).alias("slot")
-        )
+        deadline = self.deadline_micros
+        asked, made = F.unix_micros("submitted_at"), F.unix_micros("created_at")
+        requests = profiles.withColumn("slot", asked - F.pmod(asked, deadline))
         own_slot = made - F.pmod(made, deadline)
-        answers = completions.where(has_answer()).select(
-            "profile_id", made.alias("made"), F.explode(F.array(own_slot, own_slot - deadline)).alias("slot")
-        )
-        in_slot = F.col("made") < F.col("slot") + deadline
+        slots = F.explode(F.array(own_slot, own_slot - deadline)).alias("slot")
+        answers = completions.where(has_answer()).select("profile_id", "created_at", slots)
+        in_slot = F.col("slot") == own_slot
         in_time = (F.col("last_in_slot") >= asked) | (F.col("first_in_next") <= asked + deadline)
         return (
             requests.unionByName(answers, allowMissingColumns=True)
@@ -83,24 +81,25 @@ class UnansweredStream(StreamJob):
             .agg(
                 F.max("submitted_at").alias("submitted_at"),
                 F.max("session_id").alias("session_id"),
-                F.max(F.when(in_slot, F.col("made"))).alias("last_in_slot"),
-                F.min(F.when(~in_slot, F.col("made"))).alias("first_in_next"),
+                F.max(F.when(in_slot, made)).alias("last_in_slot"),
+                F.min(F.when(~in_slot, made)).alias("first_in_next"),
             )
             .where("submitted_at IS NOT NULL")
-            .select("profile_id", "submitted_at", "session_id", in_time.eqNullSafe(True).alias("deleted"))
+            .withColumn("deleted", in_time.eqNullSafe(True))
+            .select("profile_id", "submitted_at", "session_id", "deleted")
         )
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         self.unanswered.upsert(rows, batch)
 
-    def has_written(self, batch: int) -> bool:
-        return batch <= self.unanswered.last_batch
 
-
-def stream_report_assembly(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_report_assembly(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Gather answers as they arrive, and keep the report of every request that has both."""
     data = Dataset(spark, data_dir)
-    job = ReportAssemblyStream(data.table("schemes"), Output.of(spark, output, "report-stream").folder)
+    folder = Output.of(spark, output, "report-stream").folder
+    job = ReportAssemblyStream(data.table("schemes"), folder)
     job.replay(arrival_batches(data.table("completions")))
     return job.reports.read()
 
@@ -108,7 +107,7 @@ def stream_report_assembly(spark: SparkSession, data_dir: str, output: str | Non
 def stream_unanswered_profiles(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Watch requests and answers together, and list the requests not answered within ten minutes."""
+    """Watch requests and answers together, and list the requests not answered in ten minutes."""
     data = Dataset(spark, data_dir)
     job = UnansweredStream(spark, Output.of(spark, output, "unanswered-stream").folder)
     job.replay(arrival_batches(data.table("profiles")), arrival_batches(data.table("completions")))

@@ -9,7 +9,6 @@ from aidmatch.operators import ingestion
 from aidmatch.operators.indexing import apply_revisions
 from aidmatch.plans.indexing import existing_or_new_index, nonzero_elements
 from aidmatch.plans.outputs import Output
-from aidmatch.runtime import cached
 from aidmatch.sources.arrivals import arrival_batches
 from aidmatch.sources.batches import AppendTable
 from aidmatch.sources.dataset import Dataset
@@ -31,12 +30,8 @@ class CatalogIngestStream(StreamJob):
         return ingestion.parse(split_contents(unique))
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows) as parsed:
-            self.rejects.append(ingestion.rejects(parsed), batch)
-            self.curated.append(ingestion.curated_rows(parsed), batch)
-
-    def has_written(self, batch: int) -> bool:
-        return self.curated.has(batch)
+        self.rejects.append(ingestion.rejects(rows), batch)
+        self.curated.append(ingestion.curated_rows(rows), batch)
 
 
 class IndexUpsertStream(StreamJob):
@@ -45,6 +40,8 @@ class IndexUpsertStream(StreamJob):
     The index knows each entry's version, so the stream has no state and a batch can be repeated.
     """
 
+    has_state = False
+
     def __init__(self, index: StoredIndex, encoder: Encoder, folder: str):
         super().__init__(index.spark, folder)
         self.index, self.encoder = index, encoder
@@ -55,11 +52,10 @@ class IndexUpsertStream(StreamJob):
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         apply_revisions(self.index, rows, self.encoder)
 
-    def has_written(self, batch: int) -> bool:
-        return False
 
-
-def stream_catalog_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_catalog_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Ingest catalog files as they are delivered. A rejected file does not stop the stream."""
     job = CatalogIngestStream(spark, Output.of(spark, output, "ingest-stream").folder)
     job.replay(arrival_batches(Dataset(spark, data_dir).table("catalog_files")))
@@ -67,12 +63,16 @@ def stream_catalog_ingest(spark: SparkSession, data_dir: str, output: str | None
 
 
 def stream_index_upserts(
-    spark: SparkSession, data_dir: str, output: str | None = None, encoder: Encoder = HashingEncoder()
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    encoder: Encoder = HashingEncoder(),
 ) -> DataFrame:
     """Keep the index and its catalog copy in step with revisions as they arrive."""
     data, out = Dataset(spark, data_dir), Output.of(spark, output, "index-stream")
     index = existing_or_new_index(data, out, encoder)
-    IndexUpsertStream(index, encoder, out.folder).replay(arrival_batches(data.table("scheme_revisions")))
+    job = IndexUpsertStream(index, encoder, out.folder)
+    job.replay(arrival_batches(data.table("scheme_revisions")))
     versions = index.changes.read().select("scheme_id", "revision_id")
     entries = index.vectors().join(index.catalog(), "scheme_id").join(versions, "scheme_id", "left")
     return nonzero_elements(entries, "scheme_id", "scheme_name", "revision_id")

@@ -19,15 +19,18 @@ HEADER = "Scheme Name,details,BENEFITS,eligibility,schemeCategory,tags,level"
 
 DELIVERIES = [
     f'{HEADER}\nA,"two\nlines, ""quoted""",back\\slash\\,"crlf\r\ninside",NA, NA,"null"\n',
-    f'\N{BYTE ORDER MARK}\r\n\r\n"",{HEADER},Old UNNAMED note,Yearly  Budget\r\n0,B,d,b,e,c,t,l,x,5\r\n\r\n1,C',
-    f"{HEADER},application\nD,d,b,e,c,t,l,a\nD,d,b,e,c,t,l,a\nlong,1,2,3,4,5,6,7,\n \n\"\"\n,,,,,,,",
+    f'\N{BYTE ORDER MARK}\r\n\r\n"",{HEADER},Old UNNAMED note,Yearly  Budget\r\n'
+    "0,B,d,b,e,c,t,l,x,5\r\n\r\n1,C",
+    f"{HEADER},application\nD,d,b,e,c,t,l,a\nD,d,b,e,c,t,l,a\n"
+    'long,1,2,3,4,5,6,7,\n \n""\n,,,,,,,',
     f"{HEADER},scheme_name\nfirst,d,b,e,c,t,l,second\n",
     "Scheme Name, details,Scheme Category\nE,d,c\nE,d,c,extra\n",
     f"{HEADER}",
     "\N{BYTE ORDER MARK}\n\n",
     "",
     None,
-    f"{HEADER},file_id,cost.in €\nseed loan,farmer,Z benefit,,,,,7,8\nseed loan,farmer,A benefit,,,,,,",
+    f"{HEADER},file_id,cost.in €\n"
+    "seed loan,farmer,Z benefit,,,,,7,8\nseed loan,farmer,A benefit,,,,,,",
 ]
 
 
@@ -47,8 +50,12 @@ def scheme(scheme_id, name=None, details=None, **columns):
 def _schemes():
     pension = {"benefits": "Up to 12,000", "eligibility": "Aged 60 or more.", "tags": "widow,old"}
     return [
-        scheme(1, "Widow Pension", "for a widow", level="Central", schemecategory="Old Age", **pension),
-        scheme(2, "Widow Pension", "for a widow", level="Central", schemecategory="Old Age", **pension),
+        scheme(
+            1, "Widow Pension", "for a widow", level="Central", schemecategory="Old Age", **pension
+        ),
+        scheme(
+            2, "Widow Pension", "for a widow", level="Central", schemecategory="Old Age", **pension
+        ),
         scheme(3, " widow pension ", "farmer seed", level=" STATE", state_name=" Norland "),
         scheme(4),
         scheme(5, "", " \t\r\n", schemecategory=" ", state_name="", application="", benefits="NA"),
@@ -63,7 +70,9 @@ def _schemes():
             application="null",
         ),
         scheme(7, "Long", "boat " * 250, eligibility="net " * 1900, level="central", tags='"'),
-        scheme(-10, "Roof 78", "roof repair", eligibility="90 roofs", schemecategory="Homes, Roofs"),
+        scheme(
+            -10, "Roof 78", "roof repair", eligibility="90 roofs", schemecategory="Homes, Roofs"
+        ),
         scheme(11, "No Vector", "school fees for a pupil", schemecategory="Schools"),
     ]
 
@@ -94,7 +103,12 @@ def _revisions():
 
 def _profiles():
     texts = [
-        (1, 100, "NORLAND", "I am 64, a woman, and live as a widow in Norland. Yearly income 9,000."),
+        (
+            1,
+            100,
+            "NORLAND",
+            "I am 64, a woman, and live as a widow in Norland. Yearly income 9,000.",
+        ),
         (2, 100, None, "widow pension"),
         (3, 100, "", "widow pension"),
         (4, None, " southmark", "?!"),
@@ -124,7 +138,13 @@ def _completions():
         return {"choices": choices, "usage": {"prompt_tokens": 5, "completion_tokens": None}}
 
     calls = [
-        (1, 1, 1, 10, said("\xa0\N{EM SPACE}Eligible for 12000, 9000 and 120,000.\x1c<|im_end|>not 7777")),
+        (
+            1,
+            1,
+            1,
+            10,
+            said("\xa0\N{EM SPACE}Eligible for 12000, 9000 and 120,000.\x1c<|im_end|>not 7777"),
+        ),
         (1, 1, 1, 10, said("NOT ELIGIBLE", "eligible", reason="length")),
         (1, 3, 2, 5, said("\x85\t \N{ZERO WIDTH SPACE}ineligible 1234, 1234 ")),
         (2, 3, 1, 12.001, said(" ")),
@@ -173,7 +193,9 @@ def _judgements():
 
 def rows() -> dict[str, list[dict]]:
     """The rows of every table."""
-    flawed = [None, [], [1.0], [*vector(1), 0.0], vector(1, None), vector(math.nan), vector(-math.inf)]
+    flawed = [
+        None, [], [1.0], [*vector(1), 0.0], vector(1, None), vector(math.nan), vector(-math.inf)
+    ]
     scheme_vectors = {
         1: vector(1), 2: vector(1), 3: vector(0.9, 0.1), 4: vector(), 5: vector(-0.0, 1),
         6: vector(0, 1), 7: vector(0.7, 0.2), -10: vector(math.inf), 99: vector(1, 0.01),
@@ -220,5 +242,7 @@ def write(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Store the rows with the schemas of the sample tables. A table not given is empty."""
     for name in SCHEMAS:
         schema = pq.read_schema(f"{os.environ['TEST_DATA_DIR']}/sf0.001/{name}.parquet")
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet"
+        )
     return str(folder)

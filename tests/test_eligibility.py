@@ -1,7 +1,19 @@
 """Facts, criteria and claims read from prose. All people, schemes and answers here are made up."""
 
-from aidmatch.operators.eligibility import FACT_COLUMNS, check_claims, profile_facts, scheme_criteria
+import operator
+from collections import Counter
+
+import pytest
+
+from aidmatch.operators.eligibility import (
+    FACT_COLUMNS,
+    check_claims,
+    profile_facts,
+    scheme_criteria,
+)
 from aidmatch.plans import answers, screening
+from aidmatch.sources.dataset import Dataset
+from tests.brute_force import assert_same_hits, neighbours, read_vectors
 
 PROFILE_SCHEMA = "profile_id long, profile string, state_name string"
 
@@ -12,7 +24,7 @@ FACTS = {
     "MILL WORKER, MAN, AGE 44, VALE. I BRING HOME ABOUT 11,800 A MONTH.": (
         44, "male", "vale", "mill worker", 141_600,
     ),
-    "my home is bozatrel, vale end i turned 20 this year and am a dairy hand income is roughly 54k": (
+    "my home is tijo, vale end i turned 20 this year and am a dairy hand income is roughly 54k": (
         20, None, "vale end", "dairy hand", 54_000,
     ),
     "Writing\xa0from\tUpper  Vale: woman of 34 years, parent. We get by on 1.5 lakh per year.": (
@@ -28,7 +40,9 @@ FACTS = {
 
 def test_profile_facts(spark):
     rows = [(number, text, None) for number, text in enumerate(FACTS)]
-    rows += [(100, "", " Upper Vale "), (101, "I live in Vale End.", "VALE"), (102, "?", "Vale End")]
+    rows += [
+        (100, "", " Upper Vale "), (101, "I live in Vale End.", "VALE"), (102, "?", "Vale End")
+    ]
     found = sorted(profile_facts(spark.createDataFrame(rows, PROFILE_SCHEMA)).collect())
     assert [tuple(row[name] for name in FACT_COLUMNS) for row in found[:-3]] == list(FACTS.values())
     states = [(row.state, row.state_in_text) for row in found[-3:]]
@@ -54,7 +68,9 @@ def test_scheme_criteria(spark):
 
 
 def test_claims_are_checked_against_both_texts(spark):
-    profiles = [(1, "woman of 70 years, potter. Yearly income 80000.", "Upper Vale"), (2, None, None)]
+    profiles = [
+        (1, "woman of 70 years, potter. Yearly income 80000.", "Upper Vale"), (2, None, None)
+    ]
     reasons = (
         "Your income is above the limit of 90,000. An age of 70 is outside the stated range.\n"
         "It is kept for residents of Lower Vale. The benefit is 12000 towards a kiln."
@@ -66,10 +82,14 @@ def test_claims_are_checked_against_both_texts(spark):
         (4, 2, "It is hard to say."),
     ]
     claims = check_claims(
-        spark.createDataFrame(said, "id long, profile_id long, answer string").selectExpr("*", "1L AS scheme_id"),
+        spark.createDataFrame(said, "id long, profile_id long, answer string").selectExpr(
+            "*", "1L AS scheme_id"
+        ),
         spark.createDataFrame(profiles, PROFILE_SCHEMA),
         spark.createDataFrame(
-            [(1, list(CRITERIA)[1], "Up to 12,000")], "scheme_id long, eligibility string, benefits string"
+            [
+                (1, list(CRITERIA)[1], "Up to 12,000")
+            ], "scheme_id long, eligibility string, benefits string"
         ),
     )
     assert {(row.id, row.claim): row.finding for row in claims.collect()} == {
@@ -101,3 +121,42 @@ def test_most_sample_reasons_are_supported_but_not_all(spark, small_dir):
     assert not claims.duplicated(["completion_id", "claim"]).any()
     shares = claims.finding.value_counts(normalize=True)
     assert shares["supported"] > 0.6 and 0.02 < shares["unsupported"] < 0.25
+
+
+def failed_criteria(person, scheme):
+    """The criteria that a person is known to fail."""
+    comparisons = [
+        ("age", person.age, operator.lt, scheme.min_age),
+        ("age", person.age, operator.gt, scheme.max_age),
+        ("income", person.yearly_income, operator.gt, scheme.income_limit),
+        ("residence", person.state, operator.ne, scheme.required_state),
+        ("gender", person.gender, operator.ne, "female" if scheme.women_only else None),
+        ("occupation", person.occupation, operator.ne, scheme.target_group),
+    ]
+    return {name for name, a, fails, b in comparisons if None not in (a, b) and fails(a, b)}
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+def test_screening_agrees_with_checking_every_pair(request, spark, tables):
+    folder = request.getfixturevalue(tables)
+    people = {row[0]: row for row in screening.extract_profile_facts(spark, folder).collect()}
+    rules = {row[0]: row for row in screening.extract_scheme_criteria(spark, folder).collect()}
+
+    def is_open(person, scheme):
+        known = person in people and scheme in rules
+        return known and failed_criteria(people[person], rules[scheme]) <= {"occupation"}
+
+    vectors = (read_vectors(folder, name) for name in ("profile_vectors", "scheme_vectors"))
+    hits = screening.nearest_qualifying_schemes(spark, folder)
+    assert_same_hits(hits, neighbours(*vectors, 2, is_open))
+
+    expected = Counter()
+    for person, scheme in Dataset(spark, folder).served_pairs().collect():
+        if person in people and scheme in rules:
+            failed = [
+                f"n_failing_{name}" for name in failed_criteria(people[person], rules[scheme])
+            ]
+            expected.update((scheme, name) for name in ["n_shown", *(failed or ["n_not_failing"])])
+    counts = screening.scheme_exclusion_reasons(spark, folder).toPandas().set_index("scheme_id")
+    counts["n_not_failing"] = counts.pop("n_qualifying") + counts.pop("n_undecided")
+    assert Counter(counts.stack().to_dict()) == expected

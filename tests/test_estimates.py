@@ -63,7 +63,9 @@ def test_compact_index(spark, small_dir):
 
 
 def test_diverse_matches(spark, data_dir, profiles, schemes):
-    assert_same_hits(retrieval.diverse_matches(spark, data_dir), brute_force.diverse_picks(profiles, schemes))
+    assert_same_hits(
+        retrieval.diverse_matches(spark, data_dir), brute_force.diverse_picks(profiles, schemes)
+    )
 
 
 def test_scheme_families(spark, data_dir, schemes):
@@ -75,11 +77,16 @@ def test_sketches(request, spark, tables):
     folder = request.getfixturevalue(tables)
     exact = {row["scheme_id"]: row for row in run_sql(EXACT_REACH_SQL, folder).to_pylist()}
     reach = usage.approx_scheme_reach(spark, folder).collect()
-    assert {row.scheme_id: row.n_days for row in reach} == {k: v["n_days"] for k, v in exact.items()}
+    assert {row.scheme_id: row.n_days for row in reach} == {
+        k: v["n_days"] for k, v in exact.items()
+    }
     for row in reach:
         assert row.approx_sessions == pytest.approx(exact[row.scheme_id]["n_sessions"], rel=0.05)
 
-    days = {row["call_date"]: row["latencies"] for row in run_sql(SORTED_LATENCIES_SQL, folder).to_pylist()}
+    days = {
+        row["call_date"]: row["latencies"]
+        for row in run_sql(SORTED_LATENCIES_SQL, folder).to_pylist()
+    }
     estimates = usage.approx_latency_percentiles(spark, folder).collect()
     assert {row.call_date: row.n_calls for row in estimates} == {k: len(v) for k, v in days.items()}
     for row in estimates:
@@ -156,7 +163,9 @@ def test_reranker_beats_distance_on_held_out_pairs(spark, large_dir):
     judged = run_sql(JUDGED_DISTANCES_SQL, large_dir).to_pandas()
     rows = learning.learn_match_reranker(spark, large_dir).toPandas().merge(judged)
     assert len(rows) >= 1000 and (rows.profile_id % 5 == 0).all()
-    assert area_under_roc(rows.score, rows.relevant) >= area_under_roc(-rows.distance, rows.relevant) + 0.01
+    assert area_under_roc(rows.score, rows.relevant) >= area_under_roc(
+        -rows.distance, rows.relevant
+    ) + 0.01
     ordered = rows.sort_values(["score", "scheme_id"], ascending=[False, True])
     assert (ordered.groupby("profile_id").cumcount() + 1 == ordered.hit_rank).all()
 
@@ -194,7 +203,9 @@ def test_learned_encoder_tells_relevant_pairs_and_embeds_new_text(spark, small_d
     rows = learning.learn_text_encoder(spark, small_dir, str(tmp_path)).toPandas()
     assert area_under_roc(rows.similarity, rows.relevant) >= 0.72
     encoder = LatentEncoder.load(spark, str(tmp_path / "encoder.npz"))
-    texts = spark.createDataFrame([("a fisher needs nets",), ("Nets, needs a FISHER",), ("qqq",)], ["text"])
+    texts = spark.createDataFrame(
+        [("a fisher needs nets",), ("Nets, needs a FISHER",), ("qqq",)], ["text"]
+    )
     first, second, unknown = (row.embedding for row in embed_text(texts, "text", encoder).collect())
     assert first == second and len(first) == encoder.width and unknown is None
 

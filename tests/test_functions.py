@@ -4,9 +4,9 @@ import math
 from datetime import UTC, date, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from aidmatch.functions import chat, text, vectors
+from aidmatch.functions.columns import array_literal
 from aidmatch.functions.times import utc_date
 from aidmatch.sources.dataset import RESPONSE_TYPE
 
@@ -32,7 +32,9 @@ def test_words_are_split_only_by_ascii_white_space(evaluate):
 
 
 def test_stripping_agrees_with_python(evaluate):
-    texts = [f"{chr(code)} a b{chr(code)}" for code in [*range(256), *range(0x2000, 0x2030), 0x3000]]
+    texts = [
+        f"{chr(code)} a b{chr(code)}" for code in [*range(256), *range(0x2000, 0x2030), 0x3000]
+    ]
     assert evaluate(text.stripped("x"), texts) == [value.strip() for value in texts]
 
 
@@ -42,7 +44,9 @@ def test_figures(evaluate):
 
 
 def test_utc_date(evaluate):
-    instants = [datetime(2026, 3, 1, 23, 59, 59, 999999, UTC), datetime(1969, 12, 31, 23, 59, 59, 1, UTC)]
+    instants = [
+        datetime(2026, 3, 1, 23, 59, 59, 999999, UTC), datetime(1969, 12, 31, 23, 59, 59, 1, UTC)
+    ]
     assert evaluate(utc_date("x"), instants, "timestamp") == [date(2026, 3, 1), date(1969, 12, 31)]
 
 
@@ -62,7 +66,7 @@ def test_checked_vector_passes_null_and_fails_on_flaws(evaluate):
 
 
 def test_squared_l2_takes_no_root_and_does_not_overflow(evaluate):
-    to_point = vectors.squared_l2("x", vectors.array_literal([4, 6], "float"))
+    to_point = vectors.squared_l2("x", array_literal([4, 6], "float"))
     found = evaluate(to_point, [[1.0, 2.0], [1.0], None, [2.0**100, 6.0]], "array<float>")
     assert found == [25.0, None, None, 2.0**200]
 
@@ -75,7 +79,9 @@ def test_prompt_values_are_literal_and_cannot_open_a_turn(evaluate):
 
 
 def test_completion_text_takes_the_first_choice_up_to_the_first_marker(evaluate):
-    choices = [[(" a b\n<|im_end|>c<|im_end|>", "stop"), ("d", "stop")], [("\t", None)], [], [None], None]
+    choices = [
+        [(" a b\n<|im_end|>c<|im_end|>", "stop"), ("d", "stop")], [("\t", None)], [], [None], None
+    ]
     responses = [*((value, None) for value in choices), None]
     assert evaluate(chat.completion_text("x"), responses, RESPONSE_TYPE) == ["a b", "", *[None] * 4]
 

@@ -26,7 +26,9 @@ def folder(tmp_path):
     return str(tmp_path / "index")
 
 
-def test_a_rebuild_replaces_vectors_catalog_and_revisions(spark, odd_dir, catalog, folder, tmp_path):
+def test_a_rebuild_replaces_vectors_catalog_and_revisions(
+    spark, odd_dir, catalog, folder, tmp_path
+):
     first = build_index(catalog, folder, HashingEncoder())
     assert (first.manifest.n_rows, first.manifest.n_vectors, first.manifest.width) == (9, 7, 384)
     apply_revisions(first, Dataset(spark, odd_dir).table("scheme_revisions"), HashingEncoder())

@@ -45,7 +45,10 @@ def test_a_restart_skips_the_finished_stages(spark, odd_dir, tmp_path):
 
 
 def test_reports_with_verdicts_name_their_model(spark, odd_dir):
-    rows = {row.profile_id: row for row in matching.match_profiles_with_language_model(spark, odd_dir).collect()}
+    rows = {
+        row.profile_id: row
+        for row in matching.match_profiles_with_language_model(spark, odd_dir).collect()
+    }
     assert len(rows) == 9 and {row.model for row in rows.values()} == {"criteria-checker"}
     assert "### Widow Pension\n**Analysis:** Eligible" in rows[1].report
     assert "does not confirm: age. Benefits: Up to 12,000" in rows[2].report

@@ -37,7 +37,9 @@ def test_hashing_encoder(spark):
 
 def test_a_python_encoder_sees_each_text_once(spark, tmp_path):
     calls = CallLog(tmp_path)
-    vectors = text_vectors(texts(spark, "long", None, "a", " \n", "long"), "id", "prompt", calls.encoder())
+    vectors = text_vectors(
+        texts(spark, "long", None, "a", " \n", "long"), "id", "prompt", calls.encoder()
+    )
     assert dict(vectors.collect()) == {0: [4, 1], 2: [1, 1], 4: [4, 1]}
     assert calls.take() == ["a", "long"]
 
@@ -68,16 +70,22 @@ def sentence_model(tmp_path):
     """An ONNX model whose state for the n-th word of its vocabulary is the n-th unit vector."""
     pytest.importorskip("onnxruntime")
     tokenizers = pytest.importorskip("tokenizers")
-    tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel({"?": 0, "boat": 1, "net": 2}, "?"))
+    tokenizer = tokenizers.Tokenizer(
+        tokenizers.models.WordLevel({"?": 0, "boat": 1, "net": 2}, "?")
+    )
     tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.Whitespace()
     tokenizer.save(str(tmp_path / "tokenizer.json"))
 
     def port(name, element_type):
         return _protobuf((1, name), (2, _protobuf((1, _protobuf((1, element_type))))))
 
-    table = _protobuf((1, 3), (1, 384), (2, 1), (8, "table"), (9, np.eye(3, 384, dtype="<f4").tobytes()))
+    table = _protobuf(
+        (1, 3), (1, 384), (2, 1), (8, "table"), (9, np.eye(3, 384, dtype="<f4").tobytes())
+    )
     gather = _protobuf((1, "table"), (1, "input_ids"), (2, "states"), (4, "Gather"))
-    graph = _protobuf((1, gather), (2, "g"), (5, table), (11, port("input_ids", 7)), (12, port("states", 1)))
+    graph = _protobuf(
+        (1, gather), (2, "g"), (5, table), (11, port("input_ids", 7)), (12, port("states", 1))
+    )
     (tmp_path / "model.onnx").write_bytes(_protobuf((1, 8), (7, graph), (8, _protobuf((2, 13)))))
     return str(tmp_path)
 
@@ -100,7 +108,9 @@ def test_the_index_names_the_encoder_that_built_it(configure, spark, odd_dir, se
 def test_the_stand_in_keeps_to_its_limits(spark):
     prompts = texts(spark, "one two", "one two three")
     fits, overflows = generate(prompts, DigestModel(), Limits(max_tokens=1, context=3)).collect()
-    assert (fits.response.choices, fits.response.usage, fits.error) == ([("\nstub", "length")], (2, 1), None)
+    assert (fits.response.choices, fits.response.usage, fits.error) == (
+        [("\nstub", "length")], (2, 1), None
+    )
     assert (overflows.response, overflows.error) == (None, "context overflow")
 
 

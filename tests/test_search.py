@@ -17,8 +17,8 @@ from aidmatch.operators.search.conditions import within_scope
 from aidmatch.operators.search.diverse import diverse_neighbours
 from aidmatch.operators.search.exact import ExactSearch, knn_join, knn_self_join, nearest
 from aidmatch.operators.search.families import families
+from aidmatch.operators.search.kernel import NearestKernel, Rule
 from aidmatch.operators.search.keywords import bm25_search
-from aidmatch.operators.search.screening import NearestKernel, Rule
 from aidmatch.operators.search.unseen import nearest_unseen
 from tests import brute_force
 from tests.brute_force import assert_same_hits, neighbours, ranked, vector_frame
@@ -73,7 +73,9 @@ def items(spark):
 
 
 def test_nearest_neighbours(each_plan, queries, items):
-    assert_same_hits(knn_join(queries, items, 3, "query_id", "item_id"), neighbours(QUERIES, ITEMS, 3))
+    assert_same_hits(
+        knn_join(queries, items, 3, "query_id", "item_id"), neighbours(QUERIES, ITEMS, 3)
+    )
 
 
 def test_radius_search_keeps_every_copy(each_plan, queries, items):
@@ -201,7 +203,9 @@ vector_lists = st.lists(st.lists(elements, min_size=3, max_size=3), min_size=1,
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 def test_screening_loses_no_hit_at_any_magnitude(query_rows, item_rows, k):
     def table(key, rows):
-        return pa.table({key: range(len(rows)), "embedding": pa.array(rows, pa.list_(pa.float32()))})
+        return pa.table(
+            {key: range(len(rows)), "embedding": pa.array(rows, pa.list_(pa.float32()))}
+        )
 
     def hits(limit):
         batches = table("query_id", query_rows).to_batches()
@@ -213,7 +217,9 @@ def test_screening_loses_no_hit_at_any_magnitude(query_rows, item_rows, k):
     assert hits(k) == [hit for hit in unscreened if hit["hit_rank"] <= k]
 
 
-def test_stored_approximate_index_serves_later_queries(small_and_large, spark, items, queries, tmp_path):
+def test_stored_approximate_index_serves_later_queries(
+    small_and_large, spark, items, queries, tmp_path
+):
     ApproximateIndex.build(items, str(tmp_path), Rule(k=2), typical_queries=queries)
     index, later = ApproximateIndex(spark, str(tmp_path)), clustered(200, seed=3)
     hits = index.search(vector_frame(spark, "query_id", later), Rule(k=2)).collect()
@@ -243,7 +249,9 @@ def test_keyword_search(configure, spark, plan):
         return [words[1] if number % 3 == 0 else text for number, text in enumerate(words)]
 
     def frame(key, rows):
-        return spark.createDataFrame(list(enumerate(map(" ".join, rows))), f"{key} long, text string")
+        return spark.createDataFrame(
+            list(enumerate(map(" ".join, rows))), f"{key} long, text string"
+        )
 
     asked, documents = texts(60), texts(200)
     mean_length = np.mean([len(text) for text in documents])
@@ -259,4 +267,6 @@ def test_keyword_search(configure, spark, plan):
         scores = [round(sum(weight(w, text) for w in set(query)), 9) for text in documents]
         best = sorted((-score, item) for item, score in enumerate(scores) if score > 0)[:5]
         expected += [(key, rank, item, -score) for rank, (score, item) in enumerate(best, 1)]
-    assert_same_hits(bm25_search(frame("query_id", asked), frame("item_id", documents), 5), expected)
+    assert_same_hits(
+        bm25_search(frame("query_id", asked), frame("item_id", documents), 5), expected
+    )

@@ -23,7 +23,9 @@ def final_plan(frame):
 @pytest.fixture
 def skewed(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(1 + F.col("id") % 500)
-    return spark.range(0, 30_000, 1, 8).select("id", key.alias("key"), (F.hash("id") % 50).alias("x"))
+    return spark.range(0, 30_000, 1, 8).select(
+        "id", key.alias("key"), (F.hash("id") % 50).alias("x")
+    )
 
 
 def test_lookup_splits_a_hot_key_between_aggregates_on_that_key(configure, skewed):
@@ -37,7 +39,9 @@ def test_lookup_splits_a_hot_key_between_aggregates_on_that_key(configure, skewe
         }
     )
     joined = lookup(skewed, skewed.groupBy("key").count(), "key")
-    totals = joined.groupBy("key").agg(F.max("id"), F.count("*").alias("n"), F.max("count").alias("m"))
+    totals = joined.groupBy("key").agg(
+        F.max("id"), F.count("*").alias("n"), F.max("count").alias("m")
+    )
     assert "skew=true" in final_plan(totals)
     assert all(row.n == row.m for row in totals.collect())
 
@@ -51,7 +55,9 @@ def test_latest_cuts_each_group_before_the_shuffle(skewed):
 def test_preceding_aggregates_equal_a_plain_window(configure, skewed, by, aggregate):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     value = F.when(F.col("x") > 40, F.col("id"))
-    earlier = Window.partitionBy(*by).orderBy(F.desc("id")).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*by).orderBy(F.desc("id")).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     found = with_preceding(skewed, by, [F.desc("id")], aggregate, total=value)
     expected = skewed.withColumn("total", aggregate(value).over(earlier))
     assert found.toArrow().sort_by("id").to_pydict() == expected.toArrow().sort_by("id").to_pydict()
@@ -78,7 +84,9 @@ def test_tiles_stay_small_when_all_vectors_are_equal(configure, spark):
     copies = spark.range(6_000).withColumn("embedding", F.array_repeat(F.lit(1).cast("float"), 2))
     queries, items = copies.toDF("query_id", "embedding"), copies.toDF("item_id", "embedding")
     tiles = cut_into_tiles(Side(queries), Side(items))
-    heights, widths = (dict(s.groupBy("tile").count().collect()) for s in (tiles.queries, tiles.items))
+    heights, widths = (
+        dict(s.groupBy("tile").count().collect()) for s in (tiles.queries, tiles.items)
+    )
     assert max(*heights.values(), *widths.values()) < 1_200
     assert sum(heights[tile] * widths[tile] for tile in range(tiles.n_tiles)) == 6_000**2
     assert sorted(row.item_id for row in drop_surplus_copies(items, 2).collect()) == [0, 1, 2]
