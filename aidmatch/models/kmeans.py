@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from aidmatch.operators.arrow import (
     Batches,
@@ -16,6 +16,7 @@ from aidmatch.operators.arrow import (
     sample_matrix,
     squared_norms,
     to_matrix,
+    to_vectors,
 )
 
 SEED_ROWS_PER_CLUSTER = 256
@@ -78,6 +79,12 @@ class Clustering:
     means: np.ndarray
     sizes: np.ndarray
 
+    def summary(self, spark: SparkSession) -> DataFrame:
+        """The ``size`` and ``mean`` of each cluster that has members."""
+        numbers = np.arange(len(self.sizes), dtype=np.int32)
+        columns = {"cluster_id": numbers, "size": self.sizes, "mean": to_vectors(self.means)}
+        return spark.createDataFrame(pa.table(columns)).where("size > 0").coalesce(1)
+
     def assign(self, vectors: DataFrame, key: str) -> DataFrame:
         """Each vector's ``cluster_id`` and its squared ``distance`` to that cluster's mean."""
 

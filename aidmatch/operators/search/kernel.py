@@ -136,7 +136,7 @@ class Block:
         self, queries: Queries, rows: np.ndarray, span: slice, precision: type
     ) -> np.ndarray:
         shrink = 1 - _error(self.vectors.shape[1], precision)
-        bounds = queries.vectors[rows] @ (self.vectors[span].T * precision(-2))
+        bounds = (queries.vectors[rows] * precision(-2)) @ self.vectors[span].T
         bounds += (shrink * self.lengths[span]).astype(precision)
         bounds += (shrink * queries.lengths[rows, None]).astype(precision)
         if self.rule.condition:
@@ -167,6 +167,8 @@ class Block:
         for rows, span in self._meetings(queries):
             for precision in (np.float64,) if overflows else (np.float32, np.float64):
                 bounds = self._lower_bounds(queries, rows, span, precision)
+                in_reach = bounds.min(axis=1) <= queries.reach[rows]
+                rows, bounds = rows[in_reach], bounds if in_reach.all() else bounds[in_reach]
                 passing = self._passing(queries, rows, span, bounds)
                 found, items = np.divmod(passing, bounds.shape[1])
                 items += span.start

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aidmatch.operators.joins import lookup
 from aidmatch.operators.ranking import latest
 from aidmatch.operators.search.exact import DEFAULT_K, ExactSearch, knn_join
 from aidmatch.runtime import materialize
@@ -43,7 +44,9 @@ class ProfileMatches:
         """Search only the new vectors, and rewrite only the profiles that gain a better hit."""
         stored = self.table.read().withColumnRenamed("hits", "stored")
         rivals = self._search(profiles, new_schemes).join(stored, "profile_id", "left")
-        best = F.slice(F.sort_array(F.coalesce(F.concat("hits", "stored"), "hits")), 1, self.k)
+        # Leaving out the schemes that a profile already holds makes a repeated update harmless.
+        fresh = F.filter("hits", lambda hit: ~F.array_contains("stored.scheme_id", hit.scheme_id))
+        best = F.slice(F.sort_array(F.coalesce(F.concat(fresh, "stored"), "hits")), 1, self.k)
         merged = rivals.withColumn("hits", best)
         self.table.upsert(merged.where("hits IS DISTINCT FROM stored").drop("stored"))
 
@@ -51,7 +54,7 @@ class ProfileMatches:
         self, profiles: DataFrame, schemes: DataFrame, withdrawn: DataFrame
     ) -> None:
         """Search the remaining schemes again, only for the profiles that held a withdrawn one."""
-        losers = self.read().join(withdrawn, "scheme_id", "left_semi").select("profile_id")
+        losers = lookup(self.read(), withdrawn, "scheme_id", "left_semi").select("profile_id")
         affected = materialize(profiles.join(losers, "profile_id", "left_semi"))
         remaining = materialize(schemes.join(withdrawn, "scheme_id", "left_anti"))
         found = self._search(affected, remaining)

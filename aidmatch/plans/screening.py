@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aidmatch.functions.facts import criteria_met
+from aidmatch.functions.facts import criteria_met, qualifies
 from aidmatch.operators.eligibility import FACT_COLUMNS, profile_facts, scheme_criteria
 from aidmatch.operators.joins import lookup
 from aidmatch.operators.search.conditions import not_ruled_out
@@ -51,8 +48,8 @@ def scheme_exclusion_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pairs = Dataset(spark, data_dir).served_pairs()
     people = lookup(pairs, extract_profile_facts(spark, data_dir), "profile_id")
-    met = criteria_met()
-    meets_all = reduce(and_, met.values())
+    met = {name: holds for name, holds in criteria_met().items() if name != "occupation"}
+    meets_all = qualifies()
     return (
         lookup(people, extract_scheme_criteria(spark, data_dir), "scheme_id")
         .groupBy("scheme_id")

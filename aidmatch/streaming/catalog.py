@@ -18,7 +18,10 @@ from aidmatch.streaming.job import StreamJob
 
 
 class CatalogIngestStream(StreamJob):
-    """Appends the curated rows of each delivered file, once for each ``file_id``."""
+    """Appends the curated rows of each delivered file, once for each ``file_id``.
+
+    ``aidmatch.sources.deliveries.watch_folder`` makes its input from a folder of CSV files.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)

@@ -14,7 +14,8 @@ from tests import odd_tables
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        # Two attempts for each task, so that tests can lose a worker.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",

@@ -5,12 +5,14 @@ from collections import Counter
 
 import pytest
 
+from aidmatch.functions.facts import qualifies
 from aidmatch.operators.eligibility import (
     FACT_COLUMNS,
     check_claims,
     profile_facts,
     scheme_criteria,
 )
+from aidmatch.operators.labels import eligibility_labels
 from aidmatch.plans import answers, screening
 from aidmatch.sources.dataset import Dataset
 from tests.brute_force import assert_same_hits, neighbours, read_vectors
@@ -131,7 +133,6 @@ def failed_criteria(person, scheme):
         ("income", person.yearly_income, operator.gt, scheme.income_limit),
         ("residence", person.state, operator.ne, scheme.required_state),
         ("gender", person.gender, operator.ne, "female" if scheme.women_only else None),
-        ("occupation", person.occupation, operator.ne, scheme.target_group),
     ]
     return {name for name, a, fails, b in comparisons if None not in (a, b) and fails(a, b)}
 
@@ -144,7 +145,7 @@ def test_screening_agrees_with_checking_every_pair(request, spark, tables):
 
     def is_open(person, scheme):
         known = person in people and scheme in rules
-        return known and failed_criteria(people[person], rules[scheme]) <= {"occupation"}
+        return known and not failed_criteria(people[person], rules[scheme])
 
     vectors = (read_vectors(folder, name) for name in ("profile_vectors", "scheme_vectors"))
     hits = screening.nearest_qualifying_schemes(spark, folder)
@@ -160,3 +161,13 @@ def test_screening_agrees_with_checking_every_pair(request, spark, tables):
     counts = screening.scheme_exclusion_reasons(spark, folder).toPandas().set_index("scheme_id")
     counts["n_not_failing"] = counts.pop("n_qualifying") + counts.pop("n_undecided")
     assert Counter(counts.stack().to_dict()) == expected
+
+
+def test_the_rules_agree_with_human_decisions_where_they_decide(spark, small_dir):
+    pairs = (
+        eligibility_labels(Dataset(spark, small_dir).table("judgements"))
+        .join(screening.extract_profile_facts(spark, small_dir), "profile_id")
+        .join(screening.extract_scheme_criteria(spark, small_dir), "scheme_id")
+    )
+    agreement = pairs.select((qualifies() == pairs.eligible).cast("double")).toPandas().squeeze()
+    assert agreement.notna().mean() > 0.6 and agreement.mean() > 0.93

@@ -107,7 +107,8 @@ def test_the_index_names_the_encoder_that_built_it(configure, spark, odd_dir, se
 
 def test_the_stand_in_keeps_to_its_limits(spark):
     prompts = texts(spark, "one two", "one two three")
-    fits, overflows = generate(prompts, DigestModel(), Limits(max_tokens=1, context=3)).collect()
+    answers = generate(prompts, DigestModel(), Limits(max_tokens=1, context=3))
+    fits, overflows = sorted(answers.collect())
     assert (fits.response.choices, fits.response.usage, fits.error) == (
         [("\nstub", "length")], (2, 1), None
     )
