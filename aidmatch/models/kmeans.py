@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,18 +23,27 @@ from aidmatch.operators.arrow import (
 SEED_ROWS_PER_CLUSTER = 256
 _SEED = 7
 _SEED_TRIALS = 6
+_SCORES_AT_ONCE = 1 << 23
 
 
 def centre_scores(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Squared distances to the centres, less each vector's own squared length."""
-    scores = vectors @ (-2 * centres.T)
+    scores = (-2 * vectors) @ centres.T
     scores += squared_norms(centres)
     return scores
 
 
+def centre_scores_in_parts(vectors: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:
+    """``centre_scores`` for a few vectors at a time, so that many centres need little memory."""
+    step = max(1, _SCORES_AT_ONCE // len(centres))
+    for start in range(0, len(vectors), step):
+        yield centre_scores(vectors[start : start + step], centres)
+
+
 def nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The number of each vector's nearest centre."""
-    return centre_scores(vectors, centres).argmin(axis=1).astype(np.int32)
+    parts = centre_scores_in_parts(vectors, centres)
+    return np.concatenate([scores.argmin(axis=1) for scores in parts]).astype(np.int32)
 
 
 def cluster_sums(vectors: np.ndarray, clusters: np.ndarray, k: int) -> tuple[np.ndarray, ...]:

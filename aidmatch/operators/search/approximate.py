@@ -5,20 +5,16 @@ from __future__ import annotations
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aidmatch import files
-from aidmatch.models.kmeans import centre_scores
-from aidmatch.operators.arrow import hash_sample, to_matrix
+from aidmatch.models.kmeans import centre_scores_in_parts
+from aidmatch.operators.arrow import hash_sample, to_matrix, to_vectors
 from aidmatch.operators.search.blocks import Side, join_small_items
-from aidmatch.operators.search.cells import (
-    NearestCells,
-    ShardedCells,
-    cell_sizes,
-    fit_centres,
-    sort_into_cells,
-)
+from aidmatch.operators.search.cells import ShardedCells, cell_sizes, fit_centres, sort_into_cells
 from aidmatch.operators.search.exact import (
     ExactSearch,
     drop_surplus_copies,
@@ -26,13 +22,15 @@ from aidmatch.operators.search.exact import (
     merge_hits,
 )
 from aidmatch.operators.search.kernel import NearestKernel, Rule
-from aidmatch.runtime import materialize
+from aidmatch.runtime import materialize, ship_package
+from aidmatch.sources.tables import store
 
-MAX_CELLS = 4096
+# The centres are broadcast: 200 MB at this bound and width 384, reached by four billion items.
+MAX_CELLS = 65_536
 TUNING_QUERIES = 512
 
 
-def _cells_to_probe(
+def _probes_for_recall(
     items: DataFrame, centres: np.ndarray, queries: DataFrame, rule: Rule, recall: float
 ) -> int:
     """How many of their nearest cells hold the wanted share of some queries' true neighbours."""
@@ -42,8 +40,9 @@ def _cells_to_probe(
     truth = placed.join(sample, "query_id").select("embedding", "cell").toArrow()
     if len(truth) == 0:
         return len(centres)
-    scores = centre_scores(to_matrix(truth["embedding"], np.float64), centres)
-    places = (scores <= scores[np.arange(len(truth)), truth["cell"].to_numpy(), None]).sum(axis=1)
+    parts = centre_scores_in_parts(to_matrix(truth["embedding"], np.float64), centres)
+    scores = (row for part in parts for row in part)
+    places = [(row <= row[cell]).sum() for row, cell in zip(scores, truth["cell"].to_pylist())]
     return int(np.quantile(places, recall, method="higher"))
 
 
@@ -55,7 +54,7 @@ class ApproximateIndex:
 
     def __init__(self, spark: SparkSession, folder: str):
         layout = files.read_arrays(spark, f"{folder}/cells.npz")
-        self.centres, self.sizes = layout["centres"], layout["sizes"]
+        self.spark, self.centres, self.sizes = spark, layout["centres"], layout["sizes"]
         self.n_probes, self.max_k = int(layout["n_probes"]), int(layout["max_k"])
         self._items = Side(spark.read.schema(str(layout["schema"])).parquet(f"{folder}/items"))
 
@@ -73,37 +72,55 @@ class ApproximateIndex:
         The number of probes is measured against an exact search for a sample of the queries, so
         data with little structure gets more probes instead of worse results.
         """
-        spark = items.sparkSession
         items = materialize(drop_surplus_copies(items, rule.k))
         n_rows = items.count()
         centres = fit_centres(items, n_rows, MAX_CELLS) if n_rows else np.empty((0, 0))
-        placed = sort_into_cells(items, centres)
-        placed.write.mode("overwrite").parquet(f"{folder}/items")
-        stored = spark.read.schema(placed.schema).parquet(f"{folder}/items")
+        stored = store(sort_into_cells(items, centres), f"{folder}/items")
         files.write_arrays(
-            spark,
+            items.sparkSession,
             f"{folder}/cells.npz",
             centres=centres,
             sizes=cell_sizes(stored, len(centres)),
-            n_probes=_cells_to_probe(stored, centres, typical_queries, rule, recall),
+            n_probes=_probes_for_recall(stored, centres, typical_queries, rule, recall),
             max_k=rule.k,
-            schema=placed.schema.toDDL(),
+            schema=stored.schema.toDDL(),
         )
-        return cls(spark, folder)
-
-    @cached_property
-    def _shards(self) -> ShardedCells:
-        return ShardedCells(self._items, self.sizes)
+        return cls(items.sparkSession, folder)
 
     def search(self, queries: DataFrame, rule: Rule) -> DataFrame:
         """Each query's ``rule.k`` nearest items in the cells it probes, with true distances."""
         if not rule.k or rule.k > self.max_k:
             raise ValueError(f"This index was built for searches of 1 to {self.max_k} neighbours")
-        route = queries.sparkSession.sparkContext.broadcast(
-            NearestCells(self.centres, self.sizes, self.n_probes, n_items=rule.k + 1)
-        )
-        kernel, schema = NearestKernel(rule, [route]), hits_schema(queries, self._items.rows, rule)
+        kernel, schema = NearestKernel(rule), hits_schema(queries, self._items.rows, rule)
+        if self._items.n_rows == 0:
+            return self.spark.createDataFrame([], schema)
+        probing = self._with_cells(queries, rule.k)
         if self._items.is_small:
-            return join_small_items(queries, self._items, kernel, schema)
-        measured = Side(materialize(queries.withColumn("reach", F.lit(np.inf))))
-        return merge_hits(self._shards.join(measured, route, kernel, schema), rule)
+            return join_small_items(probing, self._items, kernel, schema)
+        measured, shards = Side(materialize(probing)), self._shards.holding("cells")
+        return merge_hits(self._shards.join(measured, shards, kernel, schema), rule)
+
+    @cached_property
+    def _shards(self) -> ShardedCells:
+        return ShardedCells(self._items, self.sizes)
+
+    @cached_property
+    def _occupied(self) -> Broadcast[tuple[np.ndarray, np.ndarray]]:
+        cells = np.flatnonzero(self.sizes).astype(np.int32)
+        return self.spark.sparkContext.broadcast((cells, self.centres[cells]))
+
+    def _with_cells(self, queries: DataFrame, k: int) -> DataFrame:
+        """The queries with the ``cells`` to probe: enough that even the smallest exceed k items."""
+        occupied, sizes = self._occupied, np.sort(self.sizes[self.sizes > 0])
+        enough = 1 + np.searchsorted(np.cumsum(sizes), k + 1)
+        n_cells = min(len(sizes), max(self.n_probes, enough))
+        ship_package(self.spark)
+
+        @F.arrow_udf("array<int>")
+        def nearest_cells(vectors: pa.Array) -> pa.Array:
+            cells, centres = occupied.value
+            parts = centre_scores_in_parts(to_matrix(vectors, np.float64), centres)
+            best = [cells[scores.argpartition(n_cells - 1)[:, :n_cells]] for scores in parts]
+            return to_vectors(np.concatenate(best))
+
+        return queries.withColumn("cells", nearest_cells("embedding"))

@@ -14,12 +14,21 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aidmatch.functions.columns import array_literal
 from aidmatch.models.kmeans import centre_scores, nearest_centre, refine_on_sample
-from aidmatch.operators.arrow import reduce_batches, sample_matrix, squared_norms, to_matrix
+from aidmatch.operators.arrow import (
+    Batches,
+    hash_sample,
+    map_batches,
+    reduce_batches,
+    sample_matrix,
+    squared_norms,
+    to_matrix,
+    to_vectors,
+)
 from aidmatch.operators.search.blocks import Kernel, Side, cut_into_tiles, join_small_queries
 from aidmatch.runtime import materialize, ship_package
 
@@ -29,26 +38,46 @@ Route = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 SAMPLE_ROWS_PER_CELL = 24
 
+# Up to this many centres are fitted on one collected sample. More are fitted on the executors.
+COARSE_CELLS = 1024
+
 # Far above the relative error of double-precision products, far below any useful bound.
 _SLACK = 1e-10
 
 
-def _chained(centres: np.ndarray) -> np.ndarray:
-    """The centres in an order that keeps neighbours together."""
-    scores = centre_scores(centres, centres)
-    order = [0]
+def _centres_of(sample: np.ndarray, n_cells: int) -> np.ndarray:
+    """K-means centres, in an order that keeps neighbours together."""
+    seeds = np.unique(np.random.default_rng(0).permutation(sample)[:n_cells], axis=0)
+    centres = refine_on_sample(sample, seeds, passes=6)
+    scores, order = centre_scores(centres, centres), [0]
     for _ in centres[1:]:
         scores[:, order[-1]] = np.inf
         order.append(scores[order[-1]].argmin())
     return centres[order]
 
 
+def _finer_centres(batches: Batches) -> Batches:
+    for batch in batches:
+        n_cells = math.ceil(len(batch) / SAMPLE_ROWS_PER_CELL)
+        centres = _centres_of(to_matrix(batch["embedding"], np.float64), n_cells)
+        yield pa.record_batch({"centre": to_vectors(centres.astype(np.float32))})
+
+
 def fit_centres(items: DataFrame, n_rows: int, max_cells: int) -> np.ndarray:
-    """About the square root of ``n_rows`` centres, from a sample whose size is bounded."""
+    """About the square root of ``n_rows`` centres, fitted on a few sampled rows for each.
+
+    For many cells, coarse centres first sort the sample, so that each of its batches covers one
+    region and can be clustered on its own.
+    """
     n_cells = min(max_cells, math.isqrt(n_rows))
-    sample = sample_matrix(items, "item_id", n_rows, n_cells * SAMPLE_ROWS_PER_CELL)
-    seeds = np.unique(np.random.default_rng(0).permutation(sample)[:n_cells], axis=0)
-    return _chained(refine_on_sample(sample, seeds, passes=6))
+    n_coarse = min(n_cells, COARSE_CELLS)
+    collected = sample_matrix(items, "item_id", n_rows, n_coarse * SAMPLE_ROWS_PER_CELL)
+    coarse = _centres_of(collected, n_coarse)
+    if n_cells == n_coarse:
+        return coarse
+    sample = hash_sample(items, "item_id", n_rows, n_cells * SAMPLE_ROWS_PER_CELL)
+    fine = map_batches(sort_into_cells(sample, coarse), _finer_centres, "centre array<float>")
+    return to_matrix(fine.toArrow()["centre"], np.float64)
 
 
 def sort_into_cells(items: DataFrame, centres: np.ndarray) -> DataFrame:
@@ -66,22 +95,25 @@ def sort_into_cells(items: DataFrame, centres: np.ndarray) -> DataFrame:
     )
 
 
+def cell_sizes(items: DataFrame, n_cells: int) -> np.ndarray:
+    """How many items each cell holds."""
+    counts = dict(items.groupBy("cell").count().collect())
+    return np.array([counts.get(cell, 0) for cell in range(n_cells)], dtype=np.int64)
+
+
 @dataclass(frozen=True)
-class NearestCells:
-    """Visit the ``n_cells`` nearest cells, and further ones until they hold ``n_items`` items."""
+class HomeCells:
+    """Visit the nearest cell, and the next nearest until they hold ``n_items`` items."""
 
     centres: np.ndarray
     sizes: np.ndarray
-    n_cells: int
     n_items: int
 
     def __call__(self, vectors: np.ndarray, reach: np.ndarray) -> np.ndarray:
         order = np.argsort(centre_scores(vectors, self.centres), axis=1)
         sizes = self.sizes[order]
-        wanted = np.cumsum(sizes, axis=1) - sizes < self.n_items
-        wanted[:, : self.n_cells] = True
-        visits = np.empty_like(wanted)
-        np.put_along_axis(visits, order, wanted, axis=1)
+        visits = np.empty(order.shape, dtype=bool)
+        np.put_along_axis(visits, order, np.cumsum(sizes, axis=1) - sizes < self.n_items, axis=1)
         return visits
 
 
@@ -126,20 +158,14 @@ class CellsInReach:
         return scores + self.gaps[homes] <= 2 * radii[:, None] * self.separations[homes]
 
 
-def _pack_into_shards(cell_bytes: np.ndarray, block_bytes: int) -> np.ndarray:
+def _pack_into_shards(cell_bytes: np.ndarray, block_bytes: int) -> list[int]:
     shards, shard, filled = [], 0, 0
     for n_bytes in cell_bytes:
         if filled and filled + n_bytes > block_bytes:
             shard, filled = shard + 1, 0
         shards.append(shard)
         filled += n_bytes
-    return np.array(shards, dtype=np.int32)
-
-
-def cell_sizes(items: DataFrame, n_cells: int) -> np.ndarray:
-    """How many items each cell holds."""
-    counts = dict(items.groupBy("cell").count().collect())
-    return np.array([counts.get(cell, 0) for cell in range(n_cells)], dtype=np.int64)
+    return shards
 
 
 class ShardedCells:
@@ -148,17 +174,18 @@ class ShardedCells:
     def __init__(self, items: Side, sizes: np.ndarray):
         # Leave room for the shard column, so that a full shard is still one block.
         row_bytes = sum(items.shard_bytes.values()) / items.n_rows + 8
-        self._shards = _pack_into_shards(sizes * row_bytes, items.settings.block_bytes)
-        shard = array_literal(self._shards.tolist(), "int")[F.col("cell")]
-        self._items = Side(items.rows.withColumn("shard", shard))
-
-    def join(
-        self, queries: Side, route: Broadcast[Route], kernel: Kernel, schema: str
-    ) -> DataFrame:
-        """Show each query at least the cells on its route. The queries carry their ``reach``."""
-        if queries.is_small:
-            return join_small_queries(queries, self._items, kernel, schema)
-        first_cells = np.unique(self._shards, return_index=True)[1]
+        shards = _pack_into_shards(sizes * row_bytes, items.settings.block_bytes)
+        self._shard_of = array_literal(shards, "int")
+        self._first_cells = np.unique(shards, return_index=True)[1]
+        self._items = Side(items.rows.withColumn("shard", self._shard_of[F.col("cell")]))
+
+    def holding(self, cells: str) -> Column:
+        """The shards of the cells that a query lists."""
+        return F.array_distinct(F.transform(cells, lambda cell: self._shard_of[cell]))
+
+    def on_route(self, route: Broadcast[Route]) -> Column:
+        """The shards of the cells on the route of a query that carries its ``reach``."""
+        first_cells = self._first_cells
 
         @F.arrow_udf("array<int>")
         def shards_on_route(vectors: pa.Array, reach: pa.Array) -> pa.Array:
@@ -167,7 +194,12 @@ class ShardedCells:
             offsets = np.append(0, np.cumsum(visits.sum(axis=1))).astype(np.int32)
             return pa.ListArray.from_arrays(offsets, np.nonzero(visits)[1].astype(np.int32))
 
-        shards = shards_on_route("embedding", "reach")
+        return shards_on_route("embedding", "reach")
+
+    def join(self, queries: Side, shards: Column, kernel: Kernel, schema: str) -> DataFrame:
+        """Run the kernel for each query on at least its ``shards``."""
+        if queries.is_small:
+            return join_small_queries(queries, self._items, kernel, schema)
         routed = materialize(queries.rows.withColumn("shard", shards))
         visits = Side(routed.withColumn("shard", F.explode("shard")))
         return cut_into_tiles(visits, self._items).join(kernel, schema)

@@ -23,7 +23,7 @@ from aidmatch.operators.ranking import top_k
 from aidmatch.operators.search.blocks import Kernel, Side, join_large_items, join_small_items
 from aidmatch.operators.search.cells import (
     CellsInReach,
-    NearestCells,
+    HomeCells,
     Route,
     ShardedCells,
     cell_sizes,
@@ -128,7 +128,7 @@ class ExactSearch:
         return _Cells(
             measured,
             None if measured.is_small else ShardedCells(measured, sizes),
-            broadcast(NearestCells(centres, sizes, n_cells=1, n_items=(k or 0) + 1)),
+            broadcast(HomeCells(centres, sizes, n_items=(k or 0) + 1)),
             broadcast(CellsInReach.measure(items, centres)),
         )
 
@@ -141,8 +141,8 @@ class ExactSearch:
         cells, rule = self._cells, self.rule
 
         def hits_on(route: Broadcast[Route], side: Side) -> DataFrame:
-            kernel = self._kernel(rule, [route])
-            return merge_hits(cells.shards.join(side, route, kernel, schema), rule)
+            shards, kernel = cells.shards.on_route(route), self._kernel(rule, [route])
+            return merge_hits(cells.shards.join(side, shards, kernel, schema), rule)
 
         if rule.k:
             kth = hits_on(cells.home, queries).where(F.col("hit_rank") == rule.k)

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 
 from aidmatch.functions.vectors import DECIMALS
@@ -92,41 +93,53 @@ class Queries:
 
 
 class Block:
-    """A task's items, ordered by cell, label, vector and id."""
+    """A task's items, ordered by cell, label, vector and id.
+
+    If the items have a ``cell``, a query meets only the ``cells`` that it lists, or else those on
+    the routes.
+    """
 
     def __init__(self, items: pa.Table, rule: Rule, routes: Sequence[Broadcast[Route]]):
-        (items,) = items.sort_by("item_id").combine_chunks().to_batches()
         vectors = to_matrix(items["embedding"])
+        (columns,) = items.drop_columns("embedding").combine_chunks().to_batches()
+        id_places = np.argsort(pc.sort_indices(columns["item_id"]))
         row_type = pa.binary(vectors[0].nbytes)
         as_bytes = pa.Array.from_buffers(row_type, len(items), [None, pa.py_buffer(vectors)])
         copies = as_bytes.dictionary_encode().indices.to_numpy()
         labels = cells = np.zeros_like(copies)
         if rule.one_per_label:
-            labels = items["label"].dictionary_encode("encode").indices.to_numpy()
-        if routes:
-            cells = items["cell"].to_numpy()
-        order = np.lexsort((copies, labels, cells))
+            labels = columns["label"].dictionary_encode("encode").indices.to_numpy()
+        if "cell" in columns.column_names:
+            cells = columns["cell"].to_numpy()
+        order = np.lexsort((id_places, copies, labels, cells))
         self.rule, self.routes = rule, [route.value for route in routes]
-        self.columns = items.drop_columns("embedding").take(order)
-        self.vectors, self.id_places = vectors[order], order
-        self.copies, self.labels, self.cells = copies[order], labels[order], cells[order]
+        self.columns, self.vectors = columns.take(order), vectors[order]
+        self.id_places, self.copies = id_places[order], copies[order]
+        self.labels, self.cells = labels[order], cells[order]
         self.lengths = squared_norms(self.vectors)
 
-    def _visits(self, queries: Queries) -> Iterator[np.ndarray]:
-        """For each route in turn, the cells that it adds, given the reach known by then."""
-        if not self.routes:
-            yield np.ones((len(queries.vectors), 1), dtype=bool)
-        visited = False
+    def _visits(self, queries: Queries, cells: np.ndarray) -> Iterator[np.ndarray]:
+        """Matrices of the queries that visit each cell. A later route sees the reach by then."""
+        visited = np.zeros((len(queries.vectors), len(cells)), dtype=bool)
+        if "cells" in queries.columns.column_names:
+            listed = queries.columns["cells"]
+            rows, wanted = listed.value_parent_indices().to_numpy(), listed.flatten().to_numpy()
+            is_here = np.isin(wanted, cells)
+            visited[rows[is_here], np.searchsorted(cells, wanted[is_here])] = True
+            yield visited
+        elif not self.routes:
+            yield ~visited
         for route in self.routes:
-            visits = route(queries.vectors.astype(np.float64), queries.reach)
-            yield visits & np.logical_not(visited)
-            visited = visited | visits
+            visits = route(queries.vectors.astype(np.float64), queries.reach)[:, cells]
+            yield visits & ~visited
+            visited |= visits
 
     def _meetings(self, queries: Queries) -> Iterator[tuple[np.ndarray, slice]]:
-        cells, starts, sizes = np.unique(self.cells, return_index=True, return_counts=True)
-        for visits in self._visits(queries):
-            for cell, first, end in zip(cells, starts, starts + sizes):
-                rows = np.flatnonzero(visits[:, cell])
+        """Some queries with a span of one cell's items, few enough for one matrix."""
+        cells, firsts, sizes = np.unique(self.cells, return_index=True, return_counts=True)
+        for visits in self._visits(queries, cells):
+            for visitors, first, end in zip(visits.T, firsts, firsts + sizes):
+                rows = np.flatnonzero(visitors)
                 step = _MATRIX_ENTRIES // min(end - first, _SPAN_ITEMS)
                 for start in range(first, end, _SPAN_ITEMS):
                     for row in range(0, len(rows), step):
@@ -217,7 +230,7 @@ class Block:
 
 @dataclass(frozen=True)
 class NearestKernel:
-    """Apply a rule to a block of items. With routes, only the cells on them are searched."""
+    """Gives each query the items of a block that a rule selects."""
 
     rule: Rule
     routes: Sequence[Broadcast[Route]] = ()

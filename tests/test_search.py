@@ -231,6 +231,16 @@ def test_stored_approximate_index_serves_later_queries(
         index.search(queries, Rule(k=3))
 
 
+def test_many_centres_are_fitted_on_the_executors(items, monkeypatch):
+    def spread_around(centres):
+        return np.median([ranked(item, dict(enumerate(centres)))[0][0] for item in ITEMS.values()])
+
+    monkeypatch.setattr("aidmatch.operators.search.cells.COARSE_CELLS", 2)
+    coarse, fine = (fit_centres(items, len(ITEMS), max_cells) for max_cells in (2, 64))
+    assert len(coarse) <= 2 < len(fine) <= 20
+    assert spread_around(fine) < spread_around(coarse) / 4
+
+
 def test_compact_search_is_the_same_in_tiles(configure, queries, items, tmp_path):
     index = CompactIndex.build(items, str(tmp_path), WIDTH, code_bytes=12)
     assert {len(row.code) for row in index.codes.collect()} == {index.code_bytes} == {12}
