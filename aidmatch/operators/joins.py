@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay safe when one key is hot or a side is larger than Spark expects."""
 
 from __future__ import annotations
 
@@ -25,3 +25,14 @@ def lookup(
         dimension.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how
     )
     return joined.drop(_KEY_HASH)
+
+
+def of_unknown_size(rows: DataFrame) -> DataFrame:
+    """The same rows, which Spark may broadcast only after it has measured them.
+
+    Spark estimates a result's size from its input files and ignores growth by ``explode`` or by a
+    Python function, so it would broadcast gigabytes in the belief that they are megabytes. A union
+    with an empty RDD, whose size it cannot know, discards that estimate.
+    """
+    spark = rows.sparkSession
+    return rows.union(spark.createDataFrame(spark.sparkContext.emptyRDD(), rows.schema))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from aidmatch.functions.text import or_empty, tokens
 from aidmatch.operators.arrow import Batches, rounded
-from aidmatch.operators.joins import lookup
+from aidmatch.operators.joins import lookup, of_unknown_size
 from aidmatch.operators.ranking import top_k
 from aidmatch.operators.search.blocks import Side, block_join
 from aidmatch.operators.search.kernel import TIE_MARGIN, places_in_runs
@@ -35,7 +35,7 @@ def term_weights(items: DataFrame) -> DataFrame:
     """For each item, its ``terms`` that can add to a score and their BM25 ``weights``."""
     # Partitioned by item, the terms are counted where they are found, without a shuffle.
     texts = items.repartition(task_count(items.sparkSession), "item_id")
-    counts = materialize(
+    counted = (
         texts.select("item_id", tokens("text").alias("tokens"))
         .withColumn("length", F.size("tokens"))
         .select("item_id", "length", F.explode_outer("tokens").alias("term"))
@@ -43,6 +43,7 @@ def term_weights(items: DataFrame) -> DataFrame:
         .groupBy("item_id", "length", "term")
         .count()
     )
+    counts = of_unknown_size(materialize(counted))
     n_items, (n_tokens,) = items.count(), counts.agg(F.sum("count")).first()
     n_holding = F.count("*")
     rarities = (

@@ -9,6 +9,14 @@ import pytest
 from aidmatch.session import build_session
 from tests import odd_tables
 
+QUICK_ON_SMALL_TABLES = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms2g",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,7 +26,7 @@ def spark(tmp_path_factory):
         "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
+            **QUICK_ON_SMALL_TABLES,
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             # Days are UTC days, whatever zone the session is in.

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from aidmatch.operators.components import connected_components
-from aidmatch.operators.joins import lookup
+from aidmatch.operators.joins import lookup, of_unknown_size
 from aidmatch.operators.ranking import latest
 from aidmatch.operators.running import exact_medians, rank_all, with_preceding
 from aidmatch.operators.search.blocks import Side, cut_into_tiles
@@ -46,6 +46,14 @@ def test_lookup_splits_a_hot_key_between_aggregates_on_that_key(configure, skewe
     assert all(row.n == row.m for row in totals.collect())
 
 
+def test_exploded_rows_are_broadcast_only_once_they_are_measured(configure, spark, skewed):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    exploded = spark.range(1).select(F.explode(F.sequence("id", F.lit(99_999))).alias("id"))
+    assert "Broadcast" in final_plan(skewed.join(exploded, "id"))
+    guarded = skewed.join(of_unknown_size(exploded), "id")
+    assert "Broadcast" not in final_plan(guarded) and guarded.count() == 30_000
+
+
 def test_latest_cuts_each_group_before_the_shuffle(skewed):
     _, before_shuffle = final_plan(latest(skewed, ["key"], ["id"])).split("Exchange")
     assert "WindowGroupLimit" in before_shuffle
