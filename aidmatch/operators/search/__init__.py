@@ -2,5 +2,6 @@
 
 ``blocks`` decides how the two tables meet in tasks, ``cells`` which parts need not meet at all,
 and ``kernel`` what a task does with its share. The other modules are the searches themselves.
-Inside this package the keys are called ``query_id`` and ``item_id``.
+Inside this package the keys are called ``query_id`` and ``item_id``, and the column names
+``cell``, ``cells``, ``reach``, ``shard`` and ``tile`` are reserved.
 """

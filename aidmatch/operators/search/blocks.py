@@ -70,8 +70,8 @@ def _row_bytes(rows: DataFrame) -> Column:
 class Side:
     """One side of a join, measured once.
 
-    An optional ``shard`` column, numbered from 0 up to a few thousand, restricts tiles to queries
-    and items of the same shard. The rows are read again later, so they should be cheap to compute.
+    An optional ``shard`` column, with a bounded number of values from 0 up, restricts tiles to
+    queries and items of one shard. The rows are read again later, so they should be cheap to get.
     """
 
     def __init__(self, rows: DataFrame):
@@ -121,17 +121,15 @@ def _gathered(batches: Batches, n_bytes: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(block)
 
 
-def join_small_queries(queries: Side, items: Side, kernel: Kernel, schema: str) -> DataFrame:
+def join_small_queries(queries: Side, items: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     """Run the kernel where the items are, once for each block of them."""
-    if queries.n_rows == 0:
-        return items.rows.sparkSession.createDataFrame([], schema)
-    shared, block_bytes = queries.broadcast(), items.settings.block_bytes
+    shared, block_bytes = queries.broadcast(), queries.settings.block_bytes
 
     def joined(batches: Batches) -> Batches:
         for block in _gathered(batches, block_bytes):
             yield from kernel(shared.value.combine_chunks().to_batches(), block)
 
-    return map_batches(items.rows, joined, schema)
+    return map_batches(items if queries.n_rows else items.limit(0), joined, schema)
 
 
 @dataclass(frozen=True)
@@ -206,7 +204,7 @@ def cut_into_tiles(queries: Side, items: Side) -> Tiles:
 def join_large_items(queries: Side, items: Side, kernel: Kernel, schema: str) -> DataFrame:
     """Run the kernel on blocks of the items. The caller merges the results of the blocks."""
     if queries.is_small:
-        return join_small_queries(queries, items, kernel, schema)
+        return join_small_queries(queries, items.rows, kernel, schema)
     return cut_into_tiles(queries, items).join(kernel, schema)
 
 

@@ -175,8 +175,7 @@ class ShardedCells:
         # Leave room for the shard column, so that a full shard is still one block.
         row_bytes = sum(items.shard_bytes.values()) / items.n_rows + 8
         shards = _pack_into_shards(sizes * row_bytes, items.settings.block_bytes)
-        self._shard_of = array_literal(shards, "int")
-        self._first_cells = np.unique(shards, return_index=True)[1]
+        self._shards, self._shard_of = shards, array_literal(shards, "int")
         self._items = Side(items.rows.withColumn("shard", self._shard_of[F.col("cell")]))
 
     def holding(self, cells: str) -> Column:
@@ -185,7 +184,7 @@ class ShardedCells:
 
     def on_route(self, route: Broadcast[Route]) -> Column:
         """The shards of the cells on the route of a query that carries its ``reach``."""
-        first_cells = self._first_cells
+        first_cells = np.unique(self._shards, return_index=True)[1]
 
         @F.arrow_udf("array<int>")
         def shards_on_route(vectors: pa.Array, reach: pa.Array) -> pa.Array:
@@ -196,10 +195,18 @@ class ShardedCells:
 
         return shards_on_route("embedding", "reach")
 
+    def _visited(self, queries: DataFrame, shards: Column) -> DataFrame:
+        """The items in the queries' shards. The filter lets a stored index skip most files."""
+        visited = {row[0] for row in queries.select(F.explode(shards)).distinct().collect()}
+        cells = [cell for cell, shard in enumerate(self._shards) if shard in visited]
+        if not 0 < len(cells) <= len(self._shards) / 2:
+            return self._items.rows
+        return self._items.rows.where(f"cell IN ({', '.join(map(str, cells))})")
+
     def join(self, queries: Side, shards: Column, kernel: Kernel, schema: str) -> DataFrame:
         """Run the kernel for each query on at least its ``shards``."""
         if queries.is_small:
-            return join_small_queries(queries, self._items, kernel, schema)
+            return join_small_queries(queries, self._visited(queries.rows, shards), kernel, schema)
         routed = materialize(queries.rows.withColumn("shard", shards))
         visits = Side(routed.withColumn("shard", F.explode("shard")))
         return cut_into_tiles(visits, self._items).join(kernel, schema)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,25 +40,30 @@ class _SpanningKernel:
     rule: Rule
     routes: Sequence[Broadcast[Route]]
 
+    def _links(self, block: Block, queries: Queries) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs within the radius, as query positions and the items' places in id order."""
+        for rows, items, lower_bounds in block.candidates(queries):
+            linked = queries.upper_bounds(rows, lower_bounds) <= self.rule.radius
+            unsure = ~linked
+            distances = block.distances(queries, rows[unsure], items[unsure])
+            linked[unsure] = distances <= self.rule.radius
+            yield rows[linked], block.id_places[items[linked]]
+
     def __call__(self, batches: Batches, items: pa.Table) -> Batches:
         block = Block(items, self.rule, self.routes)
-        item_ids = block.columns["item_id"].take(np.argsort(block.id_places))
+        item_ids = block.columns["item_id"].sort()
         roots = np.arange(len(item_ids))
-        attached = [(item_ids, np.arange(len(item_ids)))]
+        anchored = [(item_ids, roots.copy())]
         for queries in Queries.from_batches(batches, self.rule):
+            # A query is anchored to one of its items, and joins the others to that item's tree.
             anchors = np.full(len(queries.vectors), -1)
-            for rows, positions, bounds in block.candidates(queries):
-                linked = queries.upper_bounds(rows, bounds) <= self.rule.radius
-                unsure = ~linked
-                distances = block.distances(queries, rows[unsure], positions[unsure])
-                linked[unsure] = distances <= self.rule.radius
-                rows, places = rows[linked], block.id_places[positions[linked]]
+            for rows, places in self._links(block, queries):
                 is_first = anchors[rows] < 0
                 anchors[rows[is_first]] = places[is_first]
                 _unite(roots, anchors[rows], places)
             is_linked = anchors >= 0
-            attached.append((queries.columns["query_id"].filter(is_linked), anchors[is_linked]))
-        for ids, places in attached:
+            anchored.append((queries.columns["query_id"].filter(is_linked), anchors[is_linked]))
+        for ids, places in anchored:
             yield pa.record_batch(
                 {
                     "query_id": ids,

@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +26,15 @@ Condition = Callable[[pa.RecordBatch, pa.RecordBatch], np.ndarray]
 # Distances this far apart may still be equal once they are rounded.
 TIE_MARGIN = 2 * 10.0**-DECIMALS
 
+# Sizes that keep a task's temporary matrices to a few megabytes.
 _BATCH_ROWS = 8192
 _SPAN_ITEMS = 8192
 _MATRIX_ENTRIES = 1 << 21
 _PAIRS_AT_ONCE = 512
-# If more than this share of pairs pass, screening again in double precision is cheaper than
-# measuring them. That happens among near copies.
-_CROWDED = 0.25
+
+# Single precision cannot tell near copies apart. If this share of pairs pass beyond those wanted,
+# screening again in double precision is cheaper than measuring them.
+_CROWDED = 0.03
 
 
 @dataclass(frozen=True)
@@ -52,6 +55,14 @@ class Rule:
             raise ValueError(f"k must be at least 1, not {self.k}")
 
 
+class Pairs(NamedTuple):
+    """Positions of queries in their batch and of items in their block."""
+
+    rows: np.ndarray
+    items: np.ndarray
+    lower_bounds: np.ndarray
+
+
 def _run_starts(*keys: np.ndarray) -> np.ndarray:
     starts = np.ones(len(keys[0]), dtype=bool)
     starts[1:] = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
@@ -65,9 +76,17 @@ def places_in_runs(*keys: np.ndarray) -> np.ndarray:
 
 
 def _error(width: int, precision: type) -> float:
+    """Bounds the rounding error of |q|^2 - 2 q.x + |x|^2, as a share of |q|^2 + |x|^2."""
     return (width + 4) * float(np.finfo(precision).eps)
 
 
+def _copy_numbers(vectors: np.ndarray) -> np.ndarray:
+    """A number for each row, shared by equal rows."""
+    row_type = pa.binary(vectors[0].nbytes)
+    as_bytes = pa.Array.from_buffers(row_type, len(vectors), [None, pa.py_buffer(vectors)])
+    return as_bytes.dictionary_encode().indices.to_numpy()
+
+
 class Queries:
     """A batch of queries. ``reach`` shrinks as the search finds out how far it has to look."""
 
@@ -87,7 +106,10 @@ class Queries:
                 yield cls(batch.slice(start, _BATCH_ROWS), rule)
 
     def upper_bounds(self, rows: np.ndarray, lower_bounds: np.ndarray) -> np.ndarray:
-        """The greatest distances, ties included, that these lower bounds can stand for."""
+        """The greatest distances, ties included, that these lower bounds can stand for.
+
+        An item's length is not needed, since |x|^2 is at most 2 |q|^2 plus twice the distance.
+        """
         error = _error(self.vectors.shape[1], lower_bounds.dtype)
         return (lower_bounds + 6 * error * self.lengths[rows]) / (1 - 4 * error) + TIE_MARGIN
 
@@ -103,9 +125,7 @@ class Block:
         vectors = to_matrix(items["embedding"])
         (columns,) = items.drop_columns("embedding").combine_chunks().to_batches()
         id_places = np.argsort(pc.sort_indices(columns["item_id"]))
-        row_type = pa.binary(vectors[0].nbytes)
-        as_bytes = pa.Array.from_buffers(row_type, len(items), [None, pa.py_buffer(vectors)])
-        copies = as_bytes.dictionary_encode().indices.to_numpy()
+        copies = _copy_numbers(vectors)
         labels = cells = np.zeros_like(copies)
         if rule.one_per_label:
             labels = columns["label"].dictionary_encode("encode").indices.to_numpy()
@@ -174,25 +194,28 @@ class Block:
             return np.flatnonzero(bounds <= limits.astype(bounds.dtype)[:, np.cumsum(starts) - 1])
         return np.flatnonzero(bounds <= limits.astype(bounds.dtype))
 
-    def candidates(self, queries: Queries) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Query positions, item positions and lower bounds of all pairs that may be results."""
+    def _screen(self, queries: Queries, rows: np.ndarray, span: slice, precision: type) -> Pairs:
+        bounds = self._lower_bounds(queries, rows, span, precision)
+        in_reach = bounds.min(axis=1) <= queries.reach[rows]
+        if not in_reach.all():
+            rows, bounds = rows[in_reach], bounds[in_reach]
+        found, items = np.divmod(self._passing(queries, rows, span, bounds), bounds.shape[1])
+        if self.rule.k or self.rule.one_per_label:
+            # Of equal vectors only the smallest ids can win, so the rest go unmeasured.
+            places = places_in_runs(found, self.labels[span][items], self.copies[span][items])
+            can_win = places < (self.rule.k or 1)
+            found, items = found[can_win], items[can_win]
+        return Pairs(rows[found], span.start + items, bounds[found, items])
+
+    def candidates(self, queries: Queries) -> Iterator[Pairs]:
+        """All pairs that may be results, a few at a time."""
         overflows = max(queries.lengths.max(), self.lengths.max()) > 1e30
         for rows, span in self._meetings(queries):
-            for precision in (np.float64,) if overflows else (np.float32, np.float64):
-                bounds = self._lower_bounds(queries, rows, span, precision)
-                in_reach = bounds.min(axis=1) <= queries.reach[rows]
-                rows, bounds = rows[in_reach], bounds if in_reach.all() else bounds[in_reach]
-                passing = self._passing(queries, rows, span, bounds)
-                found, items = np.divmod(passing, bounds.shape[1])
-                items += span.start
-                if self.rule.k or self.rule.one_per_label:
-                    # Of equal vectors only the smallest ids can win, so the rest go unmeasured.
-                    places = places_in_runs(found, self.labels[items], self.copies[items])
-                    first = places < (self.rule.k or 1)
-                    passing, found, items = passing[first], found[first], items[first]
-                if len(passing) <= _CROWDED * bounds.size:
-                    break
-            yield rows[found], items, bounds.ravel()[passing]
+            tolerated = len(rows) * ((self.rule.k or 0) + _CROWDED * (span.stop - span.start))
+            pairs = None if overflows else self._screen(queries, rows, span, np.float32)
+            if pairs is None or len(pairs.rows) > tolerated:
+                pairs = self._screen(queries, rows, span, np.float64)
+            yield pairs
 
     def distances(self, queries: Queries, rows: np.ndarray, items: np.ndarray) -> np.ndarray:
         """The exact, rounded distances of some pairs."""
@@ -238,7 +261,9 @@ class NearestKernel:
     def __call__(self, batches: Batches, items: pa.Table) -> Batches:
         block = Block(items, self.rule, self.routes)
         for queries in Queries.from_batches(batches, self.rule):
-            found = (pairs[:2] for pairs in block.candidates(queries))
+            found = ((pairs.rows, pairs.items) for pairs in block.candidates(queries))
+            # Ranking needs all of a query's candidates at once. A plain radius search does not,
+            # and may have very many, so they are passed on as they are found.
             if self.rule.k or self.rule.one_per_label:
                 found = [np.hstack([np.empty((2, 0), dtype=np.int64), *found])]
             for rows, positions in found:

@@ -231,6 +231,16 @@ def test_stored_approximate_index_serves_later_queries(
         index.search(queries, Rule(k=3))
 
 
+def test_one_query_reads_only_its_cells_of_a_large_index(configure, spark, items, tmp_path):
+    use_plan(configure, "broadcast_queries")
+    query = {1: ITEMS[max(ITEMS, key=lambda key: -ITEMS[key][0])]}
+    frame = vector_frame(spark, "query_id", query)
+    configure({"spark.aidmatch.search.broadcast_bytes": 1_000})
+    hits = ApproximateIndex.build(items, str(tmp_path), Rule(k=2), frame).search(frame, Rule(k=2))
+    assert_same_hits(hits, neighbours(query, ITEMS, 2))
+    assert "PushedFilters: [In(cell" in hits._jdf.queryExecution().executedPlan().toString()
+
+
 def test_many_centres_are_fitted_on_the_executors(items, monkeypatch):
     def spread_around(centres):
         return np.median([ranked(item, dict(enumerate(centres)))[0][0] for item in ITEMS.values()])
