@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from aidmatch.functions.text import folded
 from aidmatch.models.encoders import Encoder, HashingEncoder, text_vectors
 from aidmatch.operators.curation import SEARCH_COLUMNS, search_context
+from aidmatch.operators.joins import lookup
 from aidmatch.operators.labels import relevance_labels, relevant_pairs, with_distance
 from aidmatch.operators.running import exact_medians, with_running_totals
 from aidmatch.operators.search.exact import knn_join
-from aidmatch.plans.retrieval import nearest_schemes
+from aidmatch.plans.retrieval import nearest_in_home_state, nearest_schemes
 from aidmatch.runtime import materialize, spread
 from aidmatch.sources.dataset import PAIR, Dataset
 
@@ -82,6 +83,28 @@ def coverage_gaps(spark: SparkSession, data_dir: str, too_far: float = 0.7) -> D
     return counts.join(medians.withColumnRenamed("median", "median_distance"), "state_name")
 
 
+def schemes_missing_by_state(spark: SparkSession, data_dir: str, margin: float = 0.1) -> DataFrame:
+    """Show each state which schemes of other states its people need and have no equal of.
+
+    A person counts for their nearest scheme if nothing open to them comes within ``margin`` of it.
+    """
+    data = Dataset(spark, data_dir)
+    at_home = nearest_in_home_state(spark, data_dir, k=1)
+    homes = data.table("profiles").select("profile_id", folded("state_name").alias("state_name"))
+    wanted = (
+        nearest_schemes(spark, data_dir, k=1)
+        .join(at_home.selectExpr("profile_id", "distance AS at_home"), "profile_id", "left")
+        .where(F.isnull("at_home") | (F.col("at_home") > F.col("distance") + margin))
+        .join(homes.where("state_name != ''").distinct(), "profile_id")
+        .groupBy("state_name", "scheme_id")
+        .agg(F.count("*").alias("n_profiles"), F.avg("distance").alias("mean_distance"))
+    )
+    offers = data.table("schemes").withColumn("offered_in", folded("state_name")).drop("state_name")
+    return lookup(wanted, offers, "scheme_id").select(
+        "state_name", "scheme_id", "scheme_name", "offered_in", "n_profiles", "mean_distance"
+    )
+
+
 def retrieval_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate each judged request's hits: precision at 2, recall at 10 and reciprocal rank."""
     data = Dataset(spark, data_dir)

@@ -1,5 +1,6 @@
 """What the evaluation jobs return, in DuckDB SQL."""
 
+from aidmatch.plans.retrieval_sql import HOME_STATE_HITS_SQL
 from aidmatch.plans.shared_sql import (
     DISTANCE,
     JUDGED_PAIRS,
@@ -44,6 +45,19 @@ COVERAGE_GAPS_SQL = f"""
     FROM {nearest(k=1)} JOIN {PROFILES} USING (profile_id) GROUP BY 1
 """
 
+MISSING_SCHEMES_SQL = f"""
+    WITH best AS {nearest(k=1)}, at_home AS (FROM ({HOME_STATE_HITS_SQL}) WHERE hit_rank = 1)
+    SELECT {folded("p.state_name")} AS state_name, s.scheme_id, scheme_name,
+        {folded("s.state_name")} AS offered_in, count(*) AS n_profiles,
+        avg(best.distance) AS mean_distance
+    FROM best
+    JOIN schemes s USING (scheme_id)
+    JOIN {PROFILES} p USING (profile_id)
+    LEFT JOIN at_home USING (profile_id)
+    WHERE {folded("p.state_name")} != '' AND (at_home.distance > best.distance + 0.1) IS NOT FALSE
+    GROUP BY 1, 2, 3, 4
+"""
+
 RETRIEVAL_QUALITY_SQL = f"""
     SELECT profile_id, count(*)::INTEGER AS n_relevant,
         count(*) FILTER (hit_rank <= 2) / 2 AS precision_at_2,

@@ -14,6 +14,10 @@ QUICK_ON_SMALL_TABLES = {
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms2g",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
     "spark.sql.ui.explainMode": "simple",
 }
 

@@ -170,6 +170,17 @@ def test_reranker_beats_distance_on_held_out_pairs(spark, large_dir):
     assert (ordered.groupby("profile_id").cumcount() + 1 == ordered.hit_rank).all()
 
 
+def test_reranked_hits_are_judged_relevant_more_often(spark, large_dir, odd_dir):
+    held_out = run_sql(JUDGED_DISTANCES_SQL, large_dir).to_pandas().query("profile_id % 5 == 0")
+    reranked, plain = (
+        job(spark, large_dir).toPandas().merge(held_out, on=["profile_id", "scheme_id"])
+        for job in (learning.reranked_matches, retrieval.nearest_schemes)
+    )
+    assert reranked.relevant.mean() > plain.relevant.mean()
+    odd = learning.reranked_matches(spark, odd_dir).select("profile_id", "hit_rank").collect()
+    assert sorted(odd) == [(key, rank) for key in (1, 2, 3, 4, 5, 6, 10) for rank in (1, 2)]
+
+
 def test_eligibility_is_predicted_on_held_out_pairs(spark, large_dir):
     rows = learning.predict_eligibility(spark, large_dir).toPandas()
     assert len(rows) >= 1000 and rows.probability.between(0, 1).all()
