@@ -103,5 +103,5 @@ def ship_package(spark: SparkSession) -> None:
         if spark.sparkContext not in _contexts_with_package and package.is_dir():
             path = f"{new_folder(spark, 'package')}.zip"
             files.write_bytes(spark, path, _zipped(package))
-            spark.sparkContext.addPyFile(path)
+            spark.sparkContext.addPyFile(files.qualified(spark, path))
             _contexts_with_package.add(spark.sparkContext)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aidmatch import files
+
 
 def _create_namespace(spark: SparkSession, table: str) -> None:
     namespace = table.rpartition(".")[0]
@@ -20,7 +22,9 @@ def overwrite_table(
     """
     _create_namespace(rows.sparkSession, name)
     writer = rows.write.format(table_format).mode("overwrite").option("overwriteSchema", True)
-    (writer.option("path", path) if path else writer).saveAsTable(name)
+    if path:
+        writer = writer.option("path", files.qualified(rows.sparkSession, path))
+    writer.saveAsTable(name)
 
 
 def scan_table(spark: SparkSession, name: str, path: str | None = None) -> DataFrame:
@@ -31,7 +35,7 @@ def scan_table(spark: SparkSession, name: str, path: str | None = None) -> DataF
     """
     if path and not spark.catalog.tableExists(name):
         _create_namespace(spark, name)
-        spark.catalog.createTable(name, path, "parquet")
+        spark.catalog.createTable(name, files.qualified(spark, path), "parquet")
     return spark.table(name)
 
 

@@ -2,6 +2,7 @@
 
 import csv
 import itertools
+import os
 
 import pytest
 
@@ -41,10 +42,11 @@ def test_a_key_must_be_unique_and_present(spark, keys):
 
 @pytest.mark.parametrize("external", [False, True])
 def test_overwriting_a_table_replaces_rows_and_schema(spark, tmp_path, external):
-    name, path = f"fresh_{external}.catalog", str(tmp_path / "table") if external else None
+    name, path = f"fresh_{external}.catalog", os.path.relpath(tmp_path) if external else None
     overwrite_table(spark.range(5), name, path)
     overwrite_table(spark.sql("SELECT 'new' AS text"), name, path)
     assert [row.asDict() for row in scan_table(spark, name).collect()] == [{"text": "new"}]
+    assert any(tmp_path.glob("*.parquet")) == external
 
 
 def test_csv_export_reads_back_unchanged_here_and_in_other_tools(spark, tmp_path):
