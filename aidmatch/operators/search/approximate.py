@@ -13,15 +13,10 @@ from pyspark.sql import functions as F
 from aidmatch import files
 from aidmatch.models.kmeans import centre_scores_in_parts
 from aidmatch.operators.arrow import hash_sample, to_matrix, to_vectors
-from aidmatch.operators.search.blocks import Side, join_small_items
-from aidmatch.operators.search.cells import ShardedCells, cell_sizes, fit_centres, sort_into_cells
-from aidmatch.operators.search.exact import (
-    ExactSearch,
-    drop_surplus_copies,
-    hits_schema,
-    merge_hits,
-)
-from aidmatch.operators.search.kernel import NearestKernel, Rule
+from aidmatch.operators.search.cells import cell_sizes, fit_centres, sort_into_cells
+from aidmatch.operators.search.exact import ExactSearch, drop_surplus_copies
+from aidmatch.operators.search.kernel import Rule
+from aidmatch.operators.search.scoped import CellSearch
 from aidmatch.runtime import materialize, ship_package
 from aidmatch.sources.tables import store
 
@@ -56,7 +51,8 @@ class ApproximateIndex:
         layout = files.read_arrays(spark, f"{folder}/cells.npz")
         self.spark, self.centres, self.sizes = spark, layout["centres"], layout["sizes"]
         self.n_probes, self.max_k = int(layout["n_probes"]), int(layout["max_k"])
-        self._items = Side(spark.read.schema(str(layout["schema"])).parquet(f"{folder}/items"))
+        items = spark.read.schema(str(layout["schema"])).parquet(f"{folder}/items")
+        self._cells = CellSearch(items, len(self.centres))
 
     @classmethod
     def build(
@@ -91,18 +87,8 @@ class ApproximateIndex:
         """Each query's ``rule.k`` nearest items in the cells it probes, with true distances."""
         if not rule.k or rule.k > self.max_k:
             raise ValueError(f"This index was built for searches of 1 to {self.max_k} neighbours")
-        kernel, schema = NearestKernel(rule), hits_schema(queries, self._items.rows, rule)
-        if self._items.n_rows == 0:
-            return self.spark.createDataFrame([], schema)
-        probing = self._with_cells(queries, rule.k)
-        if self._items.is_small:
-            return join_small_items(probing, self._items, kernel, schema)
-        measured, shards = Side(materialize(probing)), self._shards.holding("cells")
-        return merge_hits(self._shards.join(measured, shards, kernel, schema), rule)
-
-    @cached_property
-    def _shards(self) -> ShardedCells:
-        return ShardedCells(self._items, self.sizes)
+        probing = self._with_cells(queries, rule.k) if len(self.centres) else queries
+        return self._cells.search(probing, rule)
 
     @cached_property
     def _occupied(self) -> Broadcast[tuple[np.ndarray, np.ndarray]]:

@@ -13,11 +13,11 @@ from aidmatch.functions.vectors import DECIMALS, is_usable
 from aidmatch.operators.curation import search_context
 from aidmatch.operators.joins import lookup
 from aidmatch.operators.ranking import top_k
-from aidmatch.operators.search.conditions import within_scope
 from aidmatch.operators.search.diverse import Diversity, diverse_neighbours
 from aidmatch.operators.search.exact import DEFAULT_K, ExactSearch, knn_join, knn_self_join, nearest
 from aidmatch.operators.search.kernel import Rule
 from aidmatch.operators.search.keywords import bm25_search
+from aidmatch.operators.search.scoped import scoped_knn_join
 from aidmatch.operators.search.unseen import nearest_unseen
 from aidmatch.runtime import materialize
 from aidmatch.sources.dataset import PAIR, Dataset
@@ -98,8 +98,9 @@ def nearest_in_home_state(spark: SparkSession, data_dir: str, k: int = DEFAULT_K
     open_to_some = data.table("schemes").where(is_central | state.isNotNull())
     scopes = open_to_some.select("scheme_id", F.when(~is_central, state).alias("scope"))
     homes = data.table("profiles").select("profile_id", state.alias("scope")).distinct()
-    search = ExactSearch(_listed_vectors(data, scopes), rule=Rule(k=k, condition=within_scope))
-    return search.search(data.profile_vectors().join(homes, "profile_id"))
+    requests = to_search_keys(data.profile_vectors().join(homes, "profile_id"))
+    schemes = to_search_keys(_listed_vectors(data, scopes))
+    return from_search_keys(scoped_knn_join(requests, schemes, k))
 
 
 def _nearest_of_each_label(data: Dataset, label: Column, k: int | None) -> DataFrame:
@@ -162,13 +163,13 @@ def hybrid_search(
     listed = _listed_vectors(data, data.table("schemes").select("scheme_id"))
     by_vector = knn_join(requests, listed, depth)
     by_keyword = keyword_search(spark, data_dir, depth)
-    listed = by_keyword.selectExpr(*PAIR, "hit_rank AS keyword_rank").unionByName(
+    places = by_keyword.selectExpr(*PAIR, "hit_rank AS keyword_rank").unionByName(
         by_vector.selectExpr(*PAIR, "hit_rank AS vector_rank"), allowMissingColumns=True
     )
     share = 1 / (FUSION_OFFSET + F.coalesce("keyword_rank", "vector_rank"))
     # A request has at most twice ``depth`` rows, so one shuffle by request serves both steps.
     fused = (
-        listed.repartition("profile_id")
+        places.repartition("profile_id")
         .groupBy(PAIR)
         .agg(
             F.round(F.sum(share), DECIMALS).alias("score"),

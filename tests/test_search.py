@@ -19,6 +19,7 @@ from aidmatch.operators.search.exact import ExactSearch, knn_join, knn_self_join
 from aidmatch.operators.search.families import families
 from aidmatch.operators.search.kernel import NearestKernel, Rule
 from aidmatch.operators.search.keywords import bm25_search
+from aidmatch.operators.search.scoped import scoped_knn_join
 from aidmatch.operators.search.unseen import nearest_unseen
 from tests import brute_force
 from tests.brute_force import assert_same_hits, neighbours, ranked, vector_frame
@@ -101,10 +102,11 @@ def test_scoped_search_reaches_as_far_as_it_must(small_and_large, spark):
         return None if key % 10 == 0 else str(key)
 
     scoped = vector_frame(spark, "item_id", ITEMS, scope=item_scope)
-    search = ExactSearch(scoped, "item_id", Rule(k=2, condition=within_scope))
-    hits = search.search(vector_frame(spark, "query_id", QUERIES, scope=query_scope), "query_id")
+    asking = vector_frame(spark, "query_id", QUERIES, scope=query_scope)
     expected = neighbours(QUERIES, ITEMS, 2, lambda q, i: item_scope(i) in (None, query_scope(q)))
-    assert_same_hits(hits, expected)
+    by_condition = ExactSearch(scoped, "item_id", Rule(k=2, condition=within_scope))
+    assert_same_hits(by_condition.search(asking, "query_id"), expected)
+    assert_same_hits(scoped_knn_join(asking, scoped, 2), expected)
 
 
 @pytest.mark.parametrize("k", [None, 3])
