@@ -29,6 +29,11 @@ DEFAULT_INSTRUCTION = (
 PROMPT_COLUMNS = ("scheme_name", "eligibility", "benefits")
 
 
+def template_slots(template: str) -> list[str]:
+    """The names in a template's braces."""
+    return [slot for _, slot, _, _ in Formatter().parse(template) if slot]
+
+
 def fill_template(template: str, **values: Column | str) -> Column:
     """The template with each ``{slot}`` replaced by a column's literal value, null as empty."""
     pieces = []
@@ -48,7 +53,7 @@ def render_prompt(
     instruction: str = DEFAULT_INSTRUCTION, template: str = PROMPT_TEMPLATE, **fields: Column | str
 ) -> Column:
     """A chat prompt. A slot not given in ``fields`` takes the column of its own name."""
-    slots = {slot: slot for _, slot, _, _ in Formatter().parse(template) if slot}
+    slots = {slot: slot for slot in template_slots(template)}
     slots.update(fields, instruction=F.lit(instruction))
     return fill_template(template, **{slot: without_markers(text) for slot, text in slots.items()})
 

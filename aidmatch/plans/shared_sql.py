@@ -42,7 +42,7 @@ def is_usable(width: int | str = 384) -> str:
 
 
 def squared_l2(left: str, right: str) -> str:
-    """The unrounded squared distance of two vectors."""
+    """The squared distance of two vectors, to within the last bits that a square root loses."""
     return f"pow(list_distance({left}::DOUBLE[], {right}::DOUBLE[]), 2)"
 
 
