@@ -12,6 +12,7 @@ from aidmatch.operators.generation import CALL_ORDER
 from aidmatch.operators.joins import lookup
 from aidmatch.operators.labels import eligibility_labels
 from aidmatch.operators.ranking import latest, without_copies
+from aidmatch.runtime import share_out
 from aidmatch.sources.dataset import PAIR, Dataset
 
 
@@ -75,5 +76,5 @@ def verify_verdicts_against_criteria(spark: SparkSession, data_dir: str) -> Data
     data = Dataset(spark, data_dir)
     answered = data.table("completions").where(chat.has_answer())
     answers = answered.select("completion_id", *PAIR, chat.answer_text().alias("answer"))
-    profiles = data.profiles("profile", "state_name")
-    return check_claims(without_copies(answers, "completion_id"), profiles, data.table("schemes"))
+    distinct = share_out(without_copies(answers, "completion_id"), "completion_id")
+    return check_claims(distinct, data.profiles("profile", "state_name"), data.table("schemes"))

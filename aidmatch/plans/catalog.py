@@ -14,6 +14,7 @@ from aidmatch.operators.curation import (
     search_context,
 )
 from aidmatch.plans.outputs import Output
+from aidmatch.runtime import spread
 from aidmatch.sources.csv_export import export_csv, read_exported_csv
 from aidmatch.sources.dataset import Dataset
 
@@ -79,9 +80,7 @@ def context_truncation_audit(
     # Tokens need a character between them, so shorter texts cannot be over the limit.
     may_be_over = F.octet_length(search_context()) > 2 * limit
     return (
-        Dataset(spark, data_dir)
-        .table("schemes")
-        .where(may_be_over)
+        spread(Dataset(spark, data_dir).table("schemes").where(may_be_over), "scheme_id")
         .select("scheme_id", F.inline(F.array(counts)))
         .where(F.col("n_tokens") > limit)
         .withColumn("eligibility_lost", F.least("eligibility_tokens", F.col("n_tokens") - limit))

@@ -11,7 +11,7 @@ from aidmatch.operators.joins import lookup
 from aidmatch.operators.search.conditions import not_ruled_out
 from aidmatch.operators.search.exact import DEFAULT_K, ExactSearch
 from aidmatch.operators.search.kernel import Rule
-from aidmatch.runtime import materialize
+from aidmatch.runtime import materialize, spread
 from aidmatch.sources.dataset import Dataset
 
 
@@ -24,7 +24,7 @@ def extract_profile_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_scheme_criteria(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each scheme's limits on age, income, residence, gender and occupation into columns."""
     schemes = Dataset(spark, data_dir).table("schemes").select("scheme_id", "eligibility")
-    return scheme_criteria(schemes).drop("eligibility")
+    return scheme_criteria(spread(schemes, "scheme_id")).drop("eligibility")
 
 
 def nearest_qualifying_schemes(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:

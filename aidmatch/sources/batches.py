@@ -1,7 +1,7 @@
 """Parquet tables that grow by whole batches, for appends and upserts that survive a stop.
 
 A batch is a subfolder. It counts only once its marker exists, and the marker is written last.
-One writer at a time may use a table. Nothing is ever deleted, so running readers are safe.
+One writer at a time may use a table. A finished batch is never touched, so readers are safe.
 """
 
 from __future__ import annotations
@@ -80,7 +80,8 @@ class UpsertTable:
     def _current_batches(self) -> tuple[list[int], list[int]]:
         """The last snapshot, if there is one, and the changes since."""
         snapshot = self._snapshots.batches()[-1:]
-        return snapshot, [batch for batch in self._changes.batches() if [batch] > snapshot]
+        merged = max(snapshot, default=-1)
+        return snapshot, [batch for batch in self._changes.batches() if batch > merged]
 
     @property
     def last_batch(self) -> int:

@@ -102,13 +102,9 @@ def _revisions():
 
 
 def _profiles():
+    widow = "I am 64, a woman, and live as a widow in Norland. Yearly income 9,000."
     texts = [
-        (
-            1,
-            100,
-            "NORLAND",
-            "I am 64, a woman, and live as a widow in Norland. Yearly income 9,000.",
-        ),
+        (1, 100, "NORLAND", widow),
         (2, 100, None, "widow pension"),
         (3, 100, "", "widow pension"),
         (4, None, " southmark", "?!"),
@@ -137,14 +133,9 @@ def _completions():
         choices = [{"text": text, "finish_reason": reason} for text in texts]
         return {"choices": choices, "usage": {"prompt_tokens": 5, "completion_tokens": None}}
 
+    padded = "\xa0\N{EM SPACE}Eligible for 12000, 9000 and 120,000.\x1c<|im_end|>not 7777"
     calls = [
-        (
-            1,
-            1,
-            1,
-            10,
-            said("\xa0\N{EM SPACE}Eligible for 12000, 9000 and 120,000.\x1c<|im_end|>not 7777"),
-        ),
+        (1, 1, 1, 10, said(padded)),
         (1, 1, 1, 10, said("NOT ELIGIBLE", "eligible", reason="length")),
         (1, 3, 2, 5, said("\x85\t \N{ZERO WIDTH SPACE}ineligible 1234, 1234 ")),
         (2, 3, 1, 12.001, said(" ")),

@@ -83,16 +83,12 @@ def test_claims_are_checked_against_both_texts(spark):
         (3, 2, f"Not eligible. {reasons}"),
         (4, 2, "It is hard to say."),
     ]
+    answered = spark.createDataFrame(said, "id long, profile_id long, answer string")
+    scheme = (1, list(CRITERIA)[1], "Up to 12,000")
     claims = check_claims(
-        spark.createDataFrame(said, "id long, profile_id long, answer string").selectExpr(
-            "*", "1L AS scheme_id"
-        ),
+        answered.selectExpr("*", "1L AS scheme_id"),
         spark.createDataFrame(profiles, PROFILE_SCHEMA),
-        spark.createDataFrame(
-            [
-                (1, list(CRITERIA)[1], "Up to 12,000")
-            ], "scheme_id long, eligibility string, benefits string"
-        ),
+        spark.createDataFrame([scheme], "scheme_id long, eligibility string, benefits string"),
     )
     assert {(row.id, row.claim): row.finding for row in claims.collect()} == {
         (1, "verdict"): "supported",

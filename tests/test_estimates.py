@@ -77,9 +77,8 @@ def test_sketches(request, spark, tables):
     folder = request.getfixturevalue(tables)
     exact = {row["scheme_id"]: row for row in run_sql(EXACT_REACH_SQL, folder).to_pylist()}
     reach = usage.approx_scheme_reach(spark, folder).collect()
-    assert {row.scheme_id: row.n_days for row in reach} == {
-        k: v["n_days"] for k, v in exact.items()
-    }
+    n_days = {key: row["n_days"] for key, row in exact.items()}
+    assert {row.scheme_id: row.n_days for row in reach} == n_days
     for row in reach:
         assert row.approx_sessions == pytest.approx(exact[row.scheme_id]["n_sessions"], rel=0.05)
 
@@ -163,9 +162,8 @@ def test_reranker_beats_distance_on_held_out_pairs(spark, large_dir):
     judged = run_sql(JUDGED_DISTANCES_SQL, large_dir).to_pandas()
     rows = learning.learn_match_reranker(spark, large_dir).toPandas().merge(judged)
     assert len(rows) >= 1000 and (rows.profile_id % 5 == 0).all()
-    assert area_under_roc(rows.score, rows.relevant) >= area_under_roc(
-        -rows.distance, rows.relevant
-    ) + 0.01
+    by_distance = area_under_roc(-rows.distance, rows.relevant)
+    assert area_under_roc(rows.score, rows.relevant) >= by_distance + 0.01
     ordered = rows.sort_values(["score", "scheme_id"], ascending=[False, True])
     assert (ordered.groupby("profile_id").cumcount() + 1 == ordered.hit_rank).all()
 

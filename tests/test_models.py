@@ -109,9 +109,7 @@ def test_the_stand_in_keeps_to_its_limits(spark):
     prompts = texts(spark, "one two", "one two three")
     answers = generate(prompts, DigestModel(), Limits(max_tokens=1, context=3))
     fits, overflows = sorted(answers.collect())
-    assert (fits.response.choices, fits.response.usage, fits.error) == (
-        [("\nstub", "length")], (2, 1), None
-    )
+    assert (fits.response, fits.error) == (([("\nstub", "length")], (2, 1)), None)
     assert (overflows.response, overflows.error) == (None, "context overflow")
 
 

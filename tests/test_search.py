@@ -235,7 +235,7 @@ def test_stored_approximate_index_serves_later_queries(
 
 def test_one_query_reads_only_its_cells_of_a_large_index(configure, spark, items, tmp_path):
     use_plan(configure, "broadcast_queries")
-    query = {1: ITEMS[max(ITEMS, key=lambda key: -ITEMS[key][0])]}
+    query = {1: min(ITEMS.values(), key=lambda vector: vector[0])}
     frame = vector_frame(spark, "query_id", query)
     configure({"spark.aidmatch.search.broadcast_bytes": 1_000})
     hits = ApproximateIndex.build(items, str(tmp_path), Rule(k=2), frame).search(frame, Rule(k=2))
