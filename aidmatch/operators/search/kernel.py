@@ -54,13 +54,31 @@ class Rule:
         if self.k is not None and self.k < 1:
             raise ValueError(f"k must be at least 1, not {self.k}")
 
+    @property
+    def is_competitive(self) -> bool:
+        """Whether an item's place depends on the other items."""
+        return self.k is not None or self.one_per_label
+
+    def select(
+        self, queries: np.ndarray, distances: np.ndarray, ids: np.ndarray, labels: np.ndarray
+    ) -> np.ndarray:
+        """The positions of the winning pairs, by query and best first if they compete."""
+        if not self.is_competitive:
+            return np.flatnonzero(distances <= self.radius)
+        kept = np.lexsort((ids, distances, queries))
+        kept = kept[distances[kept] <= self.radius]
+        if self.one_per_label:
+            groups = queries[kept].astype(np.int64) << 32 | labels[kept]
+            kept = kept[np.sort(np.unique(groups, return_index=True)[1])]
+        return kept[places_in_runs(queries[kept]) < self.k] if self.k else kept
+
 
 class Pairs(NamedTuple):
     """Positions of queries in their batch and of items in their block."""
 
     rows: np.ndarray
     items: np.ndarray
-    lower_bounds: np.ndarray
+    distances: np.ndarray
 
 
 def _run_starts(*keys: np.ndarray) -> np.ndarray:
@@ -132,6 +150,10 @@ class Block:
         if "cell" in columns.column_names:
             cells = columns["cell"].to_numpy()
         order = np.lexsort((id_places, copies, labels, cells))
+        if rule.is_competitive and not rule.condition:
+            # Equal vectors tie for every query, so those that lose among themselves never win.
+            winners = rule.select(copies, np.zeros(len(copies)), id_places, labels)
+            order = order[np.isin(order, winners)]
         self.rule, self.routes = rule, [route.value for route in routes]
         self.columns, self.vectors = columns.take(order), vectors[order]
         self.id_places, self.copies = id_places[order], copies[order]
@@ -200,15 +222,15 @@ class Block:
         if not in_reach.all():
             rows, bounds = rows[in_reach], bounds[in_reach]
         found, items = np.divmod(self._passing(queries, rows, span, bounds), bounds.shape[1])
-        if self.rule.k or self.rule.one_per_label:
-            # Of equal vectors only the smallest ids can win, so the rest go unmeasured.
+        if self.rule.is_competitive and self.rule.condition:
+            # Which of several equal vectors win is known only now that the condition is applied.
             places = places_in_runs(found, self.labels[span][items], self.copies[span][items])
             can_win = places < (self.rule.k or 1)
             found, items = found[can_win], items[can_win]
         return Pairs(rows[found], span.start + items, bounds[found, items])
 
     def candidates(self, queries: Queries) -> Iterator[Pairs]:
-        """All pairs that may be results, a few at a time."""
+        """All pairs that may be results, a few at a time, with lower bounds for distances."""
         overflows = max(queries.lengths.max(), self.lengths.max()) > 1e30
         for rows, span in self._meetings(queries):
             tolerated = len(rows) * ((self.rule.k or 0) + _CROWDED * (span.stop - span.start))
@@ -218,37 +240,31 @@ class Block:
             yield pairs
 
     def distances(self, queries: Queries, rows: np.ndarray, items: np.ndarray) -> np.ndarray:
-        """The exact, rounded distances of some pairs."""
+        """The exact, rounded distances of some pairs. A run of equal vectors is measured once."""
+        is_new = _run_starts(rows, self.copies[items])
+        rows, items = rows[is_new], items[is_new]
         distances = np.empty(len(rows))
         for start in range(0, len(rows), _PAIRS_AT_ONCE):
             part = slice(start, start + _PAIRS_AT_ONCE)
             differences = queries.vectors[rows[part]].astype(np.float64)
             differences -= self.vectors[items[part]]
             distances[part] = squared_norms(differences)
-        return rounded(distances)
+        return rounded(distances)[np.cumsum(is_new) - 1]
 
-    def hits(self, queries: Queries, rows: np.ndarray, items: np.ndarray) -> pa.RecordBatch:
-        """The candidates that the rule keeps, ranked for each query."""
-        distances = self.distances(queries, rows, items)
-        kept = np.lexsort((self.id_places[items], distances, rows))
-        kept = kept[distances[kept] <= self.rule.radius]
-        if self.rule.one_per_label:
-            groups = rows[kept] * len(self.labels) + self.labels[items[kept]]
-            kept = kept[np.sort(np.unique(groups, return_index=True)[1])]
-        ranks = {}
-        if self.rule.k:
-            places = places_in_runs(rows[kept])
-            kept = kept[places < self.rule.k]
-            ranks["hit_rank"] = places[places < self.rule.k].astype(np.int32) + 1
-        shown = ["item_id", "label"] if self.rule.one_per_label else ["item_id"]
-        return pa.record_batch(
-            {
-                "query_id": queries.columns["query_id"].take(rows[kept]),
-                **ranks,
-                **{name: self.columns[name].take(items[kept]) for name in shown},
-                "distance": distances[kept],
-            }
+    def _best(self, rows: np.ndarray, items: np.ndarray, distances: np.ndarray) -> Pairs:
+        kept = self.rule.select(rows, distances, self.id_places[items], self.labels[items])
+        return Pairs(rows[kept], items[kept], distances[kept])
+
+    def hits(self, queries: Queries) -> Iterator[Pairs]:
+        """The pairs that the rule selects. Losers are dropped as soon as they are measured."""
+        found = (
+            self._best(rows, items, self.distances(queries, rows, items))
+            for rows, items, _ in self.candidates(queries)
         )
+        if not self.rule.is_competitive:
+            yield from found
+        elif parts := list(found):
+            yield self._best(*map(np.concatenate, zip(*parts)))
 
 
 @dataclass(frozen=True)
@@ -261,10 +277,11 @@ class NearestKernel:
     def __call__(self, batches: Batches, items: pa.Table) -> Batches:
         block = Block(items, self.rule, self.routes)
         for queries in Queries.from_batches(batches, self.rule):
-            found = ((pairs.rows, pairs.items) for pairs in block.candidates(queries))
-            # Ranking needs all of a query's candidates at once. A plain radius search does not,
-            # and may have very many, so they are passed on as they are found.
-            if self.rule.k or self.rule.one_per_label:
-                found = [np.hstack([np.empty((2, 0), dtype=np.int64), *found])]
-            for rows, positions in found:
-                yield block.hits(queries, rows, positions)
+            for pairs in block.hits(queries):
+                hits = {"query_id": queries.columns["query_id"].take(pairs.rows)}
+                if self.rule.k:
+                    hits["hit_rank"] = places_in_runs(pairs.rows).astype(np.int32) + 1
+                hits["item_id"] = block.columns["item_id"].take(pairs.items)
+                if self.rule.one_per_label:
+                    hits["label"] = block.columns["label"].take(pairs.items)
+                yield pa.record_batch(hits | {"distance": pairs.distances})

@@ -72,19 +72,19 @@ def task_count(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
-def share_out(rows: DataFrame, key: str) -> DataFrame:
+def share_out(rows: DataFrame, *key: str) -> DataFrame:
     """Partition rows by a unique key for work whose cost is far above their size.
 
     Adaptive execution sizes partitions by bytes, and would leave such work to a few tasks. It
     would also drop a shuffle by the key itself after an aggregate by that key, hence the hash.
     """
-    return rows.repartition(task_count(rows.sparkSession), F.xxhash64(key))
+    return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*key))
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
+def spread(scan: DataFrame, *key: str) -> DataFrame:
     """``share_out`` a file scan, unless it already has more splits than there are cores."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() > cores else share_out(scan, key)
+    return scan if scan.rdd.getNumPartitions() > cores else share_out(scan, *key)
 
 
 def _zipped(package: Path) -> bytes:

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from aidmatch.operators.search.approximate import ApproximateIndex
 from aidmatch.operators.search.blocks import Side
 from aidmatch.operators.search.cells import CellsInReach, cell_sizes, fit_centres, sort_into_cells
 from aidmatch.operators.search.compact import CompactIndex
-from aidmatch.operators.search.conditions import within_scope
+from aidmatch.operators.search.conditions import not_itself, within_scope
 from aidmatch.operators.search.diverse import diverse_neighbours
 from aidmatch.operators.search.exact import ExactSearch, knn_join, knn_self_join, nearest
 from aidmatch.operators.search.families import families
@@ -219,6 +220,34 @@ def test_screening_loses_no_hit_at_any_magnitude(query_rows, item_rows, k):
     assert hits(k) == [hit for hit in unscreened if hit["hit_rank"] <= k]
 
 
+@given(
+    points=st.lists(st.tuples(st.integers(-2, 2), st.sampled_from("abc")), min_size=1, max_size=25),
+    rule=st.builds(
+        Rule,
+        k=st.none() | st.integers(1, 3),
+        radius=st.sampled_from([1, math.inf]),
+        one_per_label=st.booleans(),
+        condition=st.sampled_from([None, not_itself]),
+    ),
+)
+@settings(max_examples=400, deadline=None, database=None, derandomize=True)
+def test_every_rule_breaks_ties_by_id(points, rule):
+    expected = []
+    for query, (position, _) in enumerate(points):
+        best = {}
+        for gap, item in sorted(((position - x) ** 2, n) for n, (x, _) in enumerate(points)):
+            if gap <= rule.radius and not (rule.condition and item == query):
+                best.setdefault(points[item][1] if rule.one_per_label else item, item)
+        expected += [(query, item) for item in list(best.values())[: rule.k]]
+    vectors = pa.array([[x] for x, _ in points], pa.list_(pa.float32()))
+    ids, labels = range(len(points)), [label for _, label in points]
+    batches = pa.table({"query_id": ids, "embedding": vectors}).to_batches()
+    block = pa.table({"item_id": ids, "embedding": vectors, "label": labels})[::-1]
+    with mock.patch("aidmatch.operators.search.kernel._SPAN_ITEMS", 4):
+        hits = [hit for batch in NearestKernel(rule)(batches, block) for hit in batch.to_pylist()]
+    assert sorted((hit["query_id"], hit["item_id"]) for hit in hits) == sorted(expected)
+
+
 def test_stored_approximate_index_serves_later_queries(
     small_and_large, spark, items, queries, tmp_path
 ):
