@@ -168,7 +168,10 @@ def onnx_sentence_encoder(
 
 
 def sentence_transformers_encoder(model: str, width: int = DEFAULT_WIDTH) -> ModelEncoder:
-    """A model of the optional ``sentence-transformers`` package, by name or path."""
+    """A model of the optional ``sentence-transformers`` package, by name or path.
+
+    That package reads only the start of a long text. ``onnx_sentence_encoder`` reads all of it.
+    """
 
     def load() -> TextModel:
         from sentence_transformers import SentenceTransformer

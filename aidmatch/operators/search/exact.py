@@ -32,7 +32,7 @@ from aidmatch.operators.search.cells import (
 )
 from aidmatch.operators.search.conditions import not_itself
 from aidmatch.operators.search.kernel import TIE_MARGIN, NearestKernel, Rule
-from aidmatch.runtime import materialize
+from aidmatch.runtime import materialize, share_out
 
 DEFAULT_K = 2
 
@@ -169,7 +169,8 @@ def knn_join(
 def knn_self_join(vectors: DataFrame, k: int, key: str, other_key: str) -> DataFrame:
     """Each row's ``k`` nearest other rows, whose key is returned as ``other_key``."""
     others = vectors.withColumnRenamed(key, other_key)
-    return ExactSearch(others, other_key, Rule(k=k, condition=not_itself)).search(vectors, key)
+    search = ExactSearch(others, other_key, Rule(k=k, condition=not_itself))
+    return search.search(share_out(vectors, key), key)
 
 
 def nearest(

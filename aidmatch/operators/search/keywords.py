@@ -85,6 +85,7 @@ class _InvertedIndex:
         wanted = np.zeros((n_queries, len(self.dense)))
         wanted[rows[is_common], terms[is_common]] = 1
         scores = wanted @ self.dense
+        # The other terms' runs of postings are laid end to end and added in one call.
         rows, terms = rows[~is_common], terms[~is_common]
         sizes = self.sizes[terms]
         shifts = self.starts[terms] - (np.cumsum(sizes) - sizes)
@@ -99,6 +100,7 @@ class _KeywordKernel:
     k: int
 
     def _best(self, scores: np.ndarray, query_ids: pa.Array, item_ids: pa.Array) -> pa.RecordBatch:
+        """Each query's top scores. The items are in id order, which the stable sort keeps."""
         place = max(scores.shape[1] - self.k, 0)
         floors = np.partition(scores, place, axis=1)[:, place, None] - TIE_MARGIN
         rows, items = np.divmod(np.flatnonzero(scores > floors.clip(0)), scores.shape[1])

@@ -7,12 +7,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aidmatch.functions.vectors import DEFAULT_WIDTH, checked_vector, is_usable, norm, vector_flaw
+from aidmatch.functions.vectors import DEFAULT_WIDTH, is_usable, norm, vector_flaw
 from aidmatch.models.encoders import Encoder, HashingEncoder, onnx_sentence_encoder, text_vectors
 from aidmatch.models.latent import LatentEncoder
 from aidmatch.operators.curation import curate, search_context
 from aidmatch.operators.indexing import build_index, build_index_in_slices
 from aidmatch.plans.outputs import Output
+from aidmatch.runtime import share_out
 from aidmatch.sources.dataset import Dataset
 from aidmatch.sources.index_store import OUTSIDE_ENCODER, Manifest, StoredIndex
 from aidmatch.sources.tables import store
@@ -132,11 +133,12 @@ def embed_profiles(
     encoder: Encoder = HashingEncoder(),
 ) -> DataFrame:
     """Embed every request's text and store the vectors for later searches."""
-    profiles = Dataset(spark, data_dir).profiles("profile")
+    profiles = share_out(Dataset(spark, data_dir).profiles("profile"), "profile_id")
     vectors = text_vectors(profiles, "profile_id", "profile", encoder)
-    checked = vectors.withColumn("embedding", checked_vector("embedding", encoder.width))
-    stored = store(checked, Output.of(spark, output, "profiles").path("profile_vectors"))
-    return nonzero_elements(stored, "profile_id")
+    folder = Output.of(spark, output, "profiles").path("index")
+    manifest = Manifest("profile_id", encoder.name, encoder.width)
+    stored = StoredIndex.save(vectors, None, folder, manifest)
+    return nonzero_elements(stored.vectors(), "profile_id")
 
 
 def store_vector_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -14,9 +14,17 @@ from aidmatch.sources.arrivals import DEFAULT_BATCHES, arrival_batches
 from aidmatch.sources.dataset import Dataset
 
 
-def _flag_last_update(matches: ProfileMatches, flag: str) -> DataFrame:
-    is_recent = F.col("found_in") == matches.table.last_batch
-    flagged = matches.read().withColumn(flag, is_recent)
+def _stored_matches(output: str | None, profiles: DataFrame, schemes: DataFrame) -> ProfileMatches:
+    """The matches that an earlier run left in the output folder, or else those of a full search."""
+    spark = profiles.sparkSession
+    matches = ProfileMatches(spark, Output.of(spark, output, "matches").path("matches"))
+    if matches.table.last_batch < 0:
+        matches.rebuild(profiles, schemes)
+    return matches
+
+
+def _flag_updates(matches: ProfileMatches, flag: str) -> DataFrame:
+    flagged = matches.read().withColumn(flag, F.col("found_in") > 0)
     return flagged.select("profile_id", "hit_rank", "scheme_id", "distance", flag)
 
 
@@ -26,11 +34,10 @@ def rematch_after_withdrawals(
     """Store all matches, then repair those that hold a scheme whose last revision withdrew it."""
     data = Dataset(spark, data_dir)
     profiles, schemes = data.profile_vectors(), data.scheme_vectors()
-    matches = ProfileMatches(spark, Output.of(spark, output, "matches").path("matches"))
-    matches.rebuild(profiles, schemes)
+    matches = _stored_matches(output, profiles, schemes)
     withdrawn = last_revisions(data.table("scheme_revisions")).where("deleted").select("scheme_id")
     matches.withdraw_schemes(profiles, schemes, withdrawn)
-    return _flag_last_update(matches, "rematched")
+    return _flag_updates(matches, "rematched")
 
 
 def rematch_after_additions(
@@ -41,10 +48,9 @@ def rematch_after_additions(
     profiles, schemes = data.profile_vectors(), data.scheme_vectors("embedded_at")
     (first_day,) = data.table("scheme_vectors").agg(utc_date(F.min("embedded_at"))).first()
     is_old = utc_date("embedded_at") == F.lit(first_day)
-    matches = ProfileMatches(spark, Output.of(spark, output, "matches").path("matches"))
-    matches.rebuild(profiles, schemes.where(is_old).drop("embedded_at"))
+    matches = _stored_matches(output, profiles, schemes.where(is_old).drop("embedded_at"))
     matches.add_schemes(profiles, schemes.where(~is_old).drop("embedded_at"))
-    return _flag_last_update(matches, "is_new")
+    return _flag_updates(matches, "is_new")
 
 
 def upsert_session_matches(

@@ -19,7 +19,7 @@ from aidmatch.operators.search.kernel import Rule
 from aidmatch.operators.search.keywords import bm25_search
 from aidmatch.operators.search.scoped import scoped_knn_join
 from aidmatch.operators.search.unseen import nearest_unseen
-from aidmatch.runtime import materialize
+from aidmatch.runtime import materialize, spread
 from aidmatch.sources.dataset import PAIR, Dataset
 
 # The constant of reciprocal rank fusion (Cormack et al., SIGIR 2009).
@@ -66,7 +66,8 @@ def search_one_profile(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -
 def outreach_profiles(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Search the other way: the requests that fit each scheme best, so that it can reach out."""
     data = Dataset(spark, data_dir)
-    return knn_join(data.scheme_vectors(), data.profile_vectors(), k, "scheme_id", "profile_id")
+    schemes = spread(data.scheme_vectors(), "scheme_id")
+    return knn_join(schemes, data.profile_vectors(), k, "scheme_id", "profile_id")
 
 
 def related_schemes(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

@@ -18,7 +18,7 @@ from aidmatch.operators.revisions import (
     last_revisions,
 )
 from aidmatch.operators.running import with_preceding
-from aidmatch.plans.indexing import index_schemes, nonzero_elements
+from aidmatch.plans.indexing import existing_or_new_index, nonzero_elements
 from aidmatch.plans.outputs import Output
 from aidmatch.sources.arrivals import DEFAULT_BATCHES, arrival_batches
 from aidmatch.sources.batches import UpsertTable
@@ -77,7 +77,7 @@ def refresh_vector_index(
 ) -> DataFrame:
     """Bring a stored index up to date, embedding only new or changed search strings."""
     data = Dataset(spark, data_dir)
-    index = index_schemes(data, Output.of(spark, output, "index"), encoder)
+    index = existing_or_new_index(data, Output.of(spark, output, "index"), encoder)
     apply_revisions(index, data.table("scheme_revisions"), encoder)
     flags = index.changes.read().select("scheme_id", "reembedded")
     flagged = index.vectors().join(flags, "scheme_id", "left").fillna({"reembedded": False})

@@ -11,6 +11,7 @@ from aidmatch.models.encoders import (
     ModelEncoder,
     embed_text,
     onnx_sentence_encoder,
+    sentence_transformers_encoder,
     text_vectors,
 )
 from aidmatch.models.language import ContextOverflow, DigestModel, Limits, PythonModel, gguf_model
@@ -96,6 +97,15 @@ def test_a_sentence_model_reads_past_its_window(spark, sentence_model):
     assert vector[:3] == pytest.approx([0, 0.6, 0.8])
 
 
+def test_the_sentence_transformers_adapter_loads_the_named_model(monkeypatch):
+    def model_named(name):
+        return SimpleNamespace(encode=lambda batch: (name, batch))
+
+    package = SimpleNamespace(SentenceTransformer=model_named)
+    monkeypatch.setitem(sys.modules, "sentence_transformers", package)
+    assert sentence_transformers_encoder("small").load()(["text"]) == ("small", ["text"])
+
+
 def test_the_index_names_the_encoder_that_built_it(configure, spark, odd_dir, sentence_model):
     learned = indexing.build_index_with_sentence_model(spark, odd_dir).toPandas()
     assert len(learned) == 9 and learned.encoder.str.startswith("latent-384").all()
