@@ -10,6 +10,7 @@ from aidmatch.models.projections import LinearMap
 from aidmatch.plans import answers, approximate, learning, retrieval, screening, usage
 from aidmatch.plans.evaluation_sql import JUDGED_DISTANCES_SQL
 from aidmatch.plans.usage_sql import EXACT_REACH_SQL, SORTED_LATENCIES_SQL
+from aidmatch.runtime import materialize
 from tests import brute_force, odd_tables
 from tests.brute_force import area_under_roc, assert_same_hits, neighbours, read_vectors, squared_l2
 from tests.comparison import run_sql
@@ -158,6 +159,23 @@ def test_calibration_is_the_maximum_likelihood_fit(spark, data_dir, profiles, sc
     np.testing.assert_allclose(found.probability, expected, atol=1e-8)
 
 
+def fit_to(spark, *examples):
+    rows = materialize(spark.createDataFrame(examples, "x double, y boolean").coalesce(1))
+    return LogisticModel.fit(rows, "y", ["x"])
+
+
+def test_a_far_outlier_on_the_right_side_leaves_the_fit_alone(spark):
+    examples = [(0.0, True)] * 3 + [(0.0, False), (1.0, True)] + [(1.0, False)] * 3
+    model = fit_to(spark, *examples, (1e12, False))
+    assert (model.intercept, model.weights["x"]) == pytest.approx(np.log([3, 1 / 9]), abs=1e-9)
+
+
+@pytest.mark.parametrize("others", [[(1.0, False)], [(0.0, False)], [(0.0, False), (1.0, False)]])
+def test_the_fit_stays_finite_where_there_is_no_single_best(spark, others):
+    model = fit_to(spark, (0.0, True), *others)
+    assert np.isfinite([model.intercept, model.weights["x"]]).all() and model.weights["x"] <= 0
+
+
 def test_reranker_beats_distance_on_held_out_pairs(spark, large_dir):
     judged = run_sql(JUDGED_DISTANCES_SQL, large_dir).to_pandas()
     rows = learning.learn_match_reranker(spark, large_dir).toPandas().merge(judged)
