@@ -42,8 +42,9 @@ def is_usable(width: int | str = 384) -> str:
 
 
 def squared_l2(left: str, right: str) -> str:
-    """The squared distance of two vectors, to within the last bits that a square root loses."""
-    return f"pow(list_distance({left}::DOUBLE[], {right}::DOUBLE[]), 2)"
+    """The unrounded squared distance of two vectors."""
+    square = "lambda pair: (pair[1]::DOUBLE - pair[2]) * (pair[1]::DOUBLE - pair[2])"
+    return f"list_sum(list_transform(list_zip({left}, {right}, true), {square}))"
 
 
 SEARCH_CONTEXT = joined(*SEARCH_FIELDS)
