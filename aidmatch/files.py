@@ -5,6 +5,8 @@ from __future__ import annotations
 import io
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 import numpy as np
@@ -45,6 +47,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith("."))
 
 
+@contextmanager
+def own_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """Make a folder with a new name that begins with ``prefix``, and remove it after the block."""
+    folder = f"{prefix}-{uuid.uuid4().hex[:12]}"
+    file_system, location = _locate(spark, folder)
+    if file_system.exists(location) or not file_system.mkdirs(location):
+        raise FileExistsError(f"{folder} could not be made anew")
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create or overwrite a file, with any missing parent folders."""
     file_system, location = _locate(spark, path)
