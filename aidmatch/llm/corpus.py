@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from aidmatch.functions.columns import named
+from aidmatch.operators.arrow import Batches
+from aidmatch.operators.joins import lookup
 from aidmatch.runtime import ship_package
 
-# What identifies a document. Rows that agree in id and text are one document, stored repeatedly.
-KEY = ["doc_id", "text_hash"]
-
 # NumPy needs some thirty bytes for each byte of text, so tasks work on slices of this size.
 SLICE_BYTES = 2 << 20
 
@@ -27,19 +27,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def keyed(docs: DataFrame, *columns: Column | str) -> DataFrame:
-    """The ``KEY`` of each row, and the given columns."""
-    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), *columns)
-
+def doc_key() -> Column:
+    """What identifies a document: rows that agree in id and text are one, stored repeatedly.
 
-def seniority() -> Column:
-    """Orders keyed documents by id, null ids last, and those with one id by their text's hash."""
-    return F.struct(F.isnull("doc_id").alias("unnumbered"), *KEY)
+    Keys sort by id, null ids last, and then by the hash of the text.
+    """
+    parts = named(unnumbered=F.isnull("doc_id"), doc_id=F.col("doc_id"), text=F.xxhash64("text"))
+    return F.struct(*parts)
 
 
 def unused_name() -> str:
     """A name for a working column that no caller's column has."""
-    return f"_{uuid.uuid4().hex[:12]}".translate(str.maketrans("0123456789", "ghijklmnop"))
+    return f"_working_{uuid.uuid4().int % 10**12}"
 
 
 def unpack(rows: DataFrame, name: str) -> DataFrame:
@@ -48,13 +47,28 @@ def unpack(rows: DataFrame, name: str) -> DataFrame:
     return rows.drop(*fields).select("*", f"{name}.*").drop(name)
 
 
-def attach(docs: DataFrame, facts: DataFrame) -> DataFrame:
-    """Add the columns of ``facts``, which has at most one row for each ``KEY``, to documents."""
-    key, values = unused_name(), unused_name()
-    others = [name for name in facts.columns if name not in KEY]
-    packed = facts.select(F.struct(*KEY).alias(key), F.struct(*others).alias(values))
-    same = F.expr(f"doc_id <=> {key}.doc_id AND xxhash64(text) = {key}.text_hash")
-    return unpack(docs.join(packed, same, "left").drop(key), values)
+def attach(docs: DataFrame, facts: DataFrame, key: Column | None = None) -> DataFrame:
+    """Add facts to documents. The unique column ``doc`` of ``facts`` holds their ``doc_key``."""
+    name, values = unused_name(), unused_name()
+    others = [column for column in facts.columns if column != "doc"]
+    packed = facts.select(F.col("doc").alias(name), F.struct(*others).alias(values))
+    keyed = docs.withColumn(name, doc_key() if key is None else key)
+    return unpack(lookup(keyed, packed, name, "left").drop(name), values)
+
+
+def rebatched(batches: Batches, n_rows: int, n_bytes: int = 32 << 20) -> Iterator[pa.Table]:
+    """The same rows in tables of at most ``n_rows``, each ended early once it has ``n_bytes``."""
+    held, rows, size = [], 0, 0
+    for batch in batches:
+        while len(batch):
+            part, batch = batch[: n_rows - rows], batch[n_rows - rows :]
+            held.append(part)
+            rows, size = rows + len(part), size + part.nbytes
+            if rows == n_rows or size >= n_bytes:
+                yield pa.Table.from_batches(held)
+                held, rows, size = [], 0, 0
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:

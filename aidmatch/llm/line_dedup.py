@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aidmatch.llm.corpus import attach, keyed, seniority, unpack, unused_name
+from aidmatch.llm.corpus import attach, doc_key, unpack, unused_name
 from aidmatch.llm.set_join import later_matches
 from aidmatch.llm.storage import scratch, store
 from aidmatch.llm.word_columns import has_word, words
@@ -13,8 +13,8 @@ from aidmatch.llm.word_columns import has_word, words
 
 def _first_occurrences(docs: DataFrame) -> DataFrame:
     """Each distinct line with a word, and its earliest place. Copies combine before the shuffle."""
-    lines = keyed(docs, "text").select(
-        seniority().alias("doc"), F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+    lines = docs.select(
+        doc_key().alias("doc"), F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
     return (
         lines.where(has_word("line"))
@@ -27,9 +27,7 @@ def _first_occurrences(docs: DataFrame) -> DataFrame:
 def _keep_lines(docs: DataFrame, survivors: DataFrame) -> DataFrame:
     """Rebuild each text from its blank lines and those at the places of the survivors."""
     kept, lines, result = unused_name(), unused_name(), unused_name()
-    numbers = survivors.groupBy("place.doc.doc_id", "place.doc.text_hash").agg(
-        F.collect_list("place.line_no").alias(kept)
-    )
+    numbers = survivors.groupBy("place.doc").agg(F.collect_list("place.line_no").alias(kept))
     blank = F.array_compact(F.transform(lines, lambda line, at: F.when(~has_word(line), at)))
     n_lines = F.coalesce(F.array_size(lines), F.lit(0))
     text = F.array_join(F.transform(kept, lambda at: F.col(lines)[at]), "\n")

@@ -13,10 +13,14 @@ from aidmatch.llm.word_columns import SPACE
 
 
 @functools.cache
-def byte_class(characters: str) -> np.ndarray:
-    """Which of the 256 byte values a regular expression's character class holds."""
+def _membership(characters: str) -> bytes:
     pattern = re.compile(f"[{characters}]".encode())
-    return np.array([bool(pattern.match(bytes([value]))) for value in range(256)])
+    return bytes(bool(pattern.match(bytes([value]))) for value in range(256))
+
+
+def is_among(data: np.ndarray, characters: str) -> np.ndarray:
+    """Which bytes are in a regular expression's character class."""
+    return np.frombuffer(data.tobytes().translate(_membership(characters)), dtype=bool)
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -47,7 +51,8 @@ def count_between(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 class Words:
     """The words of some texts in reading order. Text ``i`` has ``bounds[i]:bounds[i + 1]``.
 
-    ``ids`` are places in ``vocabulary``; ``starts`` and ``ends`` are places in ``utf8(texts)``.
+    ``ids`` are places in ``vocabulary``; ``starts``, ``ends`` and ``text_starts`` are places in the
+    bytes of all texts in a row.
     """
 
     ids: np.ndarray
@@ -55,21 +60,34 @@ class Words:
     bounds: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
+    text_starts: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array, separators: str = SPACE) -> Words:
         """Split texts at a class of ASCII characters."""
-        data, text_bounds = utf8(texts)
-        inside = byte_class(f"^{separators}").take(data)
+        return cls.of_bytes(*utf8(texts), separators)
+
+    @classmethod
+    def of_bytes(
+        cls,
+        data: np.ndarray,
+        text_bounds: np.ndarray,
+        separators: str = SPACE,
+        cuts: np.ndarray | None = None,
+    ) -> Words:
+        """Split the result of ``utf8`` at the separators, and before the bytes at ``cuts``."""
+        inside = is_among(data, f"^{separators}")
         continues = np.zeros(len(data) + 1, dtype=bool)
         continues[1:-1] = inside[1:] & inside[:-1]
         continues[text_bounds] = False
+        if cuts is not None:
+            continues[cuts] = False
         starts = np.flatnonzero(inside & ~continues[:-1])
         ends = np.flatnonzero(inside & ~continues[1:]) + 1
         buffers = pa.py_buffer(bounds_of(ends - starts)), pa.py_buffer(data[inside])
         coded = pa.LargeStringArray.from_buffers(len(starts), *buffers).dictionary_encode()
         bounds = np.searchsorted(starts, text_bounds)
-        return cls(np.asarray(coded.indices), coded.dictionary, bounds, starts, ends)
+        return cls(np.asarray(coded.indices), coded.dictionary, bounds, starts, ends, text_bounds)
 
     @property
     def counts(self) -> np.ndarray:
