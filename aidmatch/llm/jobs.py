@@ -2,13 +2,125 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from aidmatch.functions.columns import named
+from aidmatch.llm.archives.reader import read_archives, resolve_revisits
+from aidmatch.llm.archives.writer import write_archives
 from aidmatch.llm.corpus import read_table
+from aidmatch.llm.decontamination import find_contamination
+from aidmatch.llm.extraction.main_text import extract_main_text
+from aidmatch.llm.license_templates import COMMON_NAMES
+from aidmatch.llm.licenses import scan_licenses
 from aidmatch.llm.line_dedup import remove_similar_lines
+from aidmatch.llm.packing import pack_documents
+from aidmatch.llm.quality import QualityRules
+from aidmatch.llm.sharding import assign_shards, document_size
+from aidmatch.llm.simhash import find_near_duplicates
+from aidmatch.llm.storage import store
+from aidmatch.llm.tokenizing import Tokenizer, vocabulary_file
+from aidmatch.llm.word_columns import NOT_ALPHANUMERIC, words
+from aidmatch.runtime import new_folder
+
+VOCABULARY = "word_bpe_49k.json"
+SEQUENCE_TOKENS = 2048
+N_SHARDS = 24
+
+
+def training_tokenizer() -> Tokenizer:
+    """The tokenizer of training sequences, in which id 0 ends a document."""
+    return Tokenizer(vocabulary_file(VOCABULARY), end_id=0)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint and the least id in its group of near duplicates."""
+    grouped = find_near_duplicates(read_table(spark, data_dir, "documents"))
+    fingerprint = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
+    return grouped.select("doc_id", fingerprint, "component_id")
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the packed training sequences."""
+    docs = read_table(spark, data_dir, "documents")
+    return pack_documents(docs, training_tokenizer(), SEQUENCE_TOKENS, with_ids=False)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, and whether it is usual enough for its language and source."""
+    judged = QualityRules().judge(read_table(spark, data_dir, "documents"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that share 80% of their words with an earlier line."""
     docs = read_table(spark, data_dir, "documents")
     return remove_similar_lines(docs).select("doc_id", "text", "n_lines", "n_removed")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = extract_main_text(read_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document stand in passages of test items, and of which items."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    summary = named(
+        n_items=F.size("item_ids").cast("bigint"),
+        items_sha256=F.sha2(F.array_join("item_ids", ","), 256),
+        contaminated=F.col("n_hit") > 0,
+    )
+    return find_contamination(docs, benchmark).select(
+        "doc_id", "n_words", "n_hit", *summary, "spans"
+    )
+
+
+def archive_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store all pages as web archives, then read them back and list what each record holds."""
+    pages = read_table(spark, data_dir, "pages")
+    packages = write_archives(pages, output or new_folder(spark, "archives"))
+    digests = {
+        "payload_bytes": F.length("payload").cast("bigint"),
+        "payload_digest": F.sha1("payload"),
+    }
+    records = store(read_archives(packages).withColumns(digests).drop("payload"))
+    resolved = resolve_revisits(records, *digests)
+    return resolved.select("page_id", *digests, "record_type", "refers_to", "url")
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names or quotes, and where it names the common ones."""
+
+    def labels(spans: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(spans.label)), ",")
+
+    n_words = F.size(words("text", NOT_ALPHANUMERIC)).cast("bigint")
+    docs = read_table(spark, data_dir, "documents").withColumn("n_words", n_words)
+    spans, common = F.col("licenses"), [template.name for template in COMMON_NAMES]
+    base = F.filter(spans, lambda span: span.template.isin(common))
+    summary = named(
+        n_base=F.size(base).cast("bigint"),
+        first_word=F.array_min(base.start_word),
+        last_word=F.array_max(base.start_word),
+        base_labels=labels(base),
+        labels=labels(spans),
+        score=F.coalesce(F.array_max(spans.score), F.lit(0.0)),
+    )
+    return scan_licenses(docs).select("doc_id", "n_words", *summary)
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in one of 24 shards, which are ranges of ids of nearly equal bytes."""
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    docs = read_table(spark, data_dir, "documents")
+    sizes = docs.select("doc_id", *named(size=document_size(), text_crc32=checksum))
+    return assign_shards(sizes, N_SHARDS, "size", order=sizes.columns).select(
+        *sizes.columns,
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
