@@ -59,19 +59,21 @@ def assign_shards(
     def cut(batches: Batches) -> Batches:
         before = None
         for batch in batches:
-            bytes_before, rows_before = before or starts[batch[part][0].as_py()]
-            sizes = np.asarray(batch[weight])
+            *_, sizes, parts = batch.columns
+            bytes_before, rows_before = before or starts[parts[0].as_py()]
             ends = bytes_before + np.cumsum(sizes)
-            shards = np.searchsorted(targets, ends - (sizes + 1) // 2, side="right")
+            shards = np.searchsorted(targets, ends - (np.asarray(sizes) + 1) // 2, side="right")
             batch = batch.append_column(shard, pa.array(shards, pa.int32()))
             yield batch.append_column(rank, pa.array(rows_before + np.arange(len(batch))))
             before = ends[-1], rows_before + len(batch)
 
     def with_shards(table: DataFrame) -> DataFrame:
-        schema = StructType([*table.schema]).add(shard, "integer").add(rank, "long")
-        return map_batches(table, cut, schema)
+        # Arrow functions cannot be given columns whose names repeat or hold a period.
+        numbered = table.toDF(*(f"column_{at}" for at in range(len(table.columns))))
+        schema = StructType([*numbered.schema]).add(shard, "integer").add(rank, "long")
+        return map_batches(numbered, cut, schema).toDF(*table.columns, shard, rank)
 
-    firsts = with_shards(ordered.select(part, weight)).groupBy(shard).agg(F.min(rank).alias(first))
+    firsts = with_shards(ordered.select(weight, part)).groupBy(shard).agg(F.min(rank).alias(first))
     return (
         with_shards(ordered)
         .join(F.broadcast(firsts), shard)
