@@ -17,11 +17,12 @@ from aidmatch.operators.joins import lookup
 FEATURES = (
     "ln(word_chars / n_words) / 2",
     "sqrt(n_short_words / n_words)",
+    "sqrt(n_doubled_words / n_words)",
     "sqrt(n_symbols / word_chars)",
     "sqrt(n_punctuation / word_chars)",
     "sqrt(n_capitals / word_chars)",
-    "sqrt(n_dup_lines / n_lines) / 3",
-    "sqrt(n_repeat_words / n_words) / 3",
+    "sqrt(n_dup_lines / n_lines) / 6",
+    "sqrt(n_repeat_words / n_words) / 6",
 )
 
 
@@ -33,14 +34,19 @@ class QualityRules:
     fewer than ``min_peers``, the last column is ignored, then the one before it. If even the whole
     corpus is too small, only the fixed limits apply. Peers with equal statistics count once, so a
     flood of copies cannot become the norm.
+
+    Real text has far heavier tails than a normal population, hence the wide ``max_distance``. The
+    ratios of a short text also stray by chance, so a text of ``n`` words is allowed
+    ``1 + noisy_words / n`` times the variance.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    max_distance: float = 7.0
+    max_distance: float = 10.0
+    noisy_words: int = 30
     groups: tuple[str, ...] = ("lang", "source")
     min_peers: int = 50
-    estimator: RobustCovariance = RobustCovariance(len(FEATURES), support=0.6)
+    estimator: RobustCovariance = RobustCovariance(len(FEATURES), support=0.6, min_spread=0.02)
 
     def judge(self, docs: DataFrame) -> DataFrame:
         """Add the text ``STATISTICS``, ``base_failed``, the Mahalanobis ``distance`` and ``kept``.
@@ -73,7 +79,8 @@ class QualityRules:
         with scratch(docs.sparkSession, "quality") as store_briefly:
             peers = described.where("NOT base_failed").select("group", "vector").distinct()
             estimates = store(self._estimates(store_briefly(peers), store_briefly))
-        distance = mahalanobis("vector", "centre", "precision").alias("distance")
+        allowance = F.sqrt(F.try_divide("n_words", F.col("n_words") + self.noisy_words))
+        distance = (mahalanobis("vector", "centre", "precision") * allowance).alias("distance")
         scored = lookup(described, estimates, "group", "left")
         kept = F.expr(f"NOT base_failed AND coalesce(distance <= {self.max_distance}, true)")
         return scored.select("doc", *STATISTICS, "base_failed", distance).withColumn("kept", kept)

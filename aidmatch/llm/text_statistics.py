@@ -24,6 +24,7 @@ STATISTICS = (
     "n_words",
     "word_chars",
     "n_short_words",
+    "n_doubled_words",
     *_CHARACTER_CLASSES,
     "n_lines",
     "n_dup_lines",
@@ -76,11 +77,13 @@ def _statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     data, text_bounds = utf8(texts)
     words = Words.of_bytes(data, text_bounds)
     lengths = np.asarray(pc.utf8_length(words.vocabulary))[words.ids]
+    doubled = (np.diff(words.ids) == 0) & (np.diff(words.owners) == 0)
     n_lines, n_distinct_lines = _line_counts(texts)
     return {
         "n_words": words.counts,
         "word_chars": np.diff(bounds_of(lengths)[words.bounds]),
         "n_short_words": count_between(lengths <= SHORT_WORD, words.bounds),
+        "n_doubled_words": count_between(doubled, words.bounds),
         **{
             name: count_between(is_among(data, characters), text_bounds)
             for name, characters in _CHARACTER_CLASSES.items()
@@ -96,6 +99,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
 
     Words are split at ASCII white space, and ``word_chars`` counts their code points. Lines end at
     line feeds and count if they have a word; ``n_dup_lines`` equal an earlier line.
-    ``n_repeat_words`` lie in a window of five words that occurs more than once.
+    ``n_doubled_words`` equal the next word, and ``n_repeat_words`` lie in a window of five words
+    that occurs more than once.
     """
     return annotate(docs, "text", _statistics, ", ".join(f"{name} bigint" for name in STATISTICS))
