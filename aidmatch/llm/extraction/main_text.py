@@ -32,6 +32,15 @@ def layout_model(n_pages: int = 2000) -> BoostedTrees:
     return _fit(forest, [text.startswith(MAIN) for text in forest.texts])
 
 
+def _labels(blocks: list[str], main_text: str) -> np.ndarray:
+    """Which blocks make up a main text. Longer ones claim their part first, and each part once."""
+    unclaimed, labels = f" {' '.join(main_text.split())} ", np.zeros(len(blocks), dtype=bool)
+    for at in sorted(range(len(blocks)), key=lambda at: -len(blocks[at])):
+        if blocks[at] and f" {blocks[at]} " in unclaimed:
+            unclaimed, labels[at] = unclaimed.replace(f" {blocks[at]} ", " \n ", 1), True
+    return labels
+
+
 def fit_model(labelled: DataFrame, max_pages: int = 2000) -> BoostedTrees:
     """Fit on a sample of at most ``max_pages`` rows with ``html`` and its ``main_text``."""
     pages = labelled.select("html", "main_text").dropna()
@@ -39,10 +48,8 @@ def fit_model(labelled: DataFrame, max_pages: int = 2000) -> BoostedTrees:
     if not sample:
         raise ValueError("There is no labelled page to learn from")
     forest = parse(page.html for page in sample)
-    truths = [f" {' '.join(page.main_text.split())} " for page in sample]
-    owners = np.cumsum(forest.depth == 0) - 1
-    blocks = zip(forest.texts, owners)
-    return _fit(forest, [bool(text) and f" {text} " in truths[page] for text, page in blocks])
+    blocks = (forest.texts[root : forest.end[root]] for root in forest.roots)
+    return _fit(forest, np.concatenate([*map(_labels, blocks, (page.main_text for page in sample))]))
 
 
 def decode(forest: Forest, log_odds: np.ndarray) -> np.ndarray:
