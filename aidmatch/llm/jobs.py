@@ -88,7 +88,7 @@ def archive_pages(spark: SparkSession, data_dir: str, output: str | None = None)
     }
     records = store(read_archives(packages).withColumns(digests).drop("payload"))
     resolved = resolve_revisits(records, *digests)
-    return resolved.select("page_id", *digests, "record_type", "refers_to", "url")
+    return resolved.select("page_id", *digests, "record_type", "refers_to")
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
