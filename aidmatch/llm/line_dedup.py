@@ -6,22 +6,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aidmatch.llm.corpus import attach, doc_key, unpack, unused_name
-from aidmatch.llm.set_join import later_matches
+from aidmatch.llm.set_join import JaccardJoin
 from aidmatch.llm.storage import scratch, store
-from aidmatch.llm.word_columns import has_word, words
+from aidmatch.llm.word_columns import has_word
+from aidmatch.operators.joins import lookup
+from aidmatch.operators.ranking import top_k, without_copies
 
 
-def _first_occurrences(docs: DataFrame) -> DataFrame:
-    """Each distinct line with a word, and its earliest place. Copies combine before the shuffle."""
+def _first_occurrences(docs: DataFrame, join: JaccardJoin) -> DataFrame:
+    """A summary of each distinct line with a word, at its earliest place.
+
+    Lines are told apart by 128 bits of hash, and copies combine before the shuffle.
+    """
     lines = docs.select(
-        doc_key().alias("doc"), F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+        doc_key().alias("doc"), F.posexplode(F.split("text", "\n")).alias("line_no", "text")
+    )
+    placed = lines.where(has_word("text")).selectExpr(
+        "struct(doc, line_no) AS place", "xxhash64(text) AS low", "xxhash64(1, text) AS high", "text"
     )
-    return (
-        lines.where(has_word("line"))
-        .groupBy("line")
-        .agg(F.min(F.struct("doc", "line_no")).alias("place"))
-        .withColumn("set_id", F.monotonically_increasing_id())
+    firsts = top_k(join.summarise(placed), ["low", "high"], ["place"], 1, rank=None)
+    return firsts.drop("low", "high").withColumn("set_id", F.monotonically_increasing_id())
+
+
+def _with_text(lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add to some lines the ``text`` that stands at their place."""
+    wanted = lines.groupBy("place.doc").agg(F.collect_list(F.struct("*")).alias("wanted"))
+    found = (
+        lookup(docs.select(doc_key().alias("doc"), "text"), wanted, "doc")
+        .select(F.split("text", "\n").alias("lines"), "wanted")
+        .select("lines", F.inline("wanted"))
+        .selectExpr(*lines.columns, "lines[place.line_no] AS text")
     )
+    return without_copies(found, "set_id")
 
 
 def _keep_lines(docs: DataFrame, survivors: DataFrame) -> DataFrame:
@@ -56,7 +72,8 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     ordered by their hash. Rows that agree in id and text are one document and get one result.
     Lines of any length are compared whole. No rows give no rows.
     """
+    join = JaccardJoin(threshold)
     with scratch(docs.sparkSession, "lines") as store_briefly:
-        firsts = store_briefly(_first_occurrences(docs))
-        later = later_matches(firsts, words("line"), threshold, store_briefly)
+        firsts = store_briefly(_first_occurrences(docs, join))
+        later = join.later_matches(firsts, lambda lines: _with_text(lines, docs), store_briefly)
         return _keep_lines(docs, firsts.join(later, "set_id", "anti"))

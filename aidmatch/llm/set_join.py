@@ -1,102 +1,51 @@
-"""An exact Jaccard self-join that finds the token sets which have an earlier match.
+"""An exact Jaccard self-join that finds the texts whose set of words has an earlier match.
 
 The prefix, length and positional filters are those of Xiao et al., "Efficient Similarity Joins
 for Near Duplicate Detection" (WWW 2008). Two further filters, also lossless, keep chance pairs
 from verification: a parity bitmap for small sets (Sandes et al., Information Systems 2020) and a
 prefix of which several tokens must be shared for large ones (Wang et al., SIGMOD 2012).
 
-Filters see tokens as 58-bit hashes; verification compares the tokens themselves. Everything is a
-built-in DataFrame operation.
+Filters see hashes of tokens, whose collisions can only add candidates; verification compares the
+tokens themselves. Everything is a built-in DataFrame operation.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aidmatch.llm.storage import Store
+from aidmatch.llm.word_columns import distinct_words
 from aidmatch.operators.joins import lookup
 
-# Token counts are kept in at most this many hash buckets of one byte, which every task receives.
-MAX_COUNT_BUCKETS = 1 << 20
-_RARITY_BITS = 6
+# Token counts are kept in at most this many hash buckets of 8 bytes, which every task receives.
+MAX_COUNT_BUCKETS = 1 << 18
+
+# Short words are the common ones (Zipf's law of abbreviation), so they rank after all longer ones.
+# Most prefixes end before them, which saves hashing, counting and sorting half of all tokens.
+_SHORT_BYTES = 5
+# Sets up to this size put their short tokens into the bitmap too, or it would say too little.
+_SMALL_SET = 24
 _OVERLAP_PER_EXTRA_TOKEN = 48
-_WAVE_GROWTH = 8
+_WAVE_GROWTH = 32
 _TICKETS = 1 << 60
+_SUMMARY = ["set_id", "size", "parity", "second_parity"]
+
+
+def _parity(hashes: str, bit: str = "1L") -> str:
+    return f"aggregate({hashes}, 0L, (bits, h) -> bits ^ shiftleft({bit}, h))"
 
 
 def _commonness(sets: DataFrame, n_buckets: int) -> Column:
-    """An array with the logarithm of each hash bucket's token count over all sets."""
-    buckets = sets.select(F.explode("tokens").alias("token")).select(
-        F.xxhash64("token").bitwiseAND(n_buckets - 1).alias("id")
-    )
+    """An array with the logarithm of each bucket's count over all sets, above 32 free bits."""
+    hashes = sets.select(F.explode(F.concat("long_hashes", "short_hashes")))
+    buckets = hashes.selectExpr(f"bigint(col & {n_buckets - 1}) AS id")
     counts = buckets.union(sets.sparkSession.range(n_buckets)).groupBy("id").count()
-    level = F.least(F.log2("count") * 1.5, F.lit(2**_RARITY_BITS - 1)).cast("tinyint")
-    # Centred on zero, because the level becomes the top bits of a signed number.
-    entry = F.struct("id", (level - 2 ** (_RARITY_BITS - 1)).cast("tinyint").alias("level"))
-    return counts.select(F.sort_array(F.collect_list(entry))["level"]).scalar()
-
-
-def _postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """A row for each token in the prefix of a set, whose tokens are ordered from rare to common."""
-    n_buckets = min(MAX_COUNT_BUCKETS, 4 << sets.count().bit_length())
-    hashes = "array_distinct(transform(tokens, token -> xxhash64(token)))"
-    rank = (
-        f"shiftleft(bigint(commonness[int(h & {n_buckets - 1})]), {64 - _RARITY_BITS})"
-        f" | shiftrightunsigned(h, {_RARITY_BITS})"
-    )
-    ordered = sets.withColumn("commonness", _commonness(sets, n_buckets)).selectExpr(
-        "set_id", f"sort_array(transform({hashes}, h -> coalesce({rank}, 0L))) AS ordered"
-    )
-    # No column may be nullable: Spark would compute it once more, in a filter for the join.
-    parity = "coalesce(aggregate(ordered, 0L, (bits, h) -> bits ^ shiftleft({}, int(h & 63))), 0L)"
-    p, q = threshold.as_integer_ratio()
-    overlap = f"(({p}L * size + {q - 1}) DIV {q})"
-    described = ordered.selectExpr(
-        "*",
-        "coalesce(size(ordered), 0) AS size",
-        f"{parity.format('1L')} AS parity",
-        f"{parity.format('shiftright(h, 6) & 1')} AS half_parity",
-    )
-    prefix = f"slice(ordered, 1, int(size - {overlap} + 1 + {_extra_tokens('size', threshold)}))"
-    return described.selectExpr(
-        "set_id", "size", "parity", "half_parity", f"posexplode({prefix}) AS (position, token)"
-    )
-
-
-def _extra_tokens(size: str, threshold: Fraction) -> str:
-    """SQL for how many prefix tokens beyond one a set shares with any match at least as large."""
-    return f"({size} DIV {int(_OVERLAP_PER_EXTRA_TOKEN / threshold)})"
-
-
-def _may_match(threshold: Fraction) -> Column:
-    """Whether postings ``a`` and ``b`` can be among the first shared tokens of matching sets."""
-    p, q = threshold.as_integer_ratio()
-    length = f"{q}L * a.size >= {p}L * b.size AND {q}L * b.size >= {p}L * a.size"
-    extra = _extra_tokens("least(a.size, b.size)", threshold)
-    best_overlap = f"{extra} + least(a.size - a.position, b.size - b.position)"
-    positional = f"{p + q}L * ({best_overlap}) >= {p}L * (a.size + b.size)"
-    half = "a.half_parity ^ b.half_parity"
-    least_difference = f"bit_count({half}) + bit_count({half} ^ a.parity ^ b.parity)"
-    bitmap = f"{p + q}L * ({least_difference}) <= {q - p}L * (a.size + b.size)"
-    return F.expr(f"a.token = b.token AND {bitmap} AND {length} AND {positional}")
-
-
-def _suspects(sets: DataFrame, tokens: Column, threshold: Fraction, store: Store) -> DataFrame:
-    """The sets that pass all filters with some other set, with the postings at which they do."""
-    postings = _postings(sets.withColumn("tokens", tokens), threshold).hint("merge")
-    paired = postings.alias("a").join(
-        postings.alias("b"), _may_match(threshold) & F.expr("a.set_id != b.set_id"), "semi"
-    )
-    by_set = paired.groupBy("set_id", "size", "parity", "half_parity").agg(
-        F.collect_list(F.struct("position", "token")).alias("postings")
-    )
-    suspects = sets.join(store(by_set), "set_id")
-    distinct = F.array_distinct(tokens).alias("tokens")
-    return store(suspects.select(*by_set.columns, "place", distinct))
+    entries = "sort_array(collect_list(shiftleft(id, 8) | bigint(4 * log2(count))))"
+    return counts.selectExpr(f"transform({entries}, entry -> shiftleft(entry & 255, 32))").scalar()
 
 
 def _waves(longest_list: int) -> Iterator[Column]:
@@ -108,46 +57,147 @@ def _waves(longest_list: int) -> Iterator[Column]:
         start, stop = stop, stop * _WAVE_GROWTH
 
 
-def _matched(probes: DataFrame, targets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The ids of the probes that match an earlier target."""
-
-    def postings(sets: DataFrame) -> DataFrame:
-        return sets.select("*", F.inline("postings")).drop("tokens", "postings").hint("merge")
-
-    extra = F.expr(_extra_tokens("least(a.size, b.size)", threshold))
-    candidates = (
-        postings(probes)
-        .alias("a")
-        .join(postings(targets).alias("b"), _may_match(threshold) & F.expr("b.place < a.place"))
-        .groupBy("a.set_id", F.col("b.set_id").alias("target_id"), extra.alias("extra"))
-        .count()
-        .where("count > extra")
-    )
-    pairs = lookup(candidates, probes.select("set_id", "tokens"), "set_id")
-    others = targets.selectExpr("set_id AS target_id", "tokens AS others")
-    p, q = threshold.as_integer_ratio()
-    overlap = "size(array_intersect(tokens, others))"
-    similar = f"{p + q}L * {overlap} >= {p}L * (size(tokens) + size(others))"
-    return lookup(pairs, others, "target_id").where(similar).select("set_id").distinct()
-
-
-def later_matches(sets: DataFrame, tokens: Column, threshold: float, store: Store) -> DataFrame:
-    """The ``set_id`` of every set whose Jaccard similarity to an earlier one reaches the threshold.
-
-    ``sets`` has a unique ``set_id`` and a unique ``place`` that orders them. ``tokens`` computes a
-    row's array of one or more tokens. An earlier set counts even if it has an earlier match itself.
-
-    One match settles a set, so the pairs within a large family of near copies are never listed. A
-    semi-join first finds the sets that may have a partner. These then meet their partners in waves
-    of growing size, and those that a wave settles sit out the later ones.
-    """
-    if not 0 < threshold <= 1:
-        raise ValueError("The threshold must be above 0 and at most 1")
-    exact = Fraction(threshold).limit_denominator(1_000_000)
-    suspects = _suspects(sets, tokens, exact, store)
-    lists = suspects.select(F.explode("postings.token")).groupBy("col").count()
-    matched = suspects.select("set_id").limit(0)
-    for wave in _waves(lists.agg(F.max("count")).first()[0] or 0):
-        unsettled = suspects.join(matched, "set_id", "anti")
-        matched = matched.union(store(_matched(unsettled, suspects.where(wave), exact)))
-    return matched
+def _listed(suspects: DataFrame) -> DataFrame:
+    return suspects.select(*_SUMMARY, "place", F.inline("postings")).hint("merge")
+
+
+class JaccardJoin:
+    """Two sets match if their intersection is at least ``threshold`` of their union."""
+
+    def __init__(self, threshold: float):
+        if not 0 < threshold <= 1:
+            raise ValueError("The threshold must be above 0 and at most 1")
+        # As the ratio p / q, so that every comparison is between integers.
+        self._p, self._q = Fraction(threshold).limit_denominator(1_000_000).as_integer_ratio()
+
+    def summarise(self, texts: DataFrame) -> DataFrame:
+        """Replace ``text`` by the ``size`` of its set and by what the filters need of its tokens."""
+        others = [name for name in texts.columns if name != "text"]
+        hashes = "transform(filter(tokens, t -> octet_length(t) {} {}), t -> hash(t))"
+        needs_short = f"size <= {_SMALL_SET} OR size(long_hashes) < {self._prefix_length()}"
+        short = f"if({needs_short}, {hashes.format('<=', _SHORT_BYTES)}, array())"
+        half = _parity("long_hashes", "bigint(shiftrightunsigned(h, 31))")
+        return (
+            texts.select(*others, distinct_words("text").alias("tokens"))
+            .selectExpr(
+                "*", "size(tokens) AS size", f"{hashes.format('>', _SHORT_BYTES)} AS long_hashes"
+            )
+            .selectExpr(*others, "size", "long_hashes", f"{short} AS short_hashes")
+            .selectExpr(
+                "*",
+                f"{_parity('long_hashes')} AS parity",
+                f"if(size <= {_SMALL_SET}, {_parity('short_hashes')}, {half}) AS second_parity",
+            )
+        )
+
+    def later_matches(
+        self, sets: DataFrame, with_text: Callable[[DataFrame], DataFrame], store: Store
+    ) -> DataFrame:
+        """The ``set_id`` of each set that matches an earlier one, whatever becomes of that one.
+
+        ``sets`` is a stored result of ``summarise`` with a unique ``set_id`` and a unique ``place``
+        that orders it. ``with_text`` gives some of its rows their ``text`` back.
+
+        One match settles a set, so the pairs within a large family of near copies are never
+        listed. A semi-join finds the sets that may have a partner. Each tries the earliest of its
+        possible partners, which settles most. The rest meet all partners in waves of growing size,
+        and those that a wave settles sit out the later ones.
+        """
+        suspects = store(with_text(self._suspects(sets, store)))
+        matched = store(self._verified(self._likeliest_pairs(suspects), suspects, suspects))
+        probes = store(suspects.join(matched, "set_id", "anti"))
+        lists = _listed(probes).groupBy("token").count()
+        for wave in _waves(lists.agg(F.max("count")).first()[0] or 0):
+            targets = suspects.where(wave)
+            settled = store(self._verified(self._candidates(probes, targets), probes, targets))
+            matched, probes = matched.union(settled), probes.join(settled, "set_id", "anti")
+        return matched
+
+    def _least_overlap(self) -> str:
+        return f"(({self._p}L * size + {self._q - 1}) DIV {self._q})"
+
+    def _extra_tokens(self, smaller_size: str) -> str:
+        """How many prefix tokens beyond the first two matching sets must share."""
+        return f"({smaller_size} DIV {_OVERLAP_PER_EXTRA_TOKEN * self._q // self._p})"
+
+    def _prefix_length(self) -> str:
+        return f"int(size - {self._least_overlap()} + 1 + {self._extra_tokens('size')})"
+
+    def _postings(self, sets: DataFrame) -> DataFrame:
+        """A row for each token in the prefix of a set, whose tokens go from rare to common."""
+        n_buckets = min(MAX_COUNT_BUCKETS, 4 << sets.count().bit_length())
+        # The counts are named only once, so Spark refers to them instead of copying them into rows.
+        ranks = f"sort_array(transform(part, h -> coalesce(counts[h & {n_buckets - 1}] + h, 0L)))"
+        ordered = f"flatten(transform(array(long_hashes, short_hashes), part -> {ranks}))"
+        # Null checks would differ between the sides of the join, which then could share no shuffle.
+        prefixes = sets.withColumn("counts", _commonness(sets, n_buckets)).selectExpr(
+            *(f"coalesce({name}, 0) AS {name}" for name in _SUMMARY), f"{ordered} AS ordered"
+        )
+        prefix = f"slice(ordered, 1, {self._prefix_length()})"
+        return prefixes.selectExpr(*_SUMMARY, f"posexplode({prefix}) AS (position, token)")
+
+    def _may_match(self) -> Column:
+        """Whether postings ``a`` and ``b`` can be among the first shared tokens of matching sets."""
+        p, q = self._p, self._q
+        first, second = "a.parity ^ b.parity", "a.second_parity ^ b.second_parity"
+        fewest_differences = f"""CASE
+            WHEN greatest(a.size, b.size) <= {_SMALL_SET}
+                THEN bit_count({first}) + bit_count({second})
+            WHEN least(a.size, b.size) > {_SMALL_SET}
+                THEN bit_count({first} ^ {second}) + bit_count({second})
+            ELSE 0 END"""
+        bitmap = [
+            f"{p + q}L * ({differences}) <= {q - p}L * (a.size + b.size)"
+            for differences in (f"bit_count({first})", fewest_differences)
+        ]
+        length = f"{q}L * least(a.size, b.size) >= {p}L * greatest(a.size, b.size)"
+        extra = self._extra_tokens("least(a.size, b.size)")
+        best_overlap = f"{extra} + least(a.size - a.position, b.size - b.position)"
+        positional = f"{p + q}L * ({best_overlap}) >= {p}L * (a.size + b.size)"
+        return F.expr(" AND ".join(["a.token = b.token", *bitmap, length, positional]))
+
+    def _suspects(self, sets: DataFrame, store: Store) -> DataFrame:
+        """The sets that pass all filters with some other set, and the postings at which they do."""
+        postings = self._postings(sets).hint("merge")
+        paired = postings.alias("a").join(
+            postings.alias("b"), self._may_match() & F.expr("a.set_id != b.set_id"), "semi"
+        )
+        return (
+            store(paired)
+            .groupBy(_SUMMARY)
+            .agg(F.collect_list(F.struct("position", "token")).alias("postings"))
+            .where(f"size(postings) > {self._extra_tokens(self._least_overlap())}")
+            .join(sets.select("set_id", "place"), "set_id")
+        )
+
+    def _likeliest_pairs(self, suspects: DataFrame) -> DataFrame:
+        """Each set with the earliest one that has any of its suspect tokens."""
+        postings = _listed(suspects)
+        leaders = postings.groupBy("token").agg(F.min(F.struct("place", "set_id")).alias("leader"))
+        return (
+            lookup(postings.select("set_id", "token"), leaders, "token")
+            .where("leader.set_id != set_id")
+            .groupBy("set_id")
+            .agg(F.min("leader")["set_id"].alias("target_id"))
+        )
+
+    def _candidates(self, probes: DataFrame, targets: DataFrame) -> DataFrame:
+        """All pairs of a probe and an earlier target that pass every filter."""
+        extra = F.expr(self._extra_tokens("least(a.size, b.size)"))
+        return (
+            _listed(probes)
+            .alias("a")
+            .join(_listed(targets).alias("b"), self._may_match() & F.expr("b.place < a.place"))
+            .groupBy("a.set_id", F.col("b.set_id").alias("target_id"), extra.alias("extra"))
+            .count()
+            .where("count > extra")
+        )
+
+    def _verified(self, pairs: DataFrame, probes: DataFrame, targets: DataFrame) -> DataFrame:
+        """The ``set_id`` of the pairs whose texts really match."""
+        pairs = lookup(pairs, probes.select("set_id", "text"), "set_id")
+        pairs = lookup(pairs, targets.selectExpr("set_id AS target_id", "text AS other"), "target_id")
+        sets = pairs.select("set_id", F.array(*map(distinct_words, ("text", "other"))).alias("both"))
+        overlap, sizes = "size(array_intersect(s[0], s[1]))", "size(s[0]) + size(s[1])"
+        similar = f"{self._p + self._q}L * {overlap} >= {self._p}L * ({sizes})"
+        return sets.where(f"exists(array(both), s -> {similar})").select("set_id").distinct()
