@@ -14,9 +14,18 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def exact(name: str) -> Column:
+    """The column of exactly this name, which may hold periods and backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def array_literal(values: Iterable[float | str], element_type: str) -> Column:
-    """A constant array, sent to the JVM in one call instead of one per element."""
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+    """A constant array, sent to the JVM in one call instead of one per element.
+
+    A value that does not fit the type fails the query.
+    """
+    listed = F.lit(json.dumps(list(values)))
+    return F.from_json(listed, f"array<{element_type}>", {"mode": "FAILFAST"})
 
 
 def named(**values: Column) -> list[Column]:

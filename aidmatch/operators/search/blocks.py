@@ -110,7 +110,8 @@ def join_small_items(queries: DataFrame, items: Side, kernel: Kernel, schema: st
     )
 
 
-def _gathered(batches: Batches, n_bytes: int) -> Iterator[pa.Table]:
+def gathered(batches: Batches, n_bytes: int) -> Iterator[pa.Table]:
+    """The batches in tables of about ``n_bytes``."""
     block = []
     for batch in batches:
         block.append(batch)
@@ -126,7 +127,7 @@ def join_small_queries(queries: Side, items: DataFrame, kernel: Kernel, schema:
     shared, block_bytes = queries.broadcast(), queries.settings.block_bytes
 
     def joined(batches: Batches) -> Batches:
-        for block in _gathered(batches, block_bytes):
+        for block in gathered(batches, block_bytes):
             yield from kernel(shared.value.combine_chunks().to_batches(), block)
 
     return map_batches(items if queries.n_rows else items.limit(0), joined, schema)
@@ -153,10 +154,12 @@ class Tiles:
                 yield from kernel(queries.combine_chunks().to_batches(), items)
 
         ship_package(self.queries.sparkSession)
+        n_tasks = max(1, min(self.n_tiles, MAX_TASKS))
         return (
             self.queries.unionByName(self.items, allowMissingColumns=True)
-            .repartitionById(max(1, min(self.n_tiles, MAX_TASKS)), "tile")
-            .groupBy("tile")
+            .withColumn("task", F.pmod("tile", F.lit(n_tasks)).cast("int"))
+            .repartitionById(n_tasks, "task")
+            .groupBy("task", "tile")
             .applyInArrow(joined, schema)
         )
 
@@ -186,7 +189,7 @@ def cut_into_tiles(queries: Side, items: Side) -> Tiles:
     starts = [0, *accumulate(height * width for height, width in shapes)]
 
     def grid_of(side: Side) -> list[Column]:
-        return [array_literal(values, "int")[side.shard] for values in (starts, *zip(*shapes))]
+        return [array_literal(values, "bigint")[side.shard] for values in (starts, *zip(*shapes))]
 
     def repeated(side: Side, first: Column, step: Column, times: Column) -> DataFrame:
         tiles = F.sequence(first, first + step * (times - 1), step)
