@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import functools
-import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from typing import TypeVar
@@ -11,7 +10,7 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -93,8 +92,8 @@ def reduce_batches(
 ) -> Summary | None:
     """Merge fixed-size summaries of all batches into one; None if there are no rows.
 
-    Each core produces one summary. On a large cluster a second stage merges them, so the caller
-    receives only the square root of their number.
+    Each task produces one summary. Many are merged in a tree on the executors, so the caller
+    receives only a few.
     """
 
     def merged(summaries: Iterator[Summary]) -> Batches:
@@ -103,21 +102,16 @@ def reduce_batches(
             total = functools.reduce(merge, summaries, first)
             yield pa.record_batch({"summary": [pickle.dumps(total)]})
 
-    def unpacked(batches: Batches) -> Iterator[Summary]:
-        return (pickle.loads(value.as_py()) for batch in batches for value in batch["summary"])
-
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    parts = map_batches(
-        rows.coalesce(cores), lambda batches: merged(map(summarise, batches)), "summary binary"
-    )
-    if cores > _DIRECT_SUMMARIES:
-        parts = map_batches(
-            parts.repartition(math.isqrt(cores), F.spark_partition_id()),
-            lambda batches: merged(unpacked(batches)),
-            parts.schema,
-        )
-    summaries = [pickle.loads(part.summary) for part in parts.collect()]
-    return functools.reduce(merge, summaries) if summaries else None
+    def either(left: Summary | None, right: Summary | None) -> Summary | None:
+        return right if left is None else left if right is None else merge(left, right)
+
+    def with_part(total: Summary | None, part: Row) -> Summary:
+        return either(total, pickle.loads(part.summary))
+
+    parts = map_batches(rows, lambda batches: merged(map(summarise, batches)), "summary binary")
+    if parts.rdd.getNumPartitions() > _DIRECT_SUMMARIES:
+        return parts.rdd.treeAggregate(None, with_part, either, depth=4)
+    return functools.reduce(with_part, parts.collect(), None)
 
 
 def hash_sample(rows: DataFrame, key: str, n_rows: int, wanted: int) -> DataFrame:

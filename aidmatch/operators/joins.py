@@ -20,7 +20,11 @@ def lookup(
     size threshold is still broadcast.
     """
     keys = [key] if isinstance(key, str) else key
-    key_hash = F.xxhash64(*keys)
+    left, right, hashed = facts.select(keys), dimension.select(keys), keys
+    if left.dtypes != right.dtypes:
+        # Equal values of different types hash differently.
+        hashed = [F.col(field.name).cast(field.dataType) for field in left.union(right).schema]
+    key_hash = F.xxhash64(*hashed)
     joined = facts.withColumn(_KEY_HASH, key_hash).join(
         dimension.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how
     )

@@ -9,8 +9,10 @@ import pytest
 
 from aidmatch import files
 from aidmatch.models.encoders import ModelEncoder
+from aidmatch.operators.arrow import reduce_batches
 from aidmatch.operators.curation import curate
 from aidmatch.operators.indexing import build_index
+from aidmatch.operators.joins import lookup
 from aidmatch.runtime import materialize, new_folder, shared_folder
 from aidmatch.sources.dataset import Dataset
 
@@ -53,3 +55,14 @@ def test_a_lost_worker_neither_loses_nor_repeats_vectors(spark, small_dir, tmp_p
     expected = [(row.scheme_id, [len(row.search_context)]) for row in catalog.collect()]
     assert died.exists() and sorted(index.vectors().collect()) == sorted(expected)
     assert index.manifest.n_vectors == len(expected)
+
+
+@pytest.mark.parametrize("n_partitions", [3, 40])
+def test_summaries_of_few_and_many_tasks_are_merged(spark, n_partitions):
+    rows = spark.range(30, numPartitions=n_partitions)
+    assert reduce_batches(rows, lambda batch: (len(batch),)) == (30,)
+
+
+def test_keys_of_different_types_still_meet(spark):
+    narrow = spark.range(2).selectExpr("int(id) AS id")
+    assert lookup(narrow, spark.range(5), "id").count() == 2
