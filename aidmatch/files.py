@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from typing import Any
 
 import numpy as np
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _java(spark: SparkSession, class_name: str):
@@ -47,6 +47,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith("."))
 
 
+def input_paths(scan: DataFrame) -> DataFrame:
+    """The ``path`` of every file that Spark listed for a scan, also those that it will skip."""
+    spark = scan.sparkSession
+    paths = _java(spark, "scala.Predef").genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    strings = _java(spark, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark).toDF("path")
+
+
 @contextmanager
 def own_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
     """Make a folder with a new name that begins with ``prefix``, and remove it after the block."""

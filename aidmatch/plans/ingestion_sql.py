@@ -61,3 +61,35 @@ FILE_VALIDATION_SQL = f"""
         len(list_filter(body, lambda fields: len(fields) > len(names))) AS n_long
     FROM (SELECT *, coalesce(records[2:], []) AS body FROM {_FILES})
 """
+
+TYPED_VALUES_SQL = rf"""
+    WITH accepted AS (
+        FROM (SELECT file_id, status, names, unnest(records[2:]) AS fields FROM {_FILES})
+        SELECT *, list_transform(fields, lambda f: if(f IN {MISSING_MARKERS}, NULL, f)) AS cells
+        WHERE status = 'ok' AND len(fields) <= len(names)
+    ), entries AS (
+        FROM (
+            SELECT file_id, coalesce(cells[list_position(names, 'scheme_name')], '') AS scheme_name,
+                unnest(names) AS column_name, unnest(cells) AS cell
+            FROM accepted
+        )
+        WHERE cell IS NOT NULL AND column_name NOT IN {("", *TEXT_FIELDS)}
+            AND column_name NOT LIKE '%unnamed%'
+    ), types AS (
+        SELECT column_name, CASE
+            WHEN count_if(regexp_full_match(cell, ' *[+-]?\d+ *')
+                AND try_cast(cell AS BIGINT) NOTNULL) = (SELECT count(*) FROM accepted) THEN 'bigint'
+            WHEN bool_and(regexp_full_match(cell, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *'))
+                THEN 'double'
+            WHEN bool_and(lower(cell) IN ('true', 'false')) THEN 'boolean'
+            ELSE 'string'
+        END AS data_type
+        FROM entries GROUP BY column_name
+    )
+    SELECT file_id, scheme_name, column_name, data_type,
+        if(data_type = 'bigint', cell, NULL)::BIGINT AS bigint_value,
+        if(data_type = 'double', cell, NULL)::DOUBLE AS double_value,
+        if(data_type = 'boolean', cell, NULL)::BOOLEAN AS boolean_value,
+        if(data_type = 'string', cell, NULL) AS string_value
+    FROM entries JOIN types USING (column_name)
+"""

@@ -12,7 +12,6 @@ from aidmatch.plans.outputs import Output
 from aidmatch.sources.arrivals import arrival_batches
 from aidmatch.sources.batches import AppendTable
 from aidmatch.sources.dataset import Dataset
-from aidmatch.sources.deliveries import split_contents
 from aidmatch.sources.index_store import StoredIndex
 from aidmatch.streaming.job import StreamJob
 
@@ -30,7 +29,7 @@ class CatalogIngestStream(StreamJob):
 
     def transform(self, deliveries: DataFrame) -> DataFrame:
         unique = deliveries.select("file_id", "content").dropDuplicates(["file_id"])
-        return ingestion.parse(split_contents(unique))
+        return ingestion.parse_contents(unique)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         self.rejects.append(ingestion.rejects(rows), batch)
