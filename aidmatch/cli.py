@@ -46,7 +46,7 @@ def _encoder(options: argparse.Namespace) -> Encoder:
 
 def _ingest(options: argparse.Namespace) -> None:
     """Replace the curated table with the CSV files of a folder."""
-    _service(options).ingest(options.input)
+    _service(options).ingest(options.input, dict(options.column_type), options.infer_types)
 
 
 def _index(options: argparse.Namespace) -> None:
@@ -99,6 +99,10 @@ def _parser() -> argparse.ArgumentParser:
     for stage in (index, match):
         stage.add_argument("--sentence-model", help="folder with model.onnx and tokenizer.json")
     ingest.add_argument("--input", required=True, help="a CSV file or a folder of them")
+    ingest.add_argument("--infer-types", action="store_true", help="type the further columns")
+    ingest.add_argument(
+        "--column-type", nargs=2, action="append", default=[], metavar=("NAME", "SQL_TYPE")
+    )
     match.add_argument("--language-model", help="GGUF file of an instruction-tuned model")
     requests = match.add_mutually_exclusive_group(required=True)
     requests.add_argument("--text", help="one person's situation")

@@ -36,7 +36,8 @@ def index_schemes(data: Dataset, out: Output, encoder: Encoder) -> StoredIndex:
 
 
 def existing_or_new_index(data: Dataset, out: Output, encoder: Encoder) -> StoredIndex:
-    """The index that an earlier run left in the output folder, or else a new one."""
+    """The index that an earlier run built from the same catalog, or else a new one."""
+    out.require_unchanged(data, "schemes")
     index = StoredIndex.find(data.spark, out.path("index"))
     return index if index and index.manifest.ready else index_schemes(data, out, encoder)
 

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from aidmatch.runtime import new_folder
+from aidmatch.sources.dataset import Dataset
+from aidmatch.sources.provenance import require_same_input
 from aidmatch.sources.tables import overwrite_table, scan_table
 
 NAMESPACE_SETTING = "spark.aidmatch.namespace"
@@ -28,6 +30,11 @@ class Output:
         """The path of a file or subfolder."""
         return f"{self.folder}/{name}"
 
+    def require_unchanged(self, data: Dataset, *tables: str) -> None:
+        """Fail if an earlier run built this folder's content from other rows of these tables."""
+        for name in tables:
+            require_same_input(data.table(name), self.path(f"inputs/{name}.json"))
+
     def table_name(self, name: str) -> str:
         """A table's name in the namespace that the session sets, ``aidmatch`` by default."""
         return f"{self.spark.conf.get(NAMESPACE_SETTING, 'aidmatch')}.{name}"

@@ -12,12 +12,15 @@ from aidmatch.operators.stored_matches import ProfileMatches, SessionMatches
 from aidmatch.plans.outputs import Output
 from aidmatch.sources.arrivals import DEFAULT_BATCHES, arrival_batches
 from aidmatch.sources.dataset import Dataset
+from aidmatch.sources.provenance import require_same_input
 
 
 def _stored_matches(output: str | None, profiles: DataFrame, schemes: DataFrame) -> ProfileMatches:
     """The matches that an earlier run left in the output folder, or else those of a full search."""
-    spark = profiles.sparkSession
-    matches = ProfileMatches(spark, Output.of(spark, output, "matches").path("matches"))
+    out = Output.of(profiles.sparkSession, output, "matches")
+    require_same_input(profiles, out.path("inputs/profiles.json"))
+    require_same_input(schemes, out.path("inputs/schemes.json"))
+    matches = ProfileMatches(out.spark, out.path("matches"))
     if matches.table.last_batch < 0:
         matches.rebuild(profiles, schemes)
     return matches

@@ -29,9 +29,9 @@ def merge_catalog_revisions(
     spark: SparkSession, data_dir: str, output: str | None = None, n_batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Merge the revisions into the stored curated catalog, batch by batch as they arrived."""
-    data = Dataset(spark, data_dir)
-    folder = Output.of(spark, output, "revisions").path("catalog")
-    table = UpsertTable(spark, folder, ["scheme_id"], REVISION_ORDER)
+    data, out = Dataset(spark, data_dir), Output.of(spark, output, "revisions")
+    out.require_unchanged(data, "schemes")
+    table = UpsertTable(spark, out.path("catalog"), ["scheme_id"], REVISION_ORDER)
     curated = curate(data.table("schemes"))
     if table.last_batch < 0:
         table.overwrite(as_first_versions(curated))

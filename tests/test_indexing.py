@@ -12,6 +12,7 @@ from aidmatch.plans import indexing
 from aidmatch.plans.indexing_sql import INDEX_ELEMENTS_SQL
 from aidmatch.sources.dataset import Dataset
 from aidmatch.sources.index_store import IndexNotReady, Manifest, StoredIndex
+from aidmatch.sources.provenance import InputChanged
 from tests.comparison import assert_same_table, run_sql
 from tests.doubles import BrokenEncoder, CallLog
 
@@ -64,7 +65,9 @@ def test_a_resumed_build_embeds_each_text_once(spark, catalog, folder, tmp_path)
     with pytest.raises(IndexNotReady):
         stopped.vectors()
 
-    finished = build_index_in_slices(distinct.limit(0), folder, calls.encoder())
+    with pytest.raises(InputChanged):
+        build_index_in_slices(catalog, folder, calls.encoder())
+    finished = build_index_in_slices(distinct, folder, calls.encoder())
     second = calls.take()
     assert first and second
     assert sorted(first + second) == sorted(row.search_context for row in distinct.collect())

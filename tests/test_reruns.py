@@ -1,8 +1,11 @@
-"""Running an updating job again on its own output changes nothing."""
+"""Running an updating job again on its own output changes nothing, and on other input it fails."""
 
 import pytest
 
-from aidmatch.plans import rematching, rematching_sql, revisions, revisions_sql
+from aidmatch.plans import end_to_end, rematching, rematching_sql, revisions, revisions_sql
+from aidmatch.sources.provenance import InputChanged
+from aidmatch.streaming import serving
+from tests import odd_tables
 from tests.comparison import assert_same_table, run_sql
 
 STATEMENTS = {
@@ -19,3 +22,22 @@ def test_a_second_run_returns_the_same_table(spark, odd_dir, tmp_path, job):
     job(spark, odd_dir, str(tmp_path))
     again = job(spark, odd_dir, str(tmp_path)).toArrow()
     assert_same_table(again, run_sql(STATEMENTS[job], odd_dir))
+
+
+@pytest.mark.parametrize(
+    ("job", "grown"),
+    [
+        (serving.stream_nearest_schemes, ["profile_vectors", "scheme_vectors"]),
+        (end_to_end.catalog_files_to_reports, ["catalog_files", "profiles"]),
+        (revisions.merge_catalog_revisions, ["schemes"]),
+    ],
+)
+def test_a_run_on_grown_input_never_returns_the_old_result(spark, odd_dir, tmp_path, job, grown):
+    first = job(spark, odd_dir, str(tmp_path / "output")).toArrow()
+    for table in grown:
+        tables = odd_tables.rows()
+        tables[table].append(tables[table][0] | {next(iter(tables[table][0])): 77})
+        (tmp_path / table).mkdir()
+        with pytest.raises(InputChanged):
+            job(spark, odd_tables.write(tmp_path / table, tables), str(tmp_path / "output"))
+    assert_same_table(job(spark, odd_dir, str(tmp_path / "output")).toArrow(), first)
