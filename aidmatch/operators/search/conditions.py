@@ -16,6 +16,15 @@ def equal_values(left: pa.Array, right: pa.Array) -> np.ndarray:
     return _codes(left, right, -1)[:, None] == _codes(right, right, -2)
 
 
+def _is_listed(values: pa.Array, lists: pa.Array) -> np.ndarray:
+    """Which values are in which lists. Null is in none."""
+    distinct = values.unique()
+    # Two extra rows: one that stays empty for nulls, and one for listed values that nobody has.
+    listed = np.zeros((len(distinct) + 2, len(lists)), dtype=bool)
+    listed[_codes(lists.flatten(), distinct, -1), lists.value_parent_indices()] = True
+    return listed[_codes(values, distinct, -2)]
+
+
 def not_itself(queries: pa.RecordBatch, items: pa.RecordBatch) -> np.ndarray:
     """In a search of a table against itself, a row is not its own neighbour."""
     return ~equal_values(queries["query_id"], items["item_id"])
@@ -28,12 +37,7 @@ def within_scope(queries: pa.RecordBatch, items: pa.RecordBatch) -> np.ndarray:
 
 def not_seen(queries: pa.RecordBatch, items: pa.RecordBatch) -> np.ndarray:
     """An item is closed to the queries whose ``viewer`` is in its list ``seen_by``."""
-    viewers = queries["viewer"].unique()
-    # The extra last row takes the viewers who have no query here.
-    allowed = np.ones((len(viewers) + 1, len(items)), dtype=bool)
-    seen_by = items["seen_by"]
-    allowed[_codes(seen_by.flatten(), viewers, -1), seen_by.value_parent_indices()] = False
-    return allowed[_codes(queries["viewer"], viewers, -1)]
+    return ~_is_listed(queries["viewer"], items["seen_by"])
 
 
 def not_ruled_out(people: pa.RecordBatch, schemes: pa.RecordBatch) -> np.ndarray:
@@ -44,12 +48,12 @@ def not_ruled_out(people: pa.RecordBatch, schemes: pa.RecordBatch) -> np.ndarray
         return np.asarray(rows[name], dtype=np.float64)
 
     age, income = numbers(people, "age")[:, None], numbers(people, "yearly_income")[:, None]
-    state, required = people["state"], schemes["required_state"]
+    state, required = people["state"], schemes["required_states"]
     is_male = pc.equal(people["gender"], "male").fill_null(False)
     return ~(
         (age < numbers(schemes, "min_age"))
         | (age > numbers(schemes, "max_age"))
         | (income > numbers(schemes, "income_limit"))
-        | (np.outer(state.is_valid(), required.is_valid()) & ~equal_values(state, required))
+        | (np.outer(state.is_valid(), required.is_valid()) & ~_is_listed(state, required))
         | np.outer(is_male, schemes["women_only"])
     )

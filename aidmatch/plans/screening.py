@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aidmatch.functions.facts import criteria_met, qualifies
+from aidmatch.functions.criteria import criteria_met, qualifies
 from aidmatch.operators.eligibility import FACT_COLUMNS, profile_facts, scheme_criteria
 from aidmatch.operators.joins import lookup
 from aidmatch.operators.search.conditions import not_ruled_out
@@ -15,10 +17,15 @@ from aidmatch.runtime import materialize, spread
 from aidmatch.sources.dataset import Dataset
 
 
-def extract_profile_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read each request's age, gender, state, occupation and yearly income; null where unsaid."""
+def extract_profile_facts(
+    spark: SparkSession, data_dir: str, states: Sequence[str] = ()
+) -> DataFrame:
+    """Read each request's age, gender, state, occupation and yearly income; null where unsaid.
+
+    Name the country's ``states`` so that a town is never taken for one.
+    """
     profiles = Dataset(spark, data_dir).profiles("profile", "state_name")
-    return profile_facts(profiles).select("profile_id", *FACT_COLUMNS, "state_in_text")
+    return profile_facts(profiles, states).select("profile_id", *FACT_COLUMNS)
 
 
 def extract_scheme_criteria(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +41,7 @@ def nearest_qualifying_schemes(spark: SparkSession, data_dir: str, k: int = DEFA
     a stated fact excludes a scheme. Occupations are worded too freely to exclude anyone.
     """
     data = Dataset(spark, data_dir)
-    facts = extract_profile_facts(spark, data_dir).drop("occupation", "state_in_text")
+    facts = extract_profile_facts(spark, data_dir).drop("occupation")
     criteria = extract_scheme_criteria(spark, data_dir).drop("target_group")
     schemes = materialize(data.scheme_vectors().join(criteria, "scheme_id"))
     search = ExactSearch(schemes, rule=Rule(k=k, condition=not_ruled_out))

@@ -5,13 +5,16 @@ from collections import Counter
 
 import pytest
 
-from aidmatch.functions.facts import qualifies
+from aidmatch.functions.chat import completion_text, render_prompt
+from aidmatch.functions.criteria import qualifies
+from aidmatch.models.rule_based import CriteriaChecker
 from aidmatch.operators.eligibility import (
     FACT_COLUMNS,
     check_claims,
     profile_facts,
     scheme_criteria,
 )
+from aidmatch.operators.generation import generate
 from aidmatch.operators.labels import eligibility_labels
 from aidmatch.plans import answers, screening
 from aidmatch.sources.dataset import Dataset
@@ -20,8 +23,8 @@ from tests.brute_force import assert_same_hits, neighbours, read_vectors
 PROFILE_SCHEMA = "profile_id long, profile string, state_name string"
 
 FACTS = {
-    "I am a 45-year-old female farmer from Upper Vale earning 50,000 a year. My son is aged 9.": (
-        45, "female", "upper vale", "farmer", 50_000,
+    "I'm a 38-year-old male beekeeper from Upper Vale, and make 6,000 a month. My son is aged 9.": (
+        38, "male", "upper vale", "beekeeper", 72_000,
     ),
     "MILL WORKER, MAN, AGE 44, VALE. I BRING HOME ABOUT 11,800 A MONTH.": (
         44, "male", "vale", "mill worker", 141_600,
@@ -39,16 +42,55 @@ FACTS = {
     None: (None,) * 5,
 }
 
+# Wordings that the sample tables do not use, with every fact that each states about its writer.
+OTHER_WORDINGS = {
+    "I am a widow with a 9-year-old boy": {"gender": "female", "occupation": "widow"},
+    "My father, aged 82, lives with me": {},
+    "I earn 300 a day": {},
+    "I earn 300": {},
+    "I am a bit worried about rent": {},
+    "I live in Vale. My son works in Vale End.": {"state": "vale"},
+    "My wife is 61 years old and I am 67.": {"age": 67},
+    "I’m 19 and I work as a night shift security guard in a mall": {
+        "age": 19, "occupation": "night shift security guard",
+    },
+    "I care for my mother, who is aged 90. She earns 2,000 a month.": {},
+    "My husband is a mason earning 9,000 a month, and my age is 33": {"age": 33},
+    "I left school at age 12. I am 5 feet tall. I am 3 months pregnant.": {},
+    "Our house is 80 years old. The boy next door is aged 7.": {},
+    "As a single mother of two girls aged 4 and 6, I need a creche": {"gender": "female"},
+    "I am a farmer's wife": {},
+    "I used to live in Vale and used to earn 40,000 a year": {},
+    "We live in Tijo, Upper Vale. Our annual family income is Rs. 1.2 lakh.": {
+        "state": "upper vale", "yearly_income": 120_000,
+    },
+    "Female, 52 years old. Monthly pension of ₹1,500.": {
+        "age": 52, "gender": "female", "yearly_income": 18_000,
+    },
+    "I am an old man and I am a resident of Vale End": {"gender": "male", "state": "vale end"},
+    "A man sold me bad seed. The loan is 50,000 a year.": {},
+    "I am a tailor from Tijo": {"occupation": "tailor"},
+}
+
+
+def read_facts(spark, texts, origin=None, states=()):
+    profiles = spark.createDataFrame([(*row, origin) for row in enumerate(texts)], PROFILE_SCHEMA)
+    rows = profile_facts(profiles, states).collect()
+    return {row.profile: tuple(row[name] for name in FACT_COLUMNS) for row in rows}
+
 
 def test_profile_facts(spark):
-    rows = [(number, text, None) for number, text in enumerate(FACTS)]
-    rows += [
-        (100, "", " Upper Vale "), (101, "I live in Vale End.", "VALE"), (102, "?", "Vale End")
-    ]
-    found = sorted(profile_facts(spark.createDataFrame(rows, PROFILE_SCHEMA)).collect())
-    assert [tuple(row[name] for name in FACT_COLUMNS) for row in found[:-3]] == list(FACTS.values())
-    states = [(row.state, row.state_in_text) for row in found[-3:]]
-    assert states == [("upper vale", False), ("vale end", True), ("vale end", False)]
+    assert read_facts(spark, FACTS, states=["Vale", "Upper Vale", "Vale End"]) == FACTS
+
+
+def test_facts_are_the_writers_own_or_null(spark):
+    expected = {text: tuple(map(own.get, FACT_COLUMNS)) for text, own in OTHER_WORDINGS.items()}
+    assert read_facts(spark, OTHER_WORDINGS, origin="Elsewhere") == expected
+
+
+def test_the_requests_origin_confirms_a_state_but_never_supplies_one(spark):
+    found = read_facts(spark, ["", "I live in Vale End.", "I am from Vale."], origin=" VALE ")
+    assert [facts[2] for _, facts in sorted(found.items())] == [None, "vale", "vale end"]
 
 
 CRITERIA = {
@@ -56,7 +98,9 @@ CRITERIA = {
         40, None, 250_000, None, False, "rag picker",
     ),
     "Yearly household income may not exceed 90,000.\nAge must be from 18 to 65.\n"
-    "Residents of Upper Vale only. Reserved for women.": (18, 65, 90_000, "upper vale", True, None),
+    "Residents of Upper Vale only. Reserved for women.": (
+        18, 65, 90_000, ["upper vale"], True, None,
+    ),
     "The claimant must be a potter without a kiln. Not older than 75.": (
         None, 75, None, None, False, "potter",
     ),
@@ -69,6 +113,49 @@ def test_scheme_criteria(spark):
     assert {row[0]: row[1:] for row in scheme_criteria(schemes).collect()} == CRITERIA
 
 
+OTHER_RULES = {
+    "Annual family income must not exceed 2.5 lakh.": {"income_limit": 250_000},
+    "Monthly income should be below Rs. 10,000.": {"income_limit": 120_000},
+    "Income of at most 500 per week.": {"income_limit": 26_000},
+    "Income must not be less than 20,000.": {},
+    "Residents of Vale and Upper Vale only.": {"required_states": ["vale", "upper vale"]},
+    "Residents of A and B only": {"required_states": ["a", "b"]},
+    "Applicants must live in Vale, Moor, or Fen.": {"required_states": ["vale", "moor", "fen"]},
+    "30% of seats are reserved for women.": {},
+    "Half of the loans are reserved for women. Minimum age: 21.": {"min_age": 21},
+    "The applicant must be a woman.": {"women_only": True},
+    "60 years or above": {"min_age": 60},
+    "Applicants should be 60 years and older.": {"min_age": 60},
+    "Must have lived here for 10 years or more.": {},
+    "Between 18 and 35 years of age.": {"min_age": 18, "max_age": 35},
+    "Age limit: 21-40. The limit is relaxed to 45 for veterans.": {"min_age": 21, "max_age": 40},
+    "Pupils under 18 years of age.": {"max_age": 17},
+    "Households with a child aged 5 or under.": {},
+    "Persons aged 70 or more are not eligible.": {},
+}
+
+
+def test_criteria_in_other_wordings_are_right_or_null(spark):
+    schemes = spark.createDataFrame([(text,) for text in OTHER_RULES], "eligibility string")
+    rows = (row.asDict() for row in scheme_criteria(schemes).collect())
+    found = {row.pop("eligibility"): {name: v for name, v in row.items() if v} for row in rows}
+    assert found == OTHER_RULES
+
+
+def test_the_checker_compares_the_writers_own_state(spark):
+    verdicts = {
+        "I live in Moor. My son works in Vale.": "Not eligible",
+        "I live in Vale.": "Eligible",
+        "I am from Vale.": "Eligible",
+        "I am from Tijo. I once saw Vale.": "Undecided",
+    }
+    rows = [(text, "Aid", "Residents of Vale only.", "") for text in verdicts]
+    asked = spark.createDataFrame(rows, ["profile", "scheme_name", "eligibility", "benefits"])
+    answered = generate(asked.withColumn("prompt", render_prompt()), CriteriaChecker())
+    for text, answer in answered.select("profile", completion_text()).collect():
+        assert answer.startswith(verdicts[text])
+
+
 def test_claims_are_checked_against_both_texts(spark):
     profiles = [
         (1, "woman of 70 years, potter. Yearly income 80000.", "Upper Vale"), (2, None, None)
@@ -107,11 +194,15 @@ def test_claims_are_checked_against_both_texts(spark):
     }
 
 
-def test_most_sample_profiles_give_their_facts(spark, small_dir):
-    facts = screening.extract_profile_facts(spark, small_dir).toPandas()
-    assert facts.profile_id.is_unique
-    assert (facts[list(FACT_COLUMNS)].notna().mean() > [0.7, 0.5, 0.95, 0.9, 0.75]).all()
-    assert facts.age.dropna().between(10, 100).all()
+def test_sample_profiles_in_list_form_give_the_listed_facts(spark, small_dir):
+    profiles = Dataset(spark, small_dir).profiles("profile")
+    rows = screening.extract_profile_facts(spark, small_dir).join(profiles, "profile_id").collect()
+    lists = [(row, (row.profile or "").lower().partition(".")[0].split(", ")) for row in rows]
+    lists = [(row, parts) for row, parts in lists if len(parts) == 4 and parts[2][:4] == "age "]
+    assert len(lists) > 80 and len(rows) == len({row.profile_id for row in rows})
+    for row, (occupation, person, age, state) in lists:
+        assert occupation.endswith(row.occupation) and state.startswith(row.state)
+        assert (f"age {row.age}", row.gender) == (age, {"man": "male", "woman": "female"}[person])
 
 
 def test_most_sample_reasons_are_supported_but_not_all(spark, small_dir):
@@ -127,7 +218,7 @@ def failed_criteria(person, scheme):
         ("age", person.age, operator.lt, scheme.min_age),
         ("age", person.age, operator.gt, scheme.max_age),
         ("income", person.yearly_income, operator.gt, scheme.income_limit),
-        ("residence", person.state, operator.ne, scheme.required_state),
+        ("residence", person.state, lambda own, listed: own not in listed, scheme.required_states),
         ("gender", person.gender, operator.ne, "female" if scheme.women_only else None),
     ]
     return {name for name, a, fails, b in comparisons if None not in (a, b) and fails(a, b)}
