@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache, partial
@@ -24,6 +25,8 @@ from aidmatch.runtime import ship_package
 
 TextModel = Callable[[list[str]], np.ndarray]
 
+_WINDOWS_PER_RUN = 32
+
 
 class Encoder(Protocol):
     """An index records its encoder's ``name`` and refuses queries embedded under another."""
@@ -142,18 +145,25 @@ class _OnnxSentenceModel:
         options.intra_op_num_threads = 1
         self.session = onnxruntime.InferenceSession(f"{folder}/model.onnx", options)
 
-    def _summed_states(self, encoding) -> np.ndarray:
+    def _summed_states(self, windows: list) -> np.ndarray:
+        """One sum for each window, from a single run on all of them padded to one length."""
+        longest = max(map(len, windows))
+        for window in windows:
+            window.pad(longest)
         offered = {
-            "input_ids": encoding.ids,
-            "attention_mask": encoding.attention_mask,
-            "token_type_ids": encoding.type_ids,
+            "input_ids": [window.ids for window in windows],
+            "attention_mask": [window.attention_mask for window in windows],
+            "token_type_ids": [window.type_ids for window in windows],
         }
-        inputs = {i.name: np.array([offered[i.name]], np.int64) for i in self.session.get_inputs()}
-        return self.session.run(None, inputs)[0][0].sum(axis=0)
+        inputs = {i.name: np.array(offered[i.name], np.int64) for i in self.session.get_inputs()}
+        return np.einsum("wts,wt->ws", self.session.run(None, inputs)[0], offered["attention_mask"])
 
     def __call__(self, texts: list[str]) -> np.ndarray:
-        windows = ([first, *first.overflowing] for first in map(self.tokenizer.encode, texts))
-        return unit_rows(np.array([sum(map(self._summed_states, text)) for text in windows]))
+        by_text = [[first, *first.overflowing] for first in map(self.tokenizer.encode, texts)]
+        windows = itertools.chain.from_iterable(by_text)
+        runs = itertools.batched(windows, _WINDOWS_PER_RUN)
+        sums = np.concatenate([self._summed_states(list(run)) for run in runs])
+        return unit_rows(np.add.reduceat(sums, np.cumsum([0, *map(len, by_text[:-1])])))
 
 
 def onnx_sentence_encoder(
@@ -165,17 +175,3 @@ def onnx_sentence_encoder(
     """
     load = partial(_OnnxSentenceModel, folder, window)
     return ModelEncoder(f"onnx:{folder}:{window}", load, width)
-
-
-def sentence_transformers_encoder(model: str, width: int = DEFAULT_WIDTH) -> ModelEncoder:
-    """A model of the optional ``sentence-transformers`` package, by name or path.
-
-    That package reads only the start of a long text. ``onnx_sentence_encoder`` reads all of it.
-    """
-
-    def load() -> TextModel:
-        from sentence_transformers import SentenceTransformer
-
-        return SentenceTransformer(model).encode
-
-    return ModelEncoder(f"sentence-transformers:{model}", load, width)

@@ -44,9 +44,9 @@ class CallLog:
         """A model that, like one that samples, never gives the same answer twice."""
         record = self._recorder()
 
-        def complete(prompt):
-            record([prompt])
-            return {"choices": [{"text": uuid.uuid4().hex}]}
+        def complete(prompts):
+            record(prompts)
+            return [{"choices": [{"text": uuid.uuid4().hex}]} for _ in prompts]
 
         return PythonModel(str(self.folder), lambda limits: complete)
 

@@ -234,7 +234,7 @@ def test_learned_encoder_tells_relevant_pairs_and_embeds_new_text(spark, small_d
         [("a fisher needs nets",), ("Nets, needs a FISHER",), ("qqq",)], ["text"]
     )
     first, second, unknown = (row.embedding for row in embed_text(texts, "text", encoder).collect())
-    assert first == second and len(first) == encoder.width and unknown is None
+    assert first == second and len(first) == len(unknown) == encoder.width
 
 
 @pytest.mark.parametrize(

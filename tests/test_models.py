@@ -2,6 +2,7 @@
 
 import sys
 from types import SimpleNamespace
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -11,10 +12,17 @@ from aidmatch.models.encoders import (
     ModelEncoder,
     embed_text,
     onnx_sentence_encoder,
-    sentence_transformers_encoder,
     text_vectors,
 )
-from aidmatch.models.language import ContextOverflow, DigestModel, Limits, PythonModel, gguf_model
+from aidmatch.models.language import (
+    ContextOverflow,
+    DigestModel,
+    Limits,
+    PythonModel,
+    gguf_model,
+    one_by_one,
+)
+from aidmatch.models.latent import LatentEncoder
 from aidmatch.operators.generation import TASKS_SETTING, generate
 from aidmatch.plans import generation, indexing
 from tests.comparison import assert_same_table
@@ -97,13 +105,29 @@ def test_a_sentence_model_reads_past_its_window(spark, sentence_model):
     assert vector[:3] == pytest.approx([0, 0.6, 0.8])
 
 
-def test_the_sentence_transformers_adapter_loads_the_named_model(monkeypatch):
-    def model_named(name):
-        return SimpleNamespace(encode=lambda batch: (name, batch))
+def test_a_sentence_model_runs_once_on_a_padded_batch(sentence_model):
+    model = onnx_sentence_encoder(sentence_model, window=3).load()
+    model.session = mock.Mock(wraps=model.session)
+    vectors = model(["net", "boat boat boat boat"])
+    assert vectors[:, :3].tolist() == [[0, 0, 1], [0, 1, 0]] and model.session.run.call_count == 1
+
+
+def test_every_word_counts_for_the_learned_encoder(spark):
+    rows = [(f"grant for a {trade} in ward{n}",) for n in range(100) for trade in ("cook", "smith")]
+    corpus = spark.createDataFrame([*rows, ("grant for a tailor",)], "text string")
+    encoder = LatentEncoder.fit(corpus, width=8, n_features=16)
+    usual, *others = embeddings(spark, encoder, "a grant", "a tailor grant", "tailor", "unheard")
+    assert None not in others and usual not in others
+
+
+def test_a_python_model_gets_its_prompts_in_batches(configure, spark):
+    def complete(prompts):
+        return [{"choices": [{"text": str(len(prompts))}]}] * len(prompts)
 
-    package = SimpleNamespace(SentenceTransformer=model_named)
-    monkeypatch.setitem(sys.modules, "sentence_transformers", package)
-    assert sentence_transformers_encoder("small").load()(["text"]) == ("small", ["text"])
+    configure({TASKS_SETTING: 1})
+    model = PythonModel("sizes", lambda _: complete, batch_size=3)
+    answers = generate(texts(spark, *"abcde"), model)
+    assert sorted(row.response.choices[0].text for row in answers.collect()) == list("22333")
 
 
 def test_the_index_names_the_encoder_that_built_it(configure, spark, odd_dir, sentence_model):
@@ -131,7 +155,7 @@ def test_a_python_model_gets_the_limits_and_fails_row_by_row(configure, spark):
             text = f"{limits.max_tokens} {limits.stop} {limits.context}"
             return {"id": "ignored", "choices": [{"text": text, "index": 0}]}
 
-        return complete
+        return one_by_one(complete)
 
     configure({TASKS_SETTING: 2})
     answers = generate(texts(spark, "long", "fine", "slow"), PythonModel("limits", load))
@@ -154,9 +178,9 @@ def test_the_gguf_adapter_passes_the_limits_on(monkeypatch):
     monkeypatch.setitem(sys.modules, "llama_cpp", SimpleNamespace(Llama=Runtime))
     complete = gguf_model("model.gguf").load(Limits(context=4))
     expected = {"max_tokens": 200, "stop": "<|im_end|>", "temperature": 0}
-    assert complete("abc") == {"loaded": ("model.gguf", 4), **expected}
-    with pytest.raises(ContextOverflow):
-        complete("abcd")
+    fits, overflows = complete(["abc", "abcd"])
+    assert fits == {"loaded": ("model.gguf", 4), **expected}
+    assert isinstance(overflows, ContextOverflow)
 
 
 def test_resumed_generation_asks_only_about_open_pairs(spark, odd_dir, tmp_path):
