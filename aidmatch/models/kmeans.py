@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,6 +21,8 @@ from aidmatch.operators.arrow import (
     to_vectors,
 )
 
+logger = logging.getLogger(__name__)
+
 SEED_ROWS_PER_CLUSTER = 256
 _SEED = 7
 _SEED_TRIALS = 6
@@ -143,4 +146,6 @@ def fit_kmeans(
         if n_moved <= tolerance * n_rows:
             break
         clustering = following
+    else:
+        logger.warning("The clusters were still moving after %d passes", max_passes)
     return clustering
