@@ -86,20 +86,28 @@ def coverage_gaps(spark: SparkSession, data_dir: str, too_far: float = 0.7) -> D
 def schemes_missing_by_state(spark: SparkSession, data_dir: str, margin: float = 0.1) -> DataFrame:
     """Show each state which schemes of other states its people need and have no equal of.
 
-    A person counts for their nearest scheme if nothing open to them comes within ``margin`` of it.
+    A person counts for the nearest scheme that another state runs, if nothing open to them comes
+    within ``margin`` of it.
     """
     data = Dataset(spark, data_dir)
+    offers = (
+        data.table("schemes")
+        .where(folded("level") != "central")
+        .select("scheme_id", "scheme_name", folded("state_name").alias("offered_in"))
+        .where("offered_in != ''")
+    )
+    candidates = materialize(data.scheme_vectors().join(offers, "scheme_id", "left_semi"))
     at_home = nearest_in_home_state(spark, data_dir, k=1)
     homes = data.table("profiles").select("profile_id", folded("state_name").alias("state_name"))
+    # If the nearest candidate is the person's own state's, it is open to them and the margin fails.
     wanted = (
-        nearest_schemes(spark, data_dir, k=1)
+        knn_join(data.profile_vectors(), candidates, k=1)
         .join(at_home.selectExpr("profile_id", "distance AS at_home"), "profile_id", "left")
         .where(F.isnull("at_home") | (F.col("at_home") > F.col("distance") + margin))
         .join(homes.where("state_name != ''").distinct(), "profile_id")
         .groupBy("state_name", "scheme_id")
         .agg(F.count("*").alias("n_profiles"), F.avg("distance").alias("mean_distance"))
     )
-    offers = data.table("schemes").withColumn("offered_in", folded("state_name")).drop("state_name")
     return lookup(wanted, offers, "scheme_id").select(
         "state_name", "scheme_id", "scheme_name", "offered_in", "n_profiles", "mean_distance"
     )

@@ -4,6 +4,7 @@ from aidmatch.plans.retrieval_sql import HOME_STATE_HITS_SQL
 from aidmatch.plans.shared_sql import (
     DISTANCE,
     JUDGED_PAIRS,
+    LISTED_VECTORS,
     PROFILE_VECTORS,
     PROFILES,
     SCHEME_VECTORS,
@@ -45,8 +46,13 @@ COVERAGE_GAPS_SQL = f"""
     FROM {nearest(k=1)} JOIN {PROFILES} USING (profile_id) GROUP BY 1
 """
 
+_STATE_VECTORS = f"""(
+    FROM {LISTED_VECTORS} WHERE {folded("level")} != 'central' AND {folded("state_name")} != ''
+)"""
+
 MISSING_SCHEMES_SQL = f"""
-    WITH best AS {nearest(k=1)}, at_home AS (FROM ({HOME_STATE_HITS_SQL}) WHERE hit_rank = 1)
+    WITH best AS {nearest(items=_STATE_VECTORS, k=1)},
+        at_home AS (FROM ({HOME_STATE_HITS_SQL}) WHERE hit_rank = 1)
     SELECT {folded("p.state_name")} AS state_name, s.scheme_id, scheme_name,
         {folded("s.state_name")} AS offered_in, count(*) AS n_profiles,
         avg(best.distance) AS mean_distance
