@@ -158,6 +158,17 @@ class CellsInReach:
         return scores + self.gaps[homes] <= 2 * radii[:, None] * self.separations[homes]
 
 
+def share_in_reach(sample: DataFrame, centres: np.ndarray, probes: pa.Table) -> float:
+    """The share of all items that queries with an ``embedding`` and ``reach`` would have to visit.
+
+    It is measured on a sample of the items, which can only make it look lower than it is.
+    """
+    placed = materialize(sort_into_cells(sample, centres))
+    sizes, route = cell_sizes(placed, len(centres)), CellsInReach.measure(placed, centres)
+    visits = route(to_matrix(probes["embedding"], np.float64), probes["reach"].to_numpy())
+    return (visits @ sizes).mean() / sizes.sum()
+
+
 def _pack_into_shards(cell_bytes: np.ndarray, block_bytes: int) -> list[int]:
     shards, shard, filled = [], 0, 0
     for n_bytes in cell_bytes:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from aidmatch import files
 from aidmatch.models.projections import measure_moments, unit_rows
 from aidmatch.operators.arrow import Batches, to_matrix, to_vectors
-from aidmatch.operators.search.blocks import Side, block_join
+from aidmatch.operators.search.blocks import Side, block_join, gathered
 from aidmatch.operators.search.exact import hits_schema, merge_hits
 from aidmatch.operators.search.kernel import NearestKernel, Rule, places_in_runs
 from aidmatch.runtime import ship_package
@@ -28,6 +28,8 @@ _NORMAL_STEPS = np.array([1, 1.596, 0.996, 0.586, 0.335, 0.188, 0.104, 0.057, 0.
 _MAX_BITS = len(_NORMAL_STEPS) - 1
 _LENGTH_TYPE = np.dtype("<f4")
 _DECODED_AT_ONCE = 16_384
+# Codes are decoded once for this many bytes of queries, which is all of a tile's.
+_QUERY_BYTES = 96 << 20
 
 
 @dataclass(frozen=True)
@@ -86,8 +88,8 @@ class _DecodingKernel:
     def __call__(self, batches: Batches, items: pa.Table) -> Batches:
         search = NearestKernel(self.rule)
         parts = [items.slice(at, _DECODED_AT_ONCE) for at in range(0, len(items), _DECODED_AT_ONCE)]
-        for queries in batches:
-            found = [hits for part in parts for hits in search([queries], self._decoded(part))]
+        for queries in map(pa.Table.to_batches, gathered(batches, _QUERY_BYTES)):
+            found = [hits for part in parts for hits in search(queries, self._decoded(part))]
             order = [(name, "ascending") for name in ("query_id", "distance", "item_id")]
             hits = pa.concat_batches(found).sort_by(order)
             ranks = places_in_runs(np.asarray(hits["query_id"])).astype(np.int32) + 1

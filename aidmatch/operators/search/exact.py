@@ -10,24 +10,30 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cached_property
 
+import numpy as np
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aidmatch import files
 from aidmatch.functions.columns import array_literal
 from aidmatch.functions.vectors import checked_vector, distance
+from aidmatch.operators.arrow import hash_sample
+from aidmatch.operators.joins import lookup
 from aidmatch.operators.ranking import top_k
 from aidmatch.operators.search.blocks import Kernel, Side, join_large_items, join_small_items
 from aidmatch.operators.search.cells import (
+    SAMPLE_ROWS_PER_CELL,
     CellsInReach,
     HomeCells,
     Route,
     ShardedCells,
     cell_sizes,
     fit_centres,
+    share_in_reach,
     sort_into_cells,
 )
 from aidmatch.operators.search.conditions import not_itself
@@ -39,6 +45,10 @@ DEFAULT_K = 2
 # The planes between cells take 16 bytes for each pair of cells, so 16 MB at most.
 MAX_CELLS = 1024
 
+# Cells are built only if a trial with this many queries visits less than this share of the items.
+_TRIAL_QUERIES = 128
+_WORTHWHILE_SHARE = 0.8
+
 _HAS_VECTOR = "embedding IS NOT NULL"
 
 
@@ -74,12 +84,24 @@ class _Cells:
     home: Broadcast[Route]
     in_reach: Broadcast[Route]
 
+    @classmethod
+    def of(cls, items: DataFrame, sizes: np.ndarray, planes: CellsInReach, k: int | None) -> _Cells:
+        measured, broadcast = Side(items), items.sparkSession.sparkContext.broadcast
+        return cls(
+            measured,
+            None if measured.is_small else ShardedCells(measured, sizes),
+            broadcast(HomeCells(planes.centres, sizes, n_items=(k or 0) + 1)),
+            broadcast(planes),
+        )
+
 
 class ExactSearch:
     """Items prepared once for any number of query tables, such as the batches of a stream.
 
     A small index is broadcast. A large one is sorted into cells, and each query first searches
     its own cell to learn how far its hits can lie, then only the cells that reach that close.
+    Vectors without clusters, such as hashed words, gain nothing from cells and get plain tiles.
+    Against a large index, equal queries are searched once.
     """
 
     def __init__(
@@ -91,6 +113,28 @@ class ExactSearch:
     ):
         self.key, self.rule, self._kernel = key, rule, kernel
         self._items = Side(items.withColumnRenamed(key, "item_id").where(_HAS_VECTOR))
+        self._cells_help: bool | None = None
+
+    def save(self, folder: str) -> None:
+        """Store the cells of a plain search for ``k`` neighbours, for later jobs to ``load``."""
+        if self.rule != Rule(k=self.rule.k or 1) or not self._items.n_rows:
+            raise ValueError("Only a search for k neighbours among some items can be stored")
+        cells, items = self._cells, self._cells.items.rows
+        items.write.mode("overwrite").parquet(f"{folder}/items")
+        about = {"sizes": cells.home.value.sizes, "key": self.key, "k": self.rule.k}
+        planes = asdict(cells.in_reach.value)
+        files.write_arrays(items.sparkSession, f"{folder}/cells.npz", **about, **planes)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ExactSearch:
+        """A stored search, which neither clusters nor shuffles its items again."""
+        stored = files.read_arrays(spark, f"{folder}/cells.npz")
+        sizes, key, k = stored.pop("sizes"), str(stored.pop("key")), int(stored.pop("k"))
+        items = spark.read.parquet(f"{folder}/items")
+        search = cls(items.drop("cell"), key, Rule(k=k))
+        search._cells = _Cells.of(items, sizes, CellsInReach(**stored), k)
+        search._cells_help = True
+        return search
 
     def search(self, queries: DataFrame, key: str = "profile_id") -> DataFrame:
         """One row per hit: query key, ``hit_rank`` if the rule has a k, item key, ``distance``."""
@@ -99,38 +143,68 @@ class ExactSearch:
         return hits.toDF(*(names.get(name, name) for name in hits.columns))
 
     def _hits(self, queries: DataFrame) -> DataFrame:
+        items = self._items
+        is_large = items.n_rows >= items.settings.pruning_rows or not items.is_small
+        # With a condition or another kernel, equal vectors need not have equal hits.
+        if not is_large or self.rule.condition or self._kernel is not NearestKernel:
+            return self._hits_of_each(queries)
+        content = F.struct(*(F.xxhash64(F.lit(seed), "embedding") for seed in range(2)))
+        marked = materialize(queries.withColumn("content", content))
+        distinct = materialize(top_k(marked, ["content"], ["query_id"], 1, rank=None))
+        hits = self._hits_of_each(share_out(distinct.drop("content"), "query_id"))
+        by_content = hits.join(distinct.select("query_id", "content"), "query_id").drop("query_id")
+        askers = marked.select("query_id", "content")
+        return lookup(askers, by_content, "content").select(hits.columns)
+
+    def _hits_of_each(self, queries: DataFrame) -> DataFrame:
         items, rule = self._items, self.rule
         schema, everywhere = hits_schema(queries, items.rows, rule), self._kernel(rule, [])
         has_bound = rule.k is not None or rule.radius < math.inf
-        prunes = has_bound and items.n_rows >= items.settings.pruning_rows
-        if items.is_small:
-            if prunes and self._cells.items.is_small:
-                return self._in_broadcast_cells(queries, schema)
+        may_prune = has_bound and items.n_rows >= items.settings.pruning_rows
+        if items.is_small and not may_prune:
             return join_small_items(queries, items, everywhere, schema)
         measured = Side(materialize(queries.withColumn("reach", F.lit(rule.radius + TIE_MARGIN))))
+        if may_prune and self._is_worth_cells(measured, schema):
+            if self._cells.items.is_small:
+                return self._in_broadcast_cells(measured.rows, schema)
+            return self._in_sharded_cells(measured, schema)
+        if items.is_small:
+            return join_small_items(measured.rows, items, everywhere, schema)
+        return merge_hits(join_large_items(measured, items, everywhere, schema), rule)
+
+    def _is_worth_cells(self, queries: Side, schema: str) -> bool:
+        """Try the cells on samples of both sides. This decides the plan, and never the result."""
+        items, rule = self._items, self.rule
         # Sorting the items into cells costs as much as answering a few queries for each cell.
-        if not prunes or measured.n_rows < 4 * min(MAX_CELLS, math.isqrt(items.n_rows)):
-            return merge_hits(join_large_items(measured, items, everywhere, schema), rule)
-        if self._cells.items.is_small:
-            return self._in_broadcast_cells(measured.rows, schema)
-        return self._in_sharded_cells(measured, schema)
+        is_few = queries.n_rows < 4 * min(MAX_CELLS, math.isqrt(items.n_rows))
+        if self._cells_help is None and not is_few:
+            probes = hash_sample(queries.rows, "query_id", queries.n_rows, _TRIAL_QUERIES)
+            if rule.k:
+                hits = join_large_items(Side(probes), items, self._kernel(rule, []), schema)
+                probes = self._within_kth(probes, merge_hits(hits, rule))
+            n_sampled = len(self._centres) * SAMPLE_ROWS_PER_CELL
+            sample = hash_sample(items.rows, "item_id", items.n_rows, n_sampled)
+            share = share_in_reach(sample, self._centres, probes.toArrow())
+            self._cells_help = share < _WORTHWHILE_SHARE
+        return bool(self._cells_help)
+
+    def _within_kth(self, queries: DataFrame, hits: DataFrame) -> DataFrame:
+        """The queries, with their ``reach`` cut to the last of k hits that they already have."""
+        kth = hits.where(F.col("hit_rank") == self.rule.k).select("query_id", "distance")
+        reach = F.least("reach", F.col("distance") + TIE_MARGIN)
+        return queries.join(kth, "query_id", "left").withColumn("reach", reach).drop("distance")
+
+    @cached_property
+    def _centres(self) -> np.ndarray:
+        return fit_centres(self._items.rows, self._items.n_rows, MAX_CELLS)
 
     @cached_property
     def _cells(self) -> _Cells:
-        items, n_rows, k = self._items.rows, self._items.n_rows, self.rule.k
-        if k:
-            items = materialize(drop_surplus_copies(items, k))
-            n_rows = items.count()
-        centres = fit_centres(items, n_rows, MAX_CELLS)
-        items = materialize(sort_into_cells(items, centres))
-        measured, sizes = Side(items), cell_sizes(items, len(centres))
-        broadcast = items.sparkSession.sparkContext.broadcast
-        return _Cells(
-            measured,
-            None if measured.is_small else ShardedCells(measured, sizes),
-            broadcast(HomeCells(centres, sizes, n_items=(k or 0) + 1)),
-            broadcast(CellsInReach.measure(items, centres)),
-        )
+        items, centres, k = self._items.rows, self._centres, self.rule.k
+        needed = materialize(drop_surplus_copies(items, k)) if k else items
+        placed = materialize(sort_into_cells(needed, centres))
+        planes = CellsInReach.measure(placed, centres)
+        return _Cells.of(placed, cell_sizes(placed, len(centres)), planes, k)
 
     def _in_broadcast_cells(self, queries: DataFrame, schema: str) -> DataFrame:
         cells = self._cells
@@ -145,12 +219,7 @@ class ExactSearch:
             return merge_hits(cells.shards.join(side, shards, kernel, schema), rule)
 
         if rule.k:
-            kth = hits_on(cells.home, queries).where(F.col("hit_rank") == rule.k)
-            bounded = (
-                queries.rows.join(kth.select("query_id", "distance"), "query_id", "left")
-                .withColumn("reach", F.least("reach", F.col("distance") + TIE_MARGIN))
-                .drop("distance")
-            )
+            bounded = self._within_kth(queries.rows, hits_on(cells.home, queries))
             queries = Side(materialize(bounded))
         return hits_on(cells.in_reach, queries)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from aidmatch.operators.search.blocks import Side, join_small_items
 from aidmatch.operators.search.cells import ShardedCells, cell_sizes
 from aidmatch.operators.search.conditions import within_scope
-from aidmatch.operators.search.exact import hits_schema, merge_hits
+from aidmatch.operators.search.exact import hits_schema, knn_join, merge_hits
 from aidmatch.operators.search.kernel import NearestKernel, Rule
 from aidmatch.runtime import materialize
 
@@ -44,10 +44,13 @@ def scoped_knn_join(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
     """Each query's ``k`` nearest items among those of its own ``scope`` and those without one.
 
     ``queries`` has ``query_id`` and ``items`` has ``item_id``, each with ``embedding`` and
-    ``scope``. A query is never compared with the items of most other scopes.
+    ``scope``. A query is never compared with the items of most other scopes. Everyone must search
+    the items without a scope, so these get a search of their own, which skips distant cells.
     """
-    open_cell = F.lit(SCOPE_CELLS)
-    cell = F.when(F.isnull("scope"), open_cell).otherwise(F.pmod(F.hash("scope"), SCOPE_CELLS))
-    search = CellSearch(items.withColumn("cell", cell), SCOPE_CELLS + 1)
-    listing = queries.withColumn("cells", F.array(open_cell, cell))
-    return search.search(listing, Rule(k=k, condition=within_scope))
+    rule, queries = Rule(k=k, condition=within_scope), materialize(queries)
+    cell, has_scope = F.pmod(F.hash("scope"), SCOPE_CELLS), F.isnotnull("scope")
+    search = CellSearch(items.where(has_scope).withColumn("cell", cell), SCOPE_CELLS)
+    own = search.search(queries.where(has_scope).withColumn("cells", F.array(cell)), rule)
+    open_to_all = items.where(~has_scope).drop("scope")
+    common = knn_join(queries.drop("scope"), open_to_all, k, "query_id", "item_id")
+    return merge_hits(own.unionByName(common), rule)

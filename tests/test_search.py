@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from aidmatch.operators.search.approximate import ApproximateIndex
-from aidmatch.operators.search.blocks import Side
+from aidmatch.operators.search.blocks import Side, cut_into_tiles
 from aidmatch.operators.search.cells import CellsInReach, cell_sizes, fit_centres, sort_into_cells
 from aidmatch.operators.search.compact import CompactIndex
 from aidmatch.operators.search.conditions import not_itself, within_scope
@@ -190,6 +190,15 @@ def test_a_large_side_is_never_broadcast(configure, items):
         Side(items).broadcast()
 
 
+def test_every_query_meets_every_item_once_at_fifty_terabytes_a_side(queries, items):
+    sides = Side(queries.select("query_id").limit(2)), Side(items.select("item_id").limit(2))
+    for side in sides:
+        side.shard_bytes = {0: 50 << 40}
+    tiles = cut_into_tiles(*sides)
+    met = tiles.queries.hint("merge").join(tiles.items, "tile").drop("tile").collect()
+    assert tiles.n_tiles > 2**31 and len(met) == len(set(met)) == 4
+
+
 def test_distant_cells_are_skipped(items):
     centres = fit_centres(items, len(ITEMS), max_cells=64)
     placed = sort_into_cells(items, centres)
@@ -198,6 +207,32 @@ def test_distant_cells_are_skipped(items):
     assert (visits @ cell_sizes(placed, len(centres))).mean() < len(ITEMS) / 3
 
 
+def test_cells_are_built_only_where_they_help_and_equal_queries_search_once(
+    configure, spark, queries, items, monkeypatch
+):
+    use_plan(configure, "sharded_cells")
+    in_cells, n_searched = ExactSearch._in_sharded_cells, []
+
+    def counting(self, side, schema):
+        n_searched.append(side.n_rows)
+        return in_cells(self, side, schema)
+
+    monkeypatch.setattr(ExactSearch, "_in_sharded_cells", counting)
+    knn_join(queries, items, 2, "query_id", "item_id")
+    noise = dict(enumerate(np.random.default_rng(0).integers(-9, 9, (200, 200)).astype(float)))
+    frames = (vector_frame(spark, key, noise) for key in ("query_id", "item_id"))
+    assert_same_hits(knn_join(*frames, 2, "query_id", "item_id"), neighbours(noise, noise, 2))
+    assert n_searched == [len(set(map(tuple, QUERIES.values())))]
+
+
+def test_stored_cells_serve_a_later_job(configure, spark, queries, items, tmp_path, monkeypatch):
+    use_plan(configure, "sharded_cells")
+    ExactSearch(items, "item_id", Rule(k=3)).save(str(tmp_path))
+    monkeypatch.delattr("aidmatch.operators.search.exact.sort_into_cells")
+    hits = ExactSearch.load(spark, str(tmp_path)).search(queries, "query_id")
+    assert_same_hits(hits, neighbours(QUERIES, ITEMS, 3))
+
+
 elements = st.floats(width=32, allow_nan=False, allow_infinity=False) | st.sampled_from([0.0, 1.0])
 vector_lists = st.lists(st.lists(elements, min_size=3, max_size=3), min_size=1, max_size=12)
 
