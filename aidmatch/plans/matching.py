@@ -13,10 +13,13 @@ from aidmatch.models.language import DigestModel, LanguageModel, gguf_model
 from aidmatch.models.rule_based import CriteriaChecker
 from aidmatch.operators.curation import curate
 from aidmatch.operators.generation import attach_payload
+from aidmatch.operators.indexing import apply_revisions
 from aidmatch.operators.matching import Matcher
 from aidmatch.operators.ranking import top_k
+from aidmatch.operators.revisions import revised
 from aidmatch.operators.search.exact import DEFAULT_K, knn_join
-from aidmatch.plans.indexing import index_schemes, sentence_encoder
+from aidmatch.operators.stored_reports import StoredReports
+from aidmatch.plans.indexing import existing_or_new_index, index_schemes, sentence_encoder
 from aidmatch.plans.outputs import Output
 from aidmatch.runtime import materialize, spread
 from aidmatch.sources.dataset import Dataset
@@ -43,6 +46,59 @@ def match_profiles(
     return out.store_table(matcher.reports(data.table("profiles")), "reports")
 
 
+def serve(
+    index_folder: str,
+    requests: DataFrame,
+    current_catalog: DataFrame,
+    encoder: Encoder,
+    model: LanguageModel,
+) -> DataFrame:
+    """Answer requests from a stored index, which is only read, and count their outdated hits."""
+    index = StoredIndex.load(requests.sparkSession, index_folder)
+    return Matcher(index, encoder, model).checked_reports(requests, current_catalog)
+
+
+def serve_from_existing_index(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    encoder: Encoder = HashingEncoder(),
+    model: LanguageModel = DigestModel(),
+) -> DataFrame:
+    """Answer every request from an earlier run's index, and flag hits that were revised since.
+
+    No scheme is embedded if ``output`` holds an index, such as that of ``build_vector_index``.
+    Otherwise one is stored there first.
+    """
+    data, out = Dataset(spark, data_dir), Output.of(spark, output, "serving")
+    index = StoredIndex.find(spark, out.path("index"))
+    if not (index and index.manifest.ready):
+        index_schemes(data, out, encoder)
+    current = revised(data.table("schemes"), data.table("scheme_revisions"))
+    return serve(out.path("index"), data.table("profiles"), current, encoder, model)
+
+
+def refresh_stored_reports(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    encoder: Encoder = HashingEncoder(),
+    model: LanguageModel = DigestModel(),
+) -> DataFrame:
+    """Bring the stored reports up to date after revisions, asking the model only new questions.
+
+    If ``output`` holds no reports yet, those of the unrevised catalog are stored first.
+    """
+    data, out = Dataset(spark, data_dir), Output.of(spark, output, "reports")
+    index, profiles = existing_or_new_index(data, out, encoder), data.table("profiles")
+    reports = StoredReports(spark, out.path("reports"))
+    if reports.table.last_batch < 0:
+        reports.rebuild(Matcher(index, encoder, model), profiles)
+    apply_revisions(index, data.table("scheme_revisions"), encoder)
+    reports.refresh(Matcher(index, encoder, model), profiles)
+    return reports.read()
+
+
 def language_model(spark: SparkSession) -> LanguageModel:
     """The instruction-tuned model that the session names, or else the rule-based checker."""
     if path := spark.conf.get(LANGUAGE_MODEL_SETTING, None):

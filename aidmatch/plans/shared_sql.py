@@ -176,8 +176,12 @@ def reports(hits: str) -> str:
     """
 
 
+def matched_hits(schemes: str) -> str:
+    """A subquery of the hits, prompts and answers that the stand-in models give for a catalog."""
+    queries = hashed_vectors(PROFILES, "profile_id", "profile")
+    return prompts(nearest(queries, hashed_vectors(schemes, "scheme_id", SEARCH_CONTEXT)), schemes)
+
+
 def matched_reports(schemes: str) -> str:
     """A query of the reports that the stand-in models give for a catalog."""
-    queries = hashed_vectors(PROFILES, "profile_id", "profile")
-    hits = nearest(queries, hashed_vectors(schemes, "scheme_id", SEARCH_CONTEXT))
-    return reports(prompts(hits, schemes))
+    return reports(matched_hits(schemes))

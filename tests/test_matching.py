@@ -1,13 +1,19 @@
 """From profiles, and from raw files, to reports."""
 
+from functools import partial
+
 import pytest
 
 from aidmatch.models.encoders import HashingEncoder
 from aidmatch.models.language import DigestModel
-from aidmatch.plans import matching
+from aidmatch.operators.matching import Matcher
+from aidmatch.operators.search.approximate import ApproximateIndex
+from aidmatch.operators.search.kernel import Rule
+from aidmatch.plans import indexing, matching
 from aidmatch.plans.end_to_end import files_to_reports
 from aidmatch.plans.end_to_end_sql import REPORTS_FROM_FILES_SQL
 from aidmatch.sources.dataset import Dataset
+from aidmatch.sources.index_store import StoredIndex
 from tests.comparison import assert_same_table, run_sql
 from tests.doubles import BrokenEncoder, BrokenModel, CallLog
 from tests.odd_tables import DELIVERIES
@@ -52,3 +58,41 @@ def test_reports_with_verdicts_name_their_model(spark, odd_dir):
     assert len(rows) == 9 and {row.model for row in rows.values()} == {"criteria-checker"}
     assert "### Widow Pension\n**Analysis:** Eligible" in rows[1].report
     assert "does not confirm: age. Benefits: Up to 12,000" in rows[2].report
+
+
+def test_serving_embeds_no_scheme_and_notices_revisions(spark, odd_dir, tmp_path):
+    calls, output = CallLog(tmp_path), tmp_path / "output"
+    indexing.build_vector_index(spark, odd_dir, str(output), calls.encoder())
+    calls.take()
+    stored = {path: path.stat().st_mtime_ns for path in output.rglob("*")}
+    served = matching.serve_from_existing_index(spark, odd_dir, str(output), calls.encoder())
+    assert {(row.n_hits, row.n_outdated) for row in served.collect()} >= {(0, 0), (2, 2)}
+    requests = Dataset(spark, odd_dir).table("profiles").collect()
+    assert calls.take() == sorted({row.profile for row in requests} - {None, ""})
+    assert {path: path.stat().st_mtime_ns for path in output.rglob("*")} == stored
+
+
+def test_a_further_refresh_asks_nothing_and_changes_nothing(spark, odd_dir, tmp_path):
+    calls = CallLog(tmp_path)
+
+    def refresh():
+        output, model = str(tmp_path / "output"), calls.model()
+        return matching.refresh_stored_reports(spark, odd_dir, output, model=model).toArrow()
+
+    first = refresh()
+    n_new = {row["report"]: row["n_new_prompts"] for row in first.to_pylist()}
+    prompts = calls.take()
+    assert len(prompts) == len(set(prompts)) <= 5 * 2 + sum(n_new.values()) < 5 * 4
+    assert_same_table(refresh(), first)
+    assert calls.take() == []
+
+
+def test_a_matcher_takes_another_search(spark, odd_dir, tmp_path):
+    matching.match_profiles(spark, odd_dir, str(tmp_path))
+    index, rule = StoredIndex.load(spark, str(tmp_path / "index")), Rule(k=1)
+    items, typical = (index.vectors().toDF(key, "embedding") for key in ("item_id", "query_id"))
+    cells = ApproximateIndex.build(items, str(tmp_path / "cells"), rule, typical)
+    search = partial(cells.search, rule=rule)
+    matcher = Matcher(index, HashingEncoder(), DigestModel(), search=search)
+    reports = dict(matcher.reports(Dataset(spark, odd_dir).table("profiles")).collect())
+    assert reports[2].count("###") == 1 and "widow pension" in reports[2].lower()
