@@ -92,7 +92,7 @@ def _locations(file: pa.NativeFile) -> Iterator[dict]:
 
 
 def locate_records(packages: DataFrame) -> DataFrame:
-    """The ``path``, ``url``, byte ``offset`` and ``length`` of each record in the packages' indexes.
+    """The ``path``, ``url``, byte ``offset`` and ``length`` of each record that is indexed.
 
     Null and repeated values of ``path`` add no rows. A package that is damaged, has no index or
     holds its archives deflated is an error that names it.

@@ -12,8 +12,8 @@ _GZIP_MAGIC = b"\x1f\x8b"
 
 def format_record(headers: Mapping[str, object], block: bytes) -> bytes:
     """A gzipped record. Headers whose value is None are left out."""
-    fields = {**headers, "Content-Length": len(block)}
-    lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items() if value is not None)]
+    fields = (f"{name}: {value}" for name, value in headers.items() if value is not None)
+    lines = ["WARC/1.1", *fields, f"Content-Length: {len(block)}"]
     record = b"".join(["\r\n".join(lines).encode(), _BLANK_LINE, block, _BLANK_LINE])
     return gzip.compress(record, compresslevel=3, mtime=0)
 

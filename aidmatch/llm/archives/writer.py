@@ -105,7 +105,7 @@ def _write_package(
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Pages with the ``original`` that they revisit, if any, in which case their payload is empty."""
+    """Pages with the ``original`` that they revisit, if any. A revisit has no payload."""
     payload = F.coalesce("html", F.lit("")).cast("binary")
     digested = pages.select(F.col("page_id").cast("bigint"), "url", payload.alias("payload"))
     digested = digested.withColumns({"digest": F.sha1("payload"), "n_bytes": F.length("payload")})
@@ -155,4 +155,5 @@ def write_archives(
             yield pa.record_batch({"path": [path], "n_records": [n_records]})
 
     planned = _with_originals(pages, min_revisit_bytes)
-    return store(map_batches(planned, write, "path string, n_records bigint"), f"{folder}/_manifest")
+    packages = map_batches(planned, write, "path string, n_records bigint")
+    return store(packages, f"{folder}/_manifest")

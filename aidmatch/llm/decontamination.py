@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from aidmatch.functions.columns import named, once
 from aidmatch.llm.corpus import SLICE_BYTES, annotate, unpack, unused_name
 from aidmatch.llm.fm_index import NO_SYMBOL, FMIndex
-from aidmatch.llm.word_columns import NOT_ALPHANUMERIC
 from aidmatch.llm.words import Words, ranges
 from aidmatch.runtime import materialize
 
@@ -28,10 +27,6 @@ _SPANS = f"array<struct<{', '.join(f'{name}: bigint' for name in _SPAN_FIELDS)}>
 _END_OF_TEXT, _FIRST_WORD, _ABSENT = 1, 2, -2
 
 
-def _words(texts: pa.Array) -> Words:
-    return Words.of(pc.ascii_lower(texts), NOT_ALPHANUMERIC)
-
-
 def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of numbers below 2³¹, sorted."""
     return np.divmod(np.unique(left.astype(np.int64) << 32 | right), 1 << 32)
@@ -55,7 +50,7 @@ class _Phrases:
 
     @classmethod
     def of(cls, items: list[Row], window_words: int) -> _Phrases:
-        words = _words(pa.array([item.text for item in items], pa.large_string()))
+        words = Words.folded(pa.array([item.text for item in items], pa.large_string()))
         counts = np.maximum(words.counts - window_words + 1, np.sign(words.counts))
         item = np.repeat(np.arange(len(items)), counts)
         starts, ends = ranges(words.bounds[:-1], counts), words.bounds[item + 1]
@@ -82,7 +77,7 @@ class _Phrases:
 
     def find(self, texts: pa.Array) -> tuple[np.ndarray, pa.ListArray, pa.ListArray]:
         """For each text of a shard: its number of words, its merged spans and its items."""
-        words = _words(texts)
+        words = Words.folded(texts)
         window, text, start = self._occurrences(words)
         lengths = np.count_nonzero(self.windows[window] != NO_SYMBOL, axis=1)
         reach = np.maximum.accumulate(start + lengths)
@@ -173,10 +168,10 @@ def find_contamination(
 ) -> DataFrame:
     """Add ``n_words``, ``n_hit``, ``spans`` and ``item_ids``, for items with ``item_id``, ``text``.
 
-    Words are runs of ASCII letters, digits and any other scripts, with A to Z in lower case. A
-    window is ``window_words`` consecutive words of an item, or all words of a shorter one. A word
-    is hit if it lies in an occurrence of a window. ``spans`` are the runs of hit words, as half-open
-    ranges of words and of UTF-8 bytes. ``item_ids`` are distinct strings in order.
+    Words are those of ``Words.folded``. A window is ``window_words`` consecutive words of an item,
+    or all words of a shorter one. A word is hit if it lies in an occurrence of a window. ``spans``
+    are the runs of hit words, as half-open ranges of words and of UTF-8 bytes. ``item_ids`` are
+    distinct strings in order.
 
     Null and wordless texts have no words and no windows. An item with a null id hits but is not
     listed; repeated items count once. Each row is judged by its whole text alone, so repeated rows

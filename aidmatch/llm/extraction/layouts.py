@@ -122,13 +122,15 @@ class _Composer:
             case 7:
                 return self._text(MAIN, self._typical_length) + self._paragraph()
             case 8:
-                kind = self._random.choice(["advert", "advert", "sidebar", "links", "form", "notice"])
+                kinds = ["advert", "advert", "sidebar", "links", "form", "notice"]
+                kind = self._random.choice(kinds)
                 return self._furniture(kind, always_named=True) + self._paragraph()
             case _:
                 return self._paragraph()
 
     def _article(self) -> str:
-        title = f"<h1>{self._text(MAIN, 35)}</h1>" if self._chance(0.8) else self._heading(MAIN, 0.5)
+        has_title = self._chance(0.8)
+        title = f"<h1>{self._text(MAIN, 35)}</h1>" if has_title else self._heading(MAIN, 0.5)
         title = self._box("header", title) if self._chance(0.12) else title
         if self._chance(0.08):
             line = self._random.choice(["{}<br>", "<div>{}</div>"])
@@ -151,9 +153,8 @@ class _Composer:
             middle = f"<table><tr>{cells}</tr></table>"
         top = self._any_of(share / 2, "notice") + self._any_of(share, "header", "menu", "advert")
         bottom = self._any_of(share / 4, "comments", "advert") + self._any_of(share * 1.5, "footer")
-        wrapper = self._random.choice(
-            ["{}"] * 10 + ["<div>{}</div>"] * 4 + ["<form>{}</form>", '<div id="has-sidebar">{}</div>']
-        )
+        misleading = ["<form>{}</form>", '<div id="has-sidebar">{}</div>']
+        wrapper = self._random.choice(["{}"] * 10 + ["<div>{}</div>"] * 4 + misleading)
         if self._chance(0.5):
             return wrapper.format(top + middle + bottom)
         return top + wrapper.format(middle) + bottom

@@ -49,7 +49,8 @@ def fit_model(labelled: DataFrame, max_pages: int = 2000) -> BoostedTrees:
         raise ValueError("There is no labelled page to learn from")
     forest = parse(page.html for page in sample)
     blocks = (forest.texts[root : forest.end[root]] for root in forest.roots)
-    return _fit(forest, np.concatenate([*map(_labels, blocks, (page.main_text for page in sample))]))
+    labels = [_labels(own, page.main_text) for own, page in zip(blocks, sample)]
+    return _fit(forest, np.concatenate(labels))
 
 
 def decode(forest: Forest, log_odds: np.ndarray) -> np.ndarray:

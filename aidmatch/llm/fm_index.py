@@ -90,7 +90,7 @@ class WaveletTree:
 
 
 class FMIndex:
-    """An index of a sequence of positive symbols. It keeps every ``sampling``-th suffix position."""
+    """An index of positive symbols, which keeps every ``sampling``-th suffix position."""
 
     def __init__(self, symbols: np.ndarray, sampling: int = 8):
         text = np.append(symbols, 0).astype(np.int32)

@@ -1,4 +1,4 @@
-"""A quality filter that rejects documents which are unlike the bulk of their language and source."""
+"""A quality filter that rejects documents unlike the bulk of their language and source."""
 
 from __future__ import annotations
 

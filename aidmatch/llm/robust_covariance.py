@@ -83,7 +83,7 @@ class RobustCovariance:
     chunk_rows: int = 4096
 
     def fit(self, rows: DataFrame, store: Store) -> DataFrame:
-        """``centre`` and flattened ``precision`` for each ``population`` of rows with a ``vector``."""
+        """``centre`` and flattened ``precision`` of the ``vector`` in each ``population``."""
         starts = store(self._starts(rows))
         chunks = store(self._chunks(rows, starts))
         moving, done = starts.drop("n"), []
@@ -147,7 +147,8 @@ class RobustCovariance:
                     np.asarray(batch[name][at].values, np.float64).reshape(-1, self.dimensions)
                     for name in ("vectors", "centre", "precision")
                 )
-                ring = np.searchsorted(_RING_EDGES, ((x - centre) @ precision * (x - centre)).sum(1))
+                squares = ((x - centre) @ precision * (x - centre)).sum(axis=1)
+                ring = np.searchsorted(_RING_EDGES, squares)
                 terms = np.vstack([np.ones(len(x)), x.T])
                 products = terms[upper[0]] * terms[upper[1]]
                 sums = [np.bincount(ring, product, len(_RING_EDGES) + 1) for product in products]

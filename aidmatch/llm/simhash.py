@@ -25,6 +25,7 @@ from aidmatch.operators.components import connected_components
 from aidmatch.operators.joins import lookup
 
 _BLOCK = "rotation int, first bigint, last bigint, mask bigint, pattern bigint, codes array<bigint>"
+_MEETING = "rotation int, first bigint, other bigint"
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -133,11 +134,11 @@ class _Tables:
         meetings = (
             blocks.drop("codes")
             .groupBy("rotation")
-            .applyInArrow(lambda table: self.meetings(table), "rotation int, first long, other long")
+            .applyInArrow(lambda table: self.meetings(table), _MEETING)
         )
         others = blocks.selectExpr("rotation", "first AS other", "codes AS others")
         pairs = meetings.join(blocks, ["rotation", "first"]).join(others, ["rotation", "other"])
-        pairs = pairs.selectExpr("rotation", "codes", "if(first = other, array(), others) AS others")
+        pairs = pairs.selectExpr("rotation", "codes", "if(first = other, array(), others) AS later")
         return map_batches(pairs, self.forests, "node bigint, root bigint")
 
 

@@ -8,8 +8,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from aidmatch.llm.word_columns import SPACE
+from aidmatch.llm.word_columns import NOT_ALPHANUMERIC, SPACE
 
 
 @functools.cache
@@ -63,9 +64,9 @@ class Words:
     text_starts: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, separators: str = SPACE) -> Words:
-        """Split texts at a class of ASCII characters."""
-        return cls.of_bytes(*utf8(texts), separators)
+    def folded(cls, texts: pa.Array) -> Words:
+        """Runs of ASCII letters, digits and all that is not ASCII, with A to Z in lower case."""
+        return cls.of_bytes(*utf8(pc.ascii_lower(texts)), NOT_ALPHANUMERIC)
 
     @classmethod
     def of_bytes(
