@@ -33,10 +33,13 @@ STRUCTURE = {
 
 _ALL = FURNITURE | CONTENT | STRUCTURE
 BIT = {name: 1 << place for place, name in enumerate(_ALL)}
+# An element that is an article by its tag, whatever its attributes say.
+ARTICLE_TAG = 1 << len(BIT)
 ANY_FURNITURE = sum(BIT[name] for name in FURNITURE)
 ANY_CONTENT = sum(BIT[name] for name in CONTENT)
 
 TAG_CUES = {tag: BIT[name] for name, (tags, _) in _ALL.items() for tag in tags.split()}
+TAG_CUES |= {tag: TAG_CUES[tag] | ARTICLE_TAG for tag in ("article", "main")}
 _TOKEN_CUES = {token: BIT[name] for name, (_, tokens) in _ALL.items() for token in tokens.split()}
 
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from aidmatch.llm.extraction.cues import ANY_CONTENT, ANY_FURNITURE, BIT
+from aidmatch.llm.extraction.cues import ANY_CONTENT, ANY_FURNITURE, ARTICLE_TAG, BIT
 from aidmatch.llm.extraction.dom import Forest
 from aidmatch.llm.words import bounds_of
 
@@ -86,6 +86,7 @@ def node_features(forest: Forest) -> np.ndarray:
         walk.above(is_article),
         forest.depth[furniture] - forest.depth[content],
         has(BIT["header"])[furniture],
+        has(ARTICLE_TAG)[furniture],
         titles[furniture],
         contents[furniture],
         page_share[furniture],
@@ -96,6 +97,8 @@ def node_features(forest: Forest) -> np.ndarray:
         stories[titled],
         page_share[titled],
         titles[walk.root],
+        walk.below(has(BIT["title"]) & (in_furniture == 0))[walk.root],
+        plain_chars[walk.root],
         contents[walk.root],
         articles[walk.root],
     ]

@@ -47,19 +47,28 @@ class _Composer:
         text = self._text(OTHER, typical) + f" {self._link()}" * self._chance(0.3)
         return f"<p>{text}</p>" if self._chance(0.5) else text
 
+    def _token(self, kinds: dict[str, tuple[str, str]]) -> str:
+        return self._random.choice(self._random.choice(list(kinds.values()))[1].split())
+
     def _box(self, kind: str, inside: str, always_named: bool = False) -> str:
         tags, tokens = (names.split() for names in (FURNITURE | CONTENT)[kind])
         inside = f"<div>{inside}</div>" if self._chance(0.15) else inside
-        tagged = tags and self._chance(self._tagged)
-        tag = tags[0] if tagged else "div"
+        tagged = bool(tags) and self._chance(self._tagged)
+        plain_tag = "div" if "<" in inside else self._random.choice(["div", "div", "p"])
+        tag = tags[0] if tagged else plain_tag
         named = self._chance(0.3) if tagged else always_named or self._chance(self._named)
-        attributes = f' class="{self._random.choice(tokens)}"' * named
-        return f"<{tag}{attributes}>{inside}</{tag}>"
+        # Names such as "main-menu" are common, and such as "post tag-social" are not rare.
+        other_kinds, share = (CONTENT, 0.25) if kind in FURNITURE else (FURNITURE, 0.05)
+        is_mixed = (kind in FURNITURE or tagged and f">{MAIN}" in inside) and self._chance(share)
+        name = self._random.choice(tokens) + f"-{self._token(other_kinds)}" * is_mixed
+        return f"<{tag}{f' class={name}' * named}>{inside}</{tag}>"
 
     def _comment(self) -> str:
         words = self._some(lambda: f"<p>{self._text(OTHER, 200)}</p>", 1, 1, 2, 3)
         words = self._box(self._random.choice(list(CONTENT)), words) if self._chance(0.3) else words
         signed = f"<div>{self._link()} {self._text(OTHER, 12)}</div>" * self._chance(0.6) + words
+        if self._chance(0.1):
+            return f"<article class=comment>{signed}</article>"
         return self._box("comments", signed) if self._chance(0.6) else f"<div>{signed}</div>"
 
     def _teaser(self) -> str:
@@ -72,7 +81,7 @@ class _Composer:
                 inside = self._links(8)
             case "header":
                 name = self._link(15) if self._chance(0.5) else self._text(OTHER, 15)
-                inside = f"<h1>{name}</h1>" if self._chance(0.3) else f"<div>{name}</div>"
+                inside = f"<h1>{name}</h1>" if self._chance(0.5) else f"<div>{name}</div>"
                 inside += self._blurb(40) * self._chance(0.4) + self._any_of(0.5, "menu")
             case "footer":
                 inside = self._links(10) * self._chance(0.4) + self._blurb(80)
@@ -90,7 +99,8 @@ class _Composer:
                 inside = self._heading(OTHER, 0.6) + more
             case _:
                 inside = self._blurb(90)
-        return self._box(kind, inside, always_named)
+        # Unnamed, these could not be told from the paragraphs of an article.
+        return self._box(kind, inside, always_named or kind in ("comments", "sidebar"))
 
     def _any_of(self, share: float, *kinds: str, always_named: bool = False) -> str:
         return "".join(self._furniture(kind, always_named) for kind in kinds if self._chance(share))
@@ -129,9 +139,9 @@ class _Composer:
                 return self._paragraph()
 
     def _article(self) -> str:
-        has_title = self._chance(0.8)
-        title = f"<h1>{self._text(MAIN, 35)}</h1>" if has_title else self._heading(MAIN, 0.5)
-        title = self._box("header", title) if self._chance(0.12) else title
+        has_title, has_box = self._chance(0.65), self._chance(0.9)
+        title = f"<h1>{self._text(MAIN, 35)}</h1>" if has_title else self._heading(MAIN, 0.3)
+        title = self._box("header", title) if has_box and self._chance(0.12) else title
         if self._chance(0.08):
             line = self._random.choice(["{}<br>", "<div>{}</div>"])
             body = self._some(lambda: line.format(self._text(MAIN, 300)), 1, 3, 6)
@@ -141,7 +151,8 @@ class _Composer:
         body = self._box(self._random.choice(list(CONTENT)), body) if self._chance(0.25) else body
         body += self._any_of(0.1, "links", "footer", "comments", "form", always_named=True)
         body = self._any_of(0.05, "menu", "advert", always_named=True) + title + body
-        return self._box("article", body) if self._chance(0.88) else body
+        kind = self._random.choice(["article", "article", "article", "main"])
+        return self._box(kind, body) if self._chance(0.9) else body
 
     def page(self) -> str:
         share = self._random.choice([0, 0.3, 0.3, 0.5, 0.5, 0.5, 0.7, 0.7])

@@ -26,7 +26,7 @@ def _fit(forest: Forest, is_main_text: Sequence[bool]) -> BoostedTrees:
 
 
 @functools.cache
-def layout_model(n_pages: int = 2000) -> BoostedTrees:
+def layout_model(n_pages: int = 3000) -> BoostedTrees:
     """A model that needs no labelled data, fitted on ``n_pages`` composed layouts."""
     forest = parse(map(compose_page, range(n_pages)))
     return _fit(forest, [text.startswith(MAIN) for text in forest.texts])
