@@ -9,23 +9,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
-from aidmatch.llm.corpus import attach, doc_key
+from aidmatch.llm.corpus import attach, doc_key, slices
 from aidmatch.llm.license_templates import TEMPLATES, Template
-from aidmatch.llm.word_columns import NOT_ALPHANUMERIC, lower_ascii, words
+from aidmatch.llm.words import Words
+from aidmatch.operators.arrow import Batches, map_batches
 
 # Templates are broadcast, at about twenty times their size.
 MAX_TEMPLATE_CHARACTERS = 5_000_000
-_TEMPLATE = ["template", "label", "n_words", "gram_words", "min_score", "max_drift"]
+
+_MATCH = ["doc", "n_words", "template", "label", "length", "gram_words", "min_score", "max_drift"]
 
 # The words that runs cover when taken in order, each moving forward in both texts.
 _ALIGNED_WORDS = """
     aggregate(
         hits,
-        named_struct('at', -gram_words, 'place', -gram_words, 'n', 0),
+        named_struct('at', -gram_words, 'place', -gram_words, 'n', 0L),
         (last, hit) -> if(
             hit.at > last.at AND hit.place > last.place,
             named_struct(
@@ -40,69 +45,93 @@ _ALIGNED_WORDS = """
 """
 
 
-def license_words(text: Column | str) -> Column:
-    """Runs of ASCII letters, digits and any other scripts, with A to Z in lower case."""
-    return words(lower_ascii(text), NOT_ALPHANUMERIC)
-
-
-def _grams(rows: DataFrame, place: str) -> DataFrame:
-    """A row for every run of ``gram_words`` in ``words``, with the run's place and hash."""
-    places = "if(size(words) < gram_words, NULL, sequence(0, size(words) - gram_words))"
-    gram = f"slice(words, {place} + 1, gram_words)"
-    return rows.selectExpr("*", f"explode({places}) AS {place}").selectExpr(
-        "*", f"xxhash64({gram}) AS hash"
-    )
-
-
-def _template_grams(
-    spark: SparkSession, templates: Sequence[Template], gram_words: int, max_drift: int
-) -> DataFrame:
-    if not 0 < sum(len(template.text) for template in templates) <= MAX_TEMPLATE_CHARACTERS:
-        raise ValueError(f"Templates must have from 1 to {MAX_TEMPLATE_CHARACTERS} characters")
-    listed = spark.createDataFrame(pa.Table.from_pylist([t._asdict() for t in templates]))
-    described = listed.withColumn("words", license_words("text")).selectExpr(
-        "name AS template",
-        "label",
-        "words",
-        "size(words) AS n_words",
-        f"least(size(words), {gram_words}) AS gram_words",
-        "double(min_score)",
-        f"least(int((1 - min_score) * size(words)), {max_drift}) AS max_drift",
-    )
-    grams = _grams(described.where("n_words > 0"), "place")
-    return grams.withColumn("gram", F.expr("slice(words, place + 1, gram_words)")).drop("words")
+class _Grams:
+    """Rolling hashes of word runs, for each length of run that some template needs.
 
+    Words are digits: one for each word of the templates, and one for all others. So a run has the
+    hash of a template's run only if it has the very same words.
+    """
 
-def _votes(docs: DataFrame, template_grams: DataFrame) -> DataFrame:
-    """For each document, template and diagonal, the places of the runs that lie on it."""
-    lengths = F.lit(template_grams.agg(F.collect_set("gram_words")).first()[0]).cast("array<int>")
-    texts = docs.select(doc_key().alias("doc"), license_words("text").alias("words"))
-    grams = _grams(texts.withColumn("gram_words", F.explode(lengths)), "at")
+    def __init__(self, templates: Sequence[Template], gram_words: int):
+        if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARACTERS:
+            raise ValueError(f"Templates may have {MAX_TEMPLATE_CHARACTERS} characters in all")
+        words = Words.folded(pa.array([template.text for template in templates], pa.string()))
+        self._templates, self._words = templates, words
+        self._base = len(words.vocabulary) + 2
+        self.lengths = sorted({min(n, gram_words) for n in words.counts.tolist()})
+        if min(self.lengths, default=0) < 1 or self._base**gram_words >= 2**63:
+            raise ValueError("Every template needs a word, and a run's hash must fit 63 bits")
+
+    def _hashes(self, words: Words) -> np.ndarray:
+        """A row for each word and a column for each length; zero where the text ends too soon."""
+        known = pc.index_in(words.vocabulary, self._words.vocabulary).fill_null(self._base - 2)
+        digits = (np.asarray(known, dtype=np.int64) + 1)[words.ids]
+        remaining = np.repeat(words.bounds[1:], words.counts) - np.arange(len(digits))
+        rolled, columns = np.zeros_like(digits), []
+        for length in range(1, self.lengths[-1] + 1):
+            rolled = rolled * self._base + np.roll(digits, 1 - length)
+            if length in self.lengths:
+                columns.append(rolled * (remaining >= length))
+        return np.stack(columns, axis=1)
+
+    def of_documents(self, batches: Batches) -> Batches:
+        """Each ``doc`` with its ``n_words``, and its ``hashes`` by place and then by length."""
+        for docs in (batch[part] for batch in batches for part in slices(batch["text"])):
+            words = Words.folded(docs["text"])
+            bounds = (words.bounds * len(self.lengths)).astype(np.int32)
+            hashes = pa.ListArray.from_arrays(bounds, self._hashes(words).ravel())
+            yield pa.record_batch({"doc": docs["doc"], "n_words": words.counts, "hashes": hashes})
+
+    def of_templates(self, max_drift: int) -> pa.Table:
+        """The ``hash`` and ``place`` of every run of every template."""
+        rows, by_template = [], np.split(self._hashes(self._words), self._words.bounds[1:-1])
+        for (name, label, _, min_score), hashes in zip(self._templates, by_template):
+            gram_words = min(len(hashes), self.lengths[-1])
+            about = {
+                "template": name,
+                "label": label,
+                "length": len(hashes),
+                "gram_words": gram_words,
+                "min_score": float(min_score),
+                "max_drift": min(int((1 - min_score) * len(hashes)), max_drift),
+            }
+            runs = np.trim_zeros(hashes[:, self.lengths.index(gram_words)]).tolist()
+            rows += [{"hash": run, "place": place, **about} for place, run in enumerate(runs)]
+        return pa.Table.from_pylist(rows)
+
+
+def _votes(docs: DataFrame, grams: _Grams, max_drift: int) -> DataFrame:
+    """For each document, template and diagonal, the places of the runs that lie on it.
+
+    Each document keeps its first run even without a template, so that its ``n_words`` gets through.
+    """
+    texts = docs.select(doc_key().alias("doc"), "text")
+    schema = texts.select("doc").schema.add("n_words", "long").add("hashes", ArrayType(LongType()))
+    hashed = map_batches(texts, grams.of_documents, schema)
+    places = docs.sparkSession.createDataFrame(grams.of_templates(max_drift))
     return (
-        grams.join(F.broadcast(template_grams.drop("gram_words")), "hash")
-        .where("slice(words, at + 1, gram_words) = gram")
-        .groupBy("doc", *_TEMPLATE, F.expr("at - place AS diagonal"))
+        hashed.select("doc", "n_words", F.posexplode_outer("hashes").alias("index", "hash"))
+        .join(F.broadcast(places), "hash", "left")
+        .where("template IS NOT NULL OR coalesce(index, 0) = 0")
+        .withColumn("at", F.expr(f"index DIV {len(grams.lengths)}"))
+        .groupBy(*_MATCH, F.expr("at - place AS diagonal"))
         .agg(F.collect_set(F.struct("at", "place")).alias("hits"))
     )
 
 
 def _spans(votes: DataFrame) -> DataFrame:
-    """Merge neighbouring diagonals into bands, and keep those that cover enough of a template."""
-    across = Window.partitionBy("doc", *_TEMPLATE).orderBy("diagonal")
+    """Merge neighbouring diagonals into bands, and score how much of its template each covers."""
+    across = Window.partitionBy(_MATCH).orderBy("diagonal")
     opens = F.col("diagonal") - F.lag("diagonal").over(across) > F.col("max_drift")
-    bands = (
+    return (
         votes.withColumn("opens", opens)
         .withColumn("band", F.count_if("opens").over(across))
-        .groupBy("doc", *_TEMPLATE, "band")
+        .groupBy(*_MATCH, "band")
         .agg(F.sort_array(F.flatten(F.collect_list("hits"))).alias("hits"))
-        .selectExpr(
-            "*",
-            "bigint(hits[0].at) AS start_word",
-            "bigint(element_at(hits, -1).at + gram_words) AS end_word",
-        )
+        .withColumn("start_word", F.expr("hits[0].at"))
+        .withColumn("end_word", F.expr("element_at(hits, -1).at + gram_words"))
+        .withColumn("score", F.expr(f"{_ALIGNED_WORDS} / greatest(length, end_word - start_word)"))
     )
-    score = F.expr(f"{_ALIGNED_WORDS} / greatest(n_words, end_word - start_word)")
-    return bands.withColumn("score", score).where("score >= min_score")
 
 
 def scan_licenses(
@@ -111,19 +140,19 @@ def scan_licenses(
     gram_words: int = 3,
     max_drift: int = 8,
 ) -> DataFrame:
-    """Add ``licenses``: every span that matches a template, in reading order.
+    """Add ``n_words`` and ``licenses``: every span that matches a template, in reading order.
 
-    A span has ``start_word``, ``end_word`` (exclusive), ``template``, ``label`` and ``score``. The
-    score is the share of words that span and template have in the same order, within shared runs
-    of ``gram_words``, out of the longer of the two. Up to ``max_drift`` words may be inserted or
-    dropped at one place. All runs of all documents are joined to the templates where they are read,
-    and only the matches are shuffled.
+    Words are those of ``Words.folded``. A span has ``start_word``, ``end_word`` (exclusive),
+    ``template``, ``label`` and ``score``. The score is the share of words that span and template
+    have in the same order, within shared runs of ``gram_words``, out of the longer of the two. Up
+    to ``max_drift`` words may be inserted or dropped at one place. All runs of all documents are
+    joined to the templates where they are read, and only the matches are shuffled.
 
     A null or wordless text has an empty list. Overlapping and repeated spans are all listed. Ids
     play no part, so null ids and repeated rows get their text's result. No rows give no rows.
     """
-    template_grams = _template_grams(docs.sparkSession, templates, gram_words, max_drift)
+    spans = _spans(_votes(docs, _Grams(templates, gram_words), max_drift))
     span = F.struct("start_word", "end_word", "template", "label", "score")
-    found = _spans(_votes(docs, template_grams)).groupBy("doc")
-    listed = attach(docs, found.agg(F.sort_array(F.collect_list(span)).alias("licenses")))
-    return listed.withColumn("licenses", F.coalesce("licenses", F.array()))
+    verified = F.collect_list(F.when(F.col("score") >= F.col("min_score"), span))
+    found = spans.groupBy("doc", "n_words").agg(F.sort_array(verified).alias("licenses"))
+    return attach(docs, found)
