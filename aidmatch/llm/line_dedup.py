@@ -21,11 +21,11 @@ def _first_occurrences(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     lines = docs.select(
         doc_key().alias("doc"), F.posexplode(F.split("text", "\n")).alias("line_no", "text")
     )
-    placed = lines.where(has_word("text")).selectExpr(
-        "struct(doc, line_no) AS place", "xxhash64(text) AS low", "xxhash64(1, text) AS high", "text"
-    )
+    identity = ["xxhash64(text) AS low", "xxhash64(1, text) AS high"]
+    placed = lines.selectExpr("struct(doc, line_no) AS place", *identity, "text")
     firsts = top_k(join.summarise(placed), ["low", "high"], ["place"], 1, rank=None)
-    return firsts.drop("low", "high").withColumn("set_id", F.monotonically_increasing_id())
+    worded = firsts.where("size > 0").drop("low", "high")
+    return worded.withColumn("set_id", F.monotonically_increasing_id())
 
 
 def _with_text(lines: DataFrame, docs: DataFrame) -> DataFrame:
@@ -43,7 +43,9 @@ def _with_text(lines: DataFrame, docs: DataFrame) -> DataFrame:
 def _keep_lines(docs: DataFrame, survivors: DataFrame) -> DataFrame:
     """Rebuild each text from its blank lines and those at the places of the survivors."""
     kept, lines, result = unused_name(), unused_name(), unused_name()
-    numbers = survivors.groupBy("place.doc").agg(F.collect_list("place.line_no").alias(kept))
+    # A number as the first key makes the sort behind this aggregate several times faster.
+    by_doc = survivors.groupBy(F.xxhash64("place.doc"), "place.doc")
+    numbers = by_doc.agg(F.collect_list("place.line_no").alias(kept)).select("doc", kept)
     blank = F.array_compact(F.transform(lines, lambda line, at: F.when(~has_word(line), at)))
     n_lines = F.coalesce(F.array_size(lines), F.lit(0))
     text = F.array_join(F.transform(kept, lambda at: F.col(lines)[at]), "\n")

@@ -11,15 +11,17 @@ tokens themselves. Everything is a built-in DataFrame operation.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aidmatch.functions.columns import once
 from aidmatch.llm.storage import Store
 from aidmatch.llm.word_columns import distinct_words
 from aidmatch.operators.joins import lookup
+from aidmatch.operators.ranking import top_k
 
 # Token counts are kept in at most this many hash buckets of 8 bytes, which every task receives.
 MAX_COUNT_BUCKETS = 1 << 18
@@ -30,10 +32,25 @@ _SHORT_BYTES = 5
 # Sets up to this size put their short tokens into the bitmap too, or it would say too little.
 _SMALL_SET = 24
 _OVERLAP_PER_EXTRA_TOKEN = 48
-_WAVE_GROWTH = 32
-_TICKETS = 1 << 60
+_FIRST_WAVE, _WAVE_GROWTH = 6, 8
 _SUMMARY = ["set_id", "size", "parity", "second_parity"]
 
+# Lower bounds on the number of tokens that only one of the sets ``a`` and ``b`` has, cheapest
+# first. In a summary, the first bitmap holds the long tokens, and the second the short tokens of a
+# small set or half of the long tokens of a larger one. A suspect's hold all and half of all tokens.
+_FIRST, _SECOND = "a.parity ^ b.parity", "a.second_parity ^ b.second_parity"
+_BY_HALVES = f"bit_count({_FIRST} ^ {_SECOND}) + bit_count({_SECOND})"
+_SUMMARY_DIFFERENCES = (
+    f"bit_count({_FIRST})",
+    f"""CASE
+        WHEN least(a.size, b.size) > {_SMALL_SET} THEN {_BY_HALVES}
+        WHEN greatest(a.size, b.size) <= {_SMALL_SET}
+            THEN bit_count({_FIRST}) + bit_count({_SECOND})
+        ELSE 0
+    END""",
+)
+_IN_HALF = "bigint(shiftrightunsigned(h, 31))"
+
 
 def _parity(hashes: str, bit: str = "1L") -> str:
     return f"aggregate({hashes}, 0L, (bits, h) -> bits ^ shiftleft({bit}, h))"
@@ -48,17 +65,17 @@ def _commonness(sets: DataFrame, n_buckets: int) -> Column:
     return counts.selectExpr(f"transform({entries}, entry -> shiftleft(entry & 255, 32))").scalar()
 
 
-def _waves(longest_list: int) -> Iterator[Column]:
-    """Conditions that deal all sets into ever larger shares; the first holds few of any token."""
-    ticket = F.pmod(F.xxhash64("place"), F.lit(_TICKETS))
-    start, stop = 0, _TICKETS * _WAVE_GROWTH // max(longest_list, 1)
-    while start < _TICKETS:
-        yield ticket.between(start, min(stop, _TICKETS) - 1)
-        start, stop = stop, stop * _WAVE_GROWTH
-
-
-def _listed(suspects: DataFrame) -> DataFrame:
-    return suspects.select(*_SUMMARY, "place", F.inline("postings")).hint("merge")
+def _suspect_postings(suspects: DataFrame) -> DataFrame:
+    """The postings of sets that have their text back, with bitmaps of all their tokens."""
+    hashed = suspects.withColumn("hashes", F.transform(distinct_words("text"), lambda t: F.hash(t)))
+    return hashed.selectExpr(
+        "set_id",
+        "size",
+        "place",
+        f"{_parity('hashes')} AS parity",
+        f"{_parity('hashes', _IN_HALF)} AS second_parity",
+        "postings",
+    ).select(*_SUMMARY, "place", F.inline("postings"))
 
 
 class JaccardJoin:
@@ -71,12 +88,12 @@ class JaccardJoin:
         self._p, self._q = Fraction(threshold).limit_denominator(1_000_000).as_integer_ratio()
 
     def summarise(self, texts: DataFrame) -> DataFrame:
-        """Replace ``text`` by the ``size`` of its set and by what the filters need of its tokens."""
+        """Replace ``text`` by the ``size`` of its set and what the filters need of its tokens."""
         others = [name for name in texts.columns if name != "text"]
         hashes = "transform(filter(tokens, t -> octet_length(t) {} {}), t -> hash(t))"
         needs_short = f"size <= {_SMALL_SET} OR size(long_hashes) < {self._prefix_length()}"
         short = f"if({needs_short}, {hashes.format('<=', _SHORT_BYTES)}, array())"
-        half = _parity("long_hashes", "bigint(shiftrightunsigned(h, 31))")
+        half = _parity("long_hashes", _IN_HALF)
         return (
             texts.select(*others, distinct_words("text").alias("tokens"))
             .selectExpr(
@@ -99,19 +116,33 @@ class JaccardJoin:
         that orders it. ``with_text`` gives some of its rows their ``text`` back.
 
         One match settles a set, so the pairs within a large family of near copies are never
-        listed. A semi-join finds the sets that may have a partner. Each tries the earliest of its
-        possible partners, which settles most. The rest meet all partners in waves of growing size,
-        and those that a wave settles sit out the later ones.
+        listed. A semi-join finds the sets that may have a partner. Those in long posting lists try
+        ever larger samples of them, which settles nearly all. Every set that is still open then
+        meets all its candidates, the likeliest first.
         """
         suspects = store(with_text(self._suspects(sets, store)))
-        matched = store(self._verified(self._likeliest_pairs(suspects), suspects, suspects))
-        probes = store(suspects.join(matched, "set_id", "anti"))
-        lists = _listed(probes).groupBy("token").count()
-        for wave in _waves(lists.agg(F.max("count")).first()[0] or 0):
-            targets = suspects.where(wave)
-            settled = store(self._verified(self._candidates(probes, targets), probes, targets))
-            matched, probes = matched.union(settled), probes.join(settled, "set_id", "anti")
-        return matched
+        postings = store(_suspect_postings(suspects))
+        lists = postings.groupBy("token").count().where(F.col("count") > 2 * _FIRST_WAVE)
+        crowded = store(lookup(postings, lists, "token"))
+        longest = crowded.agg(F.max("count")).first()[0] or 0
+        matched = suspects.select("set_id").limit(0)
+
+        def still_open(rows: DataFrame) -> DataFrame:
+            return rows.join(matched, "set_id", "anti")
+
+        def with_likeliest(pairs: DataFrame) -> DataFrame:
+            likeliest = top_k(pairs, ["set_id"], ["differences", "target_id"], 1, rank=None)
+            return matched.union(store(self._verified(likeliest, suspects)))
+
+        n_tried = _FIRST_WAVE
+        while 2 * n_tried < longest:
+            is_tried = F.pmod(F.xxhash64("place"), "count") < n_tried
+            probes = still_open(crowded.where(F.col("count") > 2 * n_tried))
+            matched = with_likeliest(self._candidates(probes, crowded.where(is_tried)))
+            n_tried *= _WAVE_GROWTH
+        pairs = store(self._candidates(still_open(postings), postings).where("count > extra"))
+        matched = with_likeliest(pairs)
+        return matched.union(self._verified(still_open(pairs), suspects))
 
     def _least_overlap(self) -> str:
         return f"(({self._p}L * size + {self._q - 1}) DIV {self._q})"
@@ -136,19 +167,12 @@ class JaccardJoin:
         prefix = f"slice(ordered, 1, {self._prefix_length()})"
         return prefixes.selectExpr(*_SUMMARY, f"posexplode({prefix}) AS (position, token)")
 
-    def _may_match(self) -> Column:
-        """Whether postings ``a`` and ``b`` can be among the first shared tokens of matching sets."""
+    def _may_match(self, *fewest_differences: str) -> Column:
+        """Whether postings ``a`` and ``b`` can be among the first shared tokens of a match."""
         p, q = self._p, self._q
-        first, second = "a.parity ^ b.parity", "a.second_parity ^ b.second_parity"
-        fewest_differences = f"""CASE
-            WHEN greatest(a.size, b.size) <= {_SMALL_SET}
-                THEN bit_count({first}) + bit_count({second})
-            WHEN least(a.size, b.size) > {_SMALL_SET}
-                THEN bit_count({first} ^ {second}) + bit_count({second})
-            ELSE 0 END"""
         bitmap = [
             f"{p + q}L * ({differences}) <= {q - p}L * (a.size + b.size)"
-            for differences in (f"bit_count({first})", fewest_differences)
+            for differences in fewest_differences
         ]
         length = f"{q}L * least(a.size, b.size) >= {p}L * greatest(a.size, b.size)"
         extra = self._extra_tokens("least(a.size, b.size)")
@@ -159,9 +183,8 @@ class JaccardJoin:
     def _suspects(self, sets: DataFrame, store: Store) -> DataFrame:
         """The sets that pass all filters with some other set, and the postings at which they do."""
         postings = self._postings(sets).hint("merge")
-        paired = postings.alias("a").join(
-            postings.alias("b"), self._may_match() & F.expr("a.set_id != b.set_id"), "semi"
-        )
+        may_match = self._may_match(*_SUMMARY_DIFFERENCES) & F.expr("a.set_id != b.set_id")
+        paired = postings.alias("a").join(postings.alias("b"), may_match, "semi")
         return (
             store(paired)
             .groupBy(_SUMMARY)
@@ -170,34 +193,29 @@ class JaccardJoin:
             .join(sets.select("set_id", "place"), "set_id")
         )
 
-    def _likeliest_pairs(self, suspects: DataFrame) -> DataFrame:
-        """Each set with the earliest one that has any of its suspect tokens."""
-        postings = _listed(suspects)
-        leaders = postings.groupBy("token").agg(F.min(F.struct("place", "set_id")).alias("leader"))
-        return (
-            lookup(postings.select("set_id", "token"), leaders, "token")
-            .where("leader.set_id != set_id")
-            .groupBy("set_id")
-            .agg(F.min("leader")["set_id"].alias("target_id"))
-        )
-
     def _candidates(self, probes: DataFrame, targets: DataFrame) -> DataFrame:
-        """All pairs of a probe and an earlier target that pass every filter."""
-        extra = F.expr(self._extra_tokens("least(a.size, b.size)"))
+        """Pairs of a probe and an earlier target, and the ``count`` of postings that pair them."""
+        extra = self._extra_tokens("least(a.size, b.size)")
         return (
-            _listed(probes)
+            probes.hint("merge")
             .alias("a")
-            .join(_listed(targets).alias("b"), self._may_match() & F.expr("b.place < a.place"))
-            .groupBy("a.set_id", F.col("b.set_id").alias("target_id"), extra.alias("extra"))
+            .join(targets.alias("b"), self._may_match(_BY_HALVES) & F.expr("b.place < a.place"))
+            .selectExpr("a.set_id", "b.set_id", _BY_HALVES, extra)
+            .toDF("set_id", "target_id", "differences", "extra")
+            .groupBy("set_id", "target_id", "differences", "extra")
             .count()
             .where("count > extra")
         )
 
-    def _verified(self, pairs: DataFrame, probes: DataFrame, targets: DataFrame) -> DataFrame:
+    def _verified(self, pairs: DataFrame, suspects: DataFrame) -> DataFrame:
         """The ``set_id`` of the pairs whose texts really match."""
-        pairs = lookup(pairs, probes.select("set_id", "text"), "set_id")
-        pairs = lookup(pairs, targets.selectExpr("set_id AS target_id", "text AS other"), "target_id")
-        sets = pairs.select("set_id", F.array(*map(distinct_words, ("text", "other"))).alias("both"))
-        overlap, sizes = "size(array_intersect(s[0], s[1]))", "size(s[0]) + size(s[1])"
-        similar = f"{self._p + self._q}L * {overlap} >= {self._p}L * ({sizes})"
-        return sets.where(f"exists(array(both), s -> {similar})").select("set_id").distinct()
+
+        def similar(sets: Column) -> Column:
+            overlap = F.size(F.array_intersect(sets[0], sets[1])).cast("bigint")
+            return self._q * overlap >= self._p * (F.size(sets[0]) + F.size(sets[1]) - overlap)
+
+        targets = suspects.selectExpr("set_id AS target_id", "text AS other")
+        texts = lookup(pairs, suspects.select("set_id", "text"), "set_id")
+        is_match = once(F.array(distinct_words("text"), distinct_words("other")), similar)
+        matches = lookup(texts, targets, "target_id").where(is_match.eqNullSafe(True))
+        return matches.select("set_id").distinct()
