@@ -10,13 +10,23 @@ from pyspark.sql import functions as F
 from aidmatch.operators.joins import lookup
 from aidmatch.operators.search.blocks import Side, cut_into_tiles
 from aidmatch.operators.search.conditions import not_seen
-from aidmatch.operators.search.exact import hits_schema, knn_join, merge_hits
+from aidmatch.operators.search.exact import ExactSearch, hits_schema, knn_join, merge_hits
 from aidmatch.operators.search.kernel import NearestKernel, Rule
 from aidmatch.runtime import materialize
 
 # Further neighbours fetched in the first search, which settles all but the busiest viewers.
 SPARE_HITS = 14
 
+# This many viewers, those with the most open queries, are named on the items that they have seen.
+BUSIEST_VIEWERS = 64
+
+
+def _search_for_few(queries: DataFrame, items: DataFrame, seen: DataFrame, rule: Rule) -> DataFrame:
+    """With few viewers each item can list them all, so the search can skip distant cells."""
+    seen_by = seen.groupBy("item_id").agg(F.sort_array(F.collect_list("viewer")).alias("seen_by"))
+    marked = materialize(items.join(seen_by, "item_id", "left"))
+    return ExactSearch(marked, "item_id", rule).search(queries, "query_id")
+
 
 def _search_with_exclusions(queries: Side, items: Side, seen: DataFrame, rule: Rule) -> DataFrame:
     """Tell each tile what its own viewers have seen, so that no viewer's history is collected."""
@@ -49,9 +59,14 @@ def nearest_unseen(queries: DataFrame, items: DataFrame, seen: DataFrame, k: int
     unseen = lookup(offered, seen, ["viewer", "item_id"], "left_anti")
     found = materialize(merge_hits(unseen.select(near.columns), rule))
     settled = found.where(F.col("hit_rank") == k).select("query_id")
-    unsettled = Side(materialize(queries.join(settled, "query_id", "left_anti")))
-    if unsettled.n_rows == 0:
+    unsettled = materialize(queries.join(settled, "query_id", "left_anti"))
+    by_load = unsettled.groupBy("viewer").count().orderBy(F.desc("count"), "viewer")
+    viewers = [row.viewer for row in by_load.take(BUSIEST_VIEWERS + 1)]
+    if not viewers:
         return found
-    return found.join(settled, "query_id", "left_semi").unionByName(
-        _search_with_exclusions(unsettled, Side(items), seen, rule)
-    )
+    is_busy = F.col("viewer").isin(viewers[:BUSIEST_VIEWERS])
+    hits = _search_for_few(unsettled.where(is_busy), items, seen.where(is_busy), rule)
+    if len(viewers) > BUSIEST_VIEWERS:
+        others = Side(unsettled.where(~is_busy))
+        hits = hits.unionByName(_search_with_exclusions(others, Side(items), seen, rule))
+    return found.join(settled, "query_id", "left_semi").unionByName(hits)

@@ -127,11 +127,13 @@ def test_nearest_of_each_label(small_and_large, spark, queries, k):
     assert_same_hits(search.search(queries, "query_id"), expected)
 
 
-def test_viewers_who_have_seen_most_or_all_items(small_and_large, spark, items):
+def test_viewers_who_have_seen_most_or_all_items(small_and_large, spark, items, monkeypatch):
+    monkeypatch.setattr("aidmatch.operators.search.unseen.BUSIEST_VIEWERS", 2)
+
     def viewer(key):
-        return ("kiosk", "everything", str(key))[key % 3]
+        return ("kiosk", "everything", "kiosk", "everything", "office", str(key), str(key))[key % 7]
 
-    seen = {("kiosk", item) for item in ITEMS if item % 40}
+    seen = {(busy, item) for busy in ("kiosk", "office") for item in ITEMS if item % 40}
     seen |= {("everything", item) for item in ITEMS}
     seen |= {(viewer(query), item) for query, _, item, _ in neighbours(QUERIES, ITEMS, 1)}
     hits = nearest_unseen(
