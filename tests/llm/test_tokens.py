@@ -1,5 +1,6 @@
 """Tokenising, flat token files and packing, against the tokenizer called on each whole text."""
 
+import os
 import zlib
 from collections import defaultdict
 
@@ -75,6 +76,23 @@ def test_written_files_are_counted_back(spark, tmp_path, rows):
     )
 
 
+def test_the_file_of_a_lost_worker_is_not_counted(spark, configure, tmp_path):
+    died, folder = tmp_path / "died", tmp_path / "tokens"
+
+    class Dying(Tokenizer):
+        def encode(self, texts):
+            if folder.exists() and any(folder.glob("*.tokens")) and not died.exists():
+                died.touch()
+                os._exit(1)
+            return super().encode(texts)
+
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 2})
+    docs = spark.range(6, numPartitions=1).selectExpr("id AS doc_id", "'a b' AS text")
+    written = write_token_files(docs, Dying(TOKENIZER.path, end_id=0), str(folder))
+    assert len(list(folder.glob("*.tokens"))) == 2
+    assert [row.n_tokens for row in count_tokens(written, 0).collect()] == [2] * 6
+
+
 def test_best_fit_takes_the_tightest_bin():
     bins, offsets = best_fit(np.array([1, 7, 5, 4]), 10)
     assert (bins.tolist(), offsets.tolist()) == ([1, 0, 1, 1], [9, 0, 0, 5])
