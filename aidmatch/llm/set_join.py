@@ -21,7 +21,6 @@ from aidmatch.functions.columns import once
 from aidmatch.llm.storage import Store
 from aidmatch.llm.word_columns import distinct_words
 from aidmatch.operators.joins import lookup
-from aidmatch.operators.ranking import top_k
 
 # Token counts are kept in at most this many hash buckets of 8 bytes, which every task receives.
 MAX_COUNT_BUCKETS = 1 << 18
@@ -65,17 +64,11 @@ def _commonness(sets: DataFrame, n_buckets: int) -> Column:
     return counts.selectExpr(f"transform({entries}, entry -> shiftleft(entry & 255, 32))").scalar()
 
 
-def _suspect_postings(suspects: DataFrame) -> DataFrame:
+def _with_full_bitmaps(postings: DataFrame, suspects: DataFrame) -> DataFrame:
     """The postings of sets that have their text back, with bitmaps of all their tokens."""
     hashed = suspects.withColumn("hashes", F.transform(distinct_words("text"), lambda t: F.hash(t)))
-    return hashed.selectExpr(
-        "set_id",
-        "size",
-        "place",
-        f"{_parity('hashes')} AS parity",
-        f"{_parity('hashes', _IN_HALF)} AS second_parity",
-        "postings",
-    ).select(*_SUMMARY, "place", F.inline("postings"))
+    bitmaps = f"{_parity('hashes')} AS parity", f"{_parity('hashes', _IN_HALF)} AS second_parity"
+    return postings.join(hashed.selectExpr("set_id", "place", *bitmaps), "set_id")
 
 
 class JaccardJoin:
@@ -84,7 +77,7 @@ class JaccardJoin:
     def __init__(self, threshold: float):
         if not 0 < threshold <= 1:
             raise ValueError("The threshold must be above 0 and at most 1")
-        # As the ratio p / q, so that every comparison is between integers.
+        # As the ratio p / q, so that a match is decided in integers.
         self._p, self._q = Fraction(threshold).limit_denominator(1_000_000).as_integer_ratio()
 
     def summarise(self, texts: DataFrame) -> DataFrame:
@@ -120,8 +113,9 @@ class JaccardJoin:
         ever larger samples of them, which settles nearly all. Every set that is still open then
         meets all its candidates, the likeliest first.
         """
-        suspects = store(with_text(self._suspects(sets, store)))
-        postings = store(_suspect_postings(suspects))
+        paired = store(self._paired_postings(sets))
+        suspects = store(with_text(self._suspects(sets, paired)))
+        postings = store(_with_full_bitmaps(paired, suspects))
         lists = postings.groupBy("token").count().where(F.col("count") > 2 * _FIRST_WAVE)
         crowded = store(lookup(postings, lists, "token"))
         longest = crowded.agg(F.max("count")).first()[0] or 0
@@ -131,7 +125,8 @@ class JaccardJoin:
             return rows.join(matched, "set_id", "anti")
 
         def with_likeliest(pairs: DataFrame) -> DataFrame:
-            likeliest = top_k(pairs, ["set_id"], ["differences", "target_id"], 1, rank=None)
+            closest = F.min_by("target_id", "differences")
+            likeliest = pairs.groupBy("set_id").agg(closest.alias("target_id"))
             return matched.union(store(self._verified(likeliest, suspects)))
 
         n_tried = _FIRST_WAVE
@@ -158,40 +153,40 @@ class JaccardJoin:
         """A row for each token in the prefix of a set, whose tokens go from rare to common."""
         n_buckets = min(MAX_COUNT_BUCKETS, 4 << sets.count().bit_length())
         # The counts are named only once, so Spark refers to them instead of copying them into rows.
-        ranks = f"sort_array(transform(part, h -> coalesce(counts[h & {n_buckets - 1}] + h, 0L)))"
-        ordered = f"flatten(transform(array(long_hashes, short_hashes), part -> {ranks}))"
+        rank = f"coalesce(counts[h & {n_buckets - 1}] + h, 0L)"
         # Null checks would differ between the sides of the join, which then could share no shuffle.
-        prefixes = sets.withColumn("counts", _commonness(sets, n_buckets)).selectExpr(
-            *(f"coalesce({name}, 0) AS {name}" for name in _SUMMARY), f"{ordered} AS ordered"
+        ranked = sets.withColumn("counts", _commonness(sets, n_buckets)).selectExpr(
+            *(f"coalesce({name}, 0) AS {name}" for name in _SUMMARY),
+            "size(long_hashes) AS n_long",
+            f"transform(concat(long_hashes, short_hashes), h -> {rank}) AS ranks",
         )
-        prefix = f"slice(ordered, 1, {self._prefix_length()})"
-        return prefixes.selectExpr(*_SUMMARY, f"posexplode({prefix}) AS (position, token)")
+        long, short = "slice(ranks, 1, n_long)", "slice(ranks, n_long + 1, size)"
+        prefix = f"slice(sort_array({long}) || sort_array({short}), 1, {self._prefix_length()})"
+        return ranked.selectExpr(*_SUMMARY, f"posexplode({prefix}) AS (position, token)")
 
     def _may_match(self, *fewest_differences: str) -> Column:
         """Whether postings ``a`` and ``b`` can be among the first shared tokens of a match."""
         p, q = self._p, self._q
-        bitmap = [
-            f"{p + q}L * ({differences}) <= {q - p}L * (a.size + b.size)"
-            for differences in fewest_differences
-        ]
+        allowed = f"{q - p}L * (a.size + b.size)"
+        bitmap = [f"{p + q}L * ({differences}) <= {allowed}" for differences in fewest_differences]
         length = f"{q}L * least(a.size, b.size) >= {p}L * greatest(a.size, b.size)"
         extra = self._extra_tokens("least(a.size, b.size)")
         best_overlap = f"{extra} + least(a.size - a.position, b.size - b.position)"
         positional = f"{p + q}L * ({best_overlap}) >= {p}L * (a.size + b.size)"
         return F.expr(" AND ".join(["a.token = b.token", *bitmap, length, positional]))
 
-    def _suspects(self, sets: DataFrame, store: Store) -> DataFrame:
-        """The sets that pass all filters with some other set, and the postings at which they do."""
+    def _paired_postings(self, sets: DataFrame) -> DataFrame:
+        """The postings that pass the filters together with one of another set."""
         postings = self._postings(sets).hint("merge")
         may_match = self._may_match(*_SUMMARY_DIFFERENCES) & F.expr("a.set_id != b.set_id")
         paired = postings.alias("a").join(postings.alias("b"), may_match, "semi")
-        return (
-            store(paired)
-            .groupBy(_SUMMARY)
-            .agg(F.collect_list(F.struct("position", "token")).alias("postings"))
-            .where(f"size(postings) > {self._extra_tokens(self._least_overlap())}")
-            .join(sets.select("set_id", "place"), "set_id")
-        )
+        return paired.select("set_id", "size", "position", "token")
+
+    def _suspects(self, sets: DataFrame, paired: DataFrame) -> DataFrame:
+        """The id and place of the sets that have enough paired postings for a match."""
+        counts = paired.groupBy("set_id", "size").count()
+        enough = counts.where(f"count > {self._extra_tokens(self._least_overlap())}")
+        return sets.select("set_id", "place").join(enough, "set_id", "semi")
 
     def _candidates(self, probes: DataFrame, targets: DataFrame) -> DataFrame:
         """Pairs of a probe and an earlier target, and the ``count`` of postings that pair them."""

@@ -17,9 +17,14 @@ from aidmatch.runtime import new_folder
 Store = Callable[[DataFrame], DataFrame]
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_PARQUET = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.block.size": 32 << 20,
+}
 
 
-def store(rows: DataFrame, path: str | None = None) -> DataFrame:
+def store(rows: DataFrame, path: str | None = None, dictionaries: bool = True) -> DataFrame:
     """Write rows to a new Parquet table, by default in the shared folder, and read them back.
 
     Unlike a checkpoint, the table can be read column by column and tells Spark its true size.
@@ -30,9 +35,8 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     before = spark.conf.get(_FREE_SHUFFLE_FILES)
     spark.conf.set(_FREE_SHUFFLE_FILES, "true")
     try:
-        rows.write.option("parquet.compression.codec.zstd.level", 1).option(
-            "parquet.block.size", 32 << 20
-        ).parquet(path, compression="zstd")
+        writer = rows.write.options(**_PARQUET).option("parquet.enable.dictionary", dictionaries)
+        writer.parquet(path)
     finally:
         spark.conf.set(_FREE_SHUFFLE_FILES, before)
     return spark.read.schema(rows.schema).parquet(path)
@@ -40,9 +44,12 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
 
 @contextmanager
 def scratch(spark: SparkSession, purpose: str) -> Iterator[Store]:
-    """A ``store`` for tables that are needed only until the block ends."""
+    """A ``store`` for tables that are needed only until the block ends.
+
+    They hold mostly hashes, on which Parquet's dictionaries would only waste time.
+    """
     with files.own_folder(spark, new_folder(spark, purpose)) as folder:
-        yield lambda rows: store(rows, f"{folder}/{uuid.uuid4().hex[:12]}")
+        yield lambda rows: store(rows, f"{folder}/{uuid.uuid4().hex[:12]}", dictionaries=False)
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
