@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aidmatch.functions.columns import named, once
 from aidmatch.llm.corpus import attach, doc_key, unpack, unused_name
 from aidmatch.llm.set_join import JaccardJoin
 from aidmatch.llm.storage import scratch, store
@@ -42,24 +43,23 @@ def _with_text(lines: DataFrame, docs: DataFrame) -> DataFrame:
 
 def _keep_lines(docs: DataFrame, survivors: DataFrame) -> DataFrame:
     """Rebuild each text from its blank lines and those at the places of the survivors."""
-    kept, lines, result = unused_name(), unused_name(), unused_name()
+    kept = unused_name()
     # A number as the first key makes the sort behind this aggregate several times faster.
     by_doc = survivors.groupBy(F.xxhash64("place.doc"), "place.doc")
     numbers = by_doc.agg(F.collect_list("place.line_no").alias(kept)).select("doc", kept)
-    blank = F.array_compact(F.transform(lines, lambda line, at: F.when(~has_word(line), at)))
-    n_lines = F.coalesce(F.array_size(lines), F.lit(0))
-    text = F.array_join(F.transform(kept, lambda at: F.col(lines)[at]), "\n")
-    n_removed = n_lines - F.coalesce(F.array_size(kept), F.lit(0))
-    rebuilt = (
-        attach(docs, store(numbers))
-        .withColumn(lines, F.split("text", "\n"))
-        .withColumn(kept, F.sort_array(F.concat(F.coalesce(kept, F.array()), blank)))
-        .withColumn(
-            result,
-            F.struct(text.alias("text"), n_lines.alias("n_lines"), n_removed.alias("n_removed")),
-        )
-    )
-    return unpack(rebuilt.drop(kept, lines), result)
+
+    def rebuilt(lines: Column) -> Column:
+        def with_only(places: Column) -> Column:
+            text = F.array_join(F.transform(places, lambda at: lines[at]), "\n")
+            n_lines, n_left = (F.coalesce(F.array_size(a), F.lit(0)) for a in (lines, places))
+            return F.struct(*named(text=text, n_lines=n_lines, n_removed=n_lines - n_left))
+
+        blank = F.array_compact(F.transform(lines, lambda line, at: F.when(~has_word(line), at)))
+        return once(F.sort_array(F.concat(F.coalesce(kept, F.array()), blank)), with_only)
+
+    # As a column, the split would be copied into a caller's filter and run again for every line.
+    result = once(F.split("text", "\n"), rebuilt)
+    return unpack(attach(docs, store(numbers)).withColumn(kept, result), kept)
 
 
 def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:

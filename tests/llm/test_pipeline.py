@@ -43,6 +43,12 @@ def test_each_stage_takes_effect(spark, folder):
     assert {piece.doc_id for piece in pieces.collect()} == expected.keys()
 
 
+def test_a_text_of_very_many_lines_is_split_only_a_few_times(spark, folder):
+    docs = documents(spark, [(1, "a line\n" * 2 + "\n" * 300_000)])
+    [row] = corpus_pipeline.dedup_lines(spark, docs, folder).collect()
+    assert row.text == "a line\n" + "\n" * 300_000
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_no_rows(spark, folder, name, stage):
     n_kept = {"quality_rules": 3, "near_dedup": 8}.get(name, len(ODD_ROWS))
