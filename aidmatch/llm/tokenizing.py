@@ -13,8 +13,8 @@ import tokenizers
 
 from aidmatch.llm.words import Words, bounds_of, is_among, ranges, utf8
 
-# A worker forgets the ids of the words it has met once it knows this many, about 130 MB.
-REMEMBERED_WORDS = 1_000_000
+# A worker keeps the ids of about this many words, in some 70 MB.
+REMEMBERED_WORDS = 500_000
 ID_TYPE = np.dtype("<u4")
 _WORDS_PER_CALL = 500
 
@@ -94,7 +94,9 @@ class _ByWord(_ByText):
     def _packed(self, words: list[str]) -> list[bytes]:
         """The ids of each word, as bytes."""
         if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
+            # Common words were met early, so those met last are the ones to forget.
+            while len(self._known) > 0.8 * REMEMBERED_WORDS:
+                self._known.popitem()
         packed = list(map(self._known.get, words))
         unknown = [at for at, ids in enumerate(packed) if ids is None]
         for first in range(0, len(unknown), _WORDS_PER_CALL):
