@@ -166,5 +166,5 @@ def parse(pages: Iterable[str | None]) -> Forest:
     """
     nodes, texts = [], []
     for html in pages:
-        _PageReader(nodes, texts).read((html or "").removeprefix("﻿"))
+        _PageReader(nodes, texts).read((html or "").removeprefix("\N{BYTE ORDER MARK}"))
     return Forest(*np.array(nodes, dtype=np.int64).T.copy(), texts)
