@@ -78,7 +78,8 @@ TYPED_VALUES_SQL = rf"""
     ), types AS (
         SELECT column_name, CASE
             WHEN count_if(regexp_full_match(cell, ' *[+-]?\d+ *')
-                AND try_cast(cell AS BIGINT) NOTNULL) = (SELECT count(*) FROM accepted) THEN 'bigint'
+                AND try_cast(cell AS BIGINT) NOTNULL) = (SELECT count(*) FROM accepted)
+                THEN 'bigint'
             WHEN bool_and(regexp_full_match(cell, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *'))
                 THEN 'double'
             WHEN bool_and(lower(cell) IN ('true', 'false')) THEN 'boolean'
