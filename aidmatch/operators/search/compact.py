@@ -4,24 +4,45 @@ A code holds the vector's length and its direction in the basis of principal axe
 variance get more bits (Brandt, "Transform coding for fast approximate nearest neighbor search",
 CVPR 2010). Codes are stored, shuffled and broadcast as they are; a task decodes a few thousand
 at a time.
+
+A large index is laid out in cells, of which a query visits only those that can hold a hit. The
+cells are those of the decoded vectors, so they add nothing to a code and change no result.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aidmatch import files
 from aidmatch.models.projections import measure_moments, unit_rows
 from aidmatch.operators.arrow import Batches, to_matrix, to_vectors
-from aidmatch.operators.search.blocks import Side, block_join, gathered
-from aidmatch.operators.search.exact import hits_schema, merge_hits
-from aidmatch.operators.search.kernel import NearestKernel, Rule, places_in_runs
-from aidmatch.runtime import ship_package
+from aidmatch.operators.search.blocks import SearchSettings, Side, block_join, gathered
+from aidmatch.operators.search.cells import (
+    CellsInReach,
+    Route,
+    cell_sizes,
+    fit_centres,
+    sort_into_cells,
+)
+from aidmatch.operators.search.exact import (
+    MAX_CELLS,
+    Cells,
+    hits_schema,
+    merge_hits,
+    with_full_reach,
+)
+from aidmatch.operators.search.kernel import TIE_MARGIN, NearestKernel, Rule, places_in_runs
+from aidmatch.runtime import materialize, ship_package
 
 # The step of the best uniform quantiser of a standard normal variable, for 0 to 8 bits.
 _NORMAL_STEPS = np.array([1, 1.596, 0.996, 0.586, 0.335, 0.188, 0.104, 0.057, 0.031])
@@ -74,26 +95,67 @@ class Codec:
         directions = unit_rows((scaled * self.steps) @ self.axes + self.mean)
         return (directions * lengths.copy().view(_LENGTH_TYPE)).astype(np.float32)
 
+    def decode_column(self, codes: pa.Array | pa.ChunkedArray) -> pa.Array:
+        """``decode`` for a column of binary values."""
+        joined = np.frombuffer(b"".join(codes.to_pylist()), dtype=np.uint8)
+        return to_vectors(self.decode(joined.reshape(len(codes), -1)))
+
 
 @dataclass(frozen=True)
 class _DecodingKernel:
+    """A ``NearestKernel`` for items that have a ``code`` in place of an embedding."""
+
     codec: Codec
     rule: Rule
+    routes: Sequence[Broadcast[Route]]
 
     def _decoded(self, items: pa.Table) -> pa.Table:
-        codes = np.frombuffer(b"".join(items["code"].to_pylist()), dtype=np.uint8)
-        vectors = self.codec.decode(codes.reshape(len(items), -1))
-        return pa.table({"item_id": items["item_id"], "embedding": to_vectors(vectors)})
+        vectors = self.codec.decode_column(items["code"])
+        return items.drop_columns("code").append_column("embedding", vectors)
+
+    def _hits(self, queries: pa.Table, items: pa.Table, routes: Sequence) -> pa.RecordBatch | None:
+        """Each query's best hits on the routes; None if they lead to none of the items."""
+        search, batches = NearestKernel(self.rule, routes), queries.to_batches()
+        parts = (items.slice(at, _DECODED_AT_ONCE) for at in range(0, len(items), _DECODED_AT_ONCE))
+        found = [hits for part in parts for hits in search(batches, self._decoded(part))]
+        if not found:
+            return None
+        order = [(name, "ascending") for name in ("query_id", "distance", "item_id")]
+        hits = pa.concat_batches(found).sort_by(order)
+        ranks = places_in_runs(np.asarray(hits["query_id"])).astype(np.int32) + 1
+        return hits.set_column(1, "hit_rank", pa.array(ranks)).filter(ranks <= self.rule.k)
+
+    def _with_reach(self, queries: pa.Table, hits: pa.RecordBatch) -> pa.Table:
+        """The queries, with a ``reach`` that ends at their k-th hit if they have one."""
+        last = hits.filter(pc.equal(hits["hit_rank"], self.rule.k))
+        places = pc.index_in(queries["query_id"].combine_chunks(), last["query_id"])
+        reach = pc.add(last["distance"].take(places), TIE_MARGIN).fill_null(math.inf)
+        return queries.drop_columns("reach").append_column("reach", reach)
 
     def __call__(self, batches: Batches, items: pa.Table) -> Batches:
-        search = NearestKernel(self.rule)
-        parts = [items.slice(at, _DECODED_AT_ONCE) for at in range(0, len(items), _DECODED_AT_ONCE)]
-        for queries in map(pa.Table.to_batches, gathered(batches, _QUERY_BYTES)):
-            found = [hits for part in parts for hits in search(queries, self._decoded(part))]
-            order = [(name, "ascending") for name in ("query_id", "distance", "item_id")]
-            hits = pa.concat_batches(found).sort_by(order)
-            ranks = places_in_runs(np.asarray(hits["query_id"])).astype(np.int32) + 1
-            yield hits.set_column(1, "hit_rank", pa.array(ranks)).filter(ranks <= self.rule.k)
+        items = items.sort_by("cell") if self.routes else items
+        for queries in gathered(batches, _QUERY_BYTES):
+            # Codes are decoded in parts, so a route must have passed them all to bound the next.
+            for route in self.routes[:-1]:
+                queries = self._with_reach(queries, self._hits(queries, items, [route]))
+            if hits := self._hits(queries, items, self.routes[-1:]):
+                yield hits
+
+
+def _lay_out_in_cells(codes: DataFrame, n_rows: int, codec: Codec, path: str) -> DataFrame:
+    """The codes with their ``cell``, in its order. What describes the cells goes to ``path``."""
+
+    @F.arrow_udf("array<float>")
+    def decoded(values: pa.Array) -> pa.Array:
+        return codec.decode_column(values)
+
+    vectors = codes.withColumn("embedding", decoded("code"))
+    centres = fit_centres(vectors, n_rows, MAX_CELLS)
+    placed = materialize(sort_into_cells(vectors, centres).drop("embedding"))
+    planes = CellsInReach.measure(placed.withColumn("embedding", decoded("code")), centres)
+    sizes = cell_sizes(placed, len(centres))
+    files.write_arrays(codes.sparkSession, path, sizes=sizes, **asdict(planes))
+    return placed
 
 
 class CompactIndex:
@@ -102,6 +164,10 @@ class CompactIndex:
     def __init__(self, spark: SparkSession, folder: str):
         self.codec = Codec(**files.read_arrays(spark, f"{folder}/codec.npz"))
         self.codes = spark.read.parquet(f"{folder}/codes")
+        self._cells: tuple[np.ndarray, CellsInReach] | None = None
+        if "cell" in self.codes.columns:
+            stored = files.read_arrays(spark, f"{folder}/cells.npz")
+            self._cells = stored.pop("sizes"), CellsInReach(**stored)
 
     @classmethod
     def build(cls, items: DataFrame, folder: str, width: int, code_bytes: int) -> CompactIndex:
@@ -115,6 +181,8 @@ class CompactIndex:
             return pa.array(map(bytes, codec.encode(to_matrix(vectors, np.float64))), pa.binary())
 
         codes = items.select("item_id", code("embedding").alias("code"))
+        if (n_rows := items.count()) >= max(SearchSettings.of(spark).pruning_rows, 1):
+            codes = _lay_out_in_cells(materialize(codes), n_rows, codec, f"{folder}/cells.npz")
         codes.write.mode("overwrite").parquet(f"{folder}/codes")
         files.write_arrays(spark, f"{folder}/codec.npz", **asdict(codec))
         return cls(spark, folder)
@@ -126,11 +194,10 @@ class CompactIndex:
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """Each query's ``k`` nearest items, where ``distance`` is estimated from the codes."""
-        rule = Rule(k=k)
-        return block_join(
-            queries,
-            Side(self.codes),
-            _DecodingKernel(self.codec, rule),
-            hits_schema(queries, self.codes, rule),
-            lambda hits: merge_hits(hits, rule),
-        )
+        rule, kernel = Rule(k=k), partial(_DecodingKernel, self.codec)
+        schema = hits_schema(queries, self.codes, rule)
+        if self._cells:
+            cells = Cells.of(self.codes, *self._cells, k)
+            return cells.search(with_full_reach(queries, rule), rule, kernel, schema)
+        merge = partial(merge_hits, rule=rule)
+        return block_join(queries, Side(self.codes), kernel(rule, []), schema, merge)

@@ -51,6 +51,8 @@ _WORTHWHILE_SHARE = 0.8
 
 _HAS_VECTOR = "embedding IS NOT NULL"
 
+RoutedKernel = Callable[[Rule, Sequence[Broadcast[Route]]], Kernel]
+
 
 def hits_schema(queries: DataFrame, items: DataFrame, rule: Rule) -> str:
     """The columns that ``NearestKernel`` returns."""
@@ -77,15 +79,30 @@ def drop_surplus_copies(items: DataFrame, k: int) -> DataFrame:
     return top_k(items, [F.xxhash64(*content), *content], ["item_id"], k + 1, rank=None)
 
 
+def _within_kth(queries: DataFrame, hits: DataFrame, k: int) -> DataFrame:
+    """The queries, with their ``reach`` cut to the last of k hits that they already have."""
+    kth = hits.where(F.col("hit_rank") == k).select("query_id", "distance")
+    reach = F.least("reach", F.col("distance") + TIE_MARGIN)
+    return queries.join(kth, "query_id", "left").withColumn("reach", reach).drop("distance")
+
+
+def with_full_reach(queries: DataFrame, rule: Rule) -> Side:
+    """The queries, measured, with a ``reach`` that only the rule's radius limits."""
+    return Side(materialize(queries.withColumn("reach", F.lit(rule.radius + TIE_MARGIN))))
+
+
 @dataclass(frozen=True)
-class _Cells:
+class Cells:
+    """Items that carry their ``cell``, with the routes that lead a query to its hits."""
+
     items: Side
     shards: ShardedCells | None
     home: Broadcast[Route]
     in_reach: Broadcast[Route]
 
     @classmethod
-    def of(cls, items: DataFrame, sizes: np.ndarray, planes: CellsInReach, k: int | None) -> _Cells:
+    def of(cls, items: DataFrame, sizes: np.ndarray, planes: CellsInReach, k: int | None) -> Cells:
+        """Prepare the cells for searches of ``k`` hits, or of all within a radius."""
         measured, broadcast = Side(items), items.sparkSession.sparkContext.broadcast
         return cls(
             measured,
@@ -94,6 +111,21 @@ class _Cells:
             broadcast(planes),
         )
 
+    def search(self, queries: Side, rule: Rule, kernel: RoutedKernel, schema: str) -> DataFrame:
+        """The hits of queries that carry their ``reach``."""
+        if self.items.is_small:
+            routes = [self.home, self.in_reach] if rule.k else [self.in_reach]
+            return join_small_items(queries.rows, self.items, kernel(rule, routes), schema)
+
+        def hits_on(route: Broadcast[Route], side: Side) -> DataFrame:
+            shards = self.shards.on_route(route)
+            return merge_hits(self.shards.join(side, shards, kernel(rule, [route]), schema), rule)
+
+        if rule.k:
+            bounded = _within_kth(queries.rows, hits_on(self.home, queries), rule.k)
+            queries = Side(materialize(bounded))
+        return hits_on(self.in_reach, queries)
+
 
 class ExactSearch:
     """Items prepared once for any number of query tables, such as the batches of a stream.
@@ -109,7 +141,7 @@ class ExactSearch:
         items: DataFrame,
         key: str = "scheme_id",
         rule: Rule = Rule(k=DEFAULT_K),
-        kernel: Callable[[Rule, Sequence[Broadcast[Route]]], Kernel] = NearestKernel,
+        kernel: RoutedKernel = NearestKernel,
     ):
         self.key, self.rule, self._kernel = key, rule, kernel
         self._items = Side(items.withColumnRenamed(key, "item_id").where(_HAS_VECTOR))
@@ -132,7 +164,7 @@ class ExactSearch:
         sizes, key, k = stored.pop("sizes"), str(stored.pop("key")), int(stored.pop("k"))
         items = spark.read.parquet(f"{folder}/items")
         search = cls(items.drop("cell"), key, Rule(k=k))
-        search._cells = _Cells.of(items, sizes, CellsInReach(**stored), k)
+        search._cells = Cells.of(items, sizes, CellsInReach(**stored), k)
         search._cells_help = True
         return search
 
@@ -163,11 +195,9 @@ class ExactSearch:
         may_prune = has_bound and items.n_rows >= items.settings.pruning_rows
         if items.is_small and not may_prune:
             return join_small_items(queries, items, everywhere, schema)
-        measured = Side(materialize(queries.withColumn("reach", F.lit(rule.radius + TIE_MARGIN))))
+        measured = with_full_reach(queries, rule)
         if may_prune and self._is_worth_cells(measured, schema):
-            if self._cells.items.is_small:
-                return self._in_broadcast_cells(measured.rows, schema)
-            return self._in_sharded_cells(measured, schema)
+            return self._cells.search(measured, rule, self._kernel, schema)
         if items.is_small:
             return join_small_items(measured.rows, items, everywhere, schema)
         return merge_hits(join_large_items(measured, items, everywhere, schema), rule)
@@ -181,47 +211,24 @@ class ExactSearch:
             probes = hash_sample(queries.rows, "query_id", queries.n_rows, _TRIAL_QUERIES)
             if rule.k:
                 hits = join_large_items(Side(probes), items, self._kernel(rule, []), schema)
-                probes = self._within_kth(probes, merge_hits(hits, rule))
+                probes = _within_kth(probes, merge_hits(hits, rule), rule.k)
             n_sampled = len(self._centres) * SAMPLE_ROWS_PER_CELL
             sample = hash_sample(items.rows, "item_id", items.n_rows, n_sampled)
             share = share_in_reach(sample, self._centres, probes.toArrow())
             self._cells_help = share < _WORTHWHILE_SHARE
         return bool(self._cells_help)
 
-    def _within_kth(self, queries: DataFrame, hits: DataFrame) -> DataFrame:
-        """The queries, with their ``reach`` cut to the last of k hits that they already have."""
-        kth = hits.where(F.col("hit_rank") == self.rule.k).select("query_id", "distance")
-        reach = F.least("reach", F.col("distance") + TIE_MARGIN)
-        return queries.join(kth, "query_id", "left").withColumn("reach", reach).drop("distance")
-
     @cached_property
     def _centres(self) -> np.ndarray:
         return fit_centres(self._items.rows, self._items.n_rows, MAX_CELLS)
 
     @cached_property
-    def _cells(self) -> _Cells:
+    def _cells(self) -> Cells:
         items, centres, k = self._items.rows, self._centres, self.rule.k
         needed = materialize(drop_surplus_copies(items, k)) if k else items
         placed = materialize(sort_into_cells(needed, centres))
         planes = CellsInReach.measure(placed, centres)
-        return _Cells.of(placed, cell_sizes(placed, len(centres)), planes, k)
-
-    def _in_broadcast_cells(self, queries: DataFrame, schema: str) -> DataFrame:
-        cells = self._cells
-        routes = [cells.home, cells.in_reach] if self.rule.k else [cells.in_reach]
-        return join_small_items(queries, cells.items, self._kernel(self.rule, routes), schema)
-
-    def _in_sharded_cells(self, queries: Side, schema: str) -> DataFrame:
-        cells, rule = self._cells, self.rule
-
-        def hits_on(route: Broadcast[Route], side: Side) -> DataFrame:
-            shards, kernel = cells.shards.on_route(route), self._kernel(rule, [route])
-            return merge_hits(cells.shards.join(side, shards, kernel, schema), rule)
-
-        if rule.k:
-            bounded = self._within_kth(queries.rows, hits_on(cells.home, queries))
-            queries = Side(materialize(bounded))
-        return hits_on(cells.in_reach, queries)
+        return Cells.of(placed, cell_sizes(placed, len(centres)), planes, k)
 
 
 def knn_join(
@@ -242,6 +249,18 @@ def knn_self_join(vectors: DataFrame, k: int, key: str, other_key: str) -> DataF
     return search.search(share_out(vectors, key), key)
 
 
+def nearest_of_each_label(
+    queries: DataFrame, items: DataFrame, query_key: str = "profile_id", item_key: str = "scheme_id"
+) -> DataFrame:
+    """Each query's nearest item of every ``label``: both keys, ``label`` and ``distance``.
+
+    Once a query has a hit for every label, the farthest of them bounds its search. Asking for as
+    many hits as there are labels therefore lets a large index skip cells.
+    """
+    rule = Rule(k=max(items.select("label").distinct().count(), 1), one_per_label=True)
+    return ExactSearch(items, item_key, rule).search(queries, query_key).drop("hit_rank")
+
+
 def nearest(
     items: DataFrame, query: Sequence[float], k: int = DEFAULT_K, key: str = "scheme_id"
 ) -> DataFrame:

@@ -14,7 +14,14 @@ from aidmatch.operators.curation import search_context
 from aidmatch.operators.joins import lookup
 from aidmatch.operators.ranking import top_k
 from aidmatch.operators.search.diverse import Diversity, diverse_neighbours
-from aidmatch.operators.search.exact import DEFAULT_K, ExactSearch, knn_join, knn_self_join, nearest
+from aidmatch.operators.search.exact import (
+    DEFAULT_K,
+    ExactSearch,
+    knn_join,
+    knn_self_join,
+    nearest,
+    nearest_of_each_label,
+)
 from aidmatch.operators.search.kernel import Rule
 from aidmatch.operators.search.keywords import bm25_search
 from aidmatch.operators.search.scoped import scoped_knn_join
@@ -104,15 +111,16 @@ def nearest_in_home_state(spark: SparkSession, data_dir: str, k: int = DEFAULT_K
     return from_search_keys(scoped_knn_join(requests, schemes, k))
 
 
-def _nearest_of_each_label(data: Dataset, label: Column, k: int | None) -> DataFrame:
+def _labelled_vectors(data: Dataset, label: Column) -> DataFrame:
     labels = data.table("schemes").select("scheme_id", label.alias("label")).dropna()
-    search = ExactSearch(_listed_vectors(data, labels), rule=Rule(k=k, one_per_label=True))
-    return search.search(data.profile_vectors())
+    return _listed_vectors(data, labels)
 
 
 def nearest_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each request's best scheme in every category, so that one need does not hide others."""
-    hits = _nearest_of_each_label(Dataset(spark, data_dir), folded_or_null("schemecategory"), None)
+    data = Dataset(spark, data_dir)
+    schemes = _labelled_vectors(data, folded_or_null("schemecategory"))
+    hits = nearest_of_each_label(data.profile_vectors(), schemes)
     return hits.select("profile_id", F.col("label").alias("category"), "scheme_id", "distance")
 
 
@@ -120,7 +128,9 @@ def nearest_distinct_names(spark: SparkSession, data_dir: str, k: int = DEFAULT_
     """Find each request's nearest schemes with different names, so copies cannot fill a report."""
     # A scheme without a name is unlike any other. No folded name starts with a space.
     name = F.coalesce(folded_or_null("scheme_name"), F.concat(F.lit(" "), "scheme_id"))
-    return _nearest_of_each_label(Dataset(spark, data_dir), name, k).drop("label")
+    data = Dataset(spark, data_dir)
+    search = ExactSearch(_labelled_vectors(data, name), rule=Rule(k=k, one_per_label=True))
+    return search.search(data.profile_vectors()).drop("label")
 
 
 def next_unseen_schemes(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:

@@ -16,7 +16,7 @@ from aidmatch.operators.search.cells import CellsInReach, cell_sizes, fit_centre
 from aidmatch.operators.search.compact import CompactIndex
 from aidmatch.operators.search.conditions import not_itself, within_scope
 from aidmatch.operators.search.diverse import diverse_neighbours
-from aidmatch.operators.search.exact import ExactSearch, knn_join, knn_self_join, nearest
+from aidmatch.operators.search.exact import Cells, ExactSearch, knn_join, knn_self_join, nearest
 from aidmatch.operators.search.families import families
 from aidmatch.operators.search.kernel import NearestKernel, Rule
 from aidmatch.operators.search.keywords import bm25_search
@@ -213,13 +213,13 @@ def test_cells_are_built_only_where_they_help_and_equal_queries_search_once(
     configure, spark, queries, items, monkeypatch
 ):
     use_plan(configure, "sharded_cells")
-    in_cells, n_searched = ExactSearch._in_sharded_cells, []
+    in_cells, n_searched = Cells.search, []
 
-    def counting(self, side, schema):
+    def counting(self, side, *arguments):
         n_searched.append(side.n_rows)
-        return in_cells(self, side, schema)
+        return in_cells(self, side, *arguments)
 
-    monkeypatch.setattr(ExactSearch, "_in_sharded_cells", counting)
+    monkeypatch.setattr(Cells, "search", counting)
     knn_join(queries, items, 2, "query_id", "item_id")
     noise = dict(enumerate(np.random.default_rng(0).integers(-9, 9, (200, 200)).astype(float)))
     frames = (vector_frame(spark, key, noise) for key in ("query_id", "item_id"))
