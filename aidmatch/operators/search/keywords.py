@@ -3,10 +3,16 @@
 Spark computes the term statistics and weights. The search is then partitioned by item, not by
 term: each block of items is a small inverted index that returns its own best hits. Joining on
 terms instead would emit a row for every query and item that share a common word.
+
+Within a block, like items form groups. A query skips each group whose greatest weights for its
+terms cannot reach the hits it already has (after Ding and Suel, "Faster Top-k Document Retrieval
+Using Block-Max Indexes", SIGIR 2011).
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aidmatch.functions.text import or_empty, tokens
+from aidmatch.models.kmeans import nearest_centre, refine_on_sample
+from aidmatch.models.projections import unit_rows
 from aidmatch.operators.arrow import Batches, rounded
 from aidmatch.operators.joins import lookup, of_unknown_size
 from aidmatch.operators.ranking import top_k
@@ -28,7 +36,15 @@ SATURATION = 1.2
 LENGTH_PENALTY = 0.75
 
 _SCORES_AT_ONCE = 1 << 20
+_ROWS_AT_ONCE = 8192
 _MAX_DENSE_TERMS = 96
+_SKETCH_WIDTH = 256
+_SAMPLE_ROWS_PER_GROUP = 48
+# A query visits its most promising group, then the next three, and so can skip more of the rest.
+_WAVES = (1, 4, math.inf)
+
+# Positions of queries in their batch and of items in their block, with their scores.
+_Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def term_weights(items: DataFrame) -> DataFrame:
@@ -64,7 +80,7 @@ def term_weights(items: DataFrame) -> DataFrame:
 
 
 class _InvertedIndex:
-    """A block's postings. The most common terms are kept as a matrix, which is faster to sum."""
+    """Some items' postings. The most common terms are kept as a matrix, which is faster to sum."""
 
     def __init__(self, items: pa.RecordBatch):
         terms = items["terms"].flatten()
@@ -79,10 +95,19 @@ class _InvertedIndex:
         common = slice(self.sizes[: len(self.dense)].sum())
         self.dense[numbers[order][common], self.items[common]] = self.weights[common]
 
-    def scores(self, n_queries: int, rows: np.ndarray, terms: np.ndarray) -> np.ndarray:
-        """The scores of all items for queries given as pairs of row and term number."""
+    def greatest_weights(self) -> pa.RecordBatch:
+        """One item that scores at least as high as any of these, whatever the query."""
+        bounds, weights = [0, len(self.sizes)], np.maximum.reduceat(self.weights, self.starts)
+        lists = [pa.ListArray.from_arrays(bounds, values) for values in (self.vocabulary, weights)]
+        return pa.record_batch(lists, names=["terms", "weights"])
+
+    def scores(self, queries: pa.ListArray) -> np.ndarray:
+        """The scores of all items for each list of distinct terms."""
+        known = pc.index_in(queries.flatten(), self.vocabulary)
+        rows = queries.value_parent_indices().filter(known.is_valid()).to_numpy()
+        terms = known.drop_null().to_numpy()
         is_common = terms < len(self.dense)
-        wanted = np.zeros((n_queries, len(self.dense)))
+        wanted = np.zeros((len(queries), len(self.dense)))
         wanted[rows[is_common], terms[is_common]] = 1
         scores = wanted @ self.dense
         # The other terms' runs of postings are laid end to end and added in one call.
@@ -95,42 +120,91 @@ class _InvertedIndex:
         return scores
 
 
+def _like_items(items: pa.RecordBatch) -> list[np.ndarray]:
+    """The positions of the items in each group, by k-means over their hashed weights."""
+    random, n_groups = np.random.default_rng(0), math.ceil(math.sqrt(len(items)) / 2)
+    sample = items.take(random.permutation(len(items))[: n_groups * _SAMPLE_ROWS_PER_GROUP])
+    vocabulary, counts = sample["terms"].flatten().value_counts().flatten()
+    # Only shared terms make items alike, so rare ones count little and unsampled ones not at all.
+    emphasis = np.append(np.log(counts) * random.choice([-1, 1], len(counts)), 0)
+
+    def sketches(some: pa.RecordBatch) -> np.ndarray:
+        terms = pc.index_in(some["terms"].flatten(), vocabulary).fill_null(-1).to_numpy()
+        rows = some["terms"].value_parent_indices().to_numpy()
+        sums = np.zeros((len(some), _SKETCH_WIDTH))
+        np.add.at(sums, (rows, terms % _SKETCH_WIDTH), emphasis[terms] * some["weights"].flatten())
+        return unit_rows(sums)
+
+    sampled = sketches(sample)
+    centres = refine_on_sample(sampled, sampled[:n_groups], passes=6)
+    parts = (items.slice(at, _ROWS_AT_ONCE) for at in range(0, len(items), _ROWS_AT_ONCE))
+    groups = np.concatenate([nearest_centre(sketches(part), centres) for part in parts])
+    order = np.argsort(groups, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(groups[order])) + 1)
+
+
+def _best(hits: _Hits, k: int) -> _Hits:
+    """Each query's ``k`` best hits in order. Ties go to the earlier item."""
+    rows, items, scores = hits
+    order = np.lexsort((items, -scores, rows))
+    kept = order[(places_in_runs(rows[order]) < k) & (scores[order] > 0)]
+    return rows[kept], items[kept], scores[kept]
+
+
+class _GroupedIndex:
+    """An index for each group of a block's items, and one of the groups' greatest weights."""
+
+    def __init__(self, items: pa.RecordBatch):
+        self._members = _like_items(items)
+        self._groups = [_InvertedIndex(items.take(members)) for members in self._members]
+        ceilings = [group.greatest_weights() for group in self._groups]
+        self._ceilings = _InvertedIndex(pa.concat_batches(ceilings))
+
+    def _visits(self, terms: pa.ListArray, floors: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Groups with some queries that must visit them. ``floors`` may rise between visits."""
+        ceilings = self._ceilings.scores(terms)
+        turns = np.argsort(np.argsort(-ceilings))
+        for first, end in zip((0, *_WAVES), _WAVES):
+            is_due = (first <= turns) & (turns < end)
+            for group, members in enumerate(self._members):
+                rows = np.flatnonzero(is_due[:, group] & (ceilings[:, group] > floors))
+                step = max(16, _SCORES_AT_ONCE // len(members))
+                for at in range(0, len(rows), step):
+                    yield group, rows[at : at + step]
+
+    def search(self, terms: pa.ListArray, k: int) -> Iterator[_Hits]:
+        """The hits in each visited group that are among a query's best ``k`` so far."""
+        leading, floors = np.zeros((len(terms), k)), np.zeros(len(terms))
+        for group, rows in self._visits(terms, floors):
+            scores = self._groups[group].scores(terms.take(rows))
+            improves = scores.max(axis=1) > floors[rows]
+            rows, scores = rows[improves], scores[improves]
+            leading[rows] = np.partition(np.hstack([leading[rows], scores]), -k)[:, -k:]
+            floors[rows] = (leading[rows, 0] - TIE_MARGIN).clip(0)
+            found, items = np.divmod(np.flatnonzero(scores > floors[rows, None]), scores.shape[1])
+            hits = rows[found], self._members[group][items], rounded(scores[found, items])
+            yield _best(hits, k)
+
+
 @dataclass(frozen=True)
 class _KeywordKernel:
     k: int
 
-    def _best(self, scores: np.ndarray, query_ids: pa.Array, item_ids: pa.Array) -> pa.RecordBatch:
-        """Each query's top scores. The items are in id order, which the stable sort keeps."""
-        place = max(scores.shape[1] - self.k, 0)
-        floors = np.partition(scores, place, axis=1)[:, place, None] - TIE_MARGIN
-        rows, items = np.divmod(np.flatnonzero(scores > floors.clip(0)), scores.shape[1])
-        values = rounded(scores[rows, items])
-        order = np.lexsort((-values, rows))
-        ranks = places_in_runs(rows[order]).astype(np.int32) + 1
-        is_hit = (ranks <= self.k) & (values[order] > 0)
-        hits = order[is_hit]
-        return pa.record_batch(
-            {
-                "query_id": query_ids.take(rows[hits]),
-                "hit_rank": ranks[is_hit],
-                "item_id": item_ids.take(items[hits]),
-                "score": values[hits],
-            }
-        )
-
     def __call__(self, batches: Batches, block: pa.Table) -> Batches:
         (items,) = block.sort_by("item_id").combine_chunks().to_batches()
-        index = _InvertedIndex(items)
-        step = max(16, _SCORES_AT_ONCE // len(items))
-        for queries in batches:
-            known = pc.index_in(queries["terms"].flatten(), index.vocabulary)
-            rows = queries["terms"].value_parent_indices().filter(known.is_valid()).to_numpy()
-            terms = known.drop_null().to_numpy()
-            for start in range(0, len(queries), step):
-                query_ids = queries["query_id"].slice(start, step)
-                part = slice(*np.searchsorted(rows, [start, start + step]))
-                scores = index.scores(len(query_ids), rows[part] - start, terms[part])
-                yield self._best(scores, query_ids, items["item_id"])
+        index, k = _GroupedIndex(items), min(self.k, len(items))
+        for batch in batches:
+            for queries in pa.table(batch).to_batches(_ROWS_AT_ONCE):
+                if found := list(index.search(queries["terms"], k)):
+                    rows, places, scores = _best(tuple(map(np.concatenate, zip(*found))), k)
+                    yield pa.record_batch(
+                        {
+                            "query_id": queries["query_id"].take(rows),
+                            "hit_rank": places_in_runs(rows).astype(np.int32) + 1,
+                            "item_id": items["item_id"].take(places),
+                            "score": scores,
+                        }
+                    )
 
 
 def bm25_search(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:

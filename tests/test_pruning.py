@@ -1,9 +1,11 @@
 """Searches of a large index visit only some of its cells, and still find every hit."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from aidmatch.operators.arrow import to_matrix
+from aidmatch.operators.search import keywords
 from aidmatch.operators.search.cells import ShardedCells
 from aidmatch.operators.search.compact import CompactIndex
 from aidmatch.operators.search.exact import nearest_of_each_label
@@ -77,3 +79,32 @@ def test_a_viewer_who_has_seen_most_items(spark, visited_shares, monkeypatch):
     assert_same_hits(hits, neighbours(QUERIES, ITEMS, 3, lambda _, item: item % 4 == 0))
     # Both the first search and the one with the seen items masked out take two passes.
     assert len(visited_shares) == 4 and max(visited_shares) < 0.5
+
+
+def test_keywords_skip_groups_of_unlike_items(monkeypatch):
+    random = np.random.default_rng(5)
+
+    def texts(n_rows):
+        """Words of one of twenty topics and a few of none. A third of the rows are copies."""
+        rows = [
+            [f"{topic}-{word}" for word in set(random.integers(30, size=12))]
+            + [f"any-{word}" for word in set(random.integers(200, size=3))]
+            for topic in random.integers(20, size=n_rows)
+        ]
+        return [terms if number % 3 else rows[1] for number, terms in enumerate(rows)]
+
+    listed, asked = texts(3000), texts(300) + [[], ["unknown"], ["any-7"]]
+    weights = [[1 + len(term) / len(terms) for term in terms] for terms in listed]
+    items = pa.table({"item_id": random.permutation(3000), "terms": listed, "weights": weights})
+    queries = pa.table({"query_id": range(len(asked)), "terms": asked}).to_batches(200)
+    scores, n_scored = keywords._InvertedIndex.scores, []
+
+    def counting(self, terms):
+        n_scored.append(len(terms) * self.dense.shape[1])
+        return scores(self, terms)
+
+    monkeypatch.setattr(keywords._InvertedIndex, "scores", counting)
+    grouped = pa.Table.from_batches(keywords._KeywordKernel(10)(queries, items))
+    assert sum(n_scored) < len(asked) * len(listed) / 3
+    monkeypatch.setattr(keywords, "_like_items", lambda block: [np.arange(len(block))])
+    assert pa.Table.from_batches(keywords._KeywordKernel(10)(queries, items)) == grouped
