@@ -19,9 +19,9 @@ def _first_occurrences(docs: DataFrame, join: JaccardJoin) -> DataFrame:
 
     Lines are told apart by 128 bits of hash, and copies combine before the shuffle.
     """
-    lines = docs.select(
-        doc_key().alias("doc"), F.posexplode(F.split("text", "\n")).alias("line_no", "text")
-    )
+    # In one projection with the explode, the key would hash the whole text again for every line.
+    keyed = docs.select(doc_key().alias("doc"), "text")
+    lines = keyed.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
     identity = ["xxhash64(text) AS low", "xxhash64(1, text) AS high"]
     placed = lines.selectExpr("struct(doc, line_no) AS place", *identity, "text")
     firsts = top_k(join.summarise(placed), ["low", "high"], ["place"], 1, rank=None)
