@@ -5,12 +5,17 @@ for Near Duplicate Detection" (WWW 2008). Two further filters, also lossless, ke
 from verification: a parity bitmap for small sets (Sandes et al., Information Systems 2020) and a
 prefix of which several tokens must be shared for large ones (Wang et al., SIGMOD 2012).
 
+The sets that share a prefix token are compared with one another, so the list of a common token is
+split by the next token that two sets share (as in Wang et al., "Local Similarity Search for
+Unstructured Text", SIGMOD 2016).
+
 Filters see hashes of tokens, whose collisions can only add candidates; verification compares the
 tokens themselves. Everything is a built-in DataFrame operation.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from fractions import Fraction
 
@@ -24,6 +29,10 @@ from aidmatch.operators.joins import lookup
 
 # Token counts are kept in at most this many hash buckets of 8 bytes, which every task receives.
 MAX_COUNT_BUCKETS = 1 << 18
+# From about this count on, comparing a token's sets costs more than the rows that split its list.
+COMMON_COUNT = 1 << 13
+# A set's pairs of prefix tokens grow with the square of its size, so larger sets meet on one token.
+MAX_SPLIT_SIZE = 128
 
 # Short words are the common ones (Zipf's law of abbreviation), so they rank after all longer ones.
 # Most prefixes end before them, which saves hashing, counting and sorting half of all tokens.
@@ -84,7 +93,7 @@ class JaccardJoin:
         """Replace ``text`` by the ``size`` of its set and what the filters need of its tokens."""
         others = [name for name in texts.columns if name != "text"]
         hashes = "transform(filter(tokens, t -> octet_length(t) {} {}), t -> hash(t))"
-        needs_short = f"size <= {_SMALL_SET} OR size(long_hashes) < {self._prefix_length()}"
+        needs_short = f"size <= {_SMALL_SET} OR size(long_hashes) <= {self._prefix_length()}"
         short = f"if({needs_short}, {hashes.format('<=', _SHORT_BYTES)}, array())"
         half = _parity("long_hashes", _IN_HALF)
         return (
@@ -150,7 +159,7 @@ class JaccardJoin:
         return f"int(size - {self._least_overlap()} + 1 + {self._extra_tokens('size')})"
 
     def _postings(self, sets: DataFrame) -> DataFrame:
-        """A row for each token in the prefix of a set, whose tokens go from rare to common."""
+        """A row for each key of a token in a set's prefix. Tokens go from rare to common."""
         n_buckets = min(MAX_COUNT_BUCKETS, 4 << sets.count().bit_length())
         # The counts are named only once, so Spark refers to them instead of copying them into rows.
         rank = f"coalesce(counts[h & {n_buckets - 1}] + h, 0L)"
@@ -161,8 +170,25 @@ class JaccardJoin:
             f"transform(concat(long_hashes, short_hashes), h -> {rank}) AS ranks",
         )
         long, short = "slice(ranks, 1, n_long)", "slice(ranks, n_long + 1, size)"
-        prefix = f"slice(sort_array({long}) || sort_array({short}), 1, {self._prefix_length()})"
-        return ranked.selectExpr(*_SUMMARY, f"posexplode({prefix}) AS (position, token)")
+        # All sets end in the same mark, so that even their last shared token has a next one.
+        in_order = f"sort_array({long}) || sort_array({short}) || array(1L)"
+        prefix = f"slice(tokens, 1, {self._prefix_length()})"
+        return (
+            ranked.selectExpr(*_SUMMARY, f"{in_order} AS tokens")
+            .selectExpr("*", f"posexplode({prefix}) AS (position, token)")
+            .selectExpr(*_SUMMARY, "position", "token", f"explode({self._followers()}) AS follower")
+            .selectExpr(*_SUMMARY, "position", "token ^ shiftleft(follower, 32) AS token")
+        )
+
+    def _followers(self) -> str:
+        """The tokens that a match can share next after a common one; zero for an unsplit list."""
+        is_rare = f"token < {int(4 * math.log2(COMMON_COUNT)) << 32}L"
+        following = f"slice(tokens, position + 2, {self._prefix_length()} - position)"
+        return f"""CASE
+            WHEN {is_rare} OR size > {MAX_SPLIT_SIZE} THEN array(0L)
+            WHEN {self._q}L * size > {self._p * MAX_SPLIT_SIZE} THEN array(0L) || {following}
+            ELSE {following}
+        END"""
 
     def _may_match(self, *fewest_differences: str) -> Column:
         """Whether postings ``a`` and ``b`` can be among the first shared tokens of a match."""

@@ -70,6 +70,29 @@ def test_a_large_family_is_settled_without_listing_its_pairs(spark, monkeypatch)
     assert sum(n_pairs) < 30 * len(rows)
 
 
+def test_splitting_the_lists_of_common_words_loses_no_match(spark, monkeypatch):
+    monkeypatch.setattr(set_join, "COMMON_COUNT", 8)
+    monkeypatch.setattr(set_join, "MAX_SPLIT_SIZE", 70)
+    rows = families(seed=3)
+    cleaned = remove_similar_lines(frame(spark, rows))
+    assert same_rows(cleaned.collect(), brute_force(rows, Fraction(4, 5)))
+
+
+def test_lines_of_only_common_words_meet_few_others(spark, monkeypatch):
+    chance, join = random.Random(2), set_join.JaccardJoin(0.8)
+    vocabulary = [f"common{number}" for number in range(600)]
+    lines = [(at, " ".join(chance.sample(vocabulary, 8))) for at in range(6000)]
+    sets = join.summarise(frame(spark, lines, schema="set_id bigint, text string"))
+
+    def n_comparisons():
+        lists = join._postings(sets).groupBy("token").count()
+        return lists.selectExpr("sum(count * (count - 1))").first()[0]
+
+    unsplit = n_comparisons()
+    monkeypatch.setattr(set_join, "COMMON_COUNT", 16)
+    assert n_comparisons() < unsplit / 30
+
+
 def test_no_rows_and_a_bad_threshold(spark):
     assert remove_similar_lines(frame(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="threshold"):
