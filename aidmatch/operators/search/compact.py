@@ -198,6 +198,7 @@ class CompactIndex:
         schema = hits_schema(queries, self.codes, rule)
         if self._cells:
             cells = Cells.of(self.codes, *self._cells, k)
-            return cells.search(with_full_reach(queries, rule), rule, kernel, schema)
+            measured = with_full_reach(materialize(queries), rule)
+            return cells.search(measured, rule, kernel, schema)
         merge = partial(merge_hits, rule=rule)
         return block_join(queries, Side(self.codes), kernel(rule, []), schema, merge)

@@ -10,14 +10,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aidmatch.operators.arrow import Batches, map_batches, rounded, squared_norms, to_matrix
+from aidmatch.functions.columns import array_literal
+from aidmatch.operators.arrow import Batches, rounded, squared_norms, to_matrix
 from aidmatch.operators.joins import lookup
-from aidmatch.operators.search.blocks import Side, join_small_items
-from aidmatch.operators.search.exact import hits_schema, knn_join
+from aidmatch.operators.search.blocks import Side, Tiles, join_small_items
+from aidmatch.operators.search.cells import cell_sizes, with_cells
+from aidmatch.operators.search.exact import ExactSearch, hits_schema
 from aidmatch.operators.search.kernel import Rule
+from aidmatch.runtime import materialize_wide
 
 _QUERIES_AT_ONCE = 16
 
+# The blocks of items that a tile would fill if no two of its queries shared a candidate.
+_BLOCKS_PER_TILE = 4
+
 
 @dataclass(frozen=True)
 class Diversity:
@@ -61,18 +67,35 @@ class Diversity:
         )
 
     def from_shared_items(self, batches: Batches, items: pa.Table) -> Batches:
-        """Choose for queries whose ``pool`` holds the ids of broadcast items."""
+        """Choose for queries whose ``pool`` holds the ids of some of these items."""
         item_ids, vectors = items["item_id"].combine_chunks(), to_matrix(items["embedding"])
         for queries in batches:
             pools = pc.index_in(queries["pool"].flatten(), item_ids).to_numpy()
             yield self.choose(queries, item_ids, vectors, pools.reshape(len(queries), -1))
 
-    def from_attached_items(self, batches: Batches) -> Batches:
-        """Choose for queries whose ``pool`` holds the items themselves."""
-        for queries in batches:
-            item_ids, vectors = queries["pool"].flatten().flatten()
-            pools = np.arange(len(item_ids)).reshape(len(queries), -1)
-            yield self.choose(queries, item_ids, to_matrix(vectors), pools)
+
+def _tiles_of_pools(
+    queries: DataFrame, items: Side, pools: DataFrame, centres: np.ndarray, pool_size: int
+) -> Tiles:
+    """Put nearby queries into one tile, which gets each of their candidates only once."""
+    tile_items = _BLOCKS_PER_TILE * items.settings.block_bytes * items.n_rows // items.n_bytes
+    tile_queries = max(1, tile_items // pool_size)
+    homes = with_cells(queries.dropna(subset="embedding"), centres).select("query_id", "cell")
+    placed = materialize_wide(pools.join(homes, "query_id"))
+    sizes = cell_sizes(placed, len(centres))
+    start, size = (
+        array_literal(values.tolist(), "bigint")[F.col("cell")]
+        for values in (np.cumsum(sizes) - sizes, sizes)
+    )
+    # A hash spreads the queries over their cell's span of places, so a hot cell fills many tiles.
+    place = start + F.pmod(F.xxhash64("query_id"), size)
+    tiled = placed.select("query_id", "pool", F.floor(place / tile_queries).alias("tile"))
+    wanted = tiled.select("tile", F.explode("pool").alias("item_id")).distinct()
+    return Tiles(
+        queries.select("query_id", "embedding").join(tiled, "query_id"),
+        lookup(wanted, items.rows.select("item_id", "embedding"), "item_id"),
+        int(sizes.sum()) // tile_queries + 1,
+    )
 
 
 def diverse_neighbours(
@@ -85,15 +108,12 @@ def diverse_neighbours(
     closest earlier pick. A group never holds more than ``diversity.candidates`` rows.
     """
     schema = hits_schema(queries, items, Rule(k=diversity.picks))
-    near = knn_join(queries, items, diversity.candidates, "query_id", "item_id")
-
-    def with_pools(hits: DataFrame, member) -> DataFrame:
-        pools = hits.groupBy("query_id").agg(F.sort_array(F.collect_list(member)).alias("pool"))
-        return queries.join(pools, "query_id")
-
-    measured = Side(items)
+    search = ExactSearch(items, "item_id", Rule(k=diversity.candidates))
+    near = search.search(queries, "query_id")
+    pools = near.groupBy("query_id").agg(F.sort_array(F.collect_list("item_id")).alias("pool"))
+    measured = Side(items.dropna(subset="embedding"))
     if measured.is_small:
-        pooled = with_pools(near, "item_id")
+        pooled = queries.join(pools, "query_id")
         return join_small_items(pooled, measured, diversity.from_shared_items, schema)
-    pooled = with_pools(lookup(near, items, "item_id"), F.struct("item_id", "embedding"))
-    return map_batches(pooled, diversity.from_attached_items, schema)
+    tiles = _tiles_of_pools(queries, measured, pools, search.centres, diversity.candidates)
+    return tiles.join(diversity.from_shared_items, schema)
