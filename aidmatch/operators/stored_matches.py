@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aidmatch.operators.joins import lookup
-from aidmatch.operators.ranking import latest
+from aidmatch.operators.ranking import latest, without_copies
 from aidmatch.operators.search.exact import DEFAULT_K, ExactSearch, knn_join
-from aidmatch.runtime import materialize
+from aidmatch.runtime import batch_scope, materialize, materialize_wide
 from aidmatch.sources.batches import UpsertTable
 
 REQUEST_ORDER = ["submitted_at", "profile_id"]
@@ -55,8 +55,8 @@ class ProfileMatches:
     ) -> None:
         """Search the remaining schemes again, only for the profiles that held a withdrawn one."""
         losers = lookup(self.read(), withdrawn, "scheme_id", "left_semi").select("profile_id")
-        affected = materialize(profiles.join(losers, "profile_id", "left_semi"))
-        remaining = materialize(schemes.join(withdrawn, "scheme_id", "left_anti"))
+        affected = materialize_wide(profiles.join(losers, "profile_id", "left_semi"))
+        remaining = materialize_wide(schemes.join(withdrawn, "scheme_id", "left_anti"))
         found = self._search(affected, remaining)
         self.table.upsert(affected.select("profile_id").join(found, "profile_id", "left"))
 
@@ -74,11 +74,14 @@ class SessionMatches:
     def upsert(self, profiles: DataFrame, vectors: DataFrame) -> None:
         """Search for the newest profile with a vector of each session in a batch."""
         requests = profiles.select("session_id", *REQUEST_ORDER).dropna().distinct()
-        newest = latest(requests.join(vectors, "profile_id"), ["session_id"], REQUEST_ORDER)
-        newest = materialize(newest)
-        hits = self.search.search(newest.select("profile_id", "embedding"))
-        found = hits.groupBy("profile_id").agg(_hit_list())
-        self.table.upsert(newest.drop("embedding").join(found, "profile_id", "left"))
+        # The newest are chosen by their ids, so only their own vectors go further than one join.
+        encoded = requests.join(vectors, "profile_id", "left_semi")
+        newest = materialize(latest(encoded, ["session_id"], REQUEST_ORDER))
+        asking = vectors.select("profile_id", "embedding").join(newest, "profile_id", "left_semi")
+        with batch_scope(profiles.sparkSession):
+            hits = self.search.search(without_copies(asking, "profile_id"))
+            found = hits.groupBy("profile_id").agg(_hit_list())
+            self.table.upsert(newest.join(found, "profile_id", "left"))
 
     def read(self) -> DataFrame:
         """One row per hit."""
