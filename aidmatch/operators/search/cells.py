@@ -9,7 +9,7 @@ hold them.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -132,11 +132,15 @@ def cell_sizes(items: DataFrame, n_cells: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class HomeCells:
-    """Visit the nearest cell, and the next nearest until they hold ``n_items`` items."""
+    """Visit the nearest cell, and the next nearest until they hold ``n_items`` items.
+
+    ``holders`` lists for some labels the cells that have them, of which the nearest is visited too.
+    """
 
     centres: np.ndarray
     sizes: np.ndarray
     n_items: int
+    holders: Sequence[np.ndarray] = ()
 
     def __call__(self, vectors: np.ndarray, reach: np.ndarray) -> np.ndarray:
         scores = centre_scores(vectors, self.centres)
@@ -147,6 +151,10 @@ class HomeCells:
         order = np.argsort(scores[short], axis=1)
         sizes = self.sizes[order]
         visits[short[:, None], order] = np.cumsum(sizes, axis=1) - sizes < self.n_items
+        for cells in self.holders:
+            # A label that is in every cell with items is in one of those already.
+            if len(cells) < np.count_nonzero(self.sizes):
+                visits[np.arange(len(homes)), cells[scores[:, cells].argmin(axis=1)]] = True
         return visits
 
 

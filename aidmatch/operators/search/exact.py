@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -52,6 +52,10 @@ _WORTHWHILE_SHARE = 0.8
 # One task may copy a query's hits for this many equal queries.
 _FEW_COPIES = 10_000
 
+# Up to this many labels get a limit each, from a first search of about this many items for each.
+_MAX_LIMITED_LABELS = 256
+_HOME_ITEMS_PER_LABEL = 128
+
 _HAS_VECTOR = "embedding IS NOT NULL"
 
 RoutedKernel = Callable[[Rule, Sequence[Broadcast[Route]]], Kernel]
@@ -69,6 +73,8 @@ def merge_hits(hits: DataFrame, rule: Rule) -> DataFrame:
     """Apply the rule to the hits that several blocks of items found."""
     order = ["distance", "item_id"]
     if rule.one_per_label:
+        # With a k, a query has few rows from each block, so one shuffle serves both steps.
+        hits = hits.repartition("query_id") if rule.k else hits
         hits = top_k(hits, ["query_id", "label"], order, 1, rank=None)
     return top_k(hits, ["query_id"], order, rule.k) if rule.k else hits
 
@@ -85,7 +91,17 @@ def drop_surplus_copies(items: DataFrame, k: int) -> DataFrame:
 def _within_kth(queries: Side, hits: DataFrame, rule: Rule) -> Side:
     """The queries, with their ``reach`` cut to the last of k hits that they already have."""
     found = hits.where(F.col("hit_rank") == rule.k).select("query_id", "distance")
-    limits = Side(materialize(found))
+    if rule.limits_by_label:
+        found = (
+            hits.groupBy("query_id")
+            .agg(
+                F.max(F.when(F.col("hit_rank") == rule.k, F.col("distance"))).alias("distance"),
+                F.collect_list(F.struct("label", "distance")).alias("known"),
+            )
+            .selectExpr("*", "known.label AS known_labels", "known.distance AS known_distances")
+            .drop("known")
+        )
+    limits = Side(materialize_wide(found) if rule.limits_by_label else materialize(found))
     if limits.is_tiny:
         joined = queries.rows.join(F.broadcast(limits.rows), "query_id", "left")
     else:
@@ -94,7 +110,7 @@ def _within_kth(queries: Side, hits: DataFrame, rule: Rule) -> Side:
         left, right = (side.rows.repartition(n_parts, "query_id") for side in (queries, limits))
         joined = left.join(right, "query_id", "left")
     reach = F.least("reach", F.col("distance") + TIE_MARGIN)
-    return queries.with_rows(joined.withColumn("reach", reach).drop("distance"))
+    return queries.with_rows(joined.withColumn("reach", reach).drop("distance"), limits.n_bytes)
 
 
 def with_full_reach(queries: DataFrame, rule: Rule) -> Side:
@@ -146,6 +162,15 @@ class Cells:
             broadcast(planes),
         )
 
+    def covering_labels(self) -> Cells:
+        """The same cells, with a first search wide enough to find a near item of every label."""
+        rows, home = self.items.rows, self.home.value
+        labels = rows.groupBy("label").agg(F.sort_array(F.collect_set("cell"))).collect()
+        n_items = min(_HOME_ITEMS_PER_LABEL * len(labels), self.items.n_rows // 32)
+        holders = [np.array(cells) for _, cells in labels]
+        wider = replace(home, n_items=max(home.n_items, n_items), holders=holders)
+        return replace(self, home=rows.sparkSession.sparkContext.broadcast(wider))
+
     def search(self, queries: Side, rule: Rule, kernel: RoutedKernel, schema: str) -> DataFrame:
         """The hits of queries that carry their ``reach``."""
         if self.items.is_small:
@@ -260,7 +285,8 @@ class ExactSearch:
         needed = materialize_wide(drop_surplus_copies(items, k)) if k else items
         placed = materialize_wide(sort_into_cells(needed, centres), lasting=True)
         planes = CellsInReach.measure(placed, centres)
-        return Cells.of(placed, cell_sizes(placed, len(centres)), planes, k)
+        cells = Cells.of(placed, cell_sizes(placed, len(centres)), planes, k)
+        return cells.covering_labels() if self.rule.limits_by_label else cells
 
 
 def knn_join(
@@ -287,9 +313,11 @@ def nearest_of_each_label(
     """Each query's nearest item of every ``label``: both keys, ``label`` and ``distance``.
 
     Once a query has a hit for every label, the farthest of them bounds its search. Asking for as
-    many hits as there are labels therefore lets a large index skip cells.
+    many hits as there are labels therefore lets a large index skip cells. In the other cells, an
+    item is measured only if it may beat the hit of its own label.
     """
-    rule = Rule(k=max(items.select("label").distinct().count(), 1), one_per_label=True)
+    k = max(items.select("label").distinct().count(), 1)
+    rule = Rule(k=k, one_per_label=True, limits_by_label=k <= _MAX_LIMITED_LABELS)
     return ExactSearch(items, item_key, rule).search(queries, query_key).drop("hit_rank")
 
 

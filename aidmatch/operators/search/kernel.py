@@ -55,6 +55,8 @@ class Rule:
     one_per_label: bool = False
     # Only pairs that this allows.
     condition: Condition | None = None
+    # Keep a limit for each label. This changes no result, and pays if k is the number of labels.
+    limits_by_label: bool = False
 
     def __post_init__(self):
         if self.k is not None and self.k < 1:
@@ -126,6 +128,17 @@ class Queries:
         self.reach = np.full(len(batch), rule.radius + TIE_MARGIN)
         if "reach" in batch.column_names:
             np.minimum(self.reach, batch["reach"].to_numpy(), out=self.reach)
+        self.label_reach: np.ndarray | None = None
+
+    def limit_labels(self, labels: pa.Array) -> None:
+        """Keep a reach for each of these labels, starting from any hits that are already known."""
+        self.label_reach = np.full((len(self.reach), len(labels)), np.inf)
+        if "known_labels" in self.columns.column_names:
+            known = self.columns["known_labels"]
+            codes = pc.index_in(known.flatten(), labels).fill_null(-1).to_numpy()
+            rows, is_here = known.value_parent_indices().to_numpy(), codes >= 0
+            distances = self.columns["known_distances"].flatten().to_numpy()
+            self.label_reach[rows[is_here], codes[is_here]] = distances[is_here] + TIE_MARGIN
 
     @classmethod
     def from_batches(cls, batches: Batches, rule: Rule) -> Iterator[Queries]:
@@ -161,7 +174,8 @@ class Block:
         copies = _copy_numbers(vectors)
         labels = cells = np.zeros_like(copies)
         if rule.one_per_label:
-            labels = columns["label"].dictionary_encode("encode").indices.to_numpy()
+            encoded = columns["label"].dictionary_encode("encode")
+            labels, self.label_values = encoded.indices.to_numpy(), encoded.dictionary
         if "cell" in columns.column_names:
             cells = columns["cell"].to_numpy()
         order = np.lexsort((id_places, copies, labels, cells))
@@ -229,6 +243,8 @@ class Block:
         limits = np.minimum(queries.reach[rows], np.finfo(bounds.dtype).max / 2)[:, None]
         if self.rule.one_per_label:
             limits = np.minimum(limits, queries.upper_bounds(rows[:, None], rivals))
+            if queries.label_reach is not None:
+                limits = np.minimum(limits, queries.label_reach[rows][:, self.labels[span][starts]])
             return np.flatnonzero(bounds <= limits.astype(bounds.dtype)[:, np.cumsum(starts) - 1])
         return np.flatnonzero(bounds <= limits.astype(bounds.dtype))
 
@@ -261,13 +277,32 @@ class Block:
         for rows, span in self._meetings(queries):
             yield self._screened(queries, rows, span, overflows)
 
+    def _limit_new_labels(
+        self, queries: Queries, rows: np.ndarray, span: slice, bounds: np.ndarray
+    ) -> None:
+        """Where a label has no reach yet, take it from the item with the least bound."""
+        labels, starts = np.unique(self.labels[span], return_index=True)
+        found, items = [], []
+        for label, start, part in zip(labels, starts, np.split(bounds, starts[1:], axis=1)):
+            is_open = np.isinf(queries.label_reach[rows, label])
+            found.append(rows[is_open])
+            items.append(span.start + start + part[is_open].argmin(axis=1))
+        self._measured(queries, np.concatenate(found), np.concatenate(items))
+
     def _by_sketch(
         self, queries: Queries, rows: np.ndarray, span: slice, bounds: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The queries whose sketches' bounds leave them some items, and a matrix of those."""
+        if queries.label_reach is not None:
+            self._limit_new_labels(queries, rows, span, bounds)
         limits = queries.reach[rows].clip(max=1e38).astype(np.float32)
         near = np.flatnonzero(bounds.min(axis=1) <= limits)
-        passing = bounds[near] <= limits[near, None]
+        if queries.label_reach is None:
+            passing = bounds[near] <= limits[near, None]
+        else:
+            labels, sizes = np.unique(self.labels[span], return_counts=True)
+            by_label = np.minimum(queries.label_reach[rows[near]][:, labels], limits[near, None])
+            passing = bounds[near] <= np.repeat(by_label.astype(np.float32), sizes, axis=1)
         if self.rule.condition and len(near):
             passing &= self.rule.condition(queries.columns.take(rows[near]), self.columns[span])
         return rows[near], passing
@@ -278,7 +313,7 @@ class Block:
         sketches = None if overflows else self._sketches
         asking = sketches.of_queries(queries.vectors) if sketches else None
         for rows, span in self._meetings(queries):
-            if sketches and queries.is_bounded(rows):
+            if sketches and (queries.label_reach is not None or queries.is_bounded(rows)):
                 bounds = asking[rows] @ sketches.items[span].T
                 rows, passing = self._by_sketch(queries, rows, span, bounds)
                 most = (self.rule.k or 0) + passing.shape[1] // _MEASURING_COST
@@ -313,10 +348,20 @@ class Block:
         if self.rule.k:
             is_last = places_in_runs(best.rows) == self.rule.k - 1
             np.minimum.at(queries.reach, best.rows[is_last], limits[is_last])
+        if queries.label_reach is not None:
+            places = best.rows, self.labels[best.items]
+            is_wanted = best.distances <= queries.label_reach[places]
+            queries.label_reach[places] = np.minimum(queries.label_reach[places], limits)
+            if len(self.label_values) == self.rule.k:
+                rows = best.rows[_run_starts(best.rows)]
+                np.minimum.at(queries.reach, rows, queries.label_reach[rows].max(axis=1))
+            return Pairs(*(values[is_wanted] for values in best))
         return best
 
     def hits(self, queries: Queries) -> Iterator[Pairs]:
         """The pairs that the rule selects. Losers are dropped as soon as they are measured."""
+        if self.rule.one_per_label and self.rule.limits_by_label:
+            queries.limit_labels(self.label_values)
         found = (self._measured(queries, *pairs) for pairs in self._shortlists(queries))
         if not self.rule.is_competitive:
             yield from found

@@ -7,9 +7,10 @@ import pytest
 from aidmatch import files
 from aidmatch.operators.arrow import to_vectors
 from aidmatch.operators.search import blocks, kernel
+from aidmatch.operators.search.cells import ShardedCells
 from aidmatch.operators.search.conditions import not_itself
 from aidmatch.operators.search.diverse import diverse_neighbours
-from aidmatch.operators.search.exact import ExactSearch, knn_join
+from aidmatch.operators.search.exact import ExactSearch, knn_join, nearest_of_each_label
 from aidmatch.operators.search.kernel import NearestKernel, Rule
 from aidmatch.runtime import batch_scope, materialize_wide
 from tests.brute_force import assert_same_hits, diverse_picks, neighbours, vector_frame
@@ -100,3 +101,28 @@ def test_sketches_spare_most_products_and_lose_no_hit(monkeypatch, scale):
     assert sum(n_pairs) < len(rules) * len(queries) * len(items) / 4
     monkeypatch.setattr(kernel.Sketches, "fit", lambda items: None)
     assert found == [kernel_hits(rule, queries, items) for rule in rules]
+
+
+def test_a_rare_label_leaves_no_query_unbounded(configure, spark, sides, monkeypatch):
+    def label(key):
+        return "rare" if key == 17 else None if key % 50 == 0 else str(key % 3)
+
+    use_plan(configure, "sharded_cells")
+    join, reaches = ShardedCells.join, []
+
+    def recording(self, queries, *arguments):
+        reaches.append(queries.rows.agg({"reach": "max"}).first()[0])
+        return join(self, queries, *arguments)
+
+    monkeypatch.setattr(ShardedCells, "join", recording)
+    items = vector_frame(spark, "item_id", ITEMS, label=label)
+    hits = nearest_of_each_label(sides[0], items, "query_id", "item_id")
+    expected = [
+        (query, item, distance)
+        for wanted in set(map(label, ITEMS))
+        for query, _, item, distance in neighbours(
+            QUERIES, ITEMS, 1, lambda _, key: label(key) == wanted
+        )
+    ]
+    assert_same_hits(hits.drop("label"), expected)
+    assert np.isfinite(reaches[-1])
