@@ -12,7 +12,7 @@ from aidmatch.operators.search.cells import ShardedCells, cell_sizes
 from aidmatch.operators.search.conditions import within_scope
 from aidmatch.operators.search.exact import hits_schema, knn_join, merge_hits
 from aidmatch.operators.search.kernel import NearestKernel, Rule
-from aidmatch.runtime import materialize
+from aidmatch.runtime import materialize_wide
 
 # Scopes are hashed to this many cells. Two that share a cell cost time but change no result.
 SCOPE_CELLS = 4096
@@ -36,7 +36,7 @@ class CellSearch:
         kernel, schema = NearestKernel(rule), hits_schema(queries, self._items.rows, rule)
         if self._items.is_small:
             return join_small_items(queries, self._items, kernel, schema)
-        measured, shards = Side(materialize(queries)), self._shards.holding("cells")
+        measured, shards = Side(materialize_wide(queries)), self._shards.holding("cells")
         return merge_hits(self._shards.join(measured, shards, kernel, schema), rule)
 
 
@@ -47,7 +47,7 @@ def scoped_knn_join(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
     ``scope``. A query is never compared with the items of most other scopes. Everyone must search
     the items without a scope, so these get a search of their own, which skips distant cells.
     """
-    rule, queries = Rule(k=k, condition=within_scope), materialize(queries)
+    rule, queries = Rule(k=k, condition=within_scope), materialize_wide(queries)
     cell, has_scope = F.pmod(F.hash("scope"), SCOPE_CELLS), F.isnotnull("scope")
     search = CellSearch(items.where(has_scope).withColumn("cell", cell), SCOPE_CELLS)
     own = search.search(queries.where(has_scope).withColumn("cells", F.array(cell)), rule)

@@ -12,6 +12,7 @@ from aidmatch.operators.search.conditions import not_itself
 from aidmatch.operators.search.diverse import diverse_neighbours
 from aidmatch.operators.search.exact import ExactSearch, knn_join, nearest_of_each_label
 from aidmatch.operators.search.kernel import NearestKernel, Rule
+from aidmatch.operators.search.scoped import scoped_knn_join
 from aidmatch.runtime import batch_scope, materialize_wide
 from tests.brute_force import assert_same_hits, diverse_picks, neighbours, vector_frame
 from tests.test_search import ITEMS, QUERIES, use_plan
@@ -126,3 +127,12 @@ def test_a_rare_label_leaves_no_query_unbounded(configure, spark, sides, monkeyp
     ]
     assert_same_hits(hits.drop("label"), expected)
     assert np.isfinite(reaches[-1])
+
+
+def test_a_hot_scope_is_not_copied_for_every_tile(configure, spark, shuffled_vectors):
+    use_plan(configure, "tiles")
+    configure({"spark.aidmatch.search.block_bytes": 2_500})
+    queries = vector_frame(spark, "query_id", QUERIES, scope=lambda _: "hot")
+    items = vector_frame(spark, "item_id", ITEMS, scope=lambda _: "hot")
+    assert_same_hits(scoped_knn_join(queries, items, 1), neighbours(QUERIES, ITEMS, 1))
+    assert sum(shuffled_vectors) <= 3 * (len(QUERIES) + len(ITEMS))
