@@ -12,7 +12,7 @@ from aidmatch.operators.search.blocks import Side, cut_into_tiles
 from aidmatch.operators.search.conditions import not_seen
 from aidmatch.operators.search.exact import ExactSearch, hits_schema, knn_join, merge_hits
 from aidmatch.operators.search.kernel import NearestKernel, Rule
-from aidmatch.runtime import materialize
+from aidmatch.runtime import materialize, materialize_wide
 
 # Further neighbours fetched in the first search, which settles all but the busiest viewers.
 SPARE_HITS = 14
@@ -24,7 +24,7 @@ BUSIEST_VIEWERS = 64
 def _search_for_few(queries: DataFrame, items: DataFrame, seen: DataFrame, rule: Rule) -> DataFrame:
     """With few viewers each item can list them all, so the search can skip distant cells."""
     seen_by = seen.groupBy("item_id").agg(F.sort_array(F.collect_list("viewer")).alias("seen_by"))
-    marked = materialize(items.join(seen_by, "item_id", "left"))
+    marked = materialize_wide(items.join(seen_by, "item_id", "left"))
     return ExactSearch(marked, "item_id", rule).search(queries, "query_id")
 
 
@@ -53,7 +53,7 @@ def nearest_unseen(queries: DataFrame, items: DataFrame, seen: DataFrame, k: int
     again with the seen items masked out.
     """
     rule = Rule(k=k, condition=not_seen)
-    queries, seen = materialize(queries), materialize(seen)
+    queries, seen = materialize_wide(queries), materialize(seen)
     near = knn_join(queries.drop("viewer"), items, k + SPARE_HITS, "query_id", "item_id")
     offered = near.join(queries.select("query_id", "viewer"), "query_id")
     unseen = lookup(offered, seen, ["viewer", "item_id"], "left_anti")

@@ -1,13 +1,16 @@
 """Large searches move each vector a fixed number of times and keep their tasks small."""
 
+import tracemalloc
+from types import SimpleNamespace
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from aidmatch import files
-from aidmatch.operators.arrow import to_vectors
+from aidmatch.operators.arrow import to_matrix, to_vectors
 from aidmatch.operators.search import blocks, kernel
-from aidmatch.operators.search.cells import ShardedCells
+from aidmatch.operators.search.cells import HomeCells, ShardedCells
 from aidmatch.operators.search.conditions import not_itself
 from aidmatch.operators.search.diverse import diverse_neighbours
 from aidmatch.operators.search.exact import ExactSearch, knn_join, nearest_of_each_label
@@ -136,3 +139,17 @@ def test_a_hot_scope_is_not_copied_for_every_tile(configure, spark, shuffled_vec
     items = vector_frame(spark, "item_id", ITEMS, scope=lambda _: "hot")
     assert_same_hits(scoped_knn_join(queries, items, 1), neighbours(QUERIES, ITEMS, 1))
     assert sum(shuffled_vectors) <= 3 * (len(QUERIES) + len(ITEMS))
+
+
+def test_routing_a_full_batch_needs_little_memory():
+    queries, items = wide_table("query_id", 8192, 1), wide_table("item_id", 1024, 2)
+    centres = to_matrix(items["embedding"], np.float64)
+    route = SimpleNamespace(value=HomeCells(centres, np.ones(1024, dtype=np.int64), 3))
+    placed = items.append_column("cell", pa.array(range(1024)))
+    tracemalloc.start()
+    try:
+        hits = kernel_hits(Rule(k=2), queries, placed, [route])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(hits) == 2 * len(queries) and peak < 80 << 20
