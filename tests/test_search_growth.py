@@ -142,7 +142,9 @@ def test_a_hot_scope_is_not_copied_for_every_tile(configure, spark, shuffled_vec
 
 
 def test_routing_a_full_batch_needs_little_memory():
-    queries, items = wide_table("query_id", 8192, 1), wide_table("item_id", 1024, 2)
+    queries = wide_table("query_id", 8192, 1)
+    # Without copies, so that every cell keeps the one item that the route counts on.
+    items = wide_table("item_id", 1100, 2).filter(np.arange(1100) % 50 > 0)[:1024]
     centres = to_matrix(items["embedding"], np.float64)
     route = SimpleNamespace(value=HomeCells(centres, np.ones(1024, dtype=np.int64), 3))
     placed = items.append_column("cell", pa.array(range(1024)))
