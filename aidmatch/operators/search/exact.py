@@ -38,7 +38,7 @@ from aidmatch.operators.search.cells import (
 )
 from aidmatch.operators.search.conditions import not_itself
 from aidmatch.operators.search.kernel import TIE_MARGIN, NearestKernel, Rule
-from aidmatch.runtime import materialize, materialize_wide
+from aidmatch.runtime import materialize, materialize_wide, share_out
 
 DEFAULT_K = 2
 
