@@ -8,6 +8,9 @@ keeping. There are three ways to feed it, chosen by the measured size of the two
 * otherwise both are stored once as blocks, and a cross join of the blocks hands each task its
   *tiles*: a block of queries with a block of items. No row is shuffled once for every tile.
 
+A kernel whose hits compete offers ``best_of``, which keeps the winners in a table of its hits. One
+task then takes many blocks of items in turn, and the hits shuffled do not grow with their number.
+
 Where each row takes part in only a few tiles, ``cut_into_tiles`` shuffles it to just those.
 """
 
@@ -41,6 +44,8 @@ MAX_TASKS = 200_000
 _BATCH_BYTES = 8 << 20
 # A hash table of short rows in the JVM is up to this many times as large as their values.
 _HASH_TABLE_GROWTH = 8
+# If hits compete, at most this many tasks share the items for one partition of the queries.
+_LANES = 3
 
 
 @dataclass(frozen=True)
@@ -247,6 +252,7 @@ def join_blocks(
     Tasks read their blocks where they are stored, so each side is written once however many tiles
     there are. Queries pass ``prepare`` before they are stored, and ``choose`` in every tile.
     """
+    best_of = getattr(kernel, "best_of", None)
 
     def searched(tiles: Iterator[tuple[pa.Scalar, ...]]) -> Batches:
         leading = next(tiles)
@@ -258,16 +264,22 @@ def join_blocks(
 
     def joined(batches: Batches) -> Batches:
         tiles = (tile for batch in batches for tile in zip(*batch.columns))
+        best = []
         # Tiles in a row that share their items prepare them once.
         for _, run in groupby(tiles, lambda tile: tile[0].as_py()):
-            yield from searched(run)
+            if not best_of:
+                yield from searched(run)
+            elif found := list(filter(len, searched(run))):
+                best = best_of(pa.Table.from_batches(best + found)).to_batches() if best else found
             pa.default_memory_pool().release_unused()
+        yield from best
 
     cores = queries.rows.sparkSession.sparkContext.defaultParallelism
     query_blocks = stored_blocks(queries.rows.coalesce(max(queries.n_blocks(), cores)), prepare)
     # Despite its name, this hint shuffles nothing: each task reads one partition of each side.
     renamed = query_blocks.toDF("query_name", "query_content").hint("shuffle_replicate_nl")
-    return map_batches(item_blocks.crossJoin(renamed), joined, schema)
+    lanes = item_blocks.coalesce(_LANES) if best_of else item_blocks
+    return map_batches(lanes.crossJoin(renamed), joined, schema)
 
 
 @dataclass(frozen=True)

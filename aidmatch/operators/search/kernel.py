@@ -101,6 +101,15 @@ def places_in_runs(*keys: np.ndarray) -> np.ndarray:
     return positions - np.maximum.accumulate(np.where(_run_starts(*keys), positions, 0))
 
 
+def value_ranks(values: pa.ChunkedArray) -> np.ndarray:
+    """Numbers that are equal and ordered as the values are, with null first as in Spark."""
+    if pa.types.is_struct(values.type):
+        fields = np.column_stack([values.is_valid(), *map(value_ranks, values.flatten())])
+        return np.unique(fields, axis=0, return_inverse=True)[1].ravel()
+    ranks = pc.rank(values, tiebreaker="dense").to_numpy().astype(np.int64)
+    return np.where(values.is_valid(), ranks, 0)
+
+
 def _error(width: int, precision: type) -> float:
     """Bounds the rounding error of |q|^2 - 2 q.x + |x|^2, as a share of |q|^2 + |x|^2."""
     return (width + 4) * float(np.finfo(precision).eps)
@@ -376,6 +385,16 @@ class NearestKernel:
     rule: Rule
     routes: Sequence[Broadcast[Route]] = ()
 
+    @property
+    def best_of(self) -> Callable[[pa.Table], pa.Table] | None:
+        """Picks the winners of several blocks; None if a query may have any number of hits."""
+        return self._winners if self.rule.k else None
+
+    def _winners(self, hits: pa.Table) -> pa.Table:
+        queries, ids = value_ranks(hits["query_id"]), value_ranks(hits["item_id"])
+        labels = value_ranks(hits["label"]) if self.rule.one_per_label else ids
+        return hits.take(self.rule.select(queries, hits["distance"].to_numpy(), ids, labels))
+
     def __call__(self, batches: Batches, items: pa.Table) -> Batches:
         block = Block(items, self.rule, self.routes)
         for queries in Queries.from_batches(batches, self.rule):

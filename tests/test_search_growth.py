@@ -53,6 +53,20 @@ def shuffled_vectors(monkeypatch):
     return counts
 
 
+@pytest.fixture
+def shuffled_hits(monkeypatch):
+    """How many hits each search of stored blocks leaves to be merged."""
+    join, counts = blocks.join_blocks, []
+
+    def counting(*arguments):
+        hits = materialize_wide(join(*arguments))
+        counts.append(hits.count())
+        return hits
+
+    monkeypatch.setattr(blocks, "join_blocks", counting)
+    return counts
+
+
 @pytest.mark.parametrize("plan", ["tiles", "sharded_cells"])
 def test_vectors_are_not_copied_for_every_tile(configure, sides, shuffled_vectors, plan):
     use_plan(configure, plan)
@@ -155,3 +169,10 @@ def test_routing_a_full_batch_needs_little_memory():
     finally:
         tracemalloc.stop()
     assert len(hits) == 2 * len(queries) and peak < 80 << 20
+
+
+def test_hits_are_not_shuffled_for_every_block(configure, sides, shuffled_hits):
+    use_plan(configure, "tiles")
+    configure({"spark.aidmatch.search.block_bytes": 2_500})
+    assert_same_hits(knn_join(*sides, 2, "query_id", "item_id"), neighbours(QUERIES, ITEMS, 2))
+    assert 0 < sum(shuffled_hits) <= 3 * 2 * len(QUERIES)
