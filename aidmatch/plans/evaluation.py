@@ -15,6 +15,7 @@ from aidmatch.operators.joins import lookup
 from aidmatch.operators.labels import relevance_labels, relevant_pairs, with_distance
 from aidmatch.operators.running import exact_medians, with_running_totals
 from aidmatch.operators.search.exact import knn_join
+from aidmatch.operators.wide_joins import join_in_place
 from aidmatch.plans.retrieval import nearest_in_home_state, nearest_schemes
 from aidmatch.runtime import materialize, spread
 from aidmatch.sources.dataset import PAIR, Dataset
@@ -39,8 +40,8 @@ def served_match_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     served = served_pair_distances(spark, data_dir).selectExpr(
         *PAIR, "true AS served", "distance AS served_distance"
     )
-    answered = data.table("completions").select("profile_id").distinct()
-    requests = data.profile_vectors().join(answered, "profile_id", "left_semi")
+    answered = data.table("completions")
+    requests = join_in_place(data.profile_vectors(), answered, "profile_id", "left_semi")
     compared = (
         served.join(knn_join(requests, data.scheme_vectors()), PAIR, "full")
         .groupBy("profile_id")

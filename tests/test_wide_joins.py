@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from aidmatch.operators import wide_joins
+from aidmatch.plans import evaluation
 from aidmatch.streaming import serving
 
 
@@ -52,3 +53,7 @@ def test_every_plan_gives_the_rows_of_a_plain_join(spark, configure, broadcast_b
 
 def test_a_batch_of_requests_shuffles_no_vectors(shuffles_of):
     assert not shuffles_of(serving.stream_scheme_demand)
+
+
+def test_drift_shuffles_vectors_only_to_meet_in_pairs(shuffles_of):
+    assert len(shuffles_of(evaluation.served_match_drift)) == 2
