@@ -28,7 +28,7 @@ from aidmatch.operators.arrow import Batches, rounded
 from aidmatch.operators.joins import lookup, of_unknown_size
 from aidmatch.operators.ranking import top_k
 from aidmatch.operators.search.blocks import Side, block_join
-from aidmatch.operators.search.kernel import TIE_MARGIN, places_in_runs
+from aidmatch.operators.search.kernel import TIE_MARGIN, places_in_runs, value_ranks
 from aidmatch.runtime import materialize, share_out, task_count
 
 # BM25's k1 and b.
@@ -190,6 +190,12 @@ class _GroupedIndex:
 class _KeywordKernel:
     k: int
 
+    def best_of(self, hits: pa.Table) -> pa.Table:
+        """Each query's ``k`` best hits among those of several blocks."""
+        queries = value_ranks(hits["query_id"])
+        order = np.lexsort((value_ranks(hits["item_id"]), -hits["score"].to_numpy(), queries))
+        return hits.take(order[places_in_runs(queries[order]) < self.k])
+
     def __call__(self, batches: Batches, block: pa.Table) -> Batches:
         (items,) = block.sort_by("item_id").combine_chunks().to_batches()
         index, k = _GroupedIndex(items), min(self.k, len(items))

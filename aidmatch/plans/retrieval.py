@@ -26,6 +26,7 @@ from aidmatch.operators.search.kernel import Rule
 from aidmatch.operators.search.keywords import bm25_search
 from aidmatch.operators.search.scoped import scoped_knn_join
 from aidmatch.operators.search.unseen import nearest_unseen
+from aidmatch.operators.wide_joins import join_in_place
 from aidmatch.runtime import materialize, spread
 from aidmatch.sources.dataset import PAIR, Dataset
 
@@ -170,7 +171,7 @@ def hybrid_search(
 ) -> DataFrame:
     """Fuse each request's keyword hits and vector hits by their ranks, and keep the best."""
     data = Dataset(spark, data_dir)
-    requests = data.profile_vectors().join(data.profiles(), "profile_id", "left_semi")
+    requests = join_in_place(data.profile_vectors(), data.profiles(), "profile_id", "left_semi")
     listed = _listed_vectors(data, data.table("schemes").select("scheme_id"))
     by_vector = knn_join(requests, listed, depth)
     by_keyword = keyword_search(spark, data_dir, depth)

@@ -15,6 +15,7 @@ from aidmatch.operators.search.conditions import not_itself
 from aidmatch.operators.search.diverse import diverse_neighbours
 from aidmatch.operators.search.exact import ExactSearch, knn_join, nearest_of_each_label
 from aidmatch.operators.search.kernel import NearestKernel, Rule
+from aidmatch.operators.search.keywords import bm25_search
 from aidmatch.operators.search.scoped import scoped_knn_join
 from aidmatch.runtime import batch_scope, materialize_wide
 from tests.brute_force import assert_same_hits, diverse_picks, neighbours, vector_frame
@@ -176,3 +177,14 @@ def test_hits_are_not_shuffled_for_every_block(configure, sides, shuffled_hits):
     configure({"spark.aidmatch.search.block_bytes": 2_500})
     assert_same_hits(knn_join(*sides, 2, "query_id", "item_id"), neighbours(QUERIES, ITEMS, 2))
     assert 0 < sum(shuffled_hits) <= 3 * 2 * len(QUERIES)
+
+
+def test_keyword_hits_are_not_shuffled_for_every_block(configure, spark, shuffled_hits):
+    text = "concat('aid', id % 5, ' loan', id % 7, ' farm', id % 11) AS text"
+    queries = spark.range(40).selectExpr("id AS query_id", text)
+    items = spark.range(500).selectExpr("id AS item_id", text)
+    expected = [tuple(hit) for hit in bm25_search(queries, items, 4).collect()]
+    use_plan(configure, "tiles")
+    configure({"spark.aidmatch.search.block_bytes": 4_000})
+    assert_same_hits(bm25_search(queries, items, 4), expected)
+    assert 0 < sum(shuffled_hits) <= 3 * len(expected)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from aidmatch.operators import wide_joins
-from aidmatch.plans import evaluation
+from aidmatch.plans import evaluation, retrieval
 from aidmatch.streaming import serving
 
 
@@ -57,3 +57,7 @@ def test_a_batch_of_requests_shuffles_no_vectors(shuffles_of):
 
 def test_drift_shuffles_vectors_only_to_meet_in_pairs(shuffles_of):
     assert len(shuffles_of(evaluation.served_match_drift)) == 2
+
+
+def test_hybrid_search_shuffles_no_profile_vectors(shuffles_of):
+    assert not any("profile_id" in columns for columns in shuffles_of(retrieval.hybrid_search))
