@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from aidmatch.operators import wide_joins
-from aidmatch.plans import evaluation, retrieval
+from aidmatch.plans import evaluation, learning, retrieval
 from aidmatch.streaming import serving
 
 
@@ -61,3 +61,7 @@ def test_drift_shuffles_vectors_only_to_meet_in_pairs(shuffles_of):
 
 def test_hybrid_search_shuffles_no_profile_vectors(shuffles_of):
     assert not any("profile_id" in columns for columns in shuffles_of(retrieval.hybrid_search))
+
+
+def test_calibration_shuffles_vectors_only_to_meet_in_pairs(shuffles_of):
+    assert len(shuffles_of(learning.calibrate_match_probability)) == 2
