@@ -13,7 +13,8 @@ from aidmatch.operators.joins import lookup
 from aidmatch.operators.search.conditions import not_ruled_out
 from aidmatch.operators.search.exact import DEFAULT_K, ExactSearch
 from aidmatch.operators.search.kernel import Rule
-from aidmatch.runtime import materialize, spread
+from aidmatch.operators.wide_joins import join_in_place
+from aidmatch.runtime import materialize_wide, spread
 from aidmatch.sources.dataset import Dataset
 
 
@@ -43,9 +44,9 @@ def nearest_qualifying_schemes(spark: SparkSession, data_dir: str, k: int = DEFA
     data = Dataset(spark, data_dir)
     facts = extract_profile_facts(spark, data_dir).drop("occupation")
     criteria = extract_scheme_criteria(spark, data_dir).drop("target_group")
-    schemes = materialize(data.scheme_vectors().join(criteria, "scheme_id"))
+    schemes = materialize_wide(join_in_place(data.scheme_vectors(), criteria, "scheme_id"))
     search = ExactSearch(schemes, rule=Rule(k=k, condition=not_ruled_out))
-    return search.search(data.profile_vectors().join(facts, "profile_id"))
+    return search.search(join_in_place(data.profile_vectors(), facts, "profile_id"))
 
 
 def scheme_exclusion_reasons(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from aidmatch.operators import wide_joins
-from aidmatch.plans import evaluation, learning, retrieval
+from aidmatch.plans import evaluation, learning, retrieval, screening
 from aidmatch.streaming import serving
 
 
@@ -65,3 +65,7 @@ def test_hybrid_search_shuffles_no_profile_vectors(shuffles_of):
 
 def test_calibration_shuffles_vectors_only_to_meet_in_pairs(shuffles_of):
     assert len(shuffles_of(learning.calibrate_match_probability)) == 2
+
+
+def test_facts_and_criteria_come_to_the_vectors(shuffles_of):
+    assert not shuffles_of(screening.nearest_qualifying_schemes)
