@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from aidmatch.operators.joins import lookup
 from aidmatch.operators.ranking import latest, without_copies
 from aidmatch.operators.search.exact import DEFAULT_K, ExactSearch, knn_join
+from aidmatch.operators.wide_joins import join_in_place
 from aidmatch.runtime import batch_scope, materialize, materialize_wide
 from aidmatch.sources.batches import UpsertTable
 
@@ -55,8 +56,8 @@ class ProfileMatches:
     ) -> None:
         """Search the remaining schemes again, only for the profiles that held a withdrawn one."""
         losers = lookup(self.read(), withdrawn, "scheme_id", "left_semi").select("profile_id")
-        affected = materialize_wide(profiles.join(losers, "profile_id", "left_semi"))
-        remaining = materialize_wide(schemes.join(withdrawn, "scheme_id", "left_anti"))
+        affected = materialize_wide(join_in_place(profiles, losers, "profile_id", "left_semi"))
+        remaining = materialize_wide(join_in_place(schemes, withdrawn, "scheme_id", "left_anti"))
         found = self._search(affected, remaining)
         self.table.upsert(affected.select("profile_id").join(found, "profile_id", "left"))
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from aidmatch.operators import wide_joins
-from aidmatch.plans import evaluation, learning, retrieval, screening
+from aidmatch.plans import evaluation, learning, rematching, retrieval, screening
 from aidmatch.streaming import serving
 
 
@@ -69,3 +69,7 @@ def test_calibration_shuffles_vectors_only_to_meet_in_pairs(shuffles_of):
 
 def test_facts_and_criteria_come_to_the_vectors(shuffles_of):
     assert not shuffles_of(screening.nearest_qualifying_schemes)
+
+
+def test_withdrawals_shuffle_no_vectors(shuffles_of):
+    assert not shuffles_of(rematching.rematch_after_withdrawals)
