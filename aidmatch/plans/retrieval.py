@@ -27,7 +27,7 @@ from aidmatch.operators.search.keywords import bm25_search
 from aidmatch.operators.search.scoped import scoped_knn_join
 from aidmatch.operators.search.unseen import nearest_unseen
 from aidmatch.operators.wide_joins import join_in_place
-from aidmatch.runtime import materialize, spread
+from aidmatch.runtime import materialize_wide, spread
 from aidmatch.sources.dataset import PAIR, Dataset
 
 # The constant of reciprocal rank fusion (Cormack et al., SIGIR 2009).
@@ -48,7 +48,7 @@ def from_search_keys(rows: DataFrame) -> DataFrame:
 
 def _listed_vectors(data: Dataset, listed: DataFrame) -> DataFrame:
     """The usable vectors of some schemes, with the columns that a search rule reads."""
-    return materialize(data.scheme_vectors().join(listed, "scheme_id"))
+    return materialize_wide(join_in_place(data.scheme_vectors(), listed, "scheme_id"))
 
 
 def nearest_schemes(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:

@@ -73,3 +73,7 @@ def test_facts_and_criteria_come_to_the_vectors(shuffles_of):
 
 def test_withdrawals_shuffle_no_vectors(shuffles_of):
     assert not shuffles_of(rematching.rematch_after_withdrawals)
+
+
+def test_names_come_to_the_vectors(shuffles_of):
+    assert not shuffles_of(retrieval.nearest_distinct_names)
