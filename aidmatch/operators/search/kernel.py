@@ -34,6 +34,7 @@ _BATCH_ROWS = 8192
 _SPAN_ITEMS = 8192
 _MATRIX_ENTRIES = 1 << 21
 _PAIRS_AT_ONCE = 512
+_COLUMNS_AT_ONCE = 32
 
 # Single precision cannot tell near copies apart. If this share of pairs pass beyond those wanted,
 # screening again in double precision is cheaper than measuring them.
@@ -127,6 +128,16 @@ def _copy_numbers(vectors: np.ndarray) -> np.ndarray:
     return (np.cumsum(is_new) - 1)[np.argsort(order)]
 
 
+def _take_rows(matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Some distinct rows, in the matrix's own memory unless that belongs to an Arrow array."""
+    if not matrix.flags.writeable:
+        return matrix[rows]
+    for at in range(0, matrix.shape[1], _COLUMNS_AT_ONCE):
+        columns = slice(at, at + _COLUMNS_AT_ONCE)
+        matrix[: len(rows), columns] = matrix[rows, columns]
+    return matrix[: len(rows)]
+
+
 class Queries:
     """A batch of queries. ``reach`` shrinks as the search finds out how far it has to look."""
 
@@ -193,7 +204,7 @@ class Block:
             winners = rule.select(copies, np.zeros(len(copies)), id_places, labels)
             order = order[np.isin(order, winners)]
         self.rule, self.routes = rule, [route.value for route in routes]
-        self.columns, self.vectors = columns.take(order), vectors[order]
+        self.columns, self.vectors = columns.take(order), _take_rows(vectors, order)
         self.id_places, self.copies = id_places[order], copies[order]
         self.labels, self.cells = labels[order], cells[order]
         self.lengths = squared_norms(self.vectors)

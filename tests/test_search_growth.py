@@ -188,3 +188,22 @@ def test_keyword_hits_are_not_shuffled_for_every_block(configure, spark, shuffle
     configure({"spark.aidmatch.search.block_bytes": 4_000})
     assert_same_hits(bm25_search(queries, items, 4), expected)
     assert 0 < sum(shuffled_hits) <= 3 * len(expected)
+
+
+def peak_bytes(work):
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.parametrize("batch_rows", [1000, 8000])
+def test_a_block_copies_its_vectors_once(batch_rows):
+    matrix = np.random.default_rng(0).normal(size=(8000, 384)).astype(np.float32)
+    whole = pa.table({"item_id": np.arange(8000), "embedding": to_vectors(matrix.copy())})
+    items = pa.Table.from_batches(whole.to_batches(batch_rows))
+    block, peak = peak_bytes(lambda: kernel.Block(items, Rule(k=1), []))
+    assert np.array_equal(block.vectors, matrix[block.columns["item_id"].to_numpy()])
+    assert np.array_equal(to_matrix(items["embedding"]), matrix)
+    assert peak < 1.5 * matrix.nbytes
