@@ -82,10 +82,23 @@ def merge_hits(hits: DataFrame, rule: Rule) -> DataFrame:
 def drop_surplus_copies(items: DataFrame, k: int) -> DataFrame:
     """Of items equal in all but their id, keep those that a search for ``k`` can return.
 
-    One more is kept, in case a query may not be given itself.
+    One more is kept, in case a query may not be given itself. Hashes are counted first, so that
+    only the vectors with many copies are shuffled.
     """
     content = [name for name in items.columns if name != "item_id"]
-    return top_k(items, [F.xxhash64(*content), *content], ["item_id"], k + 1, rank=None)
+    hashed = items.withColumn("_hash", F.xxhash64(*content))
+    counts = hashed.groupBy("_hash").count()
+    crowded = Side(materialize(counts.where(F.col("count") > k + 1).select("_hash")))
+
+    def thinned(rows: DataFrame) -> DataFrame:
+        return top_k(rows, ["_hash", *content], ["item_id"], k + 1, rank=None)
+
+    if not crowded.n_rows:
+        return items
+    if not crowded.is_tiny:
+        return thinned(hashed).select(items.columns)
+    rare, common = (hashed.join(F.broadcast(crowded.rows), "_hash", by) for by in ("anti", "semi"))
+    return rare.unionByName(thinned(common)).select(items.columns)
 
 
 def _within_kth(queries: Side, hits: DataFrame, rule: Rule) -> Side:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from aidmatch.operators import wide_joins
+from aidmatch.operators.search import exact
 from aidmatch.plans import evaluation, learning, rematching, retrieval, screening
 from aidmatch.streaming import serving
 
@@ -77,3 +78,16 @@ def test_withdrawals_shuffle_no_vectors(shuffles_of):
 
 def test_names_come_to_the_vectors(shuffles_of):
     assert not shuffles_of(retrieval.nearest_distinct_names)
+
+
+def test_only_vectors_with_many_copies_are_ranked(spark, monkeypatch):
+    top_k, counts = exact.top_k, []
+
+    def counting(rows, *arguments, **options):
+        counts.append(rows.count())
+        return top_k(rows, *arguments, **options)
+
+    monkeypatch.setattr(exact, "top_k", counting)
+    items = spark.range(100).selectExpr("id AS item_id", "array(float(least(id, 90))) AS embedding")
+    kept = exact.drop_surplus_copies(items, 2).collect()
+    assert sorted(row.item_id for row in kept) == list(range(93)) and counts == [10]
