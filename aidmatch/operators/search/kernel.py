@@ -35,6 +35,7 @@ _SPAN_ITEMS = 8192
 _MATRIX_ENTRIES = 1 << 21
 _PAIRS_AT_ONCE = 512
 _COLUMNS_AT_ONCE = 32
+_HITS_AT_ONCE = 1 << 16
 
 # Single precision cannot tell near copies apart. If this share of pairs pass beyond those wanted,
 # screening again in double precision is cheaper than measuring them.
@@ -382,10 +383,13 @@ class Block:
         """The pairs that the rule selects. Losers are dropped as soon as they are measured."""
         if self.rule.one_per_label and self.rule.limits_by_label:
             queries.limit_labels(self.label_values)
-        found = (self._measured(queries, *pairs) for pairs in self._shortlists(queries))
+        shortlists = self._shortlists(queries)
         if not self.rule.is_competitive:
-            yield from found
-        elif parts := list(found):
+            for rows, items in shortlists:
+                for at in range(0, len(rows), _HITS_AT_ONCE):
+                    part = slice(at, at + _HITS_AT_ONCE)
+                    yield self._measured(queries, rows[part], items[part])
+        elif parts := [self._measured(queries, *pairs) for pairs in shortlists]:
             yield self._best(*map(np.concatenate, zip(*parts)))
 
 

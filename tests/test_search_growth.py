@@ -207,3 +207,12 @@ def test_a_block_copies_its_vectors_once(batch_rows):
     assert np.array_equal(block.vectors, matrix[block.columns["item_id"].to_numpy()])
     assert np.array_equal(to_matrix(items["embedding"]), matrix)
     assert peak < 1.5 * matrix.nbytes
+
+
+def test_a_crowded_radius_is_returned_in_small_batches():
+    vectors = to_vectors(np.ones((2000, 8), dtype=np.float32))
+    queries = pa.table({"query_id": np.arange(2000), "embedding": vectors})
+    items = pa.table({"item_id": np.arange(2000), "embedding": vectors})
+    found = NearestKernel(Rule(radius=1))(queries.to_batches(), items)
+    sizes, peak = peak_bytes(lambda: list(map(len, found)))
+    assert sum(sizes) == 2000 * 2000 and max(sizes) < 100_000 and peak < 200 << 20
