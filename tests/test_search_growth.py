@@ -17,6 +17,7 @@ from aidmatch.operators.search.exact import ExactSearch, knn_join, nearest_of_ea
 from aidmatch.operators.search.kernel import NearestKernel, Rule
 from aidmatch.operators.search.keywords import bm25_search
 from aidmatch.operators.search.scoped import scoped_knn_join
+from aidmatch.operators.stored_matches import ProfileMatches
 from aidmatch.runtime import batch_scope, materialize_wide
 from tests.brute_force import assert_same_hits, diverse_picks, neighbours, vector_frame
 from tests.test_search import ITEMS, QUERIES, use_plan
@@ -216,3 +217,16 @@ def test_a_crowded_radius_is_returned_in_small_batches():
     found = NearestKernel(Rule(radius=1))(queries.to_batches(), items)
     sizes, peak = peak_bytes(lambda: list(map(len, found)))
     assert sum(sizes) == 2000 * 2000 and max(sizes) < 100_000 and peak < 200 << 20
+
+
+def test_added_schemes_leave_few_hits_to_merge(configure, spark, tmp_path, shuffled_hits):
+    profiles = vector_frame(spark, "profile_id", QUERIES)
+    schemes = vector_frame(spark, "scheme_id", ITEMS)
+    matches = ProfileMatches(spark, str(tmp_path))
+    matches.rebuild(profiles, schemes.where("scheme_id < 50"))
+    use_plan(configure, "tiles")
+    configure({"spark.aidmatch.search.block_bytes": 2_500})
+    matches.add_schemes(profiles, schemes.where("scheme_id >= 50"))
+    hits = matches.read().select("profile_id", "hit_rank", "scheme_id", "distance")
+    assert_same_hits(hits, neighbours(QUERIES, ITEMS, 2))
+    assert 0 < sum(shuffled_hits) <= 3 * 2 * len(QUERIES)
