@@ -19,6 +19,7 @@ from aidmatch.operators.ranking import top_k
 from aidmatch.operators.revisions import revised
 from aidmatch.operators.search.exact import DEFAULT_K, knn_join
 from aidmatch.operators.stored_reports import StoredReports
+from aidmatch.operators.wide_joins import join_in_place
 from aidmatch.plans.indexing import existing_or_new_index, index_schemes, sentence_encoder
 from aidmatch.plans.outputs import Output
 from aidmatch.runtime import materialize, spread
@@ -131,7 +132,7 @@ def match_from_stored_index(
     """
     data, folder = Dataset(spark, data_dir), Output.of(spark, output, "matching").path("index")
     schemes = data.table("schemes")
-    listed = data.scheme_vectors().join(schemes, "scheme_id", "left_semi")
+    listed = join_in_place(data.scheme_vectors(), schemes, "scheme_id", "left_semi")
     manifest = Manifest("scheme_id", OUTSIDE_ENCODER, DEFAULT_WIDTH)
     StoredIndex.save(listed, curate(schemes), folder, manifest)
     index = StoredIndex.load(spark, folder)

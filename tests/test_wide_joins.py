@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 
 from aidmatch.operators import wide_joins
 from aidmatch.operators.search import exact
-from aidmatch.plans import evaluation, learning, rematching, retrieval, screening
+from aidmatch.plans import evaluation, learning, matching, rematching, retrieval, screening
 from aidmatch.streaming import serving
 
 
@@ -91,3 +91,7 @@ def test_only_vectors_with_many_copies_are_ranked(spark, monkeypatch):
     items = spark.range(100).selectExpr("id AS item_id", "array(float(least(id, 90))) AS embedding")
     kept = exact.drop_surplus_copies(items, 2).collect()
     assert sorted(row.item_id for row in kept) == list(range(93)) and counts == [10]
+
+
+def test_an_index_is_stored_without_shuffling_its_vectors(shuffles_of):
+    assert not shuffles_of(matching.match_from_stored_index)
