@@ -230,3 +230,19 @@ def test_added_schemes_leave_few_hits_to_merge(configure, spark, tmp_path, shuff
     hits = matches.read().select("profile_id", "hit_rank", "scheme_id", "distance")
     assert_same_hits(hits, neighbours(QUERIES, ITEMS, 2))
     assert 0 < sum(shuffled_hits) <= 3 * 2 * len(QUERIES)
+
+
+@pytest.mark.parametrize("key", [int, str, lambda n: bytes([n]), lambda n: {"low": n, "high": 0}])
+def test_hits_of_several_blocks_are_merged_under_any_key(key):
+    hits = pa.table(
+        {
+            "query_id": [key(1), None, key(1), key(2), None, key(1), None],
+            "item_id": [9, 4, 3, 7, None, 5, 1],
+            "label": ["a", "a", "a", None, "b", None, "c"],
+            "distance": [1.0, 2.0, 1.0, 8.0, 2.0, 3.0, 2.0],
+        }
+    )
+    plain = NearestKernel(Rule(k=2)).best_of(hits)
+    labelled = NearestKernel(Rule(k=2, one_per_label=True)).best_of(hits)
+    assert plain["item_id"].to_pylist() == [None, 1, 3, 9, 7]
+    assert labelled["item_id"].to_pylist() == [None, 1, 3, 5, 7]
