@@ -11,6 +11,9 @@ keeping. There are three ways to feed it, chosen by the measured size of the two
 A kernel whose hits compete offers ``best_of``, which keeps the winners in a table of its hits. One
 task then takes many blocks of items in turn, and the hits shuffled do not grow with their number.
 
+If tasks can open the blocks of items as files, ``sweep_blocks`` leaves the queries where they are:
+each task takes them past all blocks, as often as the search needs.
+
 Where each row takes part in only a few tiles, ``cut_into_tiles`` shuffles it to just those.
 """
 
@@ -19,7 +22,7 @@ from __future__ import annotations
 import copy
 import math
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, fields
 from itertools import accumulate, chain, groupby
 from pathlib import Path
@@ -46,6 +49,8 @@ _BATCH_BYTES = 8 << 20
 _HASH_TABLE_GROWTH = 8
 # If hits compete, at most this many tasks share the items for one partition of the queries.
 _LANES = 3
+# The paths of the files that hold one block's worth of items take about this much.
+_PATH_BYTES = 512
 
 
 @dataclass(frozen=True)
@@ -100,6 +105,7 @@ class Side:
         self.shard_bytes = {shard: n_bytes for shard, _, n_bytes in measured}
         self._shared: Broadcast[pa.Table] | None = None
         self._blocks: DataFrame | None = None
+        self._files: Broadcast[pa.Table] | None = None
 
     @property
     def n_bytes(self) -> int:
@@ -116,11 +122,18 @@ class Side:
         """Whether short rows may be the broadcast side of an ordinary join."""
         return self.n_bytes * _HASH_TABLE_GROWTH <= self.settings.broadcast_bytes
 
+    @property
+    def can_be_swept(self) -> bool:
+        """Whether tasks can open the blocks as files, and the list of those may be broadcast."""
+        spark = self.rows.sparkSession
+        is_listable = self.n_blocks() * _PATH_BYTES <= self.settings.broadcast_bytes
+        return is_listable and _mounted(spark, scratch_path(spark, lasting=True)) is not None
+
     def with_rows(self, rows: DataFrame, added_bytes: int = 0) -> Side:
         """A side without shards, after a change to its columns that needs no new measuring."""
         side = copy.copy(self)
         side.rows, side.shard_bytes = rows, {0: self.n_bytes + added_bytes}
-        side._shared = side._blocks = None
+        side._shared = side._blocks = side._files = None
         return side
 
     def spread(self, key: str) -> DataFrame:
@@ -147,6 +160,15 @@ class Side:
             self._blocks = stored_blocks(even, lasting=True)
         return self._blocks
 
+    def block_files(self) -> Broadcast[pa.Table]:
+        """The list of the items' ``stored_blocks``, written only once and without a shuffle."""
+        if not self.can_be_swept:
+            raise ValueError("Tasks cannot be given this side of the join as files")
+        if self._files is None:
+            blocks = stored_blocks(self.rows.coalesce(2 * self.n_blocks()), lasting=True)
+            self._files = self.rows.sparkSession.sparkContext.broadcast(blocks.toArrow())
+        return self._files
+
 
 def join_small_items(queries: DataFrame, items: Side, kernel: Kernel, schema: str) -> DataFrame:
     """Run the kernel where the queries are. It sees all items, so its results are final."""
@@ -239,13 +261,65 @@ def stored_blocks(
     return materialize(map_batches(rows, packed, "name string, content binary"))
 
 
+def _all_queries(batches: Batches, items: pa.Table) -> Batches:
+    return batches
+
+
+def _searched(kernel: Kernel, choose: Kernel, asking: Batches, item_batches: Batches) -> Batches:
+    items = pa.Table.from_batches(item_batches)
+    chosen = _in_even_batches(choose(asking, items))
+    for first in chosen:
+        yield from kernel(chain([first], chosen), items)
+
+
+@dataclass(frozen=True)
+class Sweep:
+    """A pass over all blocks. Queries pass ``prepare`` before it, and ``choose`` at each block."""
+
+    kernel: Kernel
+    prepare: Callable[[Batches], Batches] = iter
+    choose: Kernel = _all_queries
+
+
+def _swept(queries: pa.Table, blocks: pa.Table, sweeps: Sequence[Sweep]) -> Batches:
+    for number, sweep in enumerate(sweeps):
+        kernel, best = sweep.kernel, []
+        queries = pa.Table.from_batches(sweep.prepare(queries.to_batches()))
+        for block in zip(*blocks.columns):
+            hits = _searched(kernel, sweep.choose, queries.to_batches(), _unpacked(*block))
+            if not kernel.best_of:
+                yield from hits
+            elif found := list(filter(len, hits)):
+                winners = kernel.best_of(pa.Table.from_batches(best + found))
+                best = winners.to_batches()
+                if number == 0:
+                    queries = kernel.within_kth(queries, winners)
+            pa.default_memory_pool().release_unused()
+    yield from best
+
+
+def sweep_blocks(queries: Side, items: Side, sweeps: Sequence[Sweep], schema: str) -> DataFrame:
+    """The hits of the last sweep, found where the queries are. No query is stored or shuffled.
+
+    A task holds two blocks of queries and one of items at a time. If hits compete, those of the
+    first sweep tell each query how far it still has to look, by the kernel's ``within_kth``.
+    """
+    blocks, n_bytes = items.block_files(), 2 * queries.settings.block_bytes
+
+    def joined(batches: Batches) -> Batches:
+        for asking in gathered(batches, n_bytes):
+            yield from _swept(asking, blocks.value, sweeps)
+
+    return map_batches(queries.rows, joined, schema)
+
+
 def join_blocks(
     queries: Side,
     item_blocks: DataFrame,
     kernel: Kernel,
     schema: str,
     prepare: Callable[[Batches], Batches] = iter,
-    choose: Kernel = lambda batches, items: batches,
+    choose: Kernel = _all_queries,
 ) -> DataFrame:
     """Run the kernel for every block of queries with every one of some ``stored_blocks``.
 
@@ -256,11 +330,8 @@ def join_blocks(
 
     def searched(tiles: Iterator[tuple[pa.Scalar, ...]]) -> Batches:
         leading = next(tiles)
-        items = pa.Table.from_batches(_unpacked(*leading[:2]))
         asking = (batch for tile in chain([leading], tiles) for batch in _unpacked(*tile[2:]))
-        chosen = _in_even_batches(choose(asking, items))
-        for first in chosen:
-            yield from kernel(chain([first], chosen), items)
+        return _searched(kernel, choose, asking, _unpacked(*leading[:2]))
 
     def joined(batches: Batches) -> Batches:
         tiles = (tile for batch in batches for tile in zip(*batch.columns))

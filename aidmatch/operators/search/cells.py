@@ -34,6 +34,7 @@ from aidmatch.operators.arrow import (
 from aidmatch.operators.search.blocks import (
     Kernel,
     Side,
+    Sweep,
     cut_into_tiles,
     join_blocks,
     join_small_queries,
@@ -226,7 +227,8 @@ def _with_visits(route: Broadcast[Route], batches: Batches) -> Batches:
     """Add ``visits``, which has one bit for each cell, so that no tile follows the route again."""
     for batch in batches:
         visits = follow(route.value, to_matrix(batch["embedding"]), batch["reach"].to_numpy())
-        yield batch.append_column("visits", to_vectors(np.packbits(visits, axis=1)))
+        others = batch.select([name for name in batch.column_names if name != "visits"])
+        yield others.append_column("visits", to_vectors(np.packbits(visits, axis=1)))
 
 
 def planned_visits(queries: pa.RecordBatch, cells: np.ndarray) -> np.ndarray | None:
@@ -248,6 +250,11 @@ def _visitors(batches: Batches, items: pa.Table) -> Batches:
     return (batch.filter(planned_visits(batch, cells).any(axis=1)) for batch in batches)
 
 
+def routed_sweep(kernel: Kernel) -> Sweep:
+    """A sweep in which each query meets only the cells on the kernel's one route."""
+    return Sweep(kernel, partial(_with_visits, *kernel.routes), _visitors)
+
+
 class ShardedCells:
     """Items that carry their ``cell`` and are too many to broadcast."""
 

@@ -24,7 +24,13 @@ from aidmatch.functions.vectors import checked_vector, distance
 from aidmatch.operators.arrow import hash_sample
 from aidmatch.operators.joins import lookup
 from aidmatch.operators.ranking import top_k
-from aidmatch.operators.search.blocks import Kernel, Side, join_large_items, join_small_items
+from aidmatch.operators.search.blocks import (
+    Kernel,
+    Side,
+    join_large_items,
+    join_small_items,
+    sweep_blocks,
+)
 from aidmatch.operators.search.cells import (
     SAMPLE_ROWS_PER_CELL,
     CellsInReach,
@@ -33,12 +39,13 @@ from aidmatch.operators.search.cells import (
     ShardedCells,
     cell_sizes,
     fit_centres,
+    routed_sweep,
     share_in_reach,
     sort_into_cells,
 )
 from aidmatch.operators.search.conditions import not_itself
 from aidmatch.operators.search.kernel import TIE_MARGIN, NearestKernel, Rule
-from aidmatch.runtime import materialize, materialize_wide, share_out
+from aidmatch.runtime import is_spread, materialize, materialize_wide, share_out
 
 DEFAULT_K = 2
 
@@ -131,13 +138,16 @@ def with_full_reach(queries: DataFrame, rule: Rule) -> Side:
     return Side(queries.withColumn("reach", F.lit(rule.radius + TIE_MARGIN)))
 
 
-def _once_per_vector(queries: DataFrame, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Store the queries, search for the first with each vector, and give its hits to all of them.
+def _once_per_vector(
+    queries: DataFrame, search: Callable[[DataFrame], DataFrame], in_place: bool
+) -> DataFrame:
+    """Search for the first query with each vector, and give its hits to all of them.
 
     Few copies are filtered out and put back by broadcast joins, which shuffle no vector or hit.
     """
     content = F.struct(*(F.xxhash64(F.lit(seed), "embedding") for seed in range(2)))
-    marked = materialize_wide(queries.withColumn("content", content))
+    marked = queries.withColumn("content", content)
+    marked = marked if in_place else materialize_wide(marked)
     askers = marked.select("query_id", "content")
     groups = askers.groupBy("content").agg(*named(first=F.min("query_id"), n=F.count("*")))
     equals = Side(materialize(lookup(askers, groups.where("n > 1"), "content").drop("content")))
@@ -155,6 +165,10 @@ def _once_per_vector(queries: DataFrame, search: Callable[[DataFrame], DataFrame
     return lookup(askers, by_content, "content").select(hits.columns)
 
 
+def _should_sweep(queries: Side, items: Side, kernel: RoutedKernel) -> bool:
+    return kernel is NearestKernel and not queries.is_small and items.can_be_swept
+
+
 @dataclass(frozen=True)
 class Cells:
     """Items that carry their ``cell``, with the routes that lead a query to its hits."""
@@ -186,10 +200,13 @@ class Cells:
 
     def search(self, queries: Side, rule: Rule, kernel: RoutedKernel, schema: str) -> DataFrame:
         """The hits of queries that carry their ``reach``."""
+        routes = [self.home, self.in_reach] if rule.k else [self.in_reach]
         if self.items.is_small:
-            routes = [self.home, self.in_reach] if rule.k else [self.in_reach]
             spread = queries.spread("query_id")
             return join_small_items(spread, self.items, kernel(rule, routes), schema)
+        if _should_sweep(queries, self.items, kernel):
+            sweeps = [routed_sweep(kernel(rule, [route])) for route in routes]
+            return merge_hits(sweep_blocks(queries, self.items, sweeps, schema), rule)
 
         def hits_on(route: Broadcast[Route], side: Side) -> DataFrame:
             shards = self.shards.on_route(route)
@@ -241,22 +258,29 @@ class ExactSearch:
         search._cells_help = True
         return search
 
-    def search(self, queries: DataFrame, key: str = "profile_id") -> DataFrame:
-        """One row per hit: query key, ``hit_rank`` if the rule has a k, item key, ``distance``."""
-        hits = self._hits(queries.withColumnRenamed(key, "query_id").where(_HAS_VECTOR))
+    def search(
+        self, queries: DataFrame, key: str = "profile_id", is_stored: bool = False
+    ) -> DataFrame:
+        """One row per hit: query key, ``hit_rank`` if the rule has a k, item key, ``distance``.
+
+        A large search reads its queries several times, so it first stores a copy of them. If their
+        table ``is_stored`` already, and in enough parts for all cores, it is read where it lies.
+        """
+        hits = self._hits(queries.withColumnRenamed(key, "query_id").where(_HAS_VECTOR), is_stored)
         names = {"query_id": key, "item_id": self.key}
         return hits.toDF(*(names.get(name, name) for name in hits.columns))
 
-    def _hits(self, queries: DataFrame) -> DataFrame:
+    def _hits(self, queries: DataFrame, is_stored: bool) -> DataFrame:
         items = self._items
         is_large = items.n_rows >= items.settings.pruning_rows or not items.is_small
         if not is_large:
             schema = hits_schema(queries, items.rows, self.rule)
             return join_small_items(queries, items, self._kernel(self.rule, []), schema)
+        in_place = is_stored and is_spread(queries)
         # With a condition or another kernel, equal vectors need not have equal hits.
         if self.rule.condition or self._kernel is not NearestKernel:
-            return self._hits_of_each(materialize_wide(queries))
-        return _once_per_vector(queries, self._hits_of_each)
+            return self._hits_of_each(queries if in_place else materialize_wide(queries))
+        return _once_per_vector(queries, self._hits_of_each, in_place)
 
     def _hits_of_each(self, stored: DataFrame) -> DataFrame:
         items, rule = self._items, self.rule
@@ -295,7 +319,7 @@ class ExactSearch:
     @cached_property
     def _cells(self) -> Cells:
         items, centres, k = self._items.rows, self.centres, self.rule.k
-        needed = materialize_wide(drop_surplus_copies(items, k)) if k else items
+        needed = drop_surplus_copies(items, k) if k else items
         placed = materialize_wide(sort_into_cells(needed, centres), lasting=True)
         planes = CellsInReach.measure(placed, centres)
         cells = Cells.of(placed, cell_sizes(placed, len(centres)), planes, k)
@@ -308,9 +332,10 @@ def knn_join(
     k: int = DEFAULT_K,
     query_key: str = "profile_id",
     item_key: str = "scheme_id",
+    is_stored: bool = False,
 ) -> DataFrame:
     """Each query's ``k`` nearest items: query key, ``hit_rank``, item key and ``distance``."""
-    return ExactSearch(items, item_key, Rule(k=k)).search(queries, query_key)
+    return ExactSearch(items, item_key, Rule(k=k)).search(queries, query_key, is_stored)
 
 
 def knn_self_join(vectors: DataFrame, k: int, key: str, other_key: str) -> DataFrame:

@@ -410,6 +410,21 @@ class NearestKernel:
         labels = value_ranks(hits["label"]) if self.rule.one_per_label else ids
         return hits.take(self.rule.select(queries, hits["distance"].to_numpy(), ids, labels))
 
+    def within_kth(self, queries: pa.Table, winners: pa.Table) -> pa.Table:
+        """The queries, with their ``reach`` cut to the last of k hits that ``best_of`` picked."""
+        ids = value_ranks(pa.chunked_array(queries["query_id"].chunks + winners["query_id"].chunks))
+        asking, found = np.split(ids, [len(queries)])
+        counts = np.bincount(found, minlength=ids.max() + 1)
+        ends = np.cumsum(counts)
+        kth = np.where(counts == self.rule.k, winners["distance"].to_numpy()[ends - 1], np.inf)
+        limits = {"reach": np.minimum(queries["reach"].to_numpy(), kth[asking] + TIE_MARGIN)}
+        if self.rule.one_per_label and self.rule.limits_by_label:
+            offsets = np.append(0, ends).astype(np.int32)
+            for name in ("label", "distance"):
+                known = pa.ListArray.from_arrays(offsets, winners[name].combine_chunks())
+                limits[f"known_{name}s"] = known.take(asking)
+        return pa.table(dict(zip(queries.column_names, queries.columns)) | limits)
+
     def __call__(self, batches: Batches, items: pa.Table) -> Batches:
         block = Block(items, self.rule, self.routes)
         for queries in Queries.from_batches(batches, self.rule):

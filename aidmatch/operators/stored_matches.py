@@ -28,14 +28,18 @@ def _one_row_per_hit(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 class ProfileMatches:
-    """Each profile's ``k`` nearest schemes. ``found_in`` numbers the write that found a hit."""
+    """Each profile's ``k`` nearest schemes. ``found_in`` numbers the write that found a hit.
+
+    Every search reads the profiles several times, so they should be a stored table.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, k: int = DEFAULT_K):
         self.table, self.k = UpsertTable(spark, folder, ["profile_id"]), k
 
     def _search(self, profiles: DataFrame, schemes: DataFrame) -> DataFrame:
         found_in = F.lit(self.table.last_batch + 1).alias("found_in")
-        return knn_join(profiles, schemes, self.k).groupBy("profile_id").agg(_hit_list(found_in))
+        hits = knn_join(profiles, schemes, self.k, is_stored=True)
+        return hits.groupBy("profile_id").agg(_hit_list(found_in))
 
     def rebuild(self, profiles: DataFrame, schemes: DataFrame) -> None:
         """Replace all matches with those of a full search."""

@@ -117,6 +117,13 @@ def spread(scan: DataFrame, *key: str) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() > cores else share_out(scan, *key)
 
 
+def is_spread(rows: DataFrame) -> bool:
+    """Whether no partition holds more than twice a core's share of the rows."""
+    sizes = rows.groupBy(F.spark_partition_id()).count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    return not total or largest * rows.sparkSession.sparkContext.defaultParallelism <= 2 * total
+
+
 def _zipped(package: Path) -> bytes:
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
