@@ -84,3 +84,14 @@ def test_a_sweep_finds_all_within_a_radius(large, spark):
         if distance <= 0.3
     ]
     assert_same_hits(search.search(vector_frame(spark, "profile_id", DISTINCT)), expected)
+
+
+@pytest.mark.parametrize("pruning_rows", [1, 30_000])
+def test_computed_queries_are_stored_once(large, configure, spark, copied_queries, pruning_rows):
+    configure({"spark.aidmatch.search.pruning_rows": pruning_rows})
+    queries = vector_frame(spark, "number", DISTINCT)
+    digested = queries.selectExpr("binary(string(number)) AS profile_id", "embedding")
+    hits = knn_join(digested, vector_frame(spark, "scheme_id", ITEMS))
+    numbered = hits.withColumn("profile_id", hits.profile_id.cast("string").cast("bigint"))
+    assert_same_hits(numbered, neighbours(DISTINCT, ITEMS, 2))
+    assert copied_queries == [len(DISTINCT)]
