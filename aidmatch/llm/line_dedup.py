@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aidmatch.functions.columns import named, once
@@ -10,7 +10,7 @@ from aidmatch.llm.corpus import attach, doc_key, unpack, unused_name
 from aidmatch.llm.set_join import JaccardJoin
 from aidmatch.llm.storage import scratch, store
 from aidmatch.llm.word_columns import has_word
-from aidmatch.operators.joins import lookup
+from aidmatch.operators.joins import lookup, possible_partners
 from aidmatch.operators.ranking import top_k, without_copies
 
 
@@ -24,16 +24,18 @@ def _first_occurrences(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     lines = keyed.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
     identity = ["xxhash64(text) AS low", "xxhash64(1, text) AS high"]
     placed = lines.selectExpr("struct(doc, line_no) AS place", *identity, "text")
-    firsts = top_k(join.summarise(placed), ["low", "high"], ["place"], 1, rank=None)
-    worded = firsts.where("size > 0").drop("low", "high")
-    return worded.withColumn("set_id", F.monotonically_increasing_id())
+    firsts = top_k(placed, ["low", "high"], ["place"], 1, rank=None).select("place", "text")
+    # Before the ids, the filter would be pushed down and split every line a second time.
+    numbered = join.summarise(firsts).withColumn("set_id", F.monotonically_increasing_id())
+    return numbered.where("size > 0")
 
 
 def _with_text(lines: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add to some lines the ``text`` that stands at their place."""
+    """Add to some stored lines the ``text`` that stands at their place."""
     wanted = lines.groupBy("place.doc").agg(F.collect_list(F.struct("*")).alias("wanted"))
+    holders = possible_partners(docs, lines.select("place.doc.doc_id"), "doc_id")
     found = (
-        lookup(docs.select(doc_key().alias("doc"), "text"), wanted, "doc")
+        lookup(holders.select(doc_key().alias("doc"), "text"), wanted, "doc")
         .select(F.split("text", "\n").alias("lines"), "wanted")
         .select("lines", F.inline("wanted"))
         .selectExpr(*lines.columns, "lines[place.line_no] AS text")
@@ -41,12 +43,29 @@ def _with_text(lines: DataFrame, docs: DataFrame) -> DataFrame:
     return without_copies(found, "set_id")
 
 
+def _surviving_numbers(firsts: DataFrame, removed: DataFrame) -> DataFrame:
+    """For each ``doc``, the ``numbers`` of the first occurrences that are not removed.
+
+    Runs of 64 lines are gathered as bits, which needs neither a join nor a sort of all lines.
+    """
+    run, bit = "shiftright(place.line_no, 6) AS run", "shiftleft(1L, place.line_no)"
+    present = firsts.selectExpr("place.doc.*", run, f"{bit} AS present", "0L AS gone")
+    marks = present.union(removed.selectExpr("place.doc.*", run, "0L", bit))
+    doc = firsts.select("place.doc.*").columns
+    runs = marks.groupBy(*doc, "run").agg(F.expr("bit_or(present) & ~bit_or(gone) AS bits"))
+    in_run = "sequence(64 * run, 64 * run + length(bin(bits)) - 1)"
+    numbers = F.expr(f"filter({in_run}, at -> bit_get(bits, at & 63) = 1)")
+    listed = runs.select(*named(doc=F.struct(*doc), numbers=numbers))
+    # A number as the first key makes the sort behind this aggregate several times faster.
+    by_doc = listed.groupBy(F.xxhash64("doc"), "doc")
+    gathered = by_doc.agg(F.flatten(F.collect_list("numbers")).alias("numbers"))
+    return gathered.select("doc", "numbers")
+
+
 def _keep_lines(docs: DataFrame, survivors: DataFrame) -> DataFrame:
-    """Rebuild each text from its blank lines and those at the places of the survivors."""
+    """Rebuild each text from its blank lines and those whose ``numbers`` survive."""
     kept = unused_name()
-    # A number as the first key makes the sort behind this aggregate several times faster.
-    by_doc = survivors.groupBy(F.xxhash64("place.doc"), "place.doc")
-    numbers = by_doc.agg(F.collect_list("place.line_no").alias(kept)).select("doc", kept)
+    numbers = survivors.withColumnRenamed("numbers", kept)
 
     def rebuilt(lines: Column) -> Column:
         def with_only(places: Column) -> Column:
@@ -54,8 +73,10 @@ def _keep_lines(docs: DataFrame, survivors: DataFrame) -> DataFrame:
             n_lines, n_left = (F.coalesce(F.array_size(a), F.lit(0)) for a in (lines, places))
             return F.struct(*named(text=text, n_lines=n_lines, n_removed=n_lines - n_left))
 
-        blank = F.array_compact(F.transform(lines, lambda line, at: F.when(~has_word(line), at)))
-        return once(F.sort_array(F.concat(F.coalesce(kept, F.array()), blank)), with_only)
+        worded = F.coalesce(kept, F.array())
+        others = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), worded)
+        blank = F.filter(others, lambda at: ~has_word(lines[at]))
+        return once(F.sort_array(F.concat(worded, blank)), with_only)
 
     # As a column, the split would be copied into a caller's filter and run again for every line.
     result = once(F.split("text", "\n"), rebuilt)
@@ -78,4 +99,4 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     with scratch(docs.sparkSession, "lines") as store_briefly:
         firsts = store_briefly(_first_occurrences(docs, join))
         later = join.later_matches(firsts, lambda lines: _with_text(lines, docs), store_briefly)
-        return _keep_lines(docs, firsts.join(later, "set_id", "anti"))
+        return _keep_lines(docs, _surviving_numbers(firsts, later))

@@ -5,9 +5,9 @@ for Near Duplicate Detection" (WWW 2008). Two further filters, also lossless, ke
 from verification: a parity bitmap for small sets (Sandes et al., Information Systems 2020) and a
 prefix of which several tokens must be shared for large ones (Wang et al., SIGMOD 2012).
 
-The sets that share a prefix token are compared with one another, so the list of a common token is
-split by the next token that two sets share (as in Wang et al., "Local Similarity Search for
-Unstructured Text", SIGMOD 2016).
+The sets that share a prefix token are compared with one another, so a token's list is split by
+bands of sizes, and that of a common token also by the next token that two sets share (as in Wang
+et al., "Local Similarity Search for Unstructured Text", SIGMOD 2016).
 
 Filters see hashes of tokens, whose collisions can only add candidates; verification compares the
 tokens themselves. Everything is a built-in DataFrame operation.
@@ -22,7 +22,6 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aidmatch.functions.columns import once
 from aidmatch.llm.storage import Store
 from aidmatch.llm.word_columns import distinct_words
 from aidmatch.operators.joins import lookup
@@ -41,6 +40,11 @@ _SHORT_BYTES = 5
 _SMALL_SET = 24
 _OVERLAP_PER_EXTRA_TOKEN = 48
 _FIRST_WAVE, _WAVE_GROWTH = 6, 8
+# Listing all pairs is cheaper than waves while no list is longer than this, and a posting is in
+# no more than this many pairs on average.
+_SHORT_LIST, _FEW_PAIRS = 1024, 16
+# Buckets are counted this many to a row, so that a task's counts stay in the processor's cache.
+_BUCKETS_PER_ROW = 8
 _SUMMARY = ["set_id", "size", "parity", "second_parity"]
 
 # Lower bounds on the number of tokens that only one of the sets ``a`` and ``b`` has, cheapest
@@ -66,11 +70,14 @@ def _parity(hashes: str, bit: str = "1L") -> str:
 
 def _commonness(sets: DataFrame, n_buckets: int) -> Column:
     """An array with the logarithm of each bucket's count over all sets, above 32 free bits."""
-    hashes = sets.select(F.explode(F.concat("long_hashes", "short_hashes")))
-    buckets = hashes.selectExpr(f"bigint(col & {n_buckets - 1}) AS id")
-    counts = buckets.union(sets.sparkSession.range(n_buckets)).groupBy("id").count()
-    entries = "sort_array(collect_list(shiftleft(id, 8) | bigint(4 * log2(count))))"
-    return counts.selectExpr(f"transform({entries}, entry -> shiftleft(entry & 255, 32))").scalar()
+    n_rows, slots = n_buckets // _BUCKETS_PER_ROW, range(_BUCKETS_PER_ROW)
+    row = F.expr(f"bigint(shiftright(col, {slots[-1].bit_length()}) & {n_rows - 1})").alias("id")
+    counts = (f"sum(shiftright({1 << slot}, col & {slots[-1]}) & 1)" for slot in slots)
+    logs = F.array(*(F.expr(f"shiftleft(bigint(4 * log2(1 + {count})), 32)") for count in counts))
+    counted = sets.select(F.explode("hashes")).groupBy(row).agg(logs.alias("logs"))
+    rows = sets.sparkSession.range(n_rows).join(counted, "id", "left")
+    entries = f"collect_list(struct(id, coalesce(logs, array_repeat(0L, {len(slots)})) AS logs))"
+    return rows.selectExpr(f"flatten(sort_array({entries}).logs)").scalar()
 
 
 def _with_full_bitmaps(postings: DataFrame, suspects: DataFrame) -> DataFrame:
@@ -93,7 +100,8 @@ class JaccardJoin:
         """Replace ``text`` by the ``size`` of its set and what the filters need of its tokens."""
         others = [name for name in texts.columns if name != "text"]
         hashes = "transform(filter(tokens, t -> octet_length(t) {} {}), t -> hash(t))"
-        needs_short = f"size <= {_SMALL_SET} OR size(long_hashes) <= {self._prefix_length()}"
+        reaches_short = f"size(long_hashes) <= {self._prefix_length()}"
+        needs_short = f"size <= {_SMALL_SET} OR {reaches_short}"
         short = f"if({needs_short}, {hashes.format('<=', _SHORT_BYTES)}, array())"
         half = _parity("long_hashes", _IN_HALF)
         return (
@@ -103,7 +111,10 @@ class JaccardJoin:
             )
             .selectExpr(*others, "size", "long_hashes", f"{short} AS short_hashes")
             .selectExpr(
-                "*",
+                *others,
+                "size",
+                "size(long_hashes) AS n_long",
+                f"if({reaches_short}, long_hashes || short_hashes, long_hashes) AS hashes",
                 f"{_parity('long_hashes')} AS parity",
                 f"if(size <= {_SMALL_SET}, {_parity('short_hashes')}, {half}) AS second_parity",
             )
@@ -112,7 +123,7 @@ class JaccardJoin:
     def later_matches(
         self, sets: DataFrame, with_text: Callable[[DataFrame], DataFrame], store: Store
     ) -> DataFrame:
-        """The ``set_id`` of each set that matches an earlier one, whatever becomes of that one.
+        """The id and place of each set that matches an earlier one, whatever becomes of that one.
 
         ``sets`` is a stored result of ``summarise`` with a unique ``set_id`` and a unique ``place``
         that orders it. ``with_text`` gives some of its rows their ``text`` back.
@@ -123,11 +134,11 @@ class JaccardJoin:
         meets all its candidates, the likeliest first.
         """
         paired = store(self._paired_postings(sets))
-        suspects = store(with_text(self._suspects(sets, paired)))
+        suspects = store(with_text(store(self._suspects(sets, paired))))
         postings = store(_with_full_bitmaps(paired, suspects))
-        lists = postings.groupBy("token").count().where(F.col("count") > 2 * _FIRST_WAVE)
-        crowded = store(lookup(postings, lists, "token"))
-        longest = crowded.agg(F.max("count")).first()[0] or 0
+        lists = postings.groupBy("token").count()
+        n_pairs = F.sum(F.col("count") * (F.col("count") - 1.0)) / 2
+        longest, mean_pairs = lists.agg(F.max("count"), n_pairs / F.sum("count")).first()
         matched = suspects.select("set_id").limit(0)
 
         def still_open(rows: DataFrame) -> DataFrame:
@@ -138,15 +149,18 @@ class JaccardJoin:
             likeliest = pairs.groupBy("set_id").agg(closest.alias("target_id"))
             return matched.union(store(self._verified(likeliest, suspects)))
 
-        n_tried = _FIRST_WAVE
-        while 2 * n_tried < longest:
-            is_tried = F.pmod(F.xxhash64("place"), "count") < n_tried
-            probes = still_open(crowded.where(F.col("count") > 2 * n_tried))
-            matched = with_likeliest(self._candidates(probes, crowded.where(is_tried)))
-            n_tried *= _WAVE_GROWTH
+        if longest and (longest > _SHORT_LIST or mean_pairs > _FEW_PAIRS):
+            n_tried = _FIRST_WAVE
+            crowded = store(lookup(postings, lists.where(F.col("count") > 2 * n_tried), "token"))
+            while 2 * n_tried < longest:
+                is_tried = F.pmod(F.xxhash64("place"), "count") < n_tried
+                probes = still_open(crowded.where(F.col("count") > 2 * n_tried))
+                matched = with_likeliest(self._candidates(probes, crowded.where(is_tried)))
+                n_tried *= _WAVE_GROWTH
         pairs = store(self._candidates(still_open(postings), postings).where("count > extra"))
         matched = with_likeliest(pairs)
-        return matched.union(self._verified(still_open(pairs), suspects))
+        matched = matched.union(self._verified(still_open(pairs), suspects))
+        return suspects.select("set_id", "place").join(matched, "set_id", "semi")
 
     def _least_overlap(self) -> str:
         return f"(({self._p}L * size + {self._q - 1}) DIV {self._q})"
@@ -160,26 +174,43 @@ class JaccardJoin:
 
     def _postings(self, sets: DataFrame) -> DataFrame:
         """A row for each key of a token in a set's prefix. Tokens go from rare to common."""
-        n_buckets = min(MAX_COUNT_BUCKETS, 4 << sets.count().bit_length())
+        n_buckets = min(MAX_COUNT_BUCKETS, _BUCKETS_PER_ROW << sets.count().bit_length())
         # The counts are named only once, so Spark refers to them instead of copying them into rows.
         rank = f"coalesce(counts[h & {n_buckets - 1}] + h, 0L)"
         # Null checks would differ between the sides of the join, which then could share no shuffle.
         ranked = sets.withColumn("counts", _commonness(sets, n_buckets)).selectExpr(
             *(f"coalesce({name}, 0) AS {name}" for name in _SUMMARY),
-            "size(long_hashes) AS n_long",
-            f"transform(concat(long_hashes, short_hashes), h -> {rank}) AS ranks",
+            "n_long",
+            f"transform(hashes, h -> {rank}) AS ranks",
         )
         long, short = "slice(ranks, 1, n_long)", "slice(ranks, n_long + 1, size)"
         # All sets end in the same mark, so that even their last shared token has a next one.
         in_order = f"sort_array({long}) || sort_array({short}) || array(1L)"
         prefix = f"slice(tokens, 1, {self._prefix_length()})"
+        band, steps_up = self._bands()
         return (
-            ranked.selectExpr(*_SUMMARY, f"{in_order} AS tokens")
+            ranked.selectExpr(*_SUMMARY, f"{band} AS band", f"{in_order} AS tokens")
             .selectExpr("*", f"posexplode({prefix}) AS (position, token)")
-            .selectExpr(*_SUMMARY, "position", "token", f"explode({self._followers()}) AS follower")
-            .selectExpr(*_SUMMARY, "position", "token ^ shiftleft(follower, 32) AS token")
+            .selectExpr("*", f"explode({steps_up}) AS step")
+            .selectExpr("*", f"explode({self._followers()}) AS follower")
+            .selectExpr(*_SUMMARY, "position", "hash(token, follower, band + step) AS token")
         )
 
+    def _bands(self) -> tuple[str, str]:
+        """A set's band of sizes, and how far above its ``band`` a prefix token is listed.
+
+        Bands are so wide that a larger partner is in the same one or the next. A token is listed in
+        the next too if it passes the length and positional filters with the smallest size there.
+        """
+        p, q = self._p, self._q
+        n_bits = max(1, ((q - 1) // p).bit_length())
+        larger = f"shiftleft(1L, int(band + 1) * {n_bits})"
+        best_overlap = f"{self._extra_tokens('size')} + size - position"
+        length = f"{q}L * size DIV {p} >= {larger}"
+        positional = f"{p + q}L * ({best_overlap}) DIV {p} >= size + {larger}"
+        band = f"(length(bin(size)) - 1) DIV {n_bits}"
+        return band, f"if({length} AND {positional}, array(0, 1), array(0))"
+
     def _followers(self) -> str:
         """The tokens that a match can share next after a common one; zero for an unsplit list."""
         is_rare = f"token < {int(4 * math.log2(COMMON_COUNT)) << 32}L"
@@ -230,13 +261,12 @@ class JaccardJoin:
 
     def _verified(self, pairs: DataFrame, suspects: DataFrame) -> DataFrame:
         """The ``set_id`` of the pairs whose texts really match."""
-
-        def similar(sets: Column) -> Column:
-            overlap = F.size(F.array_intersect(sets[0], sets[1])).cast("bigint")
-            return self._q * overlap >= self._p * (F.size(sets[0]) + F.size(sets[1]) - overlap)
-
         targets = suspects.selectExpr("set_id AS target_id", "text AS other")
         texts = lookup(pairs, suspects.select("set_id", "text"), "set_id")
-        is_match = once(F.array(distinct_words("text"), distinct_words("other")), similar)
-        matches = lookup(texts, targets, "target_id").where(is_match.eqNullSafe(True))
-        return matches.select("set_id").distinct()
+        words = (distinct_words(name).alias(name) for name in ("text", "other"))
+        sets = lookup(texts, targets, "target_id").select("set_id", *words)
+        overlap, sizes = "size(array_intersect(text, other))", "size(text) + size(other)"
+        is_match = F.expr(f"{self._p + self._q}L * {overlap} >= {self._p}L * ({sizes})")
+        # As a filter, the test would split each text again wherever it names its words.
+        judged = sets.groupBy("set_id").agg(F.bool_or(is_match).alias("has_match"))
+        return judged.where("has_match").select("set_id")

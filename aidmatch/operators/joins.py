@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 _KEY_HASH = "_key_hash"
 
+# A bitmap of keys has at most this many words of 8 bytes, which every task receives.
+_MAX_BITMAP_WORDS = 1 << 18
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, key: str | list[str], how: str = "inner"
@@ -31,6 +34,20 @@ def lookup(
     return joined.drop(_KEY_HASH)
 
 
+def possible_partners(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in a stored table, and some more, without shuffling any.
+
+    This spares a join with few others most of its input. The keys must be of one type.
+    """
+    n_words = min(_MAX_BITMAP_WORDS, others.count() // 2 + 1)
+    word, bit = f"pmod(shiftright(hash({key}), 6), {n_words}L)", f"shiftleft(1L, hash({key}))"
+    unset = rows.sparkSession.range(n_words).selectExpr("id", "0L AS bit")
+    bits = unset.union(others.selectExpr(word, bit))
+    words = bits.groupBy("id").agg(F.bit_or("bit").alias("bits"))
+    bitmap = words.selectExpr("sort_array(collect_list(struct(id, bits))).bits").scalar()
+    return rows.where(bitmap[F.expr(word)].bitwiseAND(F.expr(bit)).eqNullSafe(F.expr(bit)))
+
+
 def of_unknown_size(rows: DataFrame) -> DataFrame:
     """The same rows, which Spark may broadcast only after it has measured them.
 

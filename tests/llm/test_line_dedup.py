@@ -97,3 +97,30 @@ def test_no_rows_and_a_bad_threshold(spark):
     assert remove_similar_lines(frame(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="threshold"):
         remove_similar_lines(frame(spark, []), 0)
+
+
+def test_lines_of_unlike_sizes_are_not_compared(spark):
+    chance, join = random.Random(4), set_join.JaccardJoin(0.8)
+    vocabulary = [f"common{number}" for number in range(600)]
+    lines = [(at, " ".join(chance.sample(vocabulary, 10 << at % 4))) for at in range(400)]
+    postings = join._postings(join.summarise(frame(spark, lines, schema="set_id int, text string")))
+    sizes_per_list = postings.select("token", "size").distinct().groupBy("token").count()
+    assert sizes_per_list.where("count > 1").isEmpty()
+
+
+@pytest.mark.parametrize("threshold", ["0.8", "0.3"])
+def test_a_line_meets_the_largest_line_that_it_can_match(spark, threshold):
+    rows = []
+    for size in range(1, 140):
+        words = [f"word{size}x{at}" for at in range(int(size / Fraction(threshold)))]
+        pair = [" ".join(words[:size]), " ".join(words)]
+        rows.append((size, "\n".join(pair if size % 2 else pair[::-1])))
+    cleaned = remove_similar_lines(frame(spark, rows), float(threshold)).collect()
+    assert same_rows(cleaned, [(size, text.split("\n")[0], 2, 1) for size, text in rows])
+
+
+def test_long_documents_keep_their_lines_in_order(spark):
+    lines = [" " if at % 9 == 5 else f"line{at % 190}" for at in range(300)]
+    rows = [(1, "\n".join(lines)), (None, "\n".join([*lines, "last"]))]
+    cleaned = remove_similar_lines(frame(spark, rows))
+    assert same_rows(cleaned.collect(), brute_force(rows, Fraction(4, 5)))
