@@ -18,13 +18,15 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aidmatch.llm.storage import Store
-from aidmatch.llm.word_columns import distinct_words
-from aidmatch.operators.joins import lookup
+from aidmatch.llm.word_columns import distinct_words, shared_words
+from aidmatch.operators.joins import lookup, possible_partners
+from aidmatch.operators.ranking import top_k
 
 # Token counts are kept in at most this many hash buckets of 8 bytes, which every task receives.
 MAX_COUNT_BUCKETS = 1 << 18
@@ -40,28 +42,64 @@ _SHORT_BYTES = 5
 _SMALL_SET = 24
 _OVERLAP_PER_EXTRA_TOKEN = 48
 _FIRST_WAVE, _WAVE_GROWTH = 6, 8
-# Listing all pairs is cheaper than waves while no list is longer than this, and a posting is in
-# no more than this many pairs on average.
-_SHORT_LIST, _FEW_PAIRS = 1024, 16
 # Buckets are counted this many to a row, so that a task's counts stay in the processor's cache.
-_BUCKETS_PER_ROW = 8
+_BUCKETS_PER_ROW = 4
 _SUMMARY = ["set_id", "size", "parity", "second_parity"]
 
-# Lower bounds on the number of tokens that only one of the sets ``a`` and ``b`` has, cheapest
-# first. In a summary, the first bitmap holds the long tokens, and the second the short tokens of a
-# small set or half of the long tokens of a larger one. A suspect's hold all and half of all tokens.
+# Each column of a shuffled row takes eight bytes, so a posting's token, size and position travel
+# as one ``key``. A size or position that fills its 16 bits stands for that number or more.
+_FULL = (1 << 16) - 1
+_KEY = f"""shiftleft(bigint(token), 32)
+    | shiftleft(least(size, {_FULL}L), 16) | least(position, {_FULL}L)"""
+
+# In a summary, the first bitmap holds the long tokens, and the second the short tokens of a small
+# set or half of the long tokens of a larger one. A suspect's hold all and half of all tokens.
 _FIRST, _SECOND = "a.parity ^ b.parity", "a.second_parity ^ b.second_parity"
 _BY_HALVES = f"bit_count({_FIRST} ^ {_SECOND}) + bit_count({_SECOND})"
-_SUMMARY_DIFFERENCES = (
-    f"bit_count({_FIRST})",
-    f"""CASE
-        WHEN least(a.size, b.size) > {_SMALL_SET} THEN {_BY_HALVES}
-        WHEN greatest(a.size, b.size) <= {_SMALL_SET}
+_IN_HALF = "bigint(shiftrightunsigned(h, 31))"
+
+
+class _Posting(NamedTuple):
+    """The SQL for each field of a posting."""
+
+    token: str
+    size: str
+    position: str
+
+    @classmethod
+    def in_columns(cls, table: str) -> _Posting:
+        return cls(*(f"{table}.{name}" for name in cls._fields))
+
+    @classmethod
+    def in_key(cls, key: str) -> _Posting:
+        size, position = f"(shiftright({key}, 16) & {_FULL})", f"({key} & {_FULL})"
+        return cls(f"shiftrightunsigned({key}, 32)", size, position)
+
+
+def _summary_differences(a: _Posting, b: _Posting) -> tuple[str, str]:
+    """Lower bounds on the number of tokens that only one of two sets has, cheapest first."""
+    by_both = f"""CASE
+        WHEN least({a.size}, {b.size}) > {_SMALL_SET} THEN {_BY_HALVES}
+        WHEN greatest({a.size}, {b.size}) <= {_SMALL_SET}
             THEN bit_count({_FIRST}) + bit_count({_SECOND})
         ELSE 0
-    END""",
-)
-_IN_HALF = "bigint(shiftrightunsigned(h, 31))"
+    END"""
+    return f"bit_count({_FIRST})", by_both
+
+
+def _given(name: str, value: str, result: str) -> str:
+    """The SQL of ``result``, in which ``name`` stands for a value that is computed once.
+
+    Arrays that stay inside one expression are not copied into a row and decoded at every use.
+    """
+    return f"transform(array({value}), {name} -> {result})[0]"
+
+
+def _with_fields(texts: DataFrame, fields: str) -> DataFrame:
+    """Add the fields of a struct, given as SQL over the distinct ``tokens`` of ``text``."""
+    words = F.array(distinct_words("text"))
+    described = F.call_function("transform", words, F.expr(f"tokens -> {fields}"))[0]
+    return texts.withColumn("fields", described).select(*texts.columns, "fields.*")
 
 
 def _parity(hashes: str, bit: str = "1L") -> str:
@@ -74,17 +112,26 @@ def _commonness(sets: DataFrame, n_buckets: int) -> Column:
     row = F.expr(f"bigint(shiftright(col, {slots[-1].bit_length()}) & {n_rows - 1})").alias("id")
     counts = (f"sum(shiftright({1 << slot}, col & {slots[-1]}) & 1)" for slot in slots)
     logs = F.array(*(F.expr(f"shiftleft(bigint(4 * log2(1 + {count})), 32)") for count in counts))
-    counted = sets.select(F.explode("hashes")).groupBy(row).agg(logs.alias("logs"))
+    # Sums of a column that cannot be null need no checks.
+    tokens = sets.select(F.explode("hashes")).selectExpr("coalesce(col, 0) AS col")
+    counted = tokens.groupBy(row).agg(logs.alias("logs"))
     rows = sets.sparkSession.range(n_rows).join(counted, "id", "left")
     entries = f"collect_list(struct(id, coalesce(logs, array_repeat(0L, {len(slots)})) AS logs))"
     return rows.selectExpr(f"flatten(sort_array({entries}).logs)").scalar()
 
 
-def _with_full_bitmaps(postings: DataFrame, suspects: DataFrame) -> DataFrame:
-    """The postings of sets that have their text back, with bitmaps of all their tokens."""
-    hashed = suspects.withColumn("hashes", F.transform(distinct_words("text"), lambda t: F.hash(t)))
-    bitmaps = f"{_parity('hashes')} AS parity", f"{_parity('hashes', _IN_HALF)} AS second_parity"
-    return postings.join(hashed.selectExpr("set_id", "place", *bitmaps), "set_id")
+def _with_full_bitmaps(texts: DataFrame) -> DataFrame:
+    """Add to sets that have their text back the bitmaps of all their tokens."""
+    bitmaps = f"{_parity('hashes')} AS parity, {_parity('hashes', _IN_HALF)} AS second_parity"
+    hashes = "transform(tokens, t -> hash(t))"
+    return _with_fields(texts, _given("hashes", hashes, f"struct({bitmaps})"))
+
+
+def _postings_of(suspects: DataFrame) -> DataFrame:
+    """A row for each of a suspect's ``keys``."""
+    token, _, position = _Posting.in_key("key")
+    listed = suspects.select(*_SUMMARY, "place", F.explode("keys").alias("key"))
+    return listed.selectExpr(*_SUMMARY, "place", f"{token} AS token", f"{position} AS position")
 
 
 class JaccardJoin:
@@ -98,27 +145,18 @@ class JaccardJoin:
 
     def summarise(self, texts: DataFrame) -> DataFrame:
         """Replace ``text`` by the ``size`` of its set and what the filters need of its tokens."""
-        others = [name for name in texts.columns if name != "text"]
         hashes = "transform(filter(tokens, t -> octet_length(t) {} {}), t -> hash(t))"
-        reaches_short = f"size(long_hashes) <= {self._prefix_length()}"
-        needs_short = f"size <= {_SMALL_SET} OR {reaches_short}"
-        short = f"if({needs_short}, {hashes.format('<=', _SHORT_BYTES)}, array())"
+        long, short = hashes.format(">", _SHORT_BYTES), hashes.format("<=", _SHORT_BYTES)
+        reaches_short = f"size(long_hashes) <= {self._prefix_length('size(tokens)')}"
         half = _parity("long_hashes", _IN_HALF)
-        return (
-            texts.select(*others, distinct_words("text").alias("tokens"))
-            .selectExpr(
-                "*", "size(tokens) AS size", f"{hashes.format('>', _SHORT_BYTES)} AS long_hashes"
-            )
-            .selectExpr(*others, "size", "long_hashes", f"{short} AS short_hashes")
-            .selectExpr(
-                *others,
-                "size",
-                "size(long_hashes) AS n_long",
-                f"if({reaches_short}, long_hashes || short_hashes, long_hashes) AS hashes",
-                f"{_parity('long_hashes')} AS parity",
-                f"if(size <= {_SMALL_SET}, {_parity('short_hashes')}, {half}) AS second_parity",
-            )
-        )
+        summary = f"""struct(
+            size(tokens) AS size,
+            size(long_hashes) AS n_long,
+            if({reaches_short}, long_hashes || {short}, long_hashes) AS hashes,
+            {_parity("long_hashes")} AS parity,
+            if(size(tokens) <= {_SMALL_SET}, {_parity(short)}, {half}) AS second_parity
+        )"""
+        return _with_fields(texts, _given("long_hashes", long, summary)).drop("text")
 
     def later_matches(
         self, sets: DataFrame, with_text: Callable[[DataFrame], DataFrame], store: Store
@@ -130,15 +168,13 @@ class JaccardJoin:
 
         One match settles a set, so the pairs within a large family of near copies are never
         listed. A semi-join finds the sets that may have a partner. Those in long posting lists try
-        ever larger samples of them, which settles nearly all. Every set that is still open then
-        meets all its candidates, the likeliest first.
+        the earliest sets there, which settles nearly all, and ever more others while many pairs
+        are left. Every set that is still open then meets all its candidates, the likeliest first.
         """
-        paired = store(self._paired_postings(sets))
-        suspects = store(with_text(store(self._suspects(sets, paired))))
-        postings = store(_with_full_bitmaps(paired, suspects))
-        lists = postings.groupBy("token").count()
-        n_pairs = F.sum(F.col("count") * (F.col("count") - 1.0)) / 2
-        longest, mean_pairs = lists.agg(F.max("count"), n_pairs / F.sum("count")).first()
+        paired = self._paired_postings(sets).groupBy("set_id")
+        keys = store(paired.agg(F.collect_list("key").alias("keys")))
+        suspects = store(_with_full_bitmaps(with_text(store(self._suspects(sets, keys)))))
+        postings = _postings_of(suspects)
         matched = suspects.select("set_id").limit(0)
 
         def still_open(rows: DataFrame) -> DataFrame:
@@ -146,31 +182,34 @@ class JaccardJoin:
 
         def with_likeliest(pairs: DataFrame) -> DataFrame:
             closest = F.min_by("target_id", "differences")
-            likeliest = pairs.groupBy("set_id").agg(closest.alias("target_id"))
+            likeliest = store(pairs.groupBy("set_id").agg(closest.alias("target_id")))
             return matched.union(store(self._verified(likeliest, suspects)))
 
-        if longest and (longest > _SHORT_LIST or mean_pairs > _FEW_PAIRS):
-            n_tried = _FIRST_WAVE
-            crowded = store(lookup(postings, lists.where(F.col("count") > 2 * n_tried), "token"))
-            while 2 * n_tried < longest:
-                is_tried = F.pmod(F.xxhash64("place"), "count") < n_tried
-                probes = still_open(crowded.where(F.col("count") > 2 * n_tried))
-                matched = with_likeliest(self._candidates(probes, crowded.where(is_tried)))
-                n_tried *= _WAVE_GROWTH
-        pairs = store(self._candidates(still_open(postings), postings).where("count > extra"))
+        n_tried = _FIRST_WAVE
+        long_lists = store(postings.groupBy("token").count().where(F.col("count") > 2 * n_tried))
+        probes = crowded = store(lookup(postings, long_lists, "token"))
+        # Unless stored, this would share the join's partitions, and a long list could not be split.
+        tried = store(top_k(crowded, ["token"], ["place"], n_tried, rank=None))
+        few_pairs = 2 * n_tried * crowded.count()
+        while probes.selectExpr("coalesce(sum(double(count)), 0)").first()[0] > few_pairs:
+            matched = with_likeliest(self._meetings(probes, tried))
+            n_tried *= _WAVE_GROWTH
+            probes = store(still_open(probes.where(F.col("count") > 2 * n_tried)))
+            tried = crowded.where(F.pmod(F.xxhash64("place"), "count") < n_tried)
+        pairs = store(self._candidates(_postings_of(still_open(suspects)), postings))
         matched = with_likeliest(pairs)
-        matched = matched.union(self._verified(still_open(pairs), suspects))
+        matched = matched.union(self._verified(store(still_open(pairs)), suspects).distinct())
         return suspects.select("set_id", "place").join(matched, "set_id", "semi")
 
-    def _least_overlap(self) -> str:
-        return f"(({self._p}L * size + {self._q - 1}) DIV {self._q})"
+    def _least_overlap(self, size: str = "size") -> str:
+        return f"(({self._p}L * {size} + {self._q - 1}) DIV {self._q})"
 
     def _extra_tokens(self, smaller_size: str) -> str:
         """How many prefix tokens beyond the first two matching sets must share."""
         return f"({smaller_size} DIV {_OVERLAP_PER_EXTRA_TOKEN * self._q // self._p})"
 
-    def _prefix_length(self) -> str:
-        return f"int(size - {self._least_overlap()} + 1 + {self._extra_tokens('size')})"
+    def _prefix_length(self, size: str = "size") -> str:
+        return f"int({size} - {self._least_overlap(size)} + 1 + {self._extra_tokens(size)})"
 
     def _postings(self, sets: DataFrame) -> DataFrame:
         """A row for each key of a token in a set's prefix. Tokens go from rare to common."""
@@ -187,17 +226,18 @@ class JaccardJoin:
         # All sets end in the same mark, so that even their last shared token has a next one.
         in_order = f"sort_array({long}) || sort_array({short}) || array(1L)"
         prefix = f"slice(tokens, 1, {self._prefix_length()})"
-        band, steps_up = self._bands()
+        band, reach = self._bands()
         return (
             ranked.selectExpr(*_SUMMARY, f"{band} AS band", f"{in_order} AS tokens")
+            .selectExpr("*", f"{reach} AS reach")
             .selectExpr("*", f"posexplode({prefix}) AS (position, token)")
-            .selectExpr("*", f"explode({steps_up}) AS step")
+            .selectExpr("*", "explode(if(position <= reach, array(0, 1), array(0))) AS step")
             .selectExpr("*", f"explode({self._followers()}) AS follower")
             .selectExpr(*_SUMMARY, "position", "hash(token, follower, band + step) AS token")
         )
 
     def _bands(self) -> tuple[str, str]:
-        """A set's band of sizes, and how far above its ``band`` a prefix token is listed.
+        """A set's band of sizes, and the last position that is also listed above its ``band``.
 
         Bands are so wide that a larger partner is in the same one or the next. A token is listed in
         the next too if it passes the length and positional filters with the smallest size there.
@@ -205,11 +245,10 @@ class JaccardJoin:
         p, q = self._p, self._q
         n_bits = max(1, ((q - 1) // p).bit_length())
         larger = f"shiftleft(1L, int(band + 1) * {n_bits})"
-        best_overlap = f"{self._extra_tokens('size')} + size - position"
         length = f"{q}L * size DIV {p} >= {larger}"
-        positional = f"{p + q}L * ({best_overlap}) DIV {p} >= size + {larger}"
+        overlap = f"({p}L * (size + {larger}) + {p + q - 1}) DIV {p + q}"
         band = f"(length(bin(size)) - 1) DIV {n_bits}"
-        return band, f"if({length} AND {positional}, array(0, 1), array(0))"
+        return band, f"if({length}, {self._extra_tokens('size')} + size - {overlap}, -1)"
 
     def _followers(self) -> str:
         """The tokens that a match can share next after a common one; zero for an unsplit list."""
@@ -221,52 +260,69 @@ class JaccardJoin:
             ELSE {following}
         END"""
 
-    def _may_match(self, *fewest_differences: str) -> Column:
-        """Whether postings ``a`` and ``b`` can be among the first shared tokens of a match."""
+    def _may_match(self, a: _Posting, b: _Posting, *fewest_differences: str) -> Column:
+        """Whether two postings of a list can be among the first shared tokens of a match."""
         p, q = self._p, self._q
-        allowed = f"{q - p}L * (a.size + b.size)"
-        bitmap = [f"{p + q}L * ({differences}) <= {allowed}" for differences in fewest_differences]
-        length = f"{q}L * least(a.size, b.size) >= {p}L * greatest(a.size, b.size)"
-        extra = self._extra_tokens("least(a.size, b.size)")
-        best_overlap = f"{extra} + least(a.size - a.position, b.size - b.position)"
-        positional = f"{p + q}L * ({best_overlap}) >= {p}L * (a.size + b.size)"
-        return F.expr(" AND ".join(["a.token = b.token", *bitmap, length, positional]))
+        sizes, smaller = f"({a.size} + {b.size})", f"least({a.size}, {b.size})"
+        bitmap = [f"{p + q}L * ({fewest}) <= {q - p}L * {sizes}" for fewest in fewest_differences]
+        length = f"{q}L * {smaller} >= {p}L * greatest({a.size}, {b.size})"
+        remaining = f"least({a.size} - {a.position}, {b.size} - {b.position})"
+        positional = f"{p + q}L * ({self._extra_tokens(smaller)} + {remaining}) >= {p}L * {sizes}"
+        return F.expr(" AND ".join([*bitmap, length, positional]))
+
+    def _is_near(self, size: str) -> str:
+        """A looser bitmap filter, which ends most comparisons without any checked arithmetic.
+
+        A set differs from a match in at most ``(q - p) / p`` times its size, which is rounded up
+        to a power of two here.
+        """
+        shift = math.floor(math.log2(Fraction(self._p, max(self._q - self._p, 1))))
+        direction = "left" if shift >= 0 else "right"
+        return f"shift{direction}(bit_count({_FIRST}), {abs(shift)}) <= {size}"
 
     def _paired_postings(self, sets: DataFrame) -> DataFrame:
-        """The postings that pass the filters together with one of another set."""
-        postings = self._postings(sets).hint("merge")
-        may_match = self._may_match(*_SUMMARY_DIFFERENCES) & F.expr("a.set_id != b.set_id")
-        paired = postings.alias("a").join(postings.alias("b"), may_match, "semi")
-        return paired.select("set_id", "size", "position", "token")
-
-    def _suspects(self, sets: DataFrame, paired: DataFrame) -> DataFrame:
-        """The id and place of the sets that have enough paired postings for a match."""
-        counts = paired.groupBy("set_id", "size").count()
-        enough = counts.where(f"count > {self._extra_tokens(self._least_overlap())}")
-        return sets.select("set_id", "place").join(enough, "set_id", "semi")
-
-    def _candidates(self, probes: DataFrame, targets: DataFrame) -> DataFrame:
-        """Pairs of a probe and an earlier target, and the ``count`` of postings that pair them."""
+        """The ``key`` of each posting that passes the filters together with one of another set."""
+        narrow = "set_id", "parity", "second_parity", f"{_KEY} AS key"
+        postings = self._postings(sets).selectExpr(*narrow).hint("merge")
+        a, b = _Posting.in_key("a.key"), _Posting.in_key("b.key")
+        is_near = F.expr(f"{self._is_near(a.size)} OR {a.size} = {_FULL}")
+        is_size_unknown = F.expr(f"{a.size} = {_FULL} OR {b.size} = {_FULL}")
+        may_match = is_near & (self._may_match(a, b, *_summary_differences(a, b)) | is_size_unknown)
+        is_partner = F.expr(f"{a.token} = {b.token}") & may_match & F.expr("a.set_id != b.set_id")
+        paired = postings.alias("a").join(postings.alias("b"), is_partner, "semi")
+        return paired.select("set_id", "key")
+
+    def _suspects(self, sets: DataFrame, keys: DataFrame) -> DataFrame:
+        """The sets whose stored ``keys`` of paired postings are enough for a match."""
+        places = possible_partners(sets, keys, "set_id").select("set_id", "place", "size")
+        has_enough = f"size(keys) > {self._extra_tokens(self._least_overlap())}"
+        return places.join(keys, "set_id").where(has_enough)
+
+    def _meetings(self, probes: DataFrame, targets: DataFrame) -> DataFrame:
+        """A row for each list in which a probe passes the filters with an earlier target."""
+        a, b = _Posting.in_columns("a"), _Posting.in_columns("b")
+        is_earlier = F.expr("a.token = b.token AND b.place < a.place")
         extra = self._extra_tokens("least(a.size, b.size)")
         return (
             probes.hint("merge")
             .alias("a")
-            .join(targets.alias("b"), self._may_match(_BY_HALVES) & F.expr("b.place < a.place"))
+            .join(targets.alias("b"), self._may_match(a, b, _BY_HALVES) & is_earlier)
             .selectExpr("a.set_id", "b.set_id", _BY_HALVES, extra)
             .toDF("set_id", "target_id", "differences", "extra")
-            .groupBy("set_id", "target_id", "differences", "extra")
-            .count()
-            .where("count > extra")
         )
 
+    def _candidates(self, probes: DataFrame, targets: DataFrame) -> DataFrame:
+        """Pairs of a probe and an earlier target that meet in enough lists for a match."""
+        meetings = self._meetings(probes, targets)
+        pairs = meetings.groupBy(meetings.columns).count().where("count > extra")
+        return pairs.select("set_id", "target_id", "differences")
+
     def _verified(self, pairs: DataFrame, suspects: DataFrame) -> DataFrame:
-        """The ``set_id`` of the pairs whose texts really match."""
-        targets = suspects.selectExpr("set_id AS target_id", "text AS other")
-        texts = lookup(pairs, suspects.select("set_id", "text"), "set_id")
-        words = (distinct_words(name).alias(name) for name in ("text", "other"))
-        sets = lookup(texts, targets, "target_id").select("set_id", *words)
-        overlap, sizes = "size(array_intersect(text, other))", "size(text) + size(other)"
-        is_match = F.expr(f"{self._p + self._q}L * {overlap} >= {self._p}L * ({sizes})")
-        # As a filter, the test would split each text again wherever it names its words.
-        judged = sets.groupBy("set_id").agg(F.bool_or(is_match).alias("has_match"))
-        return judged.where("has_match").select("set_id")
+        """The ``set_id`` of each stored pair whose texts really match."""
+        involved = pairs.select(F.explode(F.array("set_id", "target_id")).alias("set_id"))
+        needed = possible_partners(suspects, involved, "set_id").select("set_id", "size", "text")
+        targets = needed.toDF("target_id", "other_size", "other")
+        both = lookup(lookup(pairs, needed, "set_id"), targets, "target_id")
+        overlap = F.size(shared_words("text", "other")).cast("bigint")
+        is_match = (self._p + self._q) * overlap >= F.expr(f"{self._p}L * (size + other_size)")
+        return both.where(is_match).select("set_id")

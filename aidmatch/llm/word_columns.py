@@ -27,13 +27,25 @@ def words(text: Column | str, separators: str = SPACE) -> Column:
     return F.regexp_extract_all(present, F.lit(f"[^{separators}]+"), 0)
 
 
-def distinct_words(text: Column | str) -> Column:
-    """The set of a text's words between white space, as an array; null for a null text."""
+def _pieces(text: Column | str) -> Column:
+    """A text cut at each white space character, which leaves empty pieces among its words."""
     text = as_column(text)
     # Splitting at one character needs no regular expression, and takes a third of the time.
-    only_spaces = ~reduce(or_, map(text.contains, "\t\n\v\f\r"))
+    # Bytes are searched several times faster than strings.
+    others = (F.contains(text.cast("binary"), F.lit(bytes([code]))) for code in b"\t\n\v\f\r")
+    only_spaces = ~reduce(or_, others)
     spaced = F.when(only_spaces, text).otherwise(F.regexp_replace(text, f"[{SPACE}]", " "))
-    return F.array_except(F.split(spaced, " "), F.lit([""]))
+    return F.split(spaced, " ")
+
+
+def distinct_words(text: Column | str) -> Column:
+    """The set of a text's words between white space, as an array; null for a null text."""
+    return F.array_except(_pieces(text), F.lit([""]))
+
+
+def shared_words(text: Column | str, other: Column | str) -> Column:
+    """The ``distinct_words`` that two texts have in common."""
+    return F.array_remove(F.array_intersect(_pieces(text), _pieces(other)), "")
 
 
 def has_word(text: Column | str, separators: str = SPACE) -> Column:

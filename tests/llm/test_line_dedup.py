@@ -5,7 +5,7 @@ from fractions import Fraction
 
 import pytest
 
-from aidmatch.llm import set_join
+from aidmatch.llm import set_join, storage
 from aidmatch.llm.line_dedup import remove_similar_lines
 from tests.llm.samples import (
     ODD_ROWS,
@@ -124,3 +124,31 @@ def test_long_documents_keep_their_lines_in_order(spark):
     rows = [(1, "\n".join(lines)), (None, "\n".join([*lines, "last"]))]
     cleaned = remove_similar_lines(frame(spark, rows))
     assert same_rows(cleaned.collect(), brute_force(rows, Fraction(4, 5)))
+
+
+def test_a_family_among_many_twins_leaves_no_table_of_its_pairs(spark, monkeypatch):
+    n_stored, store = [], storage.store
+
+    def counting(*arguments, **options):
+        stored = store(*arguments, **options)
+        n_stored.append(stored.count())
+        return stored
+
+    def version(family, number):
+        return " ".join([*(f"word{family}x{at}" for at in range(30)), f"version{number}"])
+
+    monkeypatch.setattr(storage, "store", counting)
+    sizes = [300, *[2] * 1500]
+    rows = [(at, "\n".join(version(at, k) for k in range(n))) for at, n in enumerate(sizes)]
+    cleaned = remove_similar_lines(frame(spark, rows)).collect()
+    assert same_rows(cleaned, [(at, version(at, 0), n, n - 1) for at, n in enumerate(sizes)])
+    assert max(n_stored) <= sum(sizes)
+
+
+@pytest.mark.parametrize("threshold", ["0.8", "0.9999"])
+def test_lines_with_more_words_than_a_key_can_count(spark, threshold):
+    spans = [(0, 65_532), (0, 65_537), (9000, 75_000), (0, 200_000), (19, 200_000)]
+    lines = [" ".join(f"word{at}" for at in range(*span)) for span in spans]
+    rows = list(enumerate(lines))
+    cleaned = remove_similar_lines(frame(spark, rows), float(threshold))
+    assert same_rows(cleaned.collect(), brute_force(rows, Fraction(threshold)))
