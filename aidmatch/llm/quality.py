@@ -11,7 +11,7 @@ from aidmatch.llm.corpus import attach, doc_key, unused_name
 from aidmatch.llm.robust_covariance import RobustCovariance, mahalanobis
 from aidmatch.llm.storage import Store, scratch, store
 from aidmatch.llm.text_statistics import STATISTICS, with_statistics
-from aidmatch.operators.joins import lookup
+from aidmatch.operators.joins import lookup, may_occur_in
 
 # A logarithm or square root makes each ratio roughly symmetric, and puts all on a like scale.
 FEATURES = (
@@ -58,10 +58,15 @@ class QualityRules:
         return attach(docs, self._verdicts(docs), self._key())
 
     def filter(self, docs: DataFrame) -> DataFrame:
-        """The rows that ``judge`` keeps, with their own columns only."""
+        """The rows that ``judge`` keeps, with their own columns only.
+
+        Only the rows whose id may be that of a rejected one are shuffled.
+        """
         key = unused_name()
         rejected = store(self._verdicts(docs).where("NOT kept").select(F.col("doc").alias(key)))
-        return lookup(docs.withColumn(key, self._key()), rejected, key, "anti").drop(key)
+        is_doubtful = may_occur_in(rejected.select(f"{key}.doc.doc_id"), "doc_id")
+        doubtful = docs.where(is_doubtful).withColumn(key, self._key())
+        return docs.where(~is_doubtful).union(lookup(doubtful, rejected, key, "anti").drop(key))
 
     def _key(self) -> Column:
         group = F.array(*(F.col(name).cast("string") for name in self.groups))

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from aidmatch.llm import quality
 from aidmatch.llm.corpus import read_table
 from aidmatch.llm.jobs import quality_verdicts
 from aidmatch.llm.quality import QualityRules
@@ -85,3 +86,19 @@ def test_verdicts_agree_with_labels_that_the_fit_never_saw(spark, large_dir):
 @pytest.mark.parametrize("rows", [[], [(1, prose(random.Random(0), 20), "", "")]])
 def test_a_corpus_too_small_for_an_estimate_is_kept(spark, rows):
     assert same_rows(QualityRules().filter(frame(spark, rows, schema=GROUPED)).collect(), rows)
+
+
+def test_most_kept_documents_pass_without_a_join(spark, monkeypatch):
+    chance, n_joined, lookup = random.Random(5), [], quality.lookup
+
+    def counting(facts, *arguments):
+        if "text" in facts.columns:
+            n_joined.append(facts.count())
+        return lookup(facts, *arguments)
+
+    monkeypatch.setattr(quality, "lookup", counting)
+    good = [(at, prose(chance, 30), "en", None) for at in [None, *range(300)]] * 2
+    short = [(at, "too short", "en", None) for at in [None, 7, 7, *range(300, 310)]]
+    kept = QualityRules(min_peers=1000).filter(frame(spark, good + short, schema=GROUPED))
+    assert same_rows(kept.collect(), good)
+    assert len(short) <= sum(n_joined) < len(good) / 5
